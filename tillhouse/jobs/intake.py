@@ -12,18 +12,12 @@ from tillhouse.sources.lake import Lake
 ITEM_TYPES = {**TABLES["order_items"].columns, "price": "double", "freight_value": "double"}
 
 
-def staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of all staged files."""
-    reader = prepare(spark).read.schema("file_id bigint, line_no bigint, line_text string")
-    return reader.parquet(f"{data_dir}/staged_csv_lines.parquet")
-
-
 def csv_quarantine_lines(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Set malformed lines aside so that they neither stop nor corrupt a load, and return them with the reason.
 
     They go to quarantine.staged_lines and the good records to bronze.staged_records.
     """
-    lake, lines = Lake(spark, lake_dir), staged_lines(spark, data_dir)
+    lake, lines = Lake(spark, lake_dir), _staged_lines(spark, data_dir)
     judged = intake.judge_lines(lines, intake.file_headers(lines)).select("file_id", "line_no", "reason", "line_text")
     judged = materialize(judged)
     destinations = [
@@ -37,14 +31,19 @@ def csv_quarantine_lines(spark: SparkSession, data_dir: str, lake_dir: str | Non
 def csv_align_by_header(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The good records of all files under the order-item schema, stored as silver.staged_order_items."""
     table = Lake(spark, lake_dir).silver.table("staged_order_items")
-    return table.store(intake.align_by_header(staged_lines(spark, data_dir), ITEM_TYPES))
+    return table.store(intake.align_by_header(_staged_lines(spark, data_dir), ITEM_TYPES))
 
 
 def csv_infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's column types as inferred from all its values, which shows where one bad value changes a type."""
-    return intake.infer_column_types(staged_lines(spark, data_dir))
+    return intake.infer_column_types(_staged_lines(spark, data_dir))
 
 
 def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files whose header departs from the declared order-item columns."""
-    return intake.schema_drift(staged_lines(spark, data_dir), list(ITEM_TYPES))
+    return intake.schema_drift(_staged_lines(spark, data_dir), list(ITEM_TYPES))
+
+
+def _staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    reader = prepare(spark).read.schema("file_id bigint, line_no bigint, line_text string")
+    return reader.parquet(f"{data_dir}/staged_csv_lines.parquet")

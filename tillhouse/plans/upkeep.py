@@ -8,7 +8,9 @@ import math
 from collections import defaultdict
 from typing import NamedTuple
 
+from tillhouse.plans.runs import Outcome, RunReport, run_stage
 from tillhouse.session import in_parallel
+from tillhouse.sources.lake import Lake
 from tillhouse.sources.snapshots import CHANGE_COLUMNS, Snapshot, Write, scan
 from tillhouse.sources.tables import Table
 
@@ -27,6 +29,19 @@ class FileCounts(NamedTuple):
     after: int
 
 
+def compact_lake(lake: Lake) -> RunReport:
+    """Work the pending changes into every Bronze, Silver and Gold table and combine its small files."""
+
+    def upkeep(table: Table) -> Outcome:
+        before = _file_count(table.snapshot())
+        fold_changes(table)
+        return Outcome(rows=table.snapshot().rows, counts={"files_before": before, "files_after": compact(table).after})
+
+    layers = (lake.bronze, lake.silver, lake.gold)
+    tables = {table.name: table for layer in layers for table in layer.tables()}
+    return run_stage(lake.spark, "compact", tables, lambda name: upkeep(tables[name]))
+
+
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> FileCounts:
     """Replace the small files of each batch by fewer, larger ones; files that are large enough stay.
 

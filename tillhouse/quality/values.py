@@ -68,7 +68,7 @@ def cleaning_rule_effects(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
         return labelled(_row_per_entry(rows, [], figures), table_name=spec.name)
 
-    return stack(effects(spec) for spec in TABLES.values() if spec.rules)
+    return stack(effects(spec) for spec in TABLES.values() if spec.rules).where("total_rows > 0")
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,11 +20,14 @@ class Exports:
     """Tables stored as `<folder>/<prefix><name>.parquet`, each a file or a folder of files.
 
     Facts carry batch_id, line_no and arrived_at after their business columns; dimensions carry line_no.
-    A table whose columns are not declared is read as it is.
+    A table whose columns are not declared is read as it is. Readers that store no rows turn `audited` off:
+    once a file's time has been asked for, Spark puts all file metadata in the scan even if nothing uses it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, specs: Specs = TABLES, prefix: str = "raw_") -> None:
-        self.spark, self.folder, self.specs, self.prefix = prepare(spark), folder, specs, prefix
+    def __init__(
+        self, spark: SparkSession, folder: str, specs: Specs = TABLES, *, prefix: str = "raw_", audited: bool = True
+    ) -> None:
+        self.spark, self.folder, self.specs, self.prefix, self.audited = prepare(spark), folder, specs, prefix, audited
 
     def has(self, name: str) -> bool:
         return FileSystem(self.spark, self.folder).exists(self.path(name))
@@ -38,17 +41,20 @@ class Exports:
     def read(self, name: str) -> DataFrame:
         """The export with Bronze's audit columns; a row was ingested when its file was written."""
         rows, spec = self.raw(name), self.specs.get(name)
-        audit = {
-            "ingestion_timestamp": F.col("_metadata.file_modification_time"),
-            "source_file": F.lit(spec.source_file if spec else f"{self.prefix}{name}.parquet"),
-            "batch_id": F.lit(FIRST_BATCH),
-        }
+        audit = {"batch_id": F.lit(FIRST_BATCH)}
+        if self.audited:
+            audit["source_file"] = F.lit(spec.source_file if spec else f"{self.prefix}{name}.parquet")
+            audit["ingestion_timestamp"] = F.col("_metadata.file_modification_time")
         return rows.withColumns({column: value for column, value in audit.items() if column not in rows.columns})
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The export as a stream with its declared schema, taking up each file once."""
+        path = self.path(name)
+        if FileSystem(self.spark, self.folder).is_file(path):
+            # A stream's source must be a folder or a pattern; this pattern matches just the one file.
+            path = f"{path[:-1]}[{path[-1]}]"
         pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MICRO_BATCH_BYTES}
-        return self.spark.readStream.schema(_export_schema(self.specs[name])).options(**pace).parquet(self.path(name))
+        return self.spark.readStream.schema(_export_schema(self.specs[name])).options(**pace).parquet(path)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{self.prefix}{name}.parquet"

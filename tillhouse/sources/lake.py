@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -28,11 +28,18 @@ class Layer:
     """The tables of one catalog database."""
 
     def __init__(self, spark: SparkSession, files: FileSystem, database: str, folder: str, gate: Gate | None) -> None:
-        self._open: Callable[[str], Table] = lambda name: Table(spark, files, database, folder, name, gate)
+        self._spark, self._files, self._database, self._folder, self._gate = spark, files, database, folder, gate
         self._tables: dict[str, Table] = {}
 
     def table(self, name: str) -> Table:
-        return self._tables.setdefault(name, self._open(name))
+        """The table with this name, whether or not it exists yet."""
+        opened = Table(self._spark, self._files, self._database, self._folder, name, self._gate)
+        return self._tables.setdefault(name, opened)
+
+    def tables(self) -> list[Table]:
+        """All tables that exist."""
+        found = (self.table(path.split("/")[-2]) for path in self._files.matching(f"{self._folder}/*/_versions"))
+        return [table for table in found if table.exists()]
 
     def has(self, name: str) -> bool:
         return self.table(name).exists()

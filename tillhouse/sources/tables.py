@@ -161,7 +161,7 @@ class Table:
             self.spark.sql(f"ALTER VIEW {self.name} AS {query}")
         else:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION ?", [self._database_folder])
-            self.spark.sql(f"CREATE VIEW {self.name} AS {query}")
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {query}")
 
     def _record(self, number: int) -> str:
         return f"{self.root}/_versions/{number:010d}.json"

@@ -94,7 +94,7 @@ def payment_matches(orders: DataFrame, payments: DataFrame, how: str) -> DataFra
     """
 
     def slot(time: str, shift: int = 0) -> Column:
-        return F.floor((F.unix_micros(time) + shift).cast("decimal(20,0)") / (LATEST_PAYMENT - EARLIEST_PAYMENT))
+        return F.floor((F.unix_micros(time) + shift) / (LATEST_PAYMENT - EARLIEST_PAYMENT))
 
     order_slots = F.sequence(slot("paid_at", -LATEST_PAYMENT), slot("paid_at", -EARLIEST_PAYMENT))
     offers = payments.withColumn("offered_slot", F.explode(order_slots)).withColumnRenamed("order_id", "paid_order")
