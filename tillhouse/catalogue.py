@@ -6,20 +6,31 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 JOB_PACKAGES = ("jobs", "quality", "reports", "streaming", "learning")
 
+Job = Callable[..., DataFrame]
 
-def named_jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def named_jobs() -> dict[str, Job]:
     """Every job by its name, grouped by package and module."""
     found = {}
-    for package in (importlib.import_module(f"tillhouse.{name}") for name in JOB_PACKAGES):
+    for name in JOB_PACKAGES:
+        package = importlib.import_module(f"tillhouse.{name}")
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                signature = inspect.signature(function)
-                takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
-                if takes_folder and function.__module__ == entry.name and not name.startswith("_"):
-                    found[name] = function
+            found |= jobs_in(importlib.import_module(entry.name))
     return found
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs that a module defines."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

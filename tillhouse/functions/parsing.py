@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's casts alone would also accept 'NaN', '12d', a bare year, or a time of day (as today's), and they
-# reject text by raising and catching an exception, which is far slower than a failed match.
+# reject text by raising and catching an exception, which is far slower than a failed match. Matching is not
+# free either, so the usual spelling of an amount or a time is recognised without it.
 WHOLE_NUMBER_PATTERN = r"^\s*[+-]?\d++\s*\z"
 AMOUNT_PATTERN = r"^\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*\z"
 TIME_PATTERN = r"^\s*\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?\s*\z"
@@ -12,7 +13,8 @@ TIME_PATTERN = r"^\s*\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-]\d\
 
 def read_amount(text: Column) -> Column:
     """A decimal-point or exponent number with an optional sign, as a double."""
-    return F.when(text.rlike(AMOUNT_PATTERN), text.try_cast("double"))
+    usual = F.ltrim(text, F.lit("0123456789.")) == ""
+    return F.when(usual | text.rlike(AMOUNT_PATTERN), text.try_cast("double"))
 
 
 def read_whole_number(text: Column, data_type: str = "int") -> Column:
@@ -22,4 +24,5 @@ def read_whole_number(text: Column, data_type: str = "int") -> Column:
 
 def read_time(text: Column) -> Column:
     """A real yyyy-MM-dd day, optionally with a time of day, a fraction and a zone; UTC without a zone."""
-    return F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp"))
+    usual = F.mask(text) == "nnnn-nn-nn nn:nn:nn"
+    return F.when(usual | text.rlike(TIME_PATTERN), text.try_cast("timestamp"))

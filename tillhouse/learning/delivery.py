@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.geo import distance_km
 from tillhouse.learning import TRAINING_END
-from tillhouse.operators.columns import named
+from tillhouse.operators.columns import named, stack
 from tillhouse.operators.joins import look_up
-from tillhouse.plans.sales import dated_orders, item_totals, whereabouts
+from tillhouse.plans import sales
 from tillhouse.plans.silver import open_silver
 from tillhouse.session import materialize
 from tillhouse.sources.lake import Lake, TableSource
@@ -30,7 +30,16 @@ LONGEST_KM, LONGEST_DAYS = 4000, 90
 # A track record counts for half once it rests on this many shipments.
 PRIOR_SHIPMENTS = 5
 
-FEATURES = ("promised_days", "sellers", "unplaced", "farthest", "mean_distance", "slowest_seller", "mean_seller", "state")
+FEATURES = (
+    "promised_days",
+    "sellers",
+    "unplaced",
+    "farthest",
+    "mean_distance",
+    "slowest_seller",
+    "mean_seller",
+    "state",
+)
 
 
 @dataclass(frozen=True)
@@ -61,17 +70,24 @@ def delivery_days_estimate(spark: SparkSession, data_dir: str, lake_dir: str | N
 
 
 def shipments_of(silver: TableSource) -> DataFrame:
-    """One row per dated order and seller, or a single one for an order without items, with the distance in km."""
-    orders = look_up(dated_orders(silver), whereabouts(silver, "customer"), "customer_id")
-    sellers = item_totals(silver, "order_id", "seller_id").select("order_id", "seller_id").dropna()
-    # The row without a seller keeps every order, and does so without an outer join that a huge order would skew.
-    shipments = look_up(sellers, orders, "order_id", "inner").unionByName(orders, allowMissingColumns=True)
-    return look_up(shipments, whereabouts(silver, "seller"), "seller_id").select(
-        *("order_id", "seller_id", "customer_state", "purchase_timestamp", "delivered_date", "delivery_days"),
+    """One row per dated order and seller with their distance in `km`, and one per order without a seller.
+
+    The latter keep orders without items, and do so without an outer join that a huge order would skew.
+    """
+    orders = look_up(sales.dated_orders(silver), sales.whereabouts(silver, "customer"), "customer_id").select(
+        "order_id",
+        "customer_state",
+        "customer_position",
+        "purchase_timestamp",
+        "delivered_date",
+        "delivery_days",
         F.col("order_estimated_delivery_date").alias("promised"),
-        _within(distance_km(F.col("seller_position"), F.col("customer_position")), LONGEST_KM).alias("km"),
-        F.log1p(_within(F.col("delivery_days"), LONGEST_DAYS)).alias("pace"),
     )
+    sent = sales.shipments(silver, orders).where("seller_id IS NOT NULL")
+    km = _within(distance_km(F.col("seller_position"), F.col("customer_position")), LONGEST_KM)
+    routes = look_up(sent, sales.whereabouts(silver, "seller"), "seller_id")
+    rows = stack([routes.select(*orders.columns, "seller_id", km.alias("km")), orders]).drop("customer_position")
+    return rows.withColumn("pace", F.log1p(_within(F.col("delivery_days"), LONGEST_DAYS)))
 
 
 def train_delivery_model(delivered: DataFrame, target: Target, model: Table) -> None:

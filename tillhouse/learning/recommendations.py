@@ -14,7 +14,7 @@ from tillhouse.operators.overlap import overlapping_sets
 from tillhouse.operators.versions import top_rows
 from tillhouse.plans.sales import dated_orders, sales_lines
 from tillhouse.plans.silver import open_silver
-from tillhouse.session import in_parallel, materialize
+from tillhouse.session import materialize
 from tillhouse.sources.lake import Lake
 
 LIST_LENGTH = 10
@@ -40,36 +40,44 @@ def recommend(lines: DataFrame, list_length: int = LIST_LENGTH) -> DataFrame:
     break ties and fill the list, which is short only if the customer has bought nearly everything.
     """
     lines = materialize(lines.select("customer_id", "order_id", "product_id").dropna().distinct())
-    bought = lines.select("customer_id", "product_id").distinct()
-    rules, best_sellers = in_parallel(lines.sparkSession, lambda learn: materialize(learn(lines)), (_rules, _best_sellers))
+    # From here on a product goes by its place among the best sellers, which also keeps the candidates narrow.
+    products = materialize(_best_sellers(lines))
+    lines = materialize(look_up(lines, products, "product_id", "inner").drop("product_id"))
+    bought = lines.select("customer_id", "product").distinct()
 
     # Among the first `list_length + n` best sellers, enough are new to a customer with n products.
     depths = bought.groupBy("customer_id").agg((F.count("*") + list_length).alias("depth"))
-    fillers = look_up(repeat_rows(depths, F.col("depth"), "sales_rank"), best_sellers, "sales_rank", "inner")
-    suggested = look_up(bought, rules, "product_id", "inner")
+    fillers = repeat_rows(depths, F.col("depth"), "product").drop("depth")
+    suggested = look_up(bought, _rules(lines), "product", "inner")
     candidates = stack(
         [
-            suggested.selectExpr("customer_id", "suggestion AS product_id", "confidence"),
-            fillers.select("customer_id", "product_id", "sales_rank"),
+            suggested.selectExpr("customer_id", "suggestion AS product", "confidence"),
+            fillers,
             bought.withColumn("owned", F.lit(True)),
         ]
     )
-    scored = candidates.groupBy("customer_id", "product_id").agg(
-        F.sum("confidence").alias("score"), F.min("sales_rank").alias("sales_rank"), F.count("owned").alias("owned")
+    scored = candidates.groupBy("customer_id", "product").agg(
+        F.sum("confidence").alias("score"), F.count("owned").alias("owned")
     )
-    best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("sales_rank"), "product_id"]
+    best_first = [F.desc_nulls_last("score"), "product"]
     best = top_rows(scored.where("owned = 0"), ["customer_id"], best_first, list_length, "position")
-    return best.select("customer_id", "position", "product_id")
+    # Fillers beyond the end of the catalogue come last, and find no product here.
+    return look_up(best, products, "product", "inner").select("customer_id", "position", "product_id")
+
+
+def _best_sellers(lines: DataFrame) -> DataFrame:
+    """Each product_id with its place, from 1, by number of buyers, as `product`."""
+    buyers = lines.groupBy("product_id").agg(F.count_distinct("customer_id").alias("buyers"))
+    ranked = running_totals(buyers, [], [F.desc("buyers"), "product_id"], {"product": F.lit(1)})
+    return ranked.select("product_id", "product")
 
 
 def _rules(lines: DataFrame) -> DataFrame:
-    pairs = overlapping_sets(lines.selectExpr("product_id AS set", "order_id AS element"), lambda _: F.lit(LEAST_SUPPORT))
-    directed = pairs.selectExpr("stack(2, set_a, set_b, size_a, set_b, set_a, size_b) AS (product_id, suggestion, size)", "shared")
+    """The believed rules, from a `product` to a `suggestion`, with their `confidence`."""
+    baskets = lines.selectExpr("product AS set", "order_id AS element")
+    directed = overlapping_sets(baskets, lambda _: F.lit(LEAST_SUPPORT)).selectExpr(
+        "stack(2, set_a, set_b, size_a, set_b, set_a, size_b) AS (product, suggestion, size)", "shared"
+    )
     # As decimals, confidences add up to the same score in any order.
     confidence = (F.col("shared") / (F.col("size") + PRIOR_ORDERS)).cast("decimal(7,6)")
-    return directed.select("product_id", "suggestion", confidence.alias("confidence")).where(F.col("confidence") >= LEAST_CONFIDENCE)
-
-
-def _best_sellers(lines: DataFrame) -> DataFrame:
-    products = lines.groupBy("product_id").agg(F.count_distinct("customer_id").alias("buyers"))
-    return running_totals(products, [], [F.desc("buyers"), "product_id"], {"sales_rank": F.lit(1)}).select("product_id", "sales_rank")
+    return directed.where(confidence >= LEAST_CONFIDENCE).select("product", "suggestion", confidence.alias("confidence"))

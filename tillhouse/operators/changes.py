@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.deliveries import POSITION
-from tillhouse.operators.columns import column_named
-from tillhouse.operators.joins import join_matching_nulls, with_keys_of
-from tillhouse.session import shuffle_partitions
+from tillhouse.operators.columns import all_present, column_named
+from tillhouse.operators.versions import latest
+from tillhouse.session import materialize, shuffle_partitions
 
 # The column that says what a row does to its table, and its values.
 CHANGE = "_change"
@@ -24,7 +22,7 @@ COPIES_PER_SHARE = 100_000
 def upserts(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], *, nulls_match: bool, keys_repeat: bool = False
 ) -> DataFrame:
-    """The inserts and updates that bring `incoming` (one row per key) into `stored`, marked in `CHANGE`.
+    """The inserts and updates that bring the latest `incoming` row of each key into `stored`, marked in `CHANGE`.
 
     An update replaces a row whole, nulls included. A row no newer than what is stored does nothing, so
     replays and late deliveries are harmless. Unless `nulls_match`, a key containing null updates nothing and
@@ -32,22 +30,29 @@ def upserts(
 
     Only the key and position columns of `stored` are read.
     """
-    position = F.struct(*POSITION)
+    # Structs are equal even if both hold nulls, so all steps can share one partitioning; the hash sorts quickly.
+    row_key = {"_hash": F.xxhash64(*keys), "_key": F.struct(*keys)}
+    by_key, position = list(row_key), F.struct(*POSITION)
+
+    # With their size known, the keys of a small delivery are broadcast, and the stored table is not shuffled.
+    wanted = materialize(incoming.select(*keys).distinct()).withColumns(row_key)
     matches = (
-        with_keys_of(stored, incoming, keys)
-        .groupBy(*keys)
+        stored.withColumns(row_key)
+        .join(wanted, by_key, "left_semi")
+        .groupBy(*by_key)
         .agg(F.count("*").alias("_matches"), F.min(position).alias("_oldest"), F.max(position).alias("_newest"))
     )
-    can_match = F.lit(True) if nulls_match else reduce(and_, (F.col(key).isNotNull() for key in keys))
+    can_match = F.lit(True) if nulls_match else all_present(keys)
     change = (
         F.when(F.col("_matches").isNull(), INSERT)
         .when(can_match & (F.col("_oldest") < position) & (F.col("_newest") <= position), UPDATE)
         .when(~can_match & (F.col("_newest") < position), INSERT)
     )
-    changes = join_matching_nulls(incoming, matches, keys, "left").withColumn(CHANGE, change).dropna(subset=CHANGE)
+    compared = latest(incoming.withColumns(row_key), by_key).join(matches, by_key, "left")
+    changes = compared.withColumn(CHANGE, change).dropna(subset=CHANGE)
     if keys_repeat:
         changes = repeat_rows(changes, F.when(F.col(CHANGE) == UPDATE, F.col("_matches")).otherwise(1), "_copy")
-    return changes.drop("_matches", "_oldest", "_newest", "_copy")
+    return changes.select(*map(column_named, incoming.columns), CHANGE)
 
 
 def repeat_rows(rows: DataFrame, times: Column, number: str, share: int = COPIES_PER_SHARE) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,11 @@ def column_named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def all_present(names: Iterable[str]) -> Column:
+    """Whether none of the named columns is null."""
+    return reduce(and_, (column_named(name).isNotNull() for name in names))
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Expressions aliased to their keys, for `select` and `agg`."""
     return [column.alias(name) for name, column in columns.items()]

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import look_up
-from tillhouse.session import materialize
+from tillhouse.operators.joins import broadcast_if_small, look_up
+from tillhouse.session import materialize, materialize_and_count
+
+# What a node's number and score take up in a hash table.
+SCORE_BYTES = 48
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -18,30 +21,21 @@ def both_ways(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each node of the edges (a, b) with a `component`, which is one of the nodes that it is connected to.
 
-    Every step merges each node into the lowest of its neighbours and itself, in a freshly hashed order. That
-    shrinks the graph by a constant factor, so even a long chain is gone in a logarithmic number of steps
-    (randomised contraction: Boegeholz, Brand and Todor, 2020). It goes on until no edge is left.
+    Every step merges each node into a lower one near it, in a freshly hashed order. That shrinks the graph by a
+    constant factor, so even a long chain is gone in a logarithmic number of steps (randomised contraction:
+    Boegeholz, Brand and Todor, 2020). It goes on until no edge is left.
     """
     merges = []
-    edges = materialize(edges.select("a", "b"))
-    while not edges.isEmpty():
-        step = F.lit(len(merges))
-        ranked = [F.struct(F.xxhash64(end, step).alias("rank"), F.col(end).alias("id")) for end in ("node", "neighbour")]
-        merge = materialize(both_ways(edges).groupBy("node").agg(F.min(F.least(*ranked))["id"].alias("component")))
-        merges.append(merge)
-        for end in "ab":
-            edges = look_up(edges, merge.toDF(end, f"merged_{end}"), end, "inner")
-        between = edges.where("merged_a <> merged_b")
-        edges = materialize(
-            between.selectExpr("least(merged_a, merged_b) AS a", "greatest(merged_a, merged_b) AS b").distinct()
-        )
+    edges, edges_left = materialize_and_count(edges.select("a", "b"))
+    while edges_left:
+        merges.append(materialize(_merge_downhill(edges, seed=len(merges))))
+        edges, edges_left = materialize_and_count(_edges_between(edges, merges[-1]))
 
     if not merges:
         return edges.toDF("node", "component")
     components = merges.pop()
     for merge in reversed(merges):
-        followed = look_up(merge, components.toDF("component", "final"), "component")
-        components = followed.select("node", F.coalesce("final", "component").alias("component"))
+        components = _followed_by(merge, components)
     return components
 
 
@@ -52,15 +46,44 @@ def pagerank(edges: DataFrame, iterations: int, damping: float, store_every: int
     """
     links = both_ways(materialize(edges))
     degrees = links.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
-    degrees = materialize(degrees)
-    shares = materialize(look_up(links, degrees, "node", "inner").selectExpr("node", "neighbour", "weight / strength AS share"))
-    start = 1 / max(degrees.count(), 1)
+    nodes, node_count = materialize_and_count(degrees.withColumn("id", F.monotonically_increasing_id()))
+
+    sent = look_up(links, nodes, "node", "inner")
+    shares = look_up(sent, nodes.selectExpr("node AS neighbour", "id AS receiver"), "neighbour", "inner")
+    # Stored by receiver, most of what a node receives is added up before the shuffle.
+    shares = materialize(shares.selectExpr("id", "receiver", "weight / strength AS share").hint("rebalance", "receiver"))
 
-    scores = degrees.select("node", F.lit(start).alias("score"))
-    received = ((1 - damping) * start + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
+    start = 1 / max(node_count, 1)
+    scores = nodes.select("id", F.lit(start).alias("score"))
+    new_score = (1 - damping) * start + damping * F.sum(F.col("score") * F.col("share"))
     for done in range(1, iterations + 1):
         # Edges run both ways, so every node receives something and none has to be joined back in.
-        scores = look_up(shares, scores, "node", "inner").groupBy(F.col("neighbour").alias("node")).agg(received)
+        passed_on = look_up(shares, broadcast_if_small(scores, node_count * SCORE_BYTES), "id", "inner")
+        scores = passed_on.groupBy(F.col("receiver").alias("id")).agg(new_score.alias("score"))
         if done % store_every == 0:
             scores = materialize(scores)
-    return degrees.join(scores, "node").select("node", "neighbours", "score")
+    return nodes.join(scores, "id").select("node", "neighbours", "score")
+
+
+def _merge_downhill(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node with the `component` it merges into: where two moves to the lowest neighbour, if lower, lead."""
+
+    def height(node: str) -> Column:
+        return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("id"))
+
+    lowest = F.min(F.least(height("node"), height("neighbour")))["id"]
+    moves = both_ways(edges).groupBy("node").agg(lowest.alias("component"))
+    return _followed_by(moves, moves)
+
+
+def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Two tables of (node, component) applied one after the other."""
+    followed = look_up(first, second.toDF("component", "final"), "component")
+    return followed.select("node", F.coalesce("final", "component").alias("component"))
+
+
+def _edges_between(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    for end in "ab":
+        edges = look_up(edges, merge.toDF(end, f"merged_{end}"), end, "inner")
+    between = edges.where("merged_a <> merged_b")
+    return between.selectExpr("least(merged_a, merged_b) AS a", "greatest(merged_a, merged_b) AS b").distinct()

@@ -1,4 +1,4 @@
-"""Joins that tolerate hot keys. None forces a broadcast: Spark decides that from the sizes it finds."""
+"""Joins that tolerate hot keys and null keys."""
 
 from __future__ import annotations
 
@@ -11,20 +11,24 @@ from tillhouse.operators.columns import quoted
 from tillhouse.operators.rules import apply_rules
 from tillhouse.settings import Lookup, Rule
 
+BROADCAST_BYTES = 64 * 2**20
+
+
+def broadcast_if_small(table: DataFrame, known_bytes: int) -> DataFrame:
+    """Ask for a broadcast only if the size that the caller has measured allows one."""
+    return F.broadcast(table) if known_bytes <= BROADCAST_BYTES else table
+
 
 def look_up(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join many `rows` per key to a `table` with few, in a shape whose hot keys Spark can split.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A table that was
     just reduced to one row per key is already partitioned by that key and would be joined in place, sending
-    all rows of a hot key to one task. Joining on the key's hash as well gives that side its own shuffle.
+    all rows of a hot key to one task. Recomputing its key, as the greater of itself and itself, gives that side
+    a shuffle of its own. Unless a key had to be split, grouping the result by the key needs no further shuffle.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.hash(*keys)
-    joined = rows.withColumn("_key_hash", key_hash).join(
-        table.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how
-    )
-    return joined.drop("_key_hash")
+    return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
 def join_matching_nulls(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -41,13 +45,7 @@ def with_keys_of(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Data
 
 def apply_lookup(rows: DataFrame, table: DataFrame, lookup: Lookup) -> DataFrame:
     """Apply a declared lookup. Where both sides have a non-key column, the value of `rows` stays."""
-    own_types = dict(rows.dtypes)
-    added = [name for name in table.columns if name not in own_types]
-    table = table.select(*lookup.on, *map(quoted, added))
-    # Equal values of different types hash differently; Spark casts such keys and shuffles them anew anyway.
-    if all(own_types.get(key) == data_type for key, data_type in table.dtypes if key in lookup.on):
-        joined = look_up(rows, table, lookup.on, lookup.how)
-    else:
-        joined = rows.join(table, list(lookup.on), lookup.how)
-    in_order = joined.select(*(quoted(name) for name in (*own_types, *added) if name in joined.columns))
+    added = [name for name in table.columns if name not in rows.columns]
+    joined = look_up(rows, table.select(*lookup.on, *map(quoted, added)), lookup.on, lookup.how)
+    in_order = joined.select(*(quoted(name) for name in (*rows.columns, *added) if name in joined.columns))
     return apply_rules(in_order, [Rule(name, "fill_null", default=value) for name, value in lookup.fill.items()])

@@ -14,13 +14,15 @@ from tillhouse.session import materialize, shuffle_partitions
 CELL_KM = tuple(8192 / 4**level for level in range(17))
 
 # Cells are refined until none holds more distinct sites than this.
-SITES_PER_CELL = 32
+SITES_PER_CELL = 256
 
 # Keeps rounding in the bounds from ruling out the nearest site.
 SLACK_KM = 1e-6
 
 
-def count_and_nearest(points: DataFrame, sites: DataFrame, radius_km: float, sites_per_cell: int = SITES_PER_CELL) -> DataFrame:
+def count_and_nearest(
+    points: DataFrame, sites: DataFrame, radius_km: float, sites_per_cell: int = SITES_PER_CELL
+) -> DataFrame:
     """For each point (id, position): the total weight of the sites (position, weight) `nearby`, and `nearest_km`.
 
     Sites are summarised in nested cells, each with its weight and bounding box, and all points descend through
@@ -28,7 +30,6 @@ def count_and_nearest(points: DataFrame, sites: DataFrame, radius_km: float, sit
     circle cuts it or it may hold the nearest site. A dense city therefore costs a point a few cells, and the
     nearest site is found however far away it is.
     """
-    points = materialize(points)
     sites = materialize(sites.groupBy("position").agg(F.sum("weight").alias("weight")))
     cells = materialize(_cells(sites))
     crowded = cells.where(F.col("sites") > sites_per_cell).agg(F.max("level")).first()[0]
@@ -43,11 +44,11 @@ def count_and_nearest(points: DataFrame, sites: DataFrame, radius_km: float, sit
         frontier = _descend(frontier, cells.where(F.col("level") == level), chord_km(radius_km))
 
     leaves = sites.select(_cell_of(F.lit(CELL_KM[depth])).alias("parent"), F.col("position").alias("site"), "weight")
-    distance = surface_km(length(*(F.col(f"position.{axis}") - F.col(f"site.{axis}") for axis in AXES)))
-    reached = frontier.join(leaves, "parent", "left").withColumn("km", distance)
-    uncounted = F.when(~F.col("counted") & (F.col("km") <= radius_km), F.col("weight"))
+    chord = length(*(F.col(f"position.{axis}") - F.col(f"site.{axis}") for axis in AXES))
+    reached = frontier.join(leaves, "parent", "left").withColumn("chord", chord)
+    uncounted = F.when(~F.col("counted") & (F.col("chord") <= chord_km(radius_km)), F.col("weight"))
     return reached.groupBy("id").agg(
-        (F.sum("found") + sum_or_zero(uncounted)).alias("nearby"), F.min("km").alias("nearest_km")
+        (F.sum("found") + sum_or_zero(uncounted)).alias("nearby"), surface_km(F.min("chord")).alias("nearest_km")
     )
 
 
@@ -77,8 +78,9 @@ def _descend(frontier: DataFrame, cells: DataFrame, reach: float) -> DataFrame:
     inside = F.col("far") <= reach - SLACK_KM
     cut = ~inside & (F.col("near") <= reach + SLACK_KM)
     found = F.col("found") + F.when(inside & ~F.col("counted"), F.col("weight")).otherwise(0)
+    worth_opening = cut | (F.col("near") <= F.col("best"))
     outcomes = F.array(
-        F.struct(F.when(cut | (F.col("near") <= F.col("best")), F.col("cell")).alias("parent"), F.lit(0).alias("found")),
+        F.struct(F.when(worth_opening, F.col("cell")).alias("parent"), F.lit(0).alias("found")),
         F.struct(F.lit(None).alias("parent"), found.alias("found")),
     )
     stepped = children.select("id", "position", inside.alias("counted"), F.inline(outcomes))

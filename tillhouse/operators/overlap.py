@@ -1,4 +1,11 @@
-"""Exactly which sets share many elements, such as products sharing baskets or buyers, without trying all pairs."""
+"""Exactly which sets share many elements, such as products sharing baskets or buyers, without trying all pairs.
+
+Two sets can only qualify if they meet in an element, and counting their meetings gives their overlap. That is
+cheap for ordinary elements but quadratic for a crowded one, such as an order holding half the catalogue. So each
+set holds back its most crowded elements, fewer than it must share. Any qualifying pair then still meets in an
+element that neither holds back (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006), and what was held back
+is looked up only for pairs that met. A giant basket thus costs one probe per candidate and yields no pairs.
+"""
 
 from __future__ import annotations
 
@@ -7,84 +14,114 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.columns import stack
 from tillhouse.operators.joins import look_up
-from tillhouse.session import materialize, shuffle_partitions
+from tillhouse.session import materialize, materialize_and_count, shuffle_partitions
 
-# An element in more sets than this is crowded: the sets in it are not simply paired with each other.
+# An element in more sets than this is crowded.
 CROWD = 256
 
-
-def set_sizes(members: DataFrame) -> DataFrame:
-    """The number of elements of each set, from distinct (set, element) rows."""
-    return members.groupBy("set").agg(F.count("*").alias("size"))
+# The number of elements that a set of the given size must share with a partner; null rules the set out.
+LeastShared = Callable[[Column], Column]
 
 
-def overlapping_sets(members: DataFrame, least_shared: Callable[[Column], Column], crowd: int = CROWD) -> DataFrame:
+def overlapping_sets(members: DataFrame, least_shared: LeastShared, crowd: int = CROWD) -> DataFrame:
     """The pairs set_a < set_b that share at least `least_shared(size)` elements for each of the two sizes.
 
     `members` holds distinct, non-null (set, element) rows and is read several times. The result is complete,
     and has the exact count as `shared` beside size_a and size_b.
-
-    Pairing the sets of an element is quadratic in their number, so a set holds back its most crowded elements,
-    fewer than it must share. Any qualifying pair then still meets in an element that neither holds back (the
-    prefix filter of Chaudhuri, Ganti and Kaushik, 2006), and the held-back elements are looked up only for pairs
-    that met. A giant basket thus costs one probe per candidate instead of a pair for any two of its products.
     """
-    popularity = members.groupBy("element").agg(F.count("*").alias("popularity")).where("popularity > 1")
-    shareable = look_up(members, popularity, "element", "inner")
-    sets = materialize(_holding_back(set_sizes(members), shareable, least_shared, crowd))
-    marked = look_up(shareable, sets.select("set", "held_from"), "set", "inner")
-    marked = materialize(marked.selectExpr("set", "element", "popularity", "popularity >= held_from <=> true AS held"))
+    elements = members.groupBy("element").agg(F.count("*").alias("popularity"))
+    crowds, crowd_count = materialize_and_count(elements.where(F.col("popularity") > crowd))
+    members = look_up(members, crowds, "element")
+    sets = materialize(_describe_sets(members, least_shared))
+    described = look_up(members, sets, "set", "inner").drop("set")
+
+    ordinary = described.where("popularity IS NULL").withColumns({"tile": F.lit(0), "side": F.lit(0)})
+    if crowd_count:
+        crowded = materialize(described.where("popularity IS NOT NULL"))
+        crowded = crowded.withColumn("held", (F.col("popularity") >= F.col("held_from")).eqNullSafe(True))
+        met = _meetings(stack([ordinary, _in_tiles(crowded.where("NOT held"), crowd)]))
+        pairs = _add_held_back(materialize(met), crowded)
+    else:
+        pairs = _meetings(ordinary)
+    return _with_names(pairs.where("shared >= needed"), sets)
+
+
+def _describe_sets(members: DataFrame, least_shared: LeastShared) -> DataFrame:
+    """One row per set that can qualify.
+
+    It has the set's `size`, the overlap `needed`, how many of its elements are `crowded`, the popularity from
+    which it holds them back (`held_from`), and a number as `id`, which keeps the many rows of pairs narrow.
+    """
+    # The windows see a row per distinct popularity, of which n memberships allow fewer than sqrt(2n).
+    whole_set = Window.partitionBy("set")
+    levels = (
+        members.groupBy("set", "popularity")
+        .count()
+        .withColumn("size", F.sum("count").over(whole_set))
+        .withColumn("from_the_top", F.sum("count").over(whole_set.orderBy(F.desc("popularity"))))
+        .withColumn("needed", least_shared(F.col("size")))
+        .where("size >= needed")
+    )
+    sets = levels.groupBy("set", "size", "needed").agg(
+        F.sum(F.when(F.col("popularity").isNotNull(), F.col("count")).otherwise(0)).alias("crowded"),
+        F.min(F.when(F.col("from_the_top") < F.col("needed"), F.col("popularity"))).alias("held_from"),
+    )
+    return sets.withColumn("id", F.monotonically_increasing_id())
 
-    met = _meetings(marked.where("NOT held"), crowd)
-    for side in "ab":
-        about = sets.select("set", "size", "needed", "held").toDF(*(f"{it}_{side}" for it in ("set", "size", "needed", "held")))
-        met = look_up(met, about, f"set_{side}", "inner")
-    needed = F.greatest("needed_a", "needed_b")
-    candidates = met.where(F.col("shared") + F.greatest("held_a", "held_b") >= needed)
-    pairs = _add_held_back(candidates.withColumn("needed", needed), marked.where(F.col("popularity") > crowd))
-    return pairs.where("shared >= needed").select("set_a", "set_b", "shared", "size_a", "size_b")
-
-
-def _holding_back(
-    sizes: DataFrame, shareable: DataFrame, least_shared: Callable[[Column], Column], crowd: int
-) -> DataFrame:
-    """The sets that can qualify, each with the popularity from which it holds elements back and their number."""
-    sets = sizes.withColumn("needed", least_shared(F.col("size"))).where("size >= needed")
-    # The window sees a row per distinct popularity, of which n memberships allow fewer than sqrt(2n).
-    crowded = shareable.where(F.col("popularity") > crowd).groupBy("set", "popularity").count()
-    from_the_top = crowded.withColumn("held", F.sum("count").over(Window.partitionBy("set").orderBy(F.desc("popularity"))))
-    limits = (
-        from_the_top.join(sets, "set")
-        .where("held < needed")
-        .groupBy("set")
-        .agg(F.min("popularity").alias("held_from"), F.max("held").alias("held"))
+
+def _in_tiles(offered: DataFrame, crowd: int) -> DataFrame:
+    """Cut the sets that still offer a crowded element into blocks, and give each two blocks a `tile` to meet in.
+
+    The blocks of a tile have `side` -1 and 1; a block that meets itself has side 0.
+    """
+    blocks = offered.groupBy("element").agg(F.ceil(F.count("*") / crowd).alias("blocks"))
+    own, other = F.pmod(F.xxhash64("id"), "blocks"), F.col("other_block")
+    return (
+        look_up(offered, blocks, "element", "inner")
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("tile", F.least(own, other) * F.col("blocks") + F.greatest(own, other))
+        .withColumn("side", F.signum(own - other).cast("int"))
     )
-    return sets.join(limits, "set", "left").fillna({"held": 0})
 
 
-def _meetings(offered: DataFrame, crowd: int) -> DataFrame:
-    """How many elements each two sets both offer. A crowd is cut into blocks, and any task pairs two blocks."""
-    crowds = offered.where(F.col("popularity") > crowd).groupBy("element").agg(F.ceil(F.count("*") / crowd).alias("blocks"))
-    blocked = look_up(offered, crowds, "element").fillna({"blocks": 1})
-    blocked = blocked.withColumn("block", F.pmod(F.xxhash64("set"), "blocks"))
-    tile, tasks = ["element", "low", "high"], shuffle_partitions(offered.sparkSession)
-    lower = blocked.selectExpr("set AS one", "element", "block AS low", "explode(sequence(block, blocks - 1)) AS high")
-    upper = blocked.selectExpr("set AS other", "element", "explode(sequence(0, block)) AS low", "block AS high")
+def _meetings(offered: DataFrame) -> DataFrame:
+    """The pairs id_a < id_b that can still qualify, with the number of elements that both offer as `shared`."""
+    place = ["element", "tile"]
     # The join's output far exceeds its input, so the number of tasks must not be derived from the input's size.
-    pairs = lower.repartition(tasks, *tile).join(upper, tile).where("low < high OR one < other")
-    ordered = pairs.selectExpr("least(one, other) AS set_a", "greatest(one, other) AS set_b")
-    return ordered.groupBy("set_a", "set_b").agg(F.count("*").alias("shared"))
+    offers = offered.select(*place, "id", "side", "size", "needed", "crowded")
+    offers = offers.repartition(shuffle_partitions(offered.sparkSession), *place)
+    return (
+        offers.alias("a")
+        .join(offers.alias("b"), place)
+        .where("a.id < b.id AND a.side + b.side = 0 AND least(a.size, b.size) >= greatest(a.needed, b.needed)")
+        .groupBy(
+            F.col("a.id").alias("id_a"),
+            F.col("b.id").alias("id_b"),
+            F.greatest("a.needed", "b.needed").alias("needed"),
+            F.least("a.crowded", "b.crowded").alias("unsure"),
+        )
+        .agg(F.count("*").alias("shared"))
+        .where("shared + unsure >= needed")
+    )
 
 
-def _add_held_back(candidates: DataFrame, crowded: DataFrame) -> DataFrame:
+def _add_held_back(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
     """Add to `shared` the common elements that either set of a pair held back."""
-    candidates = materialize(candidates)
-    open_pairs = candidates.where("held_a + held_b > 0").select("set_a", "set_b")
-    probes = open_pairs.selectExpr("*", "stack(2, set_a, set_b, set_b, set_a) AS (holder, partner)")
-    held = crowded.where("held").selectExpr("set AS holder", "element")
-    partners = crowded.selectExpr("set AS partner", "element", "held AS both_hold")
-    found = probes.join(held, "holder").join(partners, ["partner", "element"]).where("NOT both_hold OR holder = set_a")
-    extra = found.groupBy("set_a", "set_b").count()
-    completed = candidates.join(extra, ["set_a", "set_b"], "left")
+    probes = pairs.where("unsure > 0").selectExpr(
+        "id_a", "id_b", "stack(2, id_a, id_b, id_b, id_a) AS (holder, partner)"
+    )
+    held = crowded.where("held").selectExpr("id AS holder", "element")
+    partners = crowded.selectExpr("id AS partner", "element", "held AS both_hold")
+    found = probes.join(held, "holder").join(partners, ["partner", "element"]).where("NOT both_hold OR holder = id_a")
+    completed = pairs.join(found.groupBy("id_a", "id_b").count(), ["id_a", "id_b"], "left")
     return completed.withColumn("shared", F.col("shared") + F.zeroifnull("count"))
+
+
+def _with_names(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    for side in "ab":
+        names = sets.select(F.col("id").alias(f"id_{side}"), F.struct("set", "size").alias(side))
+        pairs = look_up(pairs, names, f"id_{side}", "inner")
+    in_order = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "shared")
+    return in_order.selectExpr("a.set AS set_a", "b.set AS set_b", "shared", "a.size AS size_a", "b.size AS size_b")

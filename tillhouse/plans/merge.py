@@ -13,7 +13,6 @@ from tillhouse.operators.versions import latest
 from tillhouse.plans.runs import Outcome, RunReport, leave_as_is, run_stage
 from tillhouse.plans.silver import SilverView
 from tillhouse.plans.upkeep import tidy
-from tillhouse.session import materialize
 from tillhouse.settings import TableSpec, fact_names
 from tillhouse.sources.lake import Lake, TableSource
 from tillhouse.sources.tables import Marks, Table
@@ -77,12 +76,10 @@ def _upsert(
     table: Table, spec: TableSpec, cleaned: DataFrame, *, nulls_match: bool, marks: Marks | None = None
 ) -> dict[str, int]:
     keys = spec.merge_keys
-    incoming = latest(cleaned, keys)
     if not table.exists():
-        return {INSERT: table.replace(incoming, marks=marks), UPDATE: 0, DELETE: 0}
+        return {INSERT: table.replace(latest(cleaned, keys), marks=marks), UPDATE: 0, DELETE: 0}
     keys_repeat = not spec.dedup_keys or not set(spec.dedup_keys) <= set(keys)
-    # With its size known, a small delivery is broadcast and the stored table is probed without a shuffle.
-    changes = upserts(table.read(), materialize(incoming), keys, nulls_match=nulls_match, keys_repeat=keys_repeat)
+    changes = upserts(table.read(), cleaned, keys, nulls_match=nulls_match, keys_repeat=keys_repeat)
     counts = table.apply(changes, keys, marks=marks)
     tidy(table)
     return counts

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.geo import position
@@ -73,18 +73,20 @@ def scored_lines(silver: TableSource, orders: DataFrame | None = None) -> DataFr
     return sales_lines(silver, orders.join(reviews_per_order(silver), "order_id", "left").fillna({"review_score": 0}))
 
 
-def item_totals(silver: TableSource, *keys: str) -> DataFrame:
-    """Items reduced to one row per `keys`: units, and price, freight and their sum in cents.
+def order_totals(silver: TableSource) -> DataFrame:
+    """Items reduced to one row per order_id: units, and price, freight and their sum in cents.
 
     Reports on whole orders join this instead of the items, which shrinks the shuffle and leaves no hot order.
     """
-    totals = {
-        "units": F.count("*"),
-        "price_cents": F.sum(cents("price")),
-        "freight_cents": F.sum(cents("freight_value")),
-        "amount_cents": F.sum(cents("price") + cents("freight_value")),
-    }
-    return silver.read("order_items").groupBy(*keys).agg(*named(totals))
+    return silver.read("order_items").groupBy("order_id").agg(*_item_totals())
+
+
+def shipments(silver: TableSource, orders: DataFrame) -> DataFrame:
+    """What each seller sends for each of `orders`: the order's columns, seller_id, and totals as per order.
+
+    Every column of `orders` is carried along, so select those that are needed first.
+    """
+    return sales_lines(silver, orders).groupBy(*orders.columns, "seller_id").agg(*_item_totals())
 
 
 def with_category(rows: DataFrame, silver: TableSource) -> DataFrame:
@@ -113,3 +115,13 @@ def whereabouts(silver: TableSource, party: str) -> DataFrame:
     zip_prefix = f"{party}_zip_code_prefix"
     listed = silver.read(f"{party}s").select(f"{party}_id", f"{party}_state", zip_prefix)
     return look_up(listed, places(silver).toDF(zip_prefix, f"{party}_position"), zip_prefix).drop(zip_prefix)
+
+
+def _item_totals() -> list[Column]:
+    totals = {
+        "units": F.count("*"),
+        "price_cents": F.sum(cents("price")),
+        "freight_cents": F.sum(cents("freight_value")),
+        "amount_cents": F.sum(cents("price") + cents("freight_value")),
+    }
+    return named(totals)

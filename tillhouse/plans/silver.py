@@ -44,9 +44,6 @@ class SilverView:
     def conform(self, name: str, rows: DataFrame) -> DataFrame:
         """Bronze rows of a table after all its steps."""
         spec = self.specs[name]
-        import os
-        if os.environ.get("LATE") and spec.dedup_keys and not spec.lookup and not spec.aggregation:
-            return self.clean(name, latest(rows, spec.dedup_keys))
         rows = self.clean(name, rows)
         if spec.aggregation:
             rows = aggregate(rows, spec.aggregation, keep_position=bool(spec.dedup_keys))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_number, month_of
 from tillhouse.functions.money import in_currency, sum_or_zero
 from tillhouse.operators.ordered import percentile_rank, values_at_ranks
-from tillhouse.plans.sales import dated_orders, item_totals, sales_lines, with_category
+from tillhouse.plans.sales import dated_orders, order_totals, sales_lines, with_category
 from tillhouse.plans.silver import open_silver
 from tillhouse.session import materialize
 from tillhouse.sources.lake import Lake, TableSource
@@ -23,7 +23,7 @@ SKETCH_BITS = 14
 
 def purchase_habits(silver: TableSource) -> DataFrame:
     """Per customer: days from their last purchase to anyone's last, number of orders, and spending with freight."""
-    orders = item_totals(silver, "order_id").join(dated_orders(silver), "order_id").where("customer_id IS NOT NULL")
+    orders = order_totals(silver).join(dated_orders(silver), "order_id").where("customer_id IS NOT NULL")
     customers = materialize(
         orders.groupBy("customer_id").agg(
             F.max("purchase_date").alias("last_purchase"),

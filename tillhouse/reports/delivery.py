@@ -11,7 +11,7 @@ from tillhouse.marketplace import ABANDONED_STATUSES
 from tillhouse.operators.columns import named
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.ordered import percentile_rank
-from tillhouse.plans.sales import dated_orders, item_totals, order_facts, sales_lines, whereabouts, with_details
+from tillhouse.plans.sales import dated_orders, order_facts, sales_lines, shipments, whereabouts, with_details
 from tillhouse.plans.silver import open_silver
 
 DISTANCE_BAND_KM = 250
@@ -66,14 +66,16 @@ def delivery_lane_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     silver, lane = open_silver(spark, data_dir), ("seller_state", "customer_state")
     orders = with_details(order_facts(silver).where("delivery_days IS NOT NULL"), silver, "customer", "state")
-    shipments = look_up(item_totals(silver, "order_id", "seller_id"), orders, "order_id", "inner")
+    delivered = shipments(silver, orders.select("order_id", "customer_state", "delivery_days", "delay_flag"))
     histogram = (
-        with_details(shipments, silver, "seller", "state")
+        with_details(delivered, silver, "seller", "state")
         .groupBy(*lane, "delivery_days")
         .agg(F.count("*").alias("count"), F.sum("delay_flag").alias("late"))
     )
     in_lane, days = Window.partitionBy(*lane), F.col("delivery_days")
-    counted = histogram.withColumns({"seen": F.sum("count").over(in_lane.orderBy(days)), "all": F.sum("count").over(in_lane)})
+    counted = histogram.withColumns(
+        {"seen": F.sum("count").over(in_lane.orderBy(days)), "all": F.sum("count").over(in_lane)}
+    )
     percentiles = {
         name: F.min(F.when(F.col("seen") >= percentile_rank(percent)(F.col("all")), days))
         for name, percent in (("median_days", 50), ("p90_days", 90))

@@ -11,7 +11,7 @@ from tillhouse.marketplace import PAYMENT_KEY
 from tillhouse.operators.columns import named, stack
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.versions import latest
-from tillhouse.plans.sales import dated_orders, item_totals, order_facts, sales_lines, with_category, with_details
+from tillhouse.plans.sales import dated_orders, order_facts, order_totals, sales_lines, with_category, with_details
 from tillhouse.plans.silver import open_silver
 from tillhouse.session import materialize
 from tillhouse.sources.lake import Lake
@@ -35,7 +35,7 @@ def daily_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, customers, units, revenue and freight per purchase day, with seven-day and running revenue."""
     silver = open_silver(spark, data_dir)
     days = (
-        item_totals(silver, "order_id")
+        order_totals(silver)
         .join(dated_orders(silver), "order_id")
         .groupBy("purchase_date")
         .agg(
@@ -84,17 +84,22 @@ def regional_sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by customer city, with a subtotal per state and a grand total; `level` tells them apart."""
     silver, place = open_silver(spark, data_dir), ("customer_state", "customer_city")
     orders = with_details(order_facts(silver), silver, "customer", "city", "state")
-    shipments = look_up(item_totals(silver, "order_id", "seller_id"), orders, "order_id", "inner")
-    shipments = materialize(shipments.select(*place, "customer_id", "order_id", "seller_id", "units", "price_cents"))
+    by_order, by_seller = (*place, "customer_id", "order_id"), (*place, "seller_id")
+    lines = sales_lines(silver, orders).groupingSets([by_order, by_seller], *by_order, "seller_id")
+    subtotals = materialize(lines.agg(F.count("*").alias("units"), F.sum(cents("price")).alias("price_cents")))
 
     # An order has one customer and a customer one city, so all figures but the sellers add up from city to total.
-    per_customer = shipments.groupBy(*place, "customer_id").agg(
-        F.count_distinct("order_id").alias("orders"), F.sum("units").alias("units"), F.sum("price_cents").alias("price_cents")
-    )
-    per_city = per_customer.groupBy(*place).agg(
-        F.count("customer_id").alias("customers"), *(F.sum(name).alias(name) for name in ("orders", "units", "price_cents"))
+    cities = (
+        subtotals.where("order_id IS NOT NULL")
+        .groupBy(*place)
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_distinct("customer_id").alias("customers"),
+            F.sum("units").alias("units"),
+            F.sum("price_cents").alias("price_cents"),
+        )
     )
-    entries = stack([per_city, shipments.select(*place, "seller_id").distinct()])
+    entries = stack([cities, subtotals.where("order_id IS NULL").select(*by_seller)])
     figures = {
         "order_count": sum_or_zero("orders"),
         "customer_count": sum_or_zero("customers"),

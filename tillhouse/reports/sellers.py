@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import in_currency, ratio, sum_or_zero, whole_units
+from tillhouse.functions.money import in_currency, ratio, sum_or_zero
 from tillhouse.operators.columns import named
-from tillhouse.operators.joins import look_up
 from tillhouse.operators.nearby import count_and_nearest
-from tillhouse.plans.sales import dated_orders, item_totals, places, reviews_per_order
-from tillhouse.plans.gold import SCORE_UNITS
+from tillhouse.plans.gold import SCORE_UNITS, score_units
+from tillhouse.plans.sales import dated_orders, places, reviews_per_order, shipments
 from tillhouse.plans.silver import open_silver
+from tillhouse.session import materialize
 
 SCORECARD_DAYS = 90
 NEARBY_KM = 100
@@ -23,14 +23,14 @@ def seller_rolling_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     An order weighs once, however many lines it has; unscored and undelivered orders are left out of the means.
     """
     silver = open_silver(spark, data_dir)
-    orders = dated_orders(silver).join(reviews_per_order(silver), "order_id", "left")
-    shipments = look_up(item_totals(silver, "order_id", "seller_id").where("seller_id IS NOT NULL"), orders, "order_id", "inner")
+    orders = dated_orders(silver).select("order_id", "purchase_date", "delay_flag", "on_time_flag")
+    sent = shipments(silver, orders.join(reviews_per_order(silver), "order_id", "left")).where("seller_id IS NOT NULL")
     daily = {
         "orders": F.count("*"),
         "price_cents": sum_or_zero("price_cents"),
         "late": F.sum("delay_flag"),
         "on_time": F.sum("on_time_flag"),
-        "score_units": sum_or_zero(whole_units(F.col("review_score"), SCORE_UNITS)),
+        "score_units": sum_or_zero(score_units()),
         "scored": F.count("review_score"),
     }
     calendar = Window.partitionBy("seller_id").orderBy("day")
@@ -40,7 +40,7 @@ def seller_rolling_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         expired = F.sum(total).over(calendar.rangeBetween(Window.unboundedPreceding, -SCORECARD_DAYS))
         return F.sum(total).over(calendar) - F.zeroifnull(expired)
 
-    days = shipments.groupBy("seller_id", "purchase_date").agg(*named(daily)).withColumn("day", F.unix_date("purchase_date"))
+    days = sent.groupBy("seller_id", "purchase_date").agg(*named(daily)).withColumn("day", F.unix_date("purchase_date"))
     return days.withColumns({total: recent(total) for total in daily}).select(
         "seller_id",
         "purchase_date",
@@ -54,7 +54,7 @@ def seller_rolling_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_coverage_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every zip prefix with a position, the sellers within 100 km and the distance to the nearest."""
     silver = open_silver(spark, data_dir)
-    points = places(silver).withColumnRenamed("zip_code_prefix", "id")
+    points = materialize(places(silver).withColumnRenamed("zip_code_prefix", "id"))
     sellers = silver.read("sellers").where("seller_id IS NOT NULL")
     per_place = sellers.groupBy(F.col("seller_zip_code_prefix").alias("id")).agg(F.count("*").alias("weight"))
     coverage = count_and_nearest(points, points.join(per_place, "id"), NEARBY_KM)

@@ -9,7 +9,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -20,6 +21,8 @@ MAX_CONCURRENT_JOBS = 12
 PREFERRED_SETTINGS = {
     # Split a skewed join even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting once every partition of one side has proved to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike Spark's default encoding, this one keeps the min/max statistics that time filters prune by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams remember every key they have seen, which must not have to fit on the heap.
@@ -27,6 +30,8 @@ PREFERRED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys for the progress report would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -70,10 +75,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
+    # Without dictionaries the copy is written twice as fast, and its size says more about the size in memory.
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize` the rows, and count them on the way."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.count("*").alias("rows")))
+    return stored, seen.get["rows"]
+
+
 def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run `work` for each item as concurrent Spark jobs, so that small tables do not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import CHANGE, DELETE, INSERT
 from tillhouse.operators.columns import quoted, schema_text, stack
-from tillhouse.operators.joins import join_matching_nulls
+from tillhouse.operators.joins import BROADCAST_BYTES, broadcast_if_small, join_matching_nulls
 
 # Stored changes say what they do and in which version of the table they did it.
 CHANGE_COLUMNS = {CHANGE: "string", "_version": "int"}
@@ -43,7 +43,8 @@ class Snapshot:
 
     `marks` is what the writing jobs remember about their progress. It is published together with the rows,
     so the two cannot disagree after a crash. `step` holds the changes that led here from the version before,
-    if it was changes that did.
+    if it was changes that did. `replaced_bytes` is the measured size of the keys that the changes update or
+    delete; while that is small, the keys are broadcast and reading the table needs no shuffle.
     """
 
     number: int = 0
@@ -52,6 +53,7 @@ class Snapshot:
     writes: list[Write] = field(default_factory=list)
     changes: list[Write] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
+    replaced_bytes: int = 0
     step: list[Write] | None = None
     marks: dict[str, Any] = field(default_factory=dict)
 
@@ -79,6 +81,7 @@ class Snapshot:
         changes = scan(spark, root, self.changes, self.columns | CHANGE_COLUMNS)
         images = stack([rows.withColumn("_version", F.lit(0)), changes.where(F.col(CHANGE) != DELETE).drop(CHANGE)])
         replaced = changes.where(F.col(CHANGE) != INSERT).groupBy(*self.keys).agg(F.max("_version").alias("_since"))
+        replaced = broadcast_if_small(replaced, self.replaced_bytes)
         current = join_matching_nulls(images, replaced, self.keys, "left").where("_version >= coalesce(_since, 0)")
         return current.drop("_version", "_since")
 
@@ -89,9 +92,10 @@ class Snapshot:
         if not self.changes:
             return f"SELECT {shown} FROM ({rows}) images"
         keys = [quoted(key) for key in self.keys]
+        hint = "/*+ BROADCAST(replaced) */" if self.replaced_bytes <= BROADCAST_BYTES else ""
         return f"""
             WITH changes AS ({_scan_text(root, self.changes, self.columns | CHANGE_COLUMNS)})
-            SELECT {shown}
+            SELECT {hint} {shown}
             FROM (SELECT *, 0 AS _version FROM ({rows})
                   UNION ALL SELECT * EXCEPT ({CHANGE}) FROM changes WHERE {CHANGE} <> '{DELETE}') images
             LEFT JOIN (SELECT {", ".join(keys)}, max(_version) AS _since

@@ -17,14 +17,18 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import CHANGE, DELETE, INSERT, UPDATE
+from tillhouse.operators.columns import named
 from tillhouse.sources.files import FileSystem
-from tillhouse.sources.snapshots import CHANGE_COLUMNS, Snapshot, Write, scan
+from tillhouse.sources.snapshots import Snapshot, Write, scan
 
 Marks = Mapping[str, Any]
 
 # Called with a table's name and the version about to be published; it refuses the version by raising.
 Gate = Callable[[str, Snapshot], None]
 
+# What a key takes up in a hash table besides its text.
+KEY_OVERHEAD_BYTES = 96
+
 
 class MissingTableError(LookupError):
     """The table, or the version asked for, has never been published."""
@@ -117,16 +121,21 @@ class Table:
         if current.changes and current.keys != list(keys):
             raise ValueError(f"{self.name} holds changes by {current.keys}; compact it before using {list(keys)}")
         columns = self._widened(current, changes.drop(CHANGE))
+        key_bytes = F.octet_length(F.concat_ws("", *keys)) + KEY_OVERHEAD_BYTES
+        figures = {kind: F.count_if(F.col(CHANGE) == kind) for kind in (INSERT, UPDATE, DELETE)}
+        figures["replaced_bytes"] = F.zeroifnull(F.sum(F.when(F.col(CHANGE) != INSERT, key_bytes)))
         seen = Observation()
-        counted = changes.observe(seen, *(F.count_if(F.col(CHANGE) == it).alias(it) for it in (INSERT, UPDATE, DELETE)))
-        write = self.write(counted.withColumn("_version", F.lit(current.number + 1)), beside=current.changes)
-        counts, step = seen.get, [write] if write.rows else []
+        versioned = changes.observe(seen, *named(figures)).withColumn("_version", F.lit(current.number + 1))
+        write = self.write(versioned, beside=current.changes)
+        counts = {kind: seen.get[kind] for kind in (INSERT, UPDATE, DELETE)}
+        step = [write] if write.rows else []
         changed = dataclasses.replace(
             current,
             columns=columns,
             rows=current.rows + counts[INSERT] - counts[DELETE],
             changes=current.changes + step,
             keys=list(keys),
+            replaced_bytes=current.replaced_bytes + seen.get["replaced_bytes"],
             step=step,
         )
         self.publish(changed, marks)
