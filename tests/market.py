@@ -14,16 +14,31 @@ BAD_WHOLE_NUMBERS = ["", "3.0", "2x", " 4 ", "+2", "05", "0", "10", "99999999999
 BAD_TIMES = ["", "pending", "24/04/2023", "2023-02-30 00:00:00", "2023-13-01", "2023-01-01 25:00:00"]
 TIME_FORMATS = ["%F %T"] * 6 + ["%FT%T", "%FT%TZ", "%FT%T-03:00", "%F", "%F %T.250", " %F %T "]
 STATUSES = ["created", "created", "approved", "shipped", "delivered", "delivered", "canceled", "unavailable", "SHIPPED"]
-CITIES = [" vel d'ORO-mai ", "vel d'oro-mai", "ÉPLE  morte", "\tkífai", "xum bí", "", "1st ave"]
+CITIES = [" vel d'ORO-mai ", "vel d'oro-mai", "ÉPLE  morte", "\tkífai", "xum\u00a0bí", "", "1st ave"]
 STATES = ["qb", " QB ", "zu", "Xl\t"]
 CATEGORIES = ["lampa", "LAMPA", "tapete", "", "unknown", "caixa", "sem_nome"]
 ZIPS = ["01037", "1037", "20000", "20001", "30000", "40000", "50000", "60000", "99999"]
-POINTS = [(-20, -100), (-20.5, -100.2), (-21, -101), (-30, -110), (89.9, 10), (89.9, -170), (0, 179.9), (0, -179.9), (-120, 5)]
-COMMENTS = ["", " ", "Ruim, RUIM!", 'bom "demais"', "ótimo\nproduto\r\nbom", "жолу 📦 bom2ruim", "a\\b\tbom,\\", "123", "\r"]
+POINTS = [
+    *[(-20, -100), (-20.5, -100.2), (-21, -101), (-30, -110)],
+    *[(89.9, 10), (89.9, -170), (0, 179.9), (0, -179.9), (-120, 5)],
+]
+# Zip prefixes whose mean is pulled far away, or off the globe, by one wrong point.
+STRAY_POINTS = {"70000": [(-25, -105), (-25.1, -105.1), (0, 0)], "80000": [(-26, -106), (-26.1, -106), (-900, -106)]}
+COMMENTS = [
+    "",
+    " ",
+    "Ruim, RUIM!",
+    'bom "demais"',
+    "ótimo\nproduto\r\nbom",
+    "жолу 📦 bom2ruim",
+    "a\\b\tbom,\\",
+    "123",
+    "\r",
+]
 
 STAGED_HEADERS = [
     "order_id,order_item_id,product_id,seller_id,price,freight_value",
-    "﻿ORDER_ID, order_item_id ,seller_id,product_id,freight_value,price\r",
+    "\ufeffORDER_ID, order_item_id ,seller_id,product_id,freight_value,price\r",
     '"order_id","price","price","","gift, note","Coupon"',
     'order_id,"order_item_id,product_id,seller_id,price,freight_value',
     "",
@@ -33,7 +48,7 @@ STAGED_HEADERS = [
 STAGED_LINES = [
     "o1,1,p1,s1,10.50,2",
     'o2,"2",p2,"s ""2"", ltd"," 3e2 ",\r',
-    '﻿o3,2.0,"",,n/a,99999999999',
+    '\ufeffo3,2.0,"",,n/a,99999999999',
     "o4,1,p1",
     "o5,1,p1,s1,1,2,3,4",
     'o6,1,p"1,s1,1,2',
@@ -51,7 +66,7 @@ def odd_market(seed=7, size=1):
     market = _Market(seed, size)
     return {
         "category_translation": market.dimension(8, market.translation),
-        "geolocation": market.dimension(40, market.point),
+        "geolocation": market.dimension(40, market.point) + _stray_points(),
         "sellers": market.dimension(14 * size, lambda: market.address("seller")),
         "customers": market.dimension(36 * size, lambda: market.address("customer")),
         "products": market.dimension(30 * size, market.product),
@@ -65,11 +80,20 @@ def odd_market(seed=7, size=1):
     }
 
 
+def _stray_points():
+    return [
+        {"geolocation_zip_code_prefix": zip_prefix, "geolocation_lat": latitude, "geolocation_lng": longitude}
+        for zip_prefix, points in STRAY_POINTS.items()
+        for latitude, longitude in points
+    ]
+
+
 class _Market:
     def __init__(self, seed, size):
         self.random = random.Random(seed)
         self.pick = self.random.choice
-        self.counts = {"order": 70 * size, "customer": 25 * size, "seller": 9 * size, "product": 22 * size, "review": 160 * size}
+        counts = {"order": 70, "customer": 25, "seller": 9, "product": 22, "review": 160}
+        self.counts = {kind: count * size for kind, count in counts.items()}
 
     def dimension(self, count, make):
         rows = [self.with_nulls(make()) | {"line_no": 3 * number + 2**33} for number in range(count)]
@@ -81,7 +105,8 @@ class _Market:
             delivery = number % len(DELIVERIES)
             arrived = datetime(2023, 8, 1) + timedelta(days=delivery, hours=self.pick([0, 1, 1, 23, 49, 900]))
             arrived += timedelta(microseconds=self.pick([0, 0, 0, 1, 500_001]))
-            position = {"batch_id": DELIVERIES[delivery], "line_no": number // len(DELIVERIES) * 2**28, "arrived_at": arrived}
+            line_no = number // len(DELIVERIES) * 2**28
+            position = {"batch_id": DELIVERIES[delivery], "line_no": line_no, "arrived_at": arrived}
             rows += [self.with_nulls(make()) | position] * self.pick([1] * 12 + [2, 3])
         return self.random.sample(rows, len(rows))
 
@@ -93,7 +118,8 @@ class _Market:
 
     def id(self, kind):
         number = self.mostly(self.random.randrange(self.counts[kind]), [0], 2 / 3)
-        return self.mostly(f"{kind[0]}{number}", [f"{kind[0].upper()}{number}", f"{kind[0]}{number} ", "é", "📦", "￮"], 0.95)
+        text = f"{kind[0]}{number}"
+        return self.mostly(text, [text.upper(), f"{text} ", "é", "📦", "￮"], 0.95)
 
     def amount(self):
         return self.mostly(f"{self.random.randrange(900, 1100) / 100:.2f}", BAD_AMOUNTS)
@@ -106,7 +132,10 @@ class _Market:
         return day + timedelta(days=self.random.randrange(12), seconds=self.pick([0, 40_000, 86_399]))
 
     def translation(self):
-        return {"product_category_name": self.pick(CATEGORIES), "product_category_name_english": self.pick(["lamps", "mats", None])}
+        return {
+            "product_category_name": self.pick(CATEGORIES),
+            "product_category_name_english": self.pick(["lamps", "mats", None]),
+        }
 
     def point(self):
         index = self.random.randrange(len(ZIPS))
@@ -116,7 +145,12 @@ class _Market:
         return {f"geolocation_{name}": value for name, value in zip(names, values)}
 
     def address(self, party):
-        values = {"id": self.id(party), "zip_code_prefix": self.pick(ZIPS), "city": self.pick(CITIES), "state": self.pick(STATES)}
+        values = {
+            "id": self.id(party),
+            "zip_code_prefix": self.pick(ZIPS),
+            "city": self.pick(CITIES),
+            "state": self.pick(STATES),
+        }
         return {f"{party}_{name}": value for name, value in values.items()}
 
     def product(self):
@@ -129,7 +163,8 @@ class _Market:
 
     def order(self):
         purchased = self.moment()
-        times = [purchased + timedelta(hours=self.pick(hours)) for hours in ([0], [0, 1, -1], [30, 1], [-30, 96, 200, 500], [96, 192])]
+        hours_later = ([0], [0, 1, -1], [30, 1], [-30, 96, 200, 500], [96, 192])
+        times = [purchased + timedelta(hours=self.pick(hours)) for hours in hours_later]
         row = {"order_id": self.id("order"), "customer_id": self.id("customer"), "order_status": self.pick(STATUSES)}
         row |= {name: self.time(moment) for name, moment in zip(ORDER_TIMES, times)}
         return row | self.mostly({}, [{"order_delivered_customer_date": None}], 0.8)

@@ -82,7 +82,7 @@ def write_landing(folder, batch_ids=DELIVERIES, **tables):
         columns = [column for column in export_layout(name)[1] if column != "batch_id"]
         for batch_id in batch_ids if spec.is_fact else set(batch_ids) & {"batch_1"}:
             with write_source(folder, name, batch_id, "").open("w", encoding="utf-8", newline="") as file:
-                writer = csv.DictWriter(file, columns, extrasaction="ignore", quoting=csv.QUOTE_ALL, lineterminator="\n")
+                writer = csv.DictWriter(file, columns, extrasaction="ignore", dialect="unix")
                 writer.writeheader()
                 writer.writerows(row for row in completed(tables.get(name, [])) if row["batch_id"] == batch_id)
     return str(folder)

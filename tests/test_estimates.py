@@ -27,7 +27,12 @@ def test_distinct_buyers(spark, data_dir):
     for line in records(stated(data_dir, "categorised_lines")):
         if line["customer_id"] is not None and line["purchased"]:
             category, month = line["category"], line["purchased"].date().replace(day=1)
-            groups = ("category_month", category, month), ("category", category, None), ("month", None, month), ("all", None, None)
+            groups = [
+                ("category_month", category, month),
+                ("category", category, None),
+                ("month", None, month),
+                ("all", None, None),
+            ]
             for group in groups:
                 buyers[group].append(line["customer_id"])
     found = {row[:3]: row[3:] for row in rows_of(approx_distinct_buyers(spark, data_dir))}

@@ -14,14 +14,15 @@ def order(order_id, delivered=None, **more):
 
 
 def item(order_id, number=1, **more):
-    return {"order_id": order_id, "order_item_id": number, "seller_id": "s", "price": "10", "freight_value": "1", **more}
+    amounts = {"price": "10", "freight_value": "1"}
+    return {"order_id": order_id, "order_item_id": number, "seller_id": "s", **amounts, **more}
 
 
 def test_the_fact_table_by_hand(spark, tmp_path):
     data_dir = write_exports(
         tmp_path,
         orders=[order("late", "2023-01-05 00:00:01"), order("just", "2023-01-05"), order("open"), order(None)],
-        order_items=[item("late"), item("late", 2, price="n/a"), item("just"), item("open"), item("orphan"), item(None)],
+        order_items=[item("late"), item("late", 2, price="n/a"), *map(item, ["just", "open", "orphan", None])],
         order_payments=[
             {"order_id": "late", "payment_type": "voucher", "payment_installments": "1", "payment_value": "0.1"},
             {"order_id": "late", "payment_type": "not_defined", "payment_installments": "2", "payment_value": "0.2"},
@@ -47,7 +48,10 @@ def test_means_exactly_on_a_half_round_up(spark, tmp_path):
         tmp_path,
         orders=[order("a"), order("b")],
         order_items=[item(key, number, price=price, freight_value="0") for number, (key, price) in enumerate(prices)],
-        order_reviews=[{"review_id": str(n), "order_id": key, "review_score": it} for n, (key, it) in enumerate(scores)],
+        order_reviews=[
+            {"review_id": str(number), "order_id": key, "review_score": score}
+            for number, (key, score) in enumerate(scores)
+        ],
     )
     assert rows_of(gold_customer_metrics(spark, data_dir), "avg_order_value", "avg_review_score") == [(1.01, 4.3)]
 
@@ -63,10 +67,14 @@ def test_a_refresh_follows_moved_items_moved_reviews_and_late_orders(spark, tmp_
     data_dir = write_exports(
         tmp_path,
         orders=[*map(order, "abce"), order("d", batch_id=LIVE), order("e", batch_id=LIVE)],
-        order_items=[*(item(key, seller_id=it) for key, it in sellers.items()), item("a", seller_id=None, batch_id=LIVE)],
+        order_items=[
+            *(item(key, seller_id=seller) for key, seller in sellers.items()),
+            item("a", seller_id=None, batch_id=LIVE),
+        ],
         order_reviews=[review | {"order_id": "b"}, review | {"order_id": "c", "batch_id": LIVE}],
     )
-    assert rows_of(gold_incremental_refresh(spark, data_dir), "seller_id", "change", "revenue_before", "avg_review_score") == [
+    moved = gold_incremental_refresh(spark, data_dir)
+    assert rows_of(moved, "seller_id", "change", "revenue_before", "avg_review_score") == [
         (None, "added", None, 0.0),
         ("gains_review", "changed", 10.0, 5.0),
         ("left", "removed", 10.0, None),

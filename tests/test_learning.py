@@ -30,7 +30,8 @@ def area_under_roc(predictions, outcome, score):
 def purchases(data_dir):
     """The products of each customer before and after the end of training."""
     before, after = defaultdict(set), defaultdict(set)
-    for customer, product, time in rows_of(stated(data_dir, "sold_lines").select(["customer_id", "product_id", "purchased"])):
+    lines = stated(data_dir, "sold_lines").select(["customer_id", "product_id", "purchased"])
+    for customer, product, time in rows_of(lines):
         if None not in (customer, product, time):
             (before if time < TRAINING_END else after)[customer].add(product)
     return dict(before), after
@@ -50,19 +51,25 @@ def test_late_orders_get_higher_risks(spark, large_dir):
 
 def test_delivery_estimates_beat_the_median(spark, large_dir):
     times = rows_of(stated(large_dir, "silver_orders"), "order_purchase_timestamp", "order_delivered_customer_date")
-    past = [(end.date() - start.date()).days for start, end in times if start and end and max(start, end) < TRAINING_END]
+    past = [
+        (end.date() - start.date()).days for start, end in times if start and end and max(start, end) < TRAINING_END
+    ]
     found = delivery.delivery_days_estimate(spark, large_dir).toArrow().to_pandas().dropna()
-    assert (found.predicted_days - found.actual_days).abs().mean() < 0.82 * (found.actual_days - np.median(past)).abs().mean()
+    error_of_median = (found.actual_days - np.median(past)).abs().mean()
+    assert (found.predicted_days - found.actual_days).abs().mean() < 0.82 * error_of_median
 
 
 def test_delivery_predictions_cover_every_order_and_ignore_its_outcome(spark, lake, odd_dir, tmp_path):
     found = rows_of(delivery.late_delivery_risk(spark, odd_dir, lake.root), "order_id", "risk")
-    orders = rows_of(stated(odd_dir, "silver_orders"), "order_id", "order_purchase_timestamp", "order_estimated_delivery_date")
+    times = ("order_purchase_timestamp", "order_estimated_delivery_date")
+    orders = rows_of(stated(odd_dir, "silver_orders"), "order_id", *times)
     assert [row[0] for row in found] == [order[0] for order in orders if None not in order and order[1] >= TRAINING_END]
     assert all(0 <= risk <= 1 for _, risk in found)
 
     market = odd_market()
-    unknown = dict.fromkeys(["order_status", "order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date"])
+    unknown = dict.fromkeys(
+        ["order_status", "order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date"]
+    )
     market["orders"] = [order | unknown for order in market["orders"]]
     shipments = delivery.shipments_of(open_silver(spark, write_exports(tmp_path, **market)))
     model = Lake(spark, lake.root).models.table("late_delivery_risk")
@@ -83,9 +90,15 @@ def test_bad_reviews_get_higher_probabilities(spark, large_dir):
 def test_sentiment_depends_on_the_whole_text_but_not_on_its_case(spark, tmp_path):
     # The comments are made up for the test.
     past = [("2023-01-01", "1", "ruim"), ("2023-01-01", "5", "bom")] * 10
-    later = [("2023-08-01", "3", text) for text in ("Ruim!", "RUIM", "bom", "novo", "novo " * 9000 + "ruim", "123", None)]
+    texts = ("Ruim!", "RUIM", "bom", "novo", "novo " * 9000 + "ruim", "123", None)
+    later = [("2023-08-01", "3", text) for text in texts]
     reviews = [
-        {"review_id": f"{number:02d}", "review_creation_date": day, "review_score": score, "review_comment_message": text}
+        {
+            "review_id": f"{number:02d}",
+            "review_creation_date": day,
+            "review_score": score,
+            "review_comment_message": text,
+        }
         for number, (day, score, text) in enumerate(past + later)
     ]
     found = rows_of(sentiment.review_text_sentiment(spark, write_exports(tmp_path, order_reviews=reviews)))
@@ -95,7 +108,8 @@ def test_sentiment_depends_on_the_whole_text_but_not_on_its_case(spark, tmp_path
 
 def test_recommendations_hit_more_often_than_best_sellers(spark, large_dir):
     (before, after), lists = purchases(large_dir), recommended(spark, large_dir)
-    popular = [product for product, _ in Counter(it for products in before.values() for it in products).most_common(1000)]
+    buyers = Counter(product for products in before.values() for product in products)
+    popular = [product for product, _ in buyers.most_common(1000)]
     hits = sum(bool(after[customer] & set(lists[customer])) for customer in before)
     simple_hits = sum(
         bool(after[customer] & set([product for product in popular if product not in owned][:10]))
@@ -157,7 +171,11 @@ def test_a_planted_fraud_gets_the_highest_score(spark, tmp_path):
     """One of a regular customer's orders is suddenly huge and paid with a pile of vouchers."""
     ids = [f"o{number}" for number in range(300)]
     orders = [
-        {"order_id": key, "customer_id": f"c{number % 50}", "order_purchase_timestamp": str(date(2023, 1, 1) + timedelta(number))}
+        {
+            "order_id": key,
+            "customer_id": f"c{number % 50}",
+            "order_purchase_timestamp": str(date(2023, 1, 1) + timedelta(number)),
+        }
         for number, key in enumerate(ids)
     ]
     items = [{"order_id": key, "order_item_id": 0, "price": "20", "freight_value": "0"} for key in ids]

@@ -35,18 +35,29 @@ def silver_payments(lake):
 
 @pytest.fixture
 def merged_once(lake):
-    deliver(lake, "batch_1", (1, "a", "voucher"), (2, "a", "wallet"), (3, "b", "wallet"), (4, None, "batch"), (5, "c", "kept"))
+    batch = [(1, "a", "voucher"), (2, "a", "wallet"), (3, "b", "wallet"), (4, None, "batch"), (5, "c", "kept")]
+    live = [(11, "a", "early"), (12, "a", "not_defined"), (13, "b", None), (14, None, "live"), (15, "d", "new")]
+    deliver(lake, "batch_1", *batch)
     rebuild_silver(lake, tables=[PAYMENTS])
-    deliver(lake, LIVE, (11, "a", "early"), (12, "a", "not_defined"), (13, "b", None), (14, None, "live"), (15, "d", "new"))
+    deliver(lake, LIVE, *live)
     return merge(lake)
 
 
-AFTER_ONE_MERGE = [(None, "batch"), (None, "live"), ("a", "unknown"), ("a", "unknown"), ("b", None), ("c", "kept"), ("d", "new")]
+AFTER_ONE_MERGE = [
+    (None, "batch"),
+    (None, "live"),
+    ("a", "unknown"),
+    ("a", "unknown"),
+    ("b", None),
+    ("c", "kept"),
+    ("d", "new"),
+]
 
 
 def test_cleaned_live_rows_replace_every_row_of_their_key_and_null_keys_never_match(lake, merged_once):
     assert silver_payments(lake) == AFTER_ONE_MERGE
-    assert merged_once.counts == {"live_rows": 5, "rows_before": 5, "rows_updated": 3, "rows_inserted": 2, "rows_after": 7}
+    counts = merged_once.counts
+    assert counts == {"live_rows": 5, "rows_before": 5, "rows_updated": 3, "rows_inserted": 2, "rows_after": 7}
     stamps = lake.silver.read(PAYMENTS).selectExpr("batch_id", "cdc_merge_timestamp IS NOT NULL").distinct()
     assert rows_of(stamps) == [("batch_1", False), (LIVE, True)]
 
@@ -56,7 +67,8 @@ def test_merging_again_reads_only_new_live_rows_and_ignores_stale_ones(lake, mer
     assert silver_payments(lake) == AFTER_ONE_MERGE
 
     deliver(lake, LIVE, (10, "a", "stale"), (14, None, "live"), (16, "d", "newer"))
-    assert merge(lake).counts == {"live_rows": 3, "rows_before": 7, "rows_updated": 1, "rows_inserted": 0, "rows_after": 7}
+    counts = merge(lake).counts
+    assert counts == {"live_rows": 3, "rows_before": 7, "rows_updated": 1, "rows_inserted": 0, "rows_after": 7}
     assert silver_payments(lake) == [*AFTER_ONE_MERGE[:-1], ("d", "newer")]
 
 

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.market import odd_market
 from tests.support import Crash, assert_same, crash_when, rows_of, settings, stated, write_exports, write_landing
@@ -14,6 +15,7 @@ from tillhouse.plans.merge import MERGED_UNTIL
 from tillhouse.quality.keys import quality_repeated_keys
 from tillhouse.reports.delivery import open_order_backlog
 from tillhouse.session import in_parallel
+from tillhouse.streaming.live import start_live_flow
 
 CLOCK_COLUMNS = ("ingestion_timestamp", "cdc_merge_timestamp")
 
@@ -98,7 +100,11 @@ def test_the_stages_one_by_one_from_the_command_line(spark, tmp_path, capsys):
         order_items=[item, item | {"price": "12.5", "batch_id": LIVE}],
     )
     (tmp_path / "landing/raw/batch_1/carriers.csv").write_text("code,name\n007, fast FREIGHT \n")
-    carriers = {"kind": "dimension", "source_file": "carriers.csv", "rules": [{"column": "name", "action": "initcap_trim"}]}
+    carriers = {
+        "kind": "dimension",
+        "source_file": "carriers.csv",
+        "rules": [{"column": "name", "action": "initcap_trim"}],
+    }
     (tmp_path / "tables.json").write_text(json.dumps({"carriers": carriers}))
 
     with settings(spark, {"spark.tillhouse.lake": str(tmp_path / "lake"), "spark.tillhouse.landing": landing}):
@@ -112,6 +118,23 @@ def test_the_stages_one_by_one_from_the_command_line(spark, tmp_path, capsys):
     assert "succeeded" in capsys.readouterr().out
 
 
+def test_following_the_live_folder_ends_like_a_refresh_even_after_a_crash(spark, lake, landing, undisturbed):
+    def refuse_gold(table, _):
+        if table == "gold.seller_performance":
+            raise OSError("storage is away")
+
+    assert refresh(lake, landing, batches=[1, 2, 3, 4]).succeeded
+    with pytest.raises(StreamingQueryException, match="storage is away"):
+        start_live_flow(Lake(spark, lake.root, gate=refuse_gold), landing).awaitTermination()
+    assert main(["--lake", lake.root, "--landing", landing.root, "follow"]) == 0
+
+    rebuilt_only = {"gold.fact_order_items", "gold.order_summary", "gold.customer_metrics"}
+    for followed, refreshed in zip(all_tables(lake), all_tables(undisturbed), strict=True):
+        if followed.name not in rebuilt_only:
+            expected = refreshed.read().drop(*CLOCK_COLUMNS)
+            assert_same(followed.read().select(*expected.columns), expected)
+
+
 def test_the_command_line_reports_failure_and_mistakes(spark, tmp_path, capsys):
     assert main(["--lake", str(tmp_path), "--landing", str(tmp_path), "refresh"]) == 1
     assert "FAILED" in capsys.readouterr().out

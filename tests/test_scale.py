@@ -1,20 +1,24 @@
 """Properties of the plans that decide whether they hold up on a cluster."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, executed_plan, rows_of, settings, stated
-from tillhouse.operators.joins import look_up
+from tillhouse.operators import graph
+from tillhouse.operators.joins import BROADCAST_BYTES, look_up
 from tillhouse.operators.overlap import overlapping_sets
 from tillhouse.plans.gold import SELLER_PERFORMANCE, fact_order_items
 from tillhouse.plans.sales import scored_lines
 from tillhouse.plans.silver import open_silver
 from tillhouse.reports.customers import customer_cohort_retention
 from tillhouse.reports.sales import daily_sales_kpis
-from tillhouse.session import scratch_folder
+from tillhouse.session import scratch_folder, shared_folder, temporary_copy
+from tillhouse.sources import tables
 
 # Makes a few kilobytes behave like a large cluster's data: nothing is broadcast and small partitions count as skewed.
 AS_IF_LARGE = {
@@ -40,6 +44,40 @@ def test_a_hot_key_is_split_in_a_lookup_where_a_plain_join_would_not_be(spark):
         assert "skew=true" in executed_plan(look_up(rows, table, "key"))
 
 
+def test_grouping_after_a_lookup_needs_its_own_shuffle_only_if_a_key_was_split(spark):
+    table = spark.range(60_000).groupBy((F.col("id") % 50_000).alias("key")).count()
+
+    def plan(key):
+        rows = spark.range(0, 60_000, numPartitions=8).selectExpr(f"{key} AS key", "id")
+        return executed_plan(look_up(rows, table, "key", "inner").groupBy("key").sum("id", "count"))
+
+    with settings(spark, AS_IF_LARGE):
+        even, skewed = plan("id div 3"), plan("if(id % 3 = 0, 0, id)")
+    assert "skew=true" in skewed and skewed.count("Exchange") == even.count("Exchange") + 1
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_changed_keys_are_broadcast_only_while_they_are_small(monkeypatch, spark, lake, is_large):
+    if is_large:
+        monkeypatch.setattr(tables, "KEY_OVERHEAD_BYTES", BROADCAST_BYTES)
+    table = lake.silver.table("things")
+    table.replace(spark.range(3).withColumn("name", F.lit("old")))
+    table.apply(spark.range(1).withColumns({"name": F.lit("new"), "_change": F.lit("update")}), ["id"])
+    with settings(spark, AS_IF_LARGE):
+        for rows in (table.read(), spark.table(table.name)):
+            assert ("Broadcast" in executed_plan(rows)) != is_large
+            assert rows_of(rows) == [(0, "new"), (1, "old"), (2, "old")]
+
+
+def test_pagerank_is_the_same_when_the_scores_are_too_many_to_broadcast(monkeypatch, spark):
+    edges = spark.range(1, 30).selectExpr("id AS a", "id div 4 AS b", "id % 3 + 1 AS weight")
+    expected = [pytest.approx(row) for row in rows_of(graph.pagerank(edges, iterations=3, damping=0.85))]
+    monkeypatch.setattr(graph, "SCORE_BYTES", BROADCAST_BYTES)
+    with settings(spark, AS_IF_LARGE):
+        scores = graph.pagerank(edges, iterations=3, damping=0.85)
+        assert "Broadcast" not in executed_plan(scores) and rows_of(scores) == expected
+
+
 def test_the_fact_table_splits_an_order_with_a_third_of_the_items(spark, odd_dir):
     with settings(spark, AS_IF_LARGE):
         fact = fact_order_items(open_silver(spark, odd_dir))
@@ -83,3 +121,13 @@ def test_scratch_data_goes_to_the_shared_folder_and_a_cluster_must_name_one():
     assert scratch_folder(cluster("hdfs:///shared/"), "step").startswith("hdfs:///shared/step-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster(None), "step")
+
+
+def test_a_temporary_copy_is_removed_even_after_an_error_and_nothing_else_is(spark):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    (shared / "not ours").mkdir(exist_ok=True)
+    before = set(shared.iterdir())
+    with pytest.raises(OSError), temporary_copy(spark.range(5)) as copy:
+        assert copy.count() == 5 and set(shared.iterdir()) > before
+        raise OSError("storage is away")
+    assert set(shared.iterdir()) == before

@@ -17,7 +17,8 @@ def test_a_rebuild_registers_all_tables_keeps_audit_columns_and_can_be_repeated(
     for name in TABLES:
         registered = spark.table(f"silver.{name}")
         assert_same(registered, lake.silver.table(name).read(1))
-        assert ({"ingestion_timestamp", "source_file", "batch_id"} <= set(registered.columns)) == (name != "geolocation")
+        is_audited = {"ingestion_timestamp", "source_file", "batch_id"} <= set(registered.columns)
+        assert is_audited == (name != "geolocation")
     assert_same(business_view(lake, "products"), stated(odd_dir, "silver_products"))
 
 
@@ -71,7 +72,8 @@ def test_duplicates_can_be_removed_after_an_aggregation(spark, lake, tmp_path):
     ]
     totals = Aggregation(("order_id", "payment_type"), {"payment_value": "sum"})
     spec = replace(TABLES["order_payments"], aggregation=totals, dedup_keys=("order_id",))
-    rebuild_silver(Lake(spark, lake.root, {spec.name: spec}), Exports(spark, write_exports(tmp_path, order_payments=payments)))
+    bronze = Exports(spark, write_exports(tmp_path, order_payments=payments))
+    rebuild_silver(Lake(spark, lake.root, {spec.name: spec}), bronze)
     assert rows_of(lake.silver.read(spec.name), "payment_type", "payment_value") == [("voucher", 3.0)]
 
 

@@ -68,7 +68,9 @@ def live(name):
 
 def test_live_ingest_stores_each_row_once(spark, run_in_waves):
     reviews = live("order_reviews")
-    run_in_waves(reviews, lambda lake, rows: ingest.start_live_ingest(lake, "order_reviews", rows), "bronze.order_reviews")
+    run_in_waves(
+        reviews, lambda lake, rows: ingest.start_live_ingest(lake, "order_reviews", rows), "bronze.order_reviews"
+    )
     sent, stored = arrow_table("order_reviews", reviews["order_reviews"]), spark.table("bronze.order_reviews")
     assert rows_of(stored, *sent.column_names) == rows_of(sent)
     assert stored.where("ingestion_timestamp IS NULL OR source_file <> 'order_reviews_dataset.csv'").isEmpty()
@@ -82,12 +84,14 @@ def test_live_ingest_keeps_watching_a_folder_of_csv_files(spark, lake, tmp_path)
     try:
         for line_no in (1, 2):
             upload = tmp_path / f"{line_no}.csv"
-            upload.write_text(f'{",".join(spec.columns)},line_no,arrived_at\n"a\nb",1,p,s,1,2,{line_no},2023-12-01T00:15:00Z\n')
+            header = ",".join([*spec.columns, "line_no", "arrived_at"])
+            upload.write_text(f'{header}\n"a\nb",1,p,s,1,2,{line_no},2023-12-01T00:15:00Z\n')
             upload.rename(folder / upload.name)
             query.processAllAvailable()
     finally:
         query.stop()
-    assert rows_of(lake.bronze.read(spec.name), "order_id", "line_no", "batch_id") == [("a\nb", 1, LIVE), ("a\nb", 2, LIVE)]
+    found = rows_of(lake.bronze.read(spec.name), "order_id", "line_no", "batch_id")
+    assert found == [("a\nb", 1, LIVE), ("a\nb", 2, LIVE)]
 
 
 def test_live_merge_sets_keyless_rows_aside(spark, lake, odd_dir, run_in_waves):
@@ -118,7 +122,8 @@ def test_category_sales(spark, odd_dir, run_in_waves):
 
 def test_gold_summaries(spark, odd_dir, run_in_waves):
     def start(lake, *streams):
-        return sales.start_gold_summaries(lake, dict(zip(LINE_SOURCES, streams)), [PRODUCT_PERFORMANCE, SELLER_PERFORMANCE])
+        summaries = [PRODUCT_PERFORMANCE, SELLER_PERFORMANCE]
+        return sales.start_gold_summaries(lake, dict(zip(LINE_SOURCES, streams)), summaries)
 
     run_in_waves(market(*LINE_SOURCES), start, "gold.product_performance")
     for name in ("product_performance", "seller_performance"):

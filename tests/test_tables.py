@@ -106,7 +106,8 @@ def test_a_whole_batch_replaces_its_rows_even_by_none_and_other_batches_are_not_
 def test_changes_overlay_the_stored_rows_without_rewriting_them(table, things, changes):
     table.replace(things((None, "n"), (1, "a"), (2, "b"), (3, "c")))
     first_writes = table.snapshot().writes
-    counts = table.apply(changes((None, "N", "update"), (1, None, "update"), (2, None, "delete"), (4, "d", "insert")), ["id"])
+    first_changes = changes((None, "N", "update"), (1, None, "update"), (2, None, "delete"), (4, "d", "insert"))
+    counts = table.apply(first_changes, ["id"])
     assert counts == {"insert": 1, "update": 2, "delete": 1}
     assert_holds(table, (None, "N"), (1, None), (3, "c"), (4, "d"))
 
@@ -167,5 +168,6 @@ def test_tidy_folds_changes_only_once_they_are_a_large_share(monkeypatch, spark,
 
 def test_lakes_in_one_catalog_keep_apart_by_prefix(spark, tmp_path, things):
     for prefix in ("left_", "right_"):
-        Lake(spark, str(tmp_path / f"a lake's {prefix}"), database_prefix=prefix).gold.table("t").replace(things((1, prefix)))
+        lake = Lake(spark, str(tmp_path / f"a lake's {prefix}"), database_prefix=prefix)
+        lake.gold.table("t").replace(things((1, prefix)))
     assert [rows_of(spark.table(f"{side}_gold.t")) for side in ("left", "right")] == [[(1, "left_")], [(1, "right_")]]

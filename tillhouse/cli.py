@@ -23,6 +23,7 @@ from tillhouse.session import build_session
 from tillhouse.settings import declare, specs_from_dicts
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.landing import Landing
+from tillhouse.streaming.live import start_live_flow
 
 BATCH_NAMES = [str(batch) for batch in EVERY_BATCH]
 
@@ -41,7 +42,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.command == "run":
         _run_job(spark, args)
         return 0
-    report = args.stage(_lake(spark, args), args)
+    lake = _lake(spark, args)
+    if args.command == "follow":
+        start_live_flow(lake, _landing(lake, args), args.every).awaitTermination()
+        return 0
+    report = args.stage(lake, args)
     print(report)
     return 0 if report.succeeded else 1
 
@@ -70,6 +75,9 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("--batches", nargs="+", default=BATCH_NAMES, choices=BATCH_NAMES)
     whole.set_defaults(stage=lambda lake, args: refresh(lake, _landing(lake, args), args.batches))
 
+    follow = commands.add_parser("follow", help="stream live files through Bronze and Silver into the Gold summaries")
+    follow.add_argument("--every", help="keep looking this often, e.g. '15 minutes' (default: catch up and end)")
+
     commands.add_parser("list", help="list the jobs, audits, reports, streams and models that `run` accepts")
     run = commands.add_parser("run", help="run one of them and show or save its result")
     run.add_argument("job")

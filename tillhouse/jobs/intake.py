@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.marketplace import TABLES
 from tillhouse.plans import intake
-from tillhouse.session import in_parallel, materialize, prepare
+from tillhouse.session import in_parallel, prepare, temporary_copy
 from tillhouse.sources.lake import Lake
 
 ITEM_TYPES = {**TABLES["order_items"].columns, "price": "double", "freight_value": "double"}
@@ -18,14 +18,15 @@ def csv_quarantine_lines(spark: SparkSession, data_dir: str, lake_dir: str | Non
     They go to quarantine.staged_lines and the good records to bronze.staged_records.
     """
     lake, lines = Lake(spark, lake_dir), _staged_lines(spark, data_dir)
-    judged = intake.judge_lines(lines, intake.file_headers(lines)).select("file_id", "line_no", "reason", "line_text")
-    judged = materialize(judged)
-    destinations = [
-        (lake.quarantine.table("staged_lines"), judged.where("reason IS NOT NULL")),
-        (lake.bronze.table("staged_records"), judged.where("reason IS NULL").drop("reason")),
-    ]
-    rejected, _ = in_parallel(spark, lambda destination: destination[0].store(destination[1]), destinations)
-    return rejected
+    judged = intake.judge_lines(lines, intake.file_headers(lines))
+    rejected, accepted = lake.quarantine.table("staged_lines"), lake.bronze.table("staged_records")
+    with temporary_copy(judged.select("file_id", "line_no", "reason", "line_text")) as verdicts:
+        contents = {
+            rejected: verdicts.where("reason IS NOT NULL"),
+            accepted: verdicts.where("reason IS NULL").drop("reason"),
+        }
+        in_parallel(spark, lambda table: table.replace(contents[table]), contents)
+    return rejected.read()
 
 
 def csv_align_by_header(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

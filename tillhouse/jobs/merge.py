@@ -11,7 +11,7 @@ from tillhouse.deliveries import BATCHES, LIVE, MERGED_AT
 from tillhouse.jobs.silver import business_view
 from tillhouse.operators.rules import apply_rules
 from tillhouse.plans.history import order_changes, status_periods
-from tillhouse.plans.merge import merge_live
+from tillhouse.plans.merge import MERGE_COUNTS, merge_live
 from tillhouse.plans.runs import RunReport
 from tillhouse.plans.silver import rebuild_silver
 from tillhouse.settings import fact_names
@@ -23,7 +23,7 @@ def cdc_run_all(spark: SparkSession, data_dir: str, lake_dir: str | None = None)
     """Build the four Silver facts from the batches, merge their live rows, and return the counts of each merge."""
     lake = Lake(spark, lake_dir)
     report = _build_then_merge(lake, data_dir, fact_names(lake.specs))
-    return report.counts_table(spark, ("live_rows", "rows_before", "rows_updated", "rows_inserted", "rows_after"))
+    return report.counts_table(spark, MERGE_COUNTS)
 
 
 def cdc_merge_orders(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

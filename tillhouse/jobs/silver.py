@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.deliveries import BOOKKEEPING_COLUMNS, DELIVERIES
 from tillhouse.marketplace import UNKNOWN
-from tillhouse.operators.columns import count_rows, stack
+from tillhouse.operators.columns import count_rows, labelled, stack
 from tillhouse.plans.merge import apply_delivery
 from tillhouse.plans.silver import rebuild_silver
 from tillhouse.settings import FACT, Lookup, Rule, TableSpec, declare
@@ -41,10 +41,12 @@ def silver_run_all(spark: SparkSession, data_dir: str, lake_dir: str | None = No
     """Rebuild all nine Silver tables, and return how many rows each has in Bronze and in Silver."""
     lake, bronze = Lake(spark, lake_dir), Exports(spark, data_dir)
     outcomes = rebuild_silver(lake, bronze).raise_on_failure().by_table
-    return stack(
-        count_rows(bronze.raw(name), "bronze_rows", table_name=name).withColumn("silver_rows", F.lit(outcome.rows).cast("bigint"))
-        for name, outcome in outcomes.items()
-    )
+
+    def row_counts(name: str) -> DataFrame:
+        stored = F.lit(outcomes[name].rows).cast("bigint")
+        return count_rows(bronze.raw(name), "bronze_rows", table_name=name).withColumn("silver_rows", stored)
+
+    return stack(map(row_counts, outcomes))
 
 
 def silver_category_translation(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -111,7 +113,7 @@ def silver_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     for batch_id in DELIVERIES:
         apply_delivery(lake, "orders", OnlyDeliveries(bronze, (batch_id,)).read("orders"))
     table = lake.silver.table("orders")
-    versions = stack(table.read(number).withColumn("version", F.lit(number)) for number in range(1, len(DELIVERIES) + 1))
+    versions = stack(labelled(table.read(number), version=number) for number in range(1, len(DELIVERIES) + 1))
     return versions.groupBy("version", "order_status").agg(
         F.count("*").alias("order_count"),
         F.count("order_delivered_customer_date").alias("delivered_count"),

@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT *, regexp_extract(cell, '^\s*([+-]?\d+)\s*$', 1) AS digits,
-           regexp_extract(cell, '^\s*(\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?)?)\s*$', 1) AS moment
+           regexp_extract(cell, '^\s*(\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?)?)\s*$', 1)
+               AS moment
     FROM csv_cells
 )
 SELECT file_id, place AS position, title AS column_name, count(cell) AS filled_values,

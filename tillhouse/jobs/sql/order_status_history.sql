@@ -4,7 +4,8 @@ WITH ordered AS (
     FROM (SELECT DISTINCT order_id, order_status, batch_id, line_no, arrived_at FROM cleaned_orders)
     WHERE order_id IS NOT NULL
 ), periods AS (
-    SELECT order_id, order_status, min(place) AS first_place, count(*) AS images, arg_min(arrived_at, place) AS valid_from
+    SELECT order_id, order_status, min(place) AS first_place, count(*) AS images,
+           arg_min(arrived_at, place) AS valid_from
     FROM ordered
     GROUP BY order_id, order_status, stretch
 )

@@ -119,9 +119,9 @@ def predict_delivery(shipments: DataFrame, target: Target, model: Table) -> Data
 
 def _learn_and_predict(spark: SparkSession, data_dir: str, model: Table, target: Target) -> DataFrame:
     shipments = materialize(shipments_of(open_silver(spark, data_dir)))
-    purchased_before, delivered_before = (F.col(time) < TRAINING_END for time in ("purchase_timestamp", "delivered_date"))
-    train_delivery_model(shipments.where(purchased_before & delivered_before), target, model)
-    return predict_delivery(shipments.where(~purchased_before), target, model)
+    is_past = F.col("purchase_timestamp") < TRAINING_END
+    train_delivery_model(shipments.where(is_past & (F.col("delivered_date") < TRAINING_END)), target, model)
+    return predict_delivery(shipments.where(~is_past), target, model)
 
 
 def _order_features(shipments: DataFrame, records: DataFrame, own_excess: Column | None = None) -> DataFrame:

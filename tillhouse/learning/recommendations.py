@@ -80,4 +80,5 @@ def _rules(lines: DataFrame) -> DataFrame:
     )
     # As decimals, confidences add up to the same score in any order.
     confidence = (F.col("shared") / (F.col("size") + PRIOR_ORDERS)).cast("decimal(7,6)")
-    return directed.where(confidence >= LEAST_CONFIDENCE).select("product", "suggestion", confidence.alias("confidence"))
+    rules = directed.select("product", "suggestion", confidence.alias("confidence"))
+    return rules.where(F.col("confidence") >= LEAST_CONFIDENCE)

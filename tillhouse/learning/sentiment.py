@@ -46,7 +46,8 @@ def train_sentiment(reviews: DataFrame, model: Table) -> None:
     with_word = F.sum("is_bad") + PRIOR_REVIEWS * bad_share
     odds = F.log(with_word / (F.count("*") + PRIOR_REVIEWS - with_word))
     evidence = F.round((odds - usual_odds) * EVIDENCE_UNITS).cast("bigint").alias("evidence")
-    model.replace(_mentions(reviews).dropna(subset="word").groupBy("word").agg(evidence), marks={"usual_odds": usual_odds})
+    vocabulary = _mentions(reviews).where("word IS NOT NULL").groupBy("word").agg(evidence)
+    model.replace(vocabulary, marks={"usual_odds": usual_odds})
 
 
 def predict_sentiment(reviews: DataFrame, model: Table, keys: list[str]) -> DataFrame:
@@ -60,4 +61,5 @@ def predict_sentiment(reviews: DataFrame, model: Table, keys: list[str]) -> Data
 
 
 def _mentions(reviews: DataFrame) -> DataFrame:
-    return reviews.withColumn("word", F.explode_outer(F.array_distinct(words("review_comment_title", "review_comment_message"))))
+    used = F.array_distinct(words("review_comment_title", "review_comment_message"))
+    return reviews.withColumn("word", F.explode_outer(used))

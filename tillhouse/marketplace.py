@@ -12,6 +12,9 @@ ORDER_TIMES = (
     "order_estimated_delivery_date",
 )
 
+# The statuses that an order passes through, in order.
+ORDER_STAGES = ("created", "approved", "shipped", "delivered")
+
 # Orders in these states will never be delivered.
 ABANDONED_STATUSES = ("canceled", "unavailable")
 

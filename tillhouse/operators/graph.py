@@ -48,10 +48,10 @@ def pagerank(edges: DataFrame, iterations: int, damping: float, store_every: int
     degrees = links.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
     nodes, node_count = materialize_and_count(degrees.withColumn("id", F.monotonically_increasing_id()))
 
-    sent = look_up(links, nodes, "node", "inner")
-    shares = look_up(sent, nodes.selectExpr("node AS neighbour", "id AS receiver"), "neighbour", "inner")
+    sent = look_up(links, nodes, "node", "inner").selectExpr("id", "neighbour", "weight / strength AS share")
+    received = look_up(sent, nodes.selectExpr("node AS neighbour", "id AS receiver"), "neighbour", "inner")
     # Stored by receiver, most of what a node receives is added up before the shuffle.
-    shares = materialize(shares.selectExpr("id", "receiver", "weight / strength AS share").hint("rebalance", "receiver"))
+    shares = materialize(received.drop("neighbour").hint("rebalance", "receiver"))
 
     start = 1 / max(node_count, 1)
     scores = nodes.select("id", F.lit(start).alias("score"))

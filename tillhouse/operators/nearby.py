@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.geo import AXES, chord_km, length, surface_km
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.operators.columns import named
-from tillhouse.session import materialize, shuffle_partitions
+from tillhouse.session import materialize, materialize_and_count, shuffle_partitions
 
 # Edge lengths of nested grid cells, from the octants of the globe down to a few millimetres.
 CELL_KM = tuple(8192 / 4**level for level in range(17))
@@ -30,7 +30,9 @@ def count_and_nearest(
     circle cuts it or it may hold the nearest site. A dense city therefore costs a point a few cells, and the
     nearest site is found however far away it is.
     """
-    sites = materialize(sites.groupBy("position").agg(F.sum("weight").alias("weight")))
+    sites, site_count = materialize_and_count(sites.groupBy("position").agg(F.sum("weight").alias("weight")))
+    if not site_count:
+        return points.selectExpr("id", "0L AS nearby", "double(NULL) AS nearest_km")
     cells = materialize(_cells(sites))
     crowded = cells.where(F.col("sites") > sites_per_cell).agg(F.max("level")).first()[0]
     depth = 0 if crowded is None else min(crowded + 1, len(CELL_KM) - 1)

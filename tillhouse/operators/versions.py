@@ -33,6 +33,13 @@ def earliest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return top_rows(rows, keys, POSITION, 1, "_rank").drop("_rank")
 
 
+def latest_per_delivery(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's last row in each delivery, with the next delivery that has the key as `replaced_by`."""
+    # The window sees at most one row per delivery.
+    following = F.lead("batch_id").over(Window.partitionBy(*keys).orderBy("batch_id"))
+    return latest(rows, [*keys, "batch_id"]).withColumn("replaced_by", following)
+
+
 def aggregate(rows: DataFrame, aggregation: Aggregation, keep_position: bool = False) -> DataFrame:
     """Apply a declared aggregation. 'first' is the value in the first delivered row, even if that is null.
 

@@ -26,11 +26,10 @@ def order_changes(bronze_orders: DataFrame) -> DataFrame:
         latest(images.where(side), ["order_id"]).select("order_id", F.struct(*compared).alias(name))
         for name, side in (("new", is_live), ("old", ~is_live))
     )
-    differs = [F.expr(f"CASE WHEN old IS NOT NULL AND NOT old.{name} <=> new.{name} THEN '{name}' END") for name in compared]
+    is_known = F.col("old").isNotNull()
+    differs = [F.when(is_known & ~F.col("old")[name].eqNullSafe(F.col("new")[name]), name) for name in compared]
     feed = new.join(old, "order_id", "left").withColumn("changed_columns", F.concat_ws(",", *differs))
-    change_type = (
-        F.when(F.col("old").isNull(), "insert").when(F.col("changed_columns") != "", "update").otherwise("unchanged")
-    )
+    change_type = F.when(~is_known, "insert").when(F.col("changed_columns") != "", "update").otherwise("unchanged")
     statuses = {"old_status": F.col("old.order_status"), "new_status": F.col("new.order_status")}
     return feed.select("order_id", change_type.alias("change_type"), "changed_columns", *named(statuses))
 
@@ -42,6 +41,9 @@ def status_periods(bronze_orders: DataFrame) -> DataFrame:
     periods = numbered.groupBy("order_id", "period_no", "order_status").agg(
         F.count("*").alias("images"), F.min_by("arrived_at", F.struct(*POSITION)).alias("valid_from")
     )
-    following = periods.selectExpr("order_id", "period_no - 1 AS period_no", "valid_from AS valid_to", "false AS is_current")
+    # A join finds the next period where a window would sort all periods of an order in one task.
+    following = periods.selectExpr(
+        "order_id", "period_no - 1 AS period_no", "valid_from AS valid_to", "false AS is_current"
+    )
     closed = periods.join(following, ["order_id", "period_no"], "left").fillna({"is_current": True})
     return closed.withColumn("period_no", F.col("period_no").cast("int"))

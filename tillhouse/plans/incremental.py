@@ -14,7 +14,7 @@ from tillhouse.operators.summaries import Summary
 from tillhouse.plans.runs import BUILT_FROM, Outcome, leave_as_is
 from tillhouse.plans.sales import scored_lines
 from tillhouse.plans.upkeep import tidy
-from tillhouse.session import materialize
+from tillhouse.session import temporary_copy
 from tillhouse.sources.lake import AtVersions, Lake, TableSource
 from tillhouse.sources.tables import Marks, Table
 
@@ -33,13 +33,15 @@ def refresh_summary(lake: Lake, summary: Summary) -> Outcome:
     if reflected and now.items() <= reflected.items():
         return leave_as_is(table, "up to date")
 
-    orders = changed_orders(lake, reflected, now) if reflected else None
-    if orders is None:
+    changed = changed_orders(lake, reflected, now) if reflected else None
+    if changed is None:
         rows = summary.of(scored_lines(AtVersions(lake.silver, now)))
         return Outcome(rows=table.replace(rows, marks={BUILT_FROM: now}))
 
-    added, withdrawn = (scored_lines(OnlyOrders(AtVersions(lake.silver, at), orders)) for at in (now, reflected))
-    counts = adjust_summary(table, summary, added, withdrawn, {BUILT_FROM: now})
+    with temporary_copy(changed) as orders:
+        added = scored_lines(OnlyOrders(AtVersions(lake.silver, now), orders))
+        withdrawn = scored_lines(OnlyOrders(AtVersions(lake.silver, reflected), orders))
+        counts = adjust_summary(table, summary, added, withdrawn, {BUILT_FROM: now})
     return Outcome(rows=table.snapshot().rows, counts=counts)
 
 
@@ -66,7 +68,7 @@ def changed_orders(lake: Lake, earlier: Mapping[str, int], later: Mapping[str, i
         if "order_id" not in keys:
             # Such a row can move to another order, which also changes the order that it left.
             touched.append(with_keys_of(table.read(earlier[name]), changes, keys))
-    return materialize(stack(rows.select("order_id") for rows in touched).dropna().distinct())
+    return stack(rows.select("order_id") for rows in touched).dropna().distinct()
 
 
 @dataclass(frozen=True)

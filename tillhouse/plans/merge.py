@@ -13,6 +13,7 @@ from tillhouse.operators.versions import latest
 from tillhouse.plans.runs import Outcome, RunReport, leave_as_is, run_stage
 from tillhouse.plans.silver import SilverView
 from tillhouse.plans.upkeep import tidy
+from tillhouse.session import temporary_copy
 from tillhouse.settings import TableSpec, fact_names
 from tillhouse.sources.lake import Lake, TableSource
 from tillhouse.sources.tables import Marks, Table
@@ -20,6 +21,9 @@ from tillhouse.sources.tables import Marks, Table
 # The mark holding the ingestion time, in microseconds, of the newest live row merged so far.
 MERGED_UNTIL = "live_merged_until"
 
+# What a merge reports for each table.
+MERGE_COUNTS = ("live_rows", "rows_before", "rows_updated", "rows_inserted", "rows_after")
+
 
 def merge_live(lake: Lake, bronze: TableSource | None = None, tables: Iterable[str] | None = None) -> RunReport:
     """Upsert the live rows of `bronze` (the lake's own by default) into the Silver facts (all by default).
@@ -48,7 +52,7 @@ def apply_delivery(lake: Lake, name: str, rows: DataFrame) -> dict[str, int]:
 def _merge(lake: Lake, silver: SilverView, name: str) -> Outcome:
     spec, table = lake.specs[name], lake.silver.table(name)
     before = table.snapshot()
-    counts = {"live_rows": 0, "rows_before": before.rows, "rows_updated": 0, "rows_inserted": 0, "rows_after": before.rows}
+    counts = dict.fromkeys(MERGE_COUNTS, 0) | {"rows_before": before.rows, "rows_after": before.rows}
     if reason := _why_not_mergeable(spec):
         return leave_as_is(table, reason, counts)
 
@@ -76,10 +80,13 @@ def _upsert(
     table: Table, spec: TableSpec, cleaned: DataFrame, *, nulls_match: bool, marks: Marks | None = None
 ) -> dict[str, int]:
     keys = spec.merge_keys
+    incoming = latest(cleaned, keys)
     if not table.exists():
-        return {INSERT: table.replace(latest(cleaned, keys), marks=marks), UPDATE: 0, DELETE: 0}
+        return {INSERT: table.replace(incoming, marks=marks), UPDATE: 0, DELETE: 0}
     keys_repeat = not spec.dedup_keys or not set(spec.dedup_keys) <= set(keys)
-    changes = upserts(table.read(), cleaned, keys, nulls_match=nulls_match, keys_repeat=keys_repeat)
-    counts = table.apply(changes, keys, marks=marks)
+    # With its size known, a small delivery is broadcast and the stored table is probed without a shuffle.
+    with temporary_copy(incoming) as delivery:
+        changes = upserts(table.read(), delivery, keys, nulls_match=nulls_match, keys_repeat=keys_repeat)
+        counts = table.apply(changes, keys, marks=marks)
     tidy(table)
     return counts

@@ -36,7 +36,8 @@ def _stages(lake: Lake, landing: Landing, batches: dict[str, str | int]) -> Iter
         if batch_id in batches:
             yield _load_if_complete(lake, landing, batches[batch_id])
     # Live rows reach Silver only through the merge, even if an earlier run has put them in Bronze already.
-    yield rebuild_silver(lake, OnlyDeliveries(lake.bronze, BATCHES), input_state=lambda name: _batches_behind(lake, name))
+    batch_rows = OnlyDeliveries(lake.bronze, BATCHES)
+    yield rebuild_silver(lake, batch_rows, input_state=lambda name: _batches_behind(lake, name))
     if LIVE in batches:
         yield _load_if_complete(lake, landing, batches[LIVE])
     yield merge_live(lake)

@@ -33,6 +33,12 @@ class Outcome:
         details = [f"{name}={count:,}" for name, count in self.counts.items()]
         return " ".join([f"{self.status:<7} {self.rows:>14,} rows", *details, self.message]).rstrip()
 
+    @property
+    def log_level(self) -> int:
+        if self.status == FAILED:
+            return logging.ERROR
+        return logging.WARNING if self.status == OK and self.message else logging.INFO
+
 
 class RunFailedError(RuntimeError):
     """At least one table failed; the others were still processed."""
@@ -90,8 +96,7 @@ def run_stage(spark: SparkSession, stage: str, tables: Iterable[str], work: Call
         except Exception as error:
             log.debug("%s %s raised", stage, table, exc_info=True)
             outcome = Outcome(FAILED, message=f"{type(error).__name__}: {error}".splitlines()[0])
-        level = logging.ERROR if outcome.status == FAILED else logging.INFO
-        log.log(logging.WARNING if outcome.status == OK and outcome.message else level, "%s %s: %s", stage, table, outcome)
+        log.log(outcome.log_level, "%s %s: %s", stage, table, outcome)
         return (stage, table), outcome
 
     return RunReport(dict(in_parallel(spark, attempt, tables)))

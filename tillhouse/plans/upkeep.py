@@ -66,7 +66,7 @@ def fold_changes(table: Table) -> None:
     current = table.snapshot()
     if current.changes:
         folded = table.write(table.read(current.number, hidden=True))
-        table.publish(dataclasses.replace(current, rows=folded.rows, writes=[folded], changes=[], step=[]))
+        table.publish(Snapshot(current.number, current.columns, folded.rows, [folded], step=[]), current.marks)
 
 
 def tidy(table: Table) -> None:

@@ -1,4 +1,4 @@
-"""Audits of money: where item prices end up, whether orders are paid in full, and implausible prices."""
+"""Audits of money: where item prices end up, whether orders are paid in full and once, and implausible prices."""
 
 from __future__ import annotations
 
@@ -81,6 +81,28 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_payment_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose payment_value in Gold counts a re-sent or corrected payment more than once.
+
+    Silver keeps every payment row and Gold adds them all up, which gives `reported`. `paid` counts only the
+    latest row of each payment, and `overcount` is the difference.
+    """
+    rows = open_silver(spark, data_dir).read("order_payments").where("order_id IS NOT NULL")
+    value = F.zeroifnull(cents("payment_value"))
+    payments = rows.groupBy(*PAYMENT_KEY).agg(
+        (F.count("*") - 1).alias("surplus_rows"),
+        F.sum(value).alias("reported"),
+        F.max_by(value, F.struct(*POSITION)).alias("paid"),
+    )
+    orders = payments.groupBy("order_id").agg(
+        F.sum("surplus_rows").alias("surplus_rows"),
+        in_currency(F.sum("reported")).alias("reported"),
+        in_currency(F.sum("paid")).alias("paid"),
+        in_currency(F.sum("reported") - F.sum("paid")).alias("overcount"),
+    )
+    return orders.where("surplus_rows > 0")
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items priced above five times or below a fifth of their product's exact median, such as misplaced points."""
     items = open_silver(spark, data_dir).read("order_items")
@@ -98,6 +120,6 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
         twice_price * OUTLIER_FACTOR < twice_median, "low"
     )
     compared = look_up(priced, medians.where(twice_median > 0), "product_id", "inner").select(
-        *ITEM_KEY, "product_id", "price", (in_currency(twice_median) / 2).alias("median_price"), direction.alias("direction")
+        *priced.columns, (in_currency(twice_median) / 2).alias("median_price"), direction.alias("direction")
     )
     return compared.where("direction IS NOT NULL")

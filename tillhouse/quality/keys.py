@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.marketplace import TABLES
-from tillhouse.operators.columns import labelled, named, stack
+from tillhouse.operators.columns import all_present, labelled, named, stack
+from tillhouse.operators.joins import look_up
 from tillhouse.plans.silver import open_bronze
+from tillhouse.session import materialize
 from tillhouse.settings import TableSpec
+from tillhouse.sources.lake import TableSource
 
 
 class Relation(NamedTuple):
@@ -21,7 +24,7 @@ class Relation(NamedTuple):
     parent_column: str
 
 
-RELATIONS = {
+NAME_RELATIONS = {
     "item_order": Relation("order_items", "order_id", "orders", "order_id"),
     "payment_order": Relation("order_payments", "order_id", "orders", "order_id"),
     "review_order": Relation("order_reviews", "order_id", "orders", "order_id"),
@@ -29,9 +32,14 @@ RELATIONS = {
     "item_seller": Relation("order_items", "seller_id", "sellers", "seller_id"),
     "order_customer": Relation("orders", "customer_id", "customers", "customer_id"),
     "product_category": Relation("products", "product_category_name", "category_translation", "product_category_name"),
+}
+ZIP_RELATIONS = {
     "customer_zip": Relation("customers", "customer_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
     "seller_zip": Relation("sellers", "seller_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
 }
+RELATIONS = NAME_RELATIONS | ZIP_RELATIONS
+
+ZIP_DIGITS = 5
 
 
 def quality_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +53,7 @@ def key_audit(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """One row of counts about a table's merge key. Keys containing null count only as null_key_rows."""
     variants = rows.groupBy(*spec.columns).count()
     keys = variants.groupBy(*spec.merge_keys).agg(F.sum("count").alias("key_rows"), F.count("*").alias("variants"))
-    whole, key_rows = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in spec.merge_keys)), F.col("key_rows")
+    whole, key_rows = all_present(spec.merge_keys), F.col("key_rows")
     counts = {
         "total_rows": sum_or_zero(key_rows),
         "null_key_rows": sum_or_zero(F.when(~whole, key_rows)),
@@ -58,16 +66,51 @@ def key_audit(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def quality_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw values that point to no row of their parent table, with the number of rows holding each."""
-    bronze = open_bronze(spark, data_dir)
+    """The raw values that point to no row of their parent table, with the number of rows holding each.
+
+    Values compare as exact text, as they do in every join. A null reference is not an orphan.
+    """
+    orphans = _reference_values(open_bronze(spark, data_dir)).where("NOT listed")
+    return orphans.selectExpr("relation", "value AS missing_value", "child_rows")
+
+
+def quality_repairable_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orphan references that are just another spelling of one parent, with the value to replace them by.
+
+    Ids and categories may differ in case and outer white space. Zip prefixes may have lost leading zeros or
+    gained a suffix after a hyphen. An orphan that fits several parents is left out.
+    """
+    values = materialize(_reference_values(open_bronze(spark, data_dir)).withColumn("plain", _plain_spelling()))
+    parents = (
+        values.where("listed")
+        .groupBy("relation", "plain")
+        .agg(F.min("value").alias("repaired_value"), F.count("*").alias("spellings"))
+        .where("spellings = 1")
+    )
+    repairs = look_up(values.where("NOT listed"), parents, ["relation", "plain"], "inner")
+    return repairs.selectExpr("relation", "value AS missing_value", "repaired_value", "child_rows")
+
+
+def _reference_values(bronze: TableSource) -> DataFrame:
+    """Each non-null `value` on either side of a relation, with its `child_rows` and whether it is `listed` as parent.
+
+    Both sides of all relations meet in one aggregation, which needs no join and counts a hot value before the shuffle.
+    """
+
+    def side(table: str, column: str, is_child: bool) -> DataFrame:
+        return bronze.read(table).select(F.col(column).alias("value"), F.lit(is_child).alias("is_child"))
 
-    # Both sides of all relations meet in one aggregation, which needs no join and counts a hot value before
-    # the shuffle. A parent's rows count once for each relation that points to it.
     sides = []
     for name, relation in RELATIONS.items():
-        children = bronze.read(relation.child).selectExpr(f"{relation.child_column} AS missing_value", "true AS is_child")
-        parents = bronze.read(relation.parent).selectExpr(f"{relation.parent_column} AS missing_value", "false AS is_child")
+        children = side(relation.child, relation.child_column, is_child=True)
+        parents = side(relation.parent, relation.parent_column, is_child=False)
         sides.append(labelled(children.union(parents), relation=name))
-    values = stack(sides).dropna().groupBy("relation", "missing_value")
-    counted = values.agg(F.count("*").alias("child_rows"), F.bool_and("is_child").alias("orphan"))
-    return counted.where("orphan").drop("orphan")
+    values = stack(sides).where("value IS NOT NULL").groupBy("relation", "value")
+    return values.agg(F.count_if("is_child").alias("child_rows"), F.bool_or(~F.col("is_child")).alias("listed"))
+
+
+def _plain_spelling() -> Column:
+    """What the spellings of one value have in common; null if nothing is left of it."""
+    text = F.nullif(F.lower(F.regexp_replace("value", r"^\s+|\s+\z", "")), F.lit(""))
+    digits = F.nullif(F.regexp_extract(text, rf"^(\d{{1,{ZIP_DIGITS}}})(-\d+)?\z", 1), F.lit(""))
+    return F.when(F.col("relation").isin(*ZIP_RELATIONS), F.lpad(digits, ZIP_DIGITS, "0")).otherwise(text)

@@ -1,13 +1,14 @@
-"""Audits of orders: contradictory timelines, and orders that reach the platform late."""
+"""Audits of orders: contradictory timelines, statuses that go backwards, and orders that reach the platform late."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.deliveries import DELIVERIES
+from tillhouse.deliveries import DELIVERIES, POSITION
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.parsing import read_time
+from tillhouse.marketplace import ORDER_STAGES
 from tillhouse.operators.versions import earliest
 from tillhouse.plans.silver import open_bronze, open_silver
 
@@ -30,6 +31,28 @@ def quality_order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.where("violation IS NOT NULL")
 
 
+def quality_status_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose latest image is at an earlier stage than they had already reached.
+
+    The latest image wins in Silver, so a stale one that arrives late makes a delivered order look open again.
+    batch_id is the delivery that brought it. Being abandoned is no step back.
+    """
+    images = open_bronze(spark, data_dir).read("orders").where("order_id IS NOT NULL")
+    stages = F.lit(list(ORDER_STAGES))
+    stage = F.array_position(stages, F.col("order_status")).cast("int")
+    orders = images.groupBy("order_id").agg(
+        F.max_by(stage, F.struct(*POSITION)).alias("current"),
+        F.max(stage).alias("furthest"),
+        F.max("batch_id").alias("batch_id"),
+    )
+    return orders.where("0 < current AND current < furthest").select(
+        "order_id",
+        F.element_at(stages, F.col("current")).alias("order_status"),
+        F.element_at(stages, F.col("furthest")).alias("furthest_status"),
+        "batch_id",
+    )
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery and purchase month, the orders first seen in it and how many days after purchase they came.
 

@@ -6,17 +6,20 @@ WITH addresses AS (
     FROM converted_values
     UNION ALL SELECT 'geolocation', 'geolocation_zip_code_prefix', 'cast_string', 'none' FROM raw_geolocation
     UNION ALL SELECT party || 's', party || '_zip_code_prefix', 'cast_string', 'none' FROM addresses
-    UNION ALL SELECT party || 's', party || '_state', 'upper_trim', if(state <> upper(trim(state, ' ')), 'rewritten', 'none')
+    UNION ALL SELECT party || 's', party || '_state', 'upper_trim',
+                     if(state <> upper(trim(state, ' ')), 'rewritten', 'none')
               FROM addresses
-    UNION ALL SELECT party || 's', party || '_city', 'initcap_trim', if(
-                  city <> array_to_string([upper(w[1]) || w[2:] FOR w IN string_split(lower(trim(city, ' ')), ' ')], ' '),
-                  'rewritten', 'none'
-              ) FROM addresses
-    UNION ALL SELECT 'products', 'product_category_name', 'fill_null', if(product_category_name IS NULL, 'filled', 'none')
+    UNION ALL SELECT party || 's', party || '_city', 'initcap_trim',
+                     if(city <> array_to_string([upper(w[1]) || w[2:] FOR w IN words], ' '), 'rewritten', 'none')
+              FROM (SELECT *, string_split(lower(trim(city, ' ')), ' ') AS words FROM addresses)
+    UNION ALL SELECT 'products', 'product_category_name', 'fill_null',
+                     if(product_category_name IS NULL, 'filled', 'none')
               FROM raw_products
-    UNION ALL SELECT 'order_payments', 'payment_type', 'replace_value', if(payment_type = 'not_defined', 'rewritten', 'none')
+    UNION ALL SELECT 'order_payments', 'payment_type', 'replace_value',
+                     if(payment_type = 'not_defined', 'rewritten', 'none')
               FROM raw_order_payments
-    UNION ALL SELECT 'order_reviews', column_name, 'fill_null', if(cell IS NULL, 'filled', 'none') FROM raw_order_reviews
+    UNION ALL SELECT 'order_reviews', column_name, 'fill_null', if(cell IS NULL, 'filled', 'none')
+              FROM raw_order_reviews
               UNPIVOT INCLUDE NULLS (cell FOR column_name IN (review_comment_title, review_comment_message))
 )
 SELECT table_name, column_name, "action", count(*) AS total_rows, count(*) FILTER (effect = 'filled') AS filled,

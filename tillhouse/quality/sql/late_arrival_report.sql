@@ -4,7 +4,8 @@ WITH firsts AS (
     WHERE order_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY batch_id, line_no) = 1
 ), deadlines AS (
-    SELECT batch_id, max(max(arrived_at)) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS deadline
+    SELECT batch_id,
+           max(max(arrived_at)) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS deadline
     FROM cleaned_orders
     GROUP BY batch_id
 )

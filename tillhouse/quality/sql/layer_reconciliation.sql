@@ -1,7 +1,8 @@
 WITH fates AS (
     SELECT batch_id, price, CASE
         WHEN row_number() OVER (PARTITION BY batch_id, line_no) > 1 THEN 'copy'
-        WHEN rank() OVER (PARTITION BY order_id, order_item_id ORDER BY batch_id DESC, line_no DESC) > 1 THEN 'superseded'
+        WHEN rank() OVER (PARTITION BY order_id, order_item_id ORDER BY batch_id DESC, line_no DESC) > 1
+            THEN 'superseded'
         WHEN order_id IN (SELECT order_id FROM raw_orders) THEN 'in_gold'
         ELSE 'no_order'
     END AS fate

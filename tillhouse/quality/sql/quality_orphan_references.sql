@@ -1,5 +1,5 @@
-WITH orphans AS (
-    SELECT 'item_order' AS relation, order_id AS missing_value FROM raw_order_items ANTI JOIN raw_orders USING (order_id)
+WITH orphans(relation, missing_value) AS (
+    SELECT 'item_order', order_id FROM raw_order_items ANTI JOIN raw_orders USING (order_id)
     UNION ALL SELECT 'payment_order', order_id FROM raw_order_payments ANTI JOIN raw_orders USING (order_id)
     UNION ALL SELECT 'review_order', order_id FROM raw_order_reviews ANTI JOIN raw_orders USING (order_id)
     UNION ALL SELECT 'item_product', product_id FROM raw_order_items ANTI JOIN raw_products USING (product_id)

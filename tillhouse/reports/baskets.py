@@ -46,7 +46,9 @@ def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
     baskets = _baskets(spark, data_dir)
     links = overlapping_sets(baskets, lambda size: F.greatest(F.ceil(size / FAMILY_ONE_IN), F.lit(LINK_BASKETS)))
     linked = connected_components(links.selectExpr("set_a AS a", "set_b AS b")).toDF("product_id", "component")
-    families = linked.groupBy("component").agg(F.min("product_id").alias("family_id"), F.count("*").alias("family_size"))
+    families = linked.groupBy("component").agg(
+        F.min("product_id").alias("family_id"), F.count("*").alias("family_size")
+    )
     products = baskets.select(F.col("set").alias("product_id")).distinct()
     return products.join(look_up(linked, families, "component", "inner"), "product_id", "left").selectExpr(
         "product_id", "coalesce(family_id, product_id) AS family_id", "coalesce(family_size, 1) AS family_size"

@@ -82,6 +82,8 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str, lake_dir: str | N
     stored = Lake(spark, lake_dir).gold.table("buyer_sketches").store(sketches)
     level = F.lit(["category_month", "category", "month", "all"])[F.grouping_id().cast("int")]
     merged = stored.cube("category", "purchase_month").agg(
-        level.alias("level"), F.sum("units").alias("units"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers")
+        level.alias("level"),
+        F.sum("units").alias("units"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers"),
     )
     return merged.select("level", "category", "purchase_month", "units", "buyers")

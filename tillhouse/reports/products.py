@@ -31,9 +31,9 @@ def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("product_id", F.trunc("purchase_date", "quarter").alias("quarter_start"))
         .agg(F.count("*").alias("units"), sum_or_zero(cents("price")).alias("price_cents"))
     )
-    best_first = [F.desc("price_cents"), F.desc("units"), "product_id"]
-    best = top_rows(with_category(quarters, silver), ["category", "quarter_start"], best_first, TOP_PRODUCTS, "position")
-    return best.select("category", "quarter_start", "position", "product_id", "units", in_currency("price_cents").alias("revenue"))
+    chart, best_first = ["category", "quarter_start"], [F.desc("price_cents"), F.desc("units"), "product_id"]
+    best = top_rows(with_category(quarters, silver), chart, best_first, TOP_PRODUCTS, "position")
+    return best.select(*chart, "position", "product_id", "units", in_currency("price_cents").alias("revenue"))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,9 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = running_totals(products, [], [revenue.desc(), "product_id"], {"position": F.lit(1), "earned": revenue})
     percent_before = (earned - revenue) * 100
     abc_class = (
-        F.when(percent_before < total * CLASS_A_PERCENT, "A").when(percent_before < total * CLASS_B_PERCENT, "B").otherwise("C")
+        F.when(percent_before < total * CLASS_A_PERCENT, "A")
+        .when(percent_before < total * CLASS_B_PERCENT, "B")
+        .otherwise("C")
     )
     return ranked.select(
         "product_id",

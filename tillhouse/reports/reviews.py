@@ -31,12 +31,12 @@ def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(delay <= 7, "late_4_7")
         .otherwise("late_8_plus")
     )
-    per_score = {f"score_{score}": F.expr(f"sum(if(review_score = {score}, count, 0))") for score in SCORES}
-    return (
-        scores.join(order_facts(silver), "order_id")
-        .groupBy(band.alias("delay_band"))
-        .agg(F.sum("count").alias("review_count"), *named(per_score), F.expr("sum(review_score * count) / sum(count) AS avg_score"))
-    )
+    figures = {
+        "review_count": F.sum("count"),
+        **{f"score_{score}": F.expr(f"sum(if(review_score = {score}, count, 0))") for score in SCORES},
+        "avg_score": F.expr("sum(review_score * count) / sum(count)"),
+    }
+    return scores.join(order_facts(silver), "order_id").groupBy(band.alias("delay_band")).agg(*named(figures))
 
 
 def review_complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,25 +10,40 @@ from tillhouse.functions.money import cents, in_currency, ratio, sum_or_zero
 from tillhouse.marketplace import PAYMENT_KEY
 from tillhouse.operators.columns import named, stack
 from tillhouse.operators.joins import look_up
-from tillhouse.operators.versions import latest
+from tillhouse.operators.versions import latest, latest_per_delivery
 from tillhouse.plans.sales import dated_orders, order_facts, order_totals, sales_lines, with_category, with_details
 from tillhouse.plans.silver import open_silver
 from tillhouse.session import materialize
 from tillhouse.sources.lake import Lake
 
+STAR_COLUMNS = (
+    "order_id",
+    "order_item_id",
+    "purchase_date",
+    "order_status",
+    "product_id",
+    "category",
+    "customer_id",
+    "customer_city",
+    "customer_state",
+    "seller_id",
+    "seller_city",
+    "seller_state",
+    "price",
+    "freight_value",
+)
+
 
 def sales_star_table(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Each sold line with its category and the customer's and seller's places, stored as gold.sales_star."""
+    """Each sold line with its category and the customer's and seller's places, stored as gold.sales_star.
+
+    Dashboards can read it without any join. A line whose product, customer or seller is not listed stays.
+    """
     silver = open_silver(spark, data_dir)
-    lines = sales_lines(silver, with_details(order_facts(silver), silver, "customer", "city", "state"))
-    wide = with_details(with_category(lines, silver), silver, "seller", "city", "state").select(
-        *("order_id", "order_item_id", F.to_date("purchase_timestamp").alias("purchase_date"), "order_status"),
-        *("product_id", "category"),
-        *("customer_id", "customer_city", "customer_state"),
-        *("seller_id", "seller_city", "seller_state"),
-        *("price", "freight_value"),
-    )
-    return Lake(spark, lake_dir).gold.table("sales_star").store(wide)
+    orders = order_facts(silver).withColumn("purchase_date", F.to_date("purchase_timestamp"))
+    lines = sales_lines(silver, with_details(orders, silver, "customer", "city", "state"))
+    wide = with_details(with_category(lines, silver), silver, "seller", "city", "state")
+    return Lake(spark, lake_dir).gold.table("sales_star").store(wide.select(*STAR_COLUMNS))
 
 
 def daily_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +95,48 @@ def category_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.select("category", "purchase_month", "units", *named(figures))
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each delivery moved each purchase month's units and revenue, and the revenue as it stood afterwards.
+
+    Late orders and corrections keep changing months that were already reported; this shows by how much. Instead
+    of rebuilding the sales as of each delivery, every version of a line is booked when it arrives and taken
+    out again when its item or its order is replaced.
+    """
+    silver = open_silver(spark, data_dir)
+
+    def versions(name: str) -> DataFrame:
+        return latest_per_delivery(silver.clean(name, silver.bronze.read(name)), silver.specs[name].dedup_keys)
+
+    orders = versions("orders").select(
+        "order_id",
+        month_of("order_purchase_timestamp").alias("purchase_month"),
+        F.col("batch_id").alias("order_since"),
+        F.col("replaced_by").alias("order_until"),
+    )
+    spans = (
+        look_up(versions("order_items"), orders.where("purchase_month IS NOT NULL"), "order_id", "inner")
+        .withColumns({"since": F.greatest("batch_id", "order_since"), "until": F.least("replaced_by", "order_until")})
+        .where("until IS NULL OR since < until")
+        .groupBy("purchase_month", "since", "until")
+        .agg(F.count("*").alias("units"), sum_or_zero(cents("price")).alias("amount"))
+    )
+    moves = (
+        spans.selectExpr("*", "stack(2, since, 1, until, -1) AS (batch_id, sign)")
+        .where("batch_id IS NOT NULL")
+        .groupBy("purchase_month", "batch_id")
+        .agg(F.expr("sum(sign * units) AS units_change"), F.expr("sum(sign * amount) AS cents_change"))
+        .where("units_change <> 0 OR cents_change <> 0")
+    )
+    so_far = Window.partitionBy("purchase_month").orderBy("batch_id")
+    return moves.select(
+        "purchase_month",
+        "batch_id",
+        "units_change",
+        in_currency("cents_change").alias("revenue_change"),
+        in_currency(F.sum("cents_change").over(so_far)).alias("revenue"),
+    )
+
+
 def regional_sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by customer city, with a subtotal per state and a grand total; `level` tells them apart."""
     silver, place = open_silver(spark, data_dir), ("customer_state", "customer_city")
@@ -124,6 +181,13 @@ def payment_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
         sum_or_zero(cents("payment_value")).alias("paid_cents"),
         F.avg("payment_installments").alias("avg_installments"),
     )
-    paid = F.col("paid_cents")
-    figures = {"paid": in_currency(paid), "month_share": ratio(paid, F.sum(paid).over(Window.partitionBy("purchase_month")))}
-    return mix.select("purchase_month", "payment_type", "payment_count", "order_count", *named(figures), "avg_installments")
+    month_total = F.sum("paid_cents").over(Window.partitionBy("purchase_month"))
+    return mix.select(
+        "purchase_month",
+        "payment_type",
+        "payment_count",
+        "order_count",
+        in_currency("paid_cents").alias("paid"),
+        ratio(F.col("paid_cents"), month_total).alias("month_share"),
+        "avg_installments",
+    )

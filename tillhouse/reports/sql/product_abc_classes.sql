@@ -8,6 +8,7 @@ WITH ranked AS (
     WINDOW best_first AS (ORDER BY sum(price) DESC, product_id)
 )
 SELECT product_id, takings::DOUBLE AS revenue, position, so_far::DOUBLE / total::DOUBLE AS cumulative_share,
-       CASE WHEN 5 * (so_far - takings) < 4 * total THEN 'A' WHEN 20 * (so_far - takings) < 19 * total THEN 'B' ELSE 'C' END
-           AS abc_class
+       CASE WHEN 5 * (so_far - takings) < 4 * total THEN 'A'
+            WHEN 20 * (so_far - takings) < 19 * total THEN 'B'
+            ELSE 'C' END AS abc_class
 FROM ranked

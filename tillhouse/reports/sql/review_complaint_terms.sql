@@ -1,6 +1,7 @@
 WITH worded AS (
     SELECT (review_score <= 2)::INTEGER AS bad,
-           list_distinct(regexp_extract_all(lower(review_comment_title || ' ' || review_comment_message), '\p{L}+')) AS words
+           list_distinct(regexp_extract_all(lower(review_comment_title || ' ' || review_comment_message), '\p{L}+'))
+               AS words
     FROM silver_order_reviews
     WHERE review_score BETWEEN 1 AND 5 AND len(words) > 0
 )

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.sources.files import FileSystem
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -55,8 +58,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path below `spark.checkpoint.dir`. Only a single-machine session may do without that setting."""
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in `spark.checkpoint.dir`. Only a single-machine session may do without that setting."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if shared is None:
@@ -64,7 +67,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return shared.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path below the `shared_folder`."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -73,11 +81,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy outlives any executor and cuts the lineage. Spark also learns its true size, so that later
     joins broadcast it only if it really is small.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    # Without dictionaries the copy is written twice as fast, and its size says more about the size in memory.
-    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "step"))
 
 
 def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -87,8 +91,22 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, seen.get["rows"]
 
 
+@contextmanager
+def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that steps which a stream repeats forever leave nothing behind."""
+    shared = shared_folder(rows.sparkSession)
+    with FileSystem(rows.sparkSession, shared).temporary_folder(shared) as folder:
+        yield _write_and_read(rows, folder)
+
+
 def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run `work` for each item as concurrent Spark jobs, so that small tables do not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    # Without dictionaries the copy is written twice as fast, and its size says more about the size in memory.
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -10,7 +10,7 @@ from tillhouse.marketplace import TABLES
 from tillhouse.operators.columns import schema_text
 from tillhouse.session import prepare
 from tillhouse.settings import Specs, TableSpec
-from tillhouse.sources.files import FileSystem
+from tillhouse.sources.files import FileSystem, as_pattern
 
 # A backlog is worked off in micro-batches of about this much input.
 MICRO_BATCH_BYTES = 64 * 2**30
@@ -51,8 +51,7 @@ class Exports:
         """The export as a stream with its declared schema, taking up each file once."""
         path = self.path(name)
         if FileSystem(self.spark, self.folder).is_file(path):
-            # A stream's source must be a folder or a pattern; this pattern matches just the one file.
-            path = f"{path[:-1]}[{path[-1]}]"
+            path = as_pattern(path)
         pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MICRO_BATCH_BYTES}
         return self.spark.readStream.schema(_export_schema(self.specs[name])).options(**pace).parquet(path)
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,11 @@ class FileInfo(NamedTuple):
     modified_ms: int
 
 
+def as_pattern(path: str) -> str:
+    """A glob pattern that matches just `path`. A stream's source must be a pattern unless it is an existing folder."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 class FileSystem:
     """The Hadoop file system that holds `root`: local, HDFS or an object store."""
 
@@ -58,7 +64,8 @@ class FileSystem:
         file = self._path(path)
         codec = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings).getCodec(file)
         with closing(self._files.open(file)) as stream:
-            text = self._java("java.io.InputStreamReader")(codec.createInputStream(stream) if codec else stream, "UTF-8")
+            unpacked = codec.createInputStream(stream) if codec else stream
+            text = self._java("java.io.InputStreamReader")(unpacked, "UTF-8")
             return self._java("java.io.BufferedReader")(text).readLine() or ""
 
     def read_text(self, path: str) -> str:
@@ -73,5 +80,14 @@ class FileSystem:
         if self.exists(path) or not self._files.rename(draft, self._path(path)):
             raise FileExistsError(f"{path} was written by another job")
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """A path for a new folder below `parent`. Only that folder is removed when the block ends."""
+        folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._files.delete(self._path(folder), True)
+
     def _java(self, class_name: str):
         return getattr(self._jvm, class_name)

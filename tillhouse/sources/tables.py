@@ -77,7 +77,9 @@ class Table:
         if None in steps:
             return None
         writes = [write for step in steps for write in step]
-        return scan(self.spark, self.root, writes, self.snapshot(later).columns) if writes else self.read(later).limit(0)
+        if not writes:
+            return self.read(later).limit(0)
+        return scan(self.spark, self.root, writes, self.snapshot(later).columns)
 
     def replace(self, rows: DataFrame, *, batch_id: str | None = None, marks: Marks | None = None) -> int:
         """Publish `rows` as the whole table, forgetting earlier marks. Returns the number of rows."""
@@ -142,10 +144,15 @@ class Table:
         return counts
 
     def write(self, rows: DataFrame, batch_id: str | None = None, beside: Sequence[Write] = ()) -> Write:
-        """Store rows without showing them yet, counting them on the way. `batch_id` names their partition."""
+        """Store rows without showing them yet, counting them on the way.
+
+        `batch_id` names their partition. They share a folder, and so a scan, with a write `beside` them that has
+        the same columns.
+        """
         columns = sorted(rows.columns)
-        alike = (other.folder for other in beside if other.columns == columns and bool(other.batch_id) == bool(batch_id))
-        write = Write(next(alike, f"data-{uuid.uuid4().hex}"), f"w{uuid.uuid4().hex}", batch_id, columns)
+        alike = [other for other in beside if other.columns == columns and bool(other.batch_id) == bool(batch_id)]
+        folder = alike[0].folder if alike else f"data-{uuid.uuid4().hex}"
+        write = Write(folder, f"w{uuid.uuid4().hex}", batch_id, columns)
         seen = Observation()
         counted = (rows.drop("batch_id") if batch_id else rows).observe(seen, F.count("*").alias("rows"))
         path = f"{self.root}/{write.path}"

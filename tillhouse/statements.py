@@ -17,8 +17,8 @@ class Statements:
     """The library's statements, and any others below `more_folders`."""
 
     def __init__(self, *more_folders: Path) -> None:
-        folders = (Path(__file__).parent, *more_folders)
-        self._texts = {file.stem: file.read_text("utf-8").strip() for folder in folders for file in folder.rglob("*.sql")}
+        files = (file for folder in (Path(__file__).parent, *more_folders) for file in folder.rglob("*.sql"))
+        self._texts = {file.stem: file.read_text("utf-8").strip() for file in files}
 
     def __contains__(self, name: str) -> bool:
         return name in self._texts

@@ -54,7 +54,9 @@ def overdue_orders(orders: DataFrame, now: Column) -> DataFrame:
     return overdue.select("order_id", "order_status", promised, F.datediff(now, promised).alias("days_overdue"))
 
 
-def start_payment_matching(lake: Lake, orders: DataFrame, payments: DataFrame, interval: str | None = None) -> StreamingQuery:
+def start_payment_matching(
+    lake: Lake, orders: DataFrame, payments: DataFrame, interval: str | None = None
+) -> StreamingQuery:
     """Keep gold.order_payment_matches: each newly created order with its payments of the first 48 hours.
 
     An order without any is listed with null payment columns until one turns up. Spark's own outer join of two
@@ -71,17 +73,21 @@ def start_payment_matching(lake: Lake, orders: DataFrame, payments: DataFrame, i
         ),
     }
 
-    def match(batch: MicroBatch) -> None:
-        new = separate(batch.rows)
-        # The records are stored last, so that here they are the earlier ones, also when the batch is replayed.
+    def store_matches(batch: MicroBatch, new_orders: DataFrame, new_payments: DataFrame) -> None:
         if not table.exists():
-            table.replace(payment_matches(*new.values(), how="left"), marks=batch.marks)
+            table.replace(payment_matches(new_orders, new_payments, "left"), marks=batch.marks)
         elif not batch.is_in(table):
             earlier = [lake.silver.read(name) for name in streams]
-            table.apply(_match_changes(table.read(), *earlier, *new.values()), MATCH_KEY, marks=batch.marks)
+            changes = _match_changes(table.read(), *earlier, new_orders, new_payments)
+            table.apply(changes, MATCH_KEY, marks=batch.marks)
             tidy(table)
-        missing = [name for name in streams if not batch.is_in(lake.silver.table(name))]
-        in_parallel(lake.spark, lambda name: batch.append_once(lake.silver.table(name), new[name]), missing)
+
+    def match(batch: MicroBatch) -> None:
+        with separate(batch.rows) as new:
+            store_matches(batch, new["created_orders"], new["payment_arrivals"])
+            # The records are stored last, so that until here they are the earlier ones, also in a replay.
+            missing = [name for name in new if not batch.is_in(lake.silver.table(name))]
+            in_parallel(lake.spark, lambda name: batch.append_once(lake.silver.table(name), new[name]), missing)
 
     return start(lake, "payment_matching", first_sightings(combine(streams)), match, interval)
 

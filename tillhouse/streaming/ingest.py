@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.deliveries import BATCHES, LIVE
+from tillhouse.operators.columns import all_present
 from tillhouse.plans.bronze import with_audit_columns
 from tillhouse.plans.merge import apply_delivery
 from tillhouse.sources.exports import Exports
@@ -30,12 +31,12 @@ def start_live_merge(lake: Lake, name: str, records: DataFrame, interval: str |
     Records whose key contains null could never be corrected, and go to quarantine.keyless_NAME instead.
     """
     spec = lake.specs[name]
-    keyless = " OR ".join(f"{key} IS NULL" for key in spec.merge_keys)
+    has_key = all_present(spec.merge_keys)
 
     def upsert(batch: MicroBatch) -> None:
         rows = with_audit_columns(batch.rows, spec, LIVE)
-        batch.append_once(lake.quarantine.table(f"keyless_{name}"), rows.where(keyless))
-        apply_delivery(lake, name, rows.where(f"NOT ({keyless})"))
+        batch.append_once(lake.quarantine.table(f"keyless_{name}"), rows.where(~has_key))
+        apply_delivery(lake, name, rows.where(has_key))
 
     return start(lake, f"merge_{name}", records, upsert, interval)
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.columns import stack
 from tillhouse.plans.upkeep import tidy
-from tillhouse.session import materialize
+from tillhouse.session import temporary_copy
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import Table
 
@@ -63,10 +64,11 @@ def combine(streams: Mapping[str, DataFrame]) -> DataFrame:
     return stack(rows.select(F.struct(*rows.columns).alias(name)) for name, rows in streams.items())
 
 
-def separate(rows: DataFrame) -> dict[str, DataFrame]:
+@contextmanager
+def separate(rows: DataFrame) -> Iterator[dict[str, DataFrame]]:
     """The rows of each stream in a micro-batch of `combine`d streams; the sources are read once."""
-    stored = materialize(rows)
-    return {name: stored.where(F.col(name).isNotNull()).select(f"{name}.*") for name in stored.columns}
+    with temporary_copy(rows) as stored:
+        yield {name: stored.where(F.col(name).isNotNull()).select(f"{name}.*") for name in stored.columns}
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

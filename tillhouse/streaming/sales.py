@@ -56,7 +56,9 @@ def start_hourly_orders(lake: Lake, orders: DataFrame, interval: str | None = No
     return start(lake, HOURLY_ORDERS.name, first_sightings(appearances.dropna()), count, interval)
 
 
-def start_category_sales(lake: Lake, items: DataFrame, dimensions: TableSource, interval: str | None = None) -> StreamingQuery:
+def start_category_sales(
+    lake: Lake, items: DataFrame, dimensions: TableSource, interval: str | None = None
+) -> StreamingQuery:
     """Keep silver.order_items, and from it gold.category_sales: units and revenue per category and seller state.
 
     A correction withdraws the row it replaces, also from another group. The Silver `dimensions` must not change
@@ -90,7 +92,8 @@ def start_gold_summaries(
     summaries = list(summaries)
 
     def update(batch: MicroBatch) -> None:
-        in_parallel(lake.spark, lambda arrived: apply_delivery(lake, *arrived), separate(batch.rows).items())
+        with separate(batch.rows) as arrived:
+            in_parallel(lake.spark, lambda name: apply_delivery(lake, name, arrived[name]), arrived)
         in_parallel(lake.spark, lambda summary: refresh_summary(lake, summary), summaries)
 
     return start(lake, "gold_summaries", combine(streams), update, interval)
@@ -113,5 +116,6 @@ def stream_category_sales(spark: SparkSession, data_dir: str, lake_dir: str | No
 def stream_gold_product_performance(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Gold product performance, from the streams of orders, items and reviews."""
     lake, exports = Lake(spark, lake_dir), Exports(spark, data_dir)
-    start_gold_summaries(lake, {name: exports.stream(name) for name in LINE_SOURCES}, [PRODUCT_PERFORMANCE]).awaitTermination()
+    streams = {name: exports.stream(name) for name in LINE_SOURCES}
+    start_gold_summaries(lake, streams, [PRODUCT_PERFORMANCE]).awaitTermination()
     return lake.gold.read(PRODUCT_PERFORMANCE.name)
