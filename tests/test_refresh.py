@@ -10,7 +10,8 @@ from tests.support import Crash, assert_same, crash_when, rows_of, settings, sta
 from tillhouse import Lake, Landing, refresh
 from tillhouse.cli import main
 from tillhouse.deliveries import BATCHES, LIVE
-from tillhouse.jobs.silver import business_view
+from tillhouse.jobs.merge import cdc_change_feed
+from tillhouse.jobs.silver import business_view, silver_products
 from tillhouse.plans.merge import MERGED_UNTIL
 from tillhouse.quality.keys import quality_repeated_keys
 from tillhouse.reports.delivery import open_order_backlog
@@ -54,15 +55,17 @@ def test_silver_holds_the_batches_with_the_live_rows_merged_in(undisturbed, as_l
         assert_same(business_view(undisturbed, name), stated(as_loaded, statement))
 
 
-def test_reports_and_audits_also_run_on_a_lake(spark, undisturbed, as_loaded):
-    for job in (open_order_backlog, quality_repeated_keys):
+def test_jobs_reports_and_audits_also_run_on_a_lake(spark, undisturbed, as_loaded):
+    for job in (silver_products, cdc_change_feed, open_order_backlog, quality_repeated_keys):
         assert_same(job(spark, undisturbed.root), stated(as_loaded, job.__name__))
 
 
 def test_a_run_with_nothing_new_does_nothing_but_restore_the_catalog(spark, undisturbed, landing):
     spark.sql("DROP VIEW gold.order_summary")
+    spark.sql("ALTER VIEW silver.orders AS SELECT 'outdated' AS order_id")
     assert {outcome.status for outcome in refresh(undisturbed, landing).outcomes.values()} == {"skipped"}
     assert_same(spark.table("gold.order_summary"), undisturbed.gold.read("order_summary"))
+    assert_same(spark.table("silver.orders"), undisturbed.silver.read("orders"))
 
 
 def test_after_stops_in_every_stage_all_tables_end_as_in_an_undisturbed_run(spark, lake, landing, undisturbed):

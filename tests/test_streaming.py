@@ -15,6 +15,7 @@ from tillhouse.plans.gold import PRODUCT_PERFORMANCE, SELLER_PERFORMANCE
 from tillhouse.plans.incremental import LINE_SOURCES
 from tillhouse.plans.merge import apply_delivery
 from tillhouse.plans.silver import open_silver
+from tillhouse.session import in_parallel
 from tillhouse.sources.lake import OnlyDeliveries
 from tillhouse.streaming import alerts, ingest, sales
 
@@ -138,3 +139,16 @@ def test_overdue_orders(spark, odd_dir, run_in_waves):
 def test_payment_matching(spark, odd_dir, run_in_waves):
     run_in_waves(market("orders", "order_payments"), alerts.start_payment_matching, "silver.payment_arrivals")
     assert_same(spark.table("gold.order_payment_matches"), stated(odd_dir, "stream_order_payment_match"))
+
+
+def test_the_streams_can_run_side_by_side_in_one_lake(spark, lake, odd_dir):
+    jobs = [
+        ingest.stream_drop_redeliveries,
+        alerts.stream_overdue_orders,
+        alerts.stream_order_payment_match,
+        sales.stream_hourly_orders,
+        sales.stream_category_sales,
+        sales.stream_gold_product_performance,
+    ]
+    for job, result in zip(jobs, in_parallel(spark, lambda job: job(spark, odd_dir, lake.root), jobs)):
+        assert_same(result, stated(odd_dir, job.__name__))

@@ -31,7 +31,7 @@ def assert_holds(table, *rows):
     """The table reads as `rows`, both directly and through the catalog, and knows how many they are."""
     assert rows_of(table.read()) == list(rows)
     assert_same(table.spark.table(table.name), table.read())
-    assert table.snapshot().rows == len(rows)
+    assert table.snapshot().rows == len(rows) and table.is_registered()
 
 
 def test_earlier_versions_stay_readable_and_the_name_shows_the_newest(spark, lake, table, things):

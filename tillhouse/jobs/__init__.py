@@ -1,5 +1,5 @@
-"""One-call jobs over a folder of raw Parquet exports.
+"""One-call jobs that run one or more stages and return what those stored or reported.
 
-Each takes `(spark, data_dir)`, runs one or more stages, and returns what they stored or reported. The tables go
-to the lake at `lake_dir`, or without one to a new lake in the shared scratch folder.
+Each takes `(spark, data_dir)`, where `data_dir` is a folder of raw Parquet exports or the root of a lake. The tables
+go to the lake at `lake_dir`; `tillhouse.Lake` says which that is by default.
 """

@@ -13,10 +13,10 @@ from tillhouse.plans import gold
 from tillhouse.plans.incremental import LINE_SOURCES, refresh_summary
 from tillhouse.plans.merge import apply_delivery
 from tillhouse.plans.sales import sales_lines, scored_lines
-from tillhouse.plans.silver import open_silver, rebuild_silver
+from tillhouse.plans.silver import open_bronze, open_silver, rebuild_silver
 from tillhouse.session import in_parallel
-from tillhouse.sources.exports import Exports
 from tillhouse.sources.lake import Lake, OnlyDeliveries
+from tillhouse.sources.tables import Table
 
 # The column of each Gold table whose sum ties it to the others: the first three agree, and the last two.
 CONTROL_COLUMNS = {
@@ -31,7 +31,7 @@ CONTROL_COLUMNS = {
 def gold_run_all(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the Silver facts, rebuild all five Gold tables, and return each one's row count and control total."""
     lake = Lake(spark, lake_dir)
-    rebuild_silver(lake, Exports(spark, data_dir), gold.FACT_SOURCES).raise_on_failure()
+    rebuild_silver(lake, open_bronze(spark, data_dir, audited=True), gold.FACT_SOURCES).raise_on_failure()
     gold.rebuild_gold(lake).raise_on_failure()
     return control_totals(lake)
 
@@ -72,18 +72,26 @@ def gold_product_performance(spark: SparkSession, data_dir: str, lake_dir: str |
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Store seller performance from the batches, adjust it by the live rows, and list the sellers that moved."""
-    lake, bronze, summary = Lake(spark, lake_dir), Exports(spark, data_dir), gold.SELLER_PERFORMANCE
-    table, live = lake.gold.table(summary.name), OnlyDeliveries(bronze, (LIVE,))
+    """Store seller performance from the batches, adjust it by the live rows, and list the sellers that moved.
+
+    Only the orders that live rows touch are worked through again. A seller is 'added', 'removed' or 'changed',
+    and is shown with the figures after the refresh and the revenue before it.
+    """
+    lake, bronze = Lake(spark, lake_dir), open_bronze(spark, data_dir, audited=True)
+    table = lake.gold.table(gold.SELLER_PERFORMANCE.name)
     rebuild_silver(lake, OnlyDeliveries(bronze, BATCHES), LINE_SOURCES).raise_on_failure()
-    refresh_summary(lake, summary)
+    refresh_summary(lake, gold.SELLER_PERFORMANCE)
     earlier = table.snapshot().number
 
+    live = OnlyDeliveries(bronze, (LIVE,))
     in_parallel(spark, lambda name: apply_delivery(lake, name, live.read(name)), LINE_SOURCES)
-    refresh_summary(lake, summary)
+    refresh_summary(lake, gold.SELLER_PERFORMANCE)
+    return _sellers_moved_since(table, earlier)
+
 
-    sellers = table.changes_between(earlier, table.snapshot().number).select("seller_id")
-    for name, rows in (("before", table.read(earlier)), ("after", table.read())):
+def _sellers_moved_since(table: Table, version: int) -> DataFrame:
+    sellers = table.changes_between(version, table.snapshot().number).select("seller_id")
+    for name, rows in (("before", table.read(version)), ("after", table.read())):
         figures = rows.select("seller_id", F.struct(*rows.drop("seller_id").columns).alias(name))
         sellers = join_matching_nulls(sellers, figures, ["seller_id"], "left")
     change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed")

@@ -7,15 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.deliveries import BATCHES, LIVE, MERGED_AT
+from tillhouse.deliveries import BATCHES, MERGED_AT
 from tillhouse.jobs.silver import business_view
 from tillhouse.operators.rules import apply_rules
 from tillhouse.plans.history import order_changes, status_periods
 from tillhouse.plans.merge import MERGE_COUNTS, merge_live
 from tillhouse.plans.runs import RunReport
-from tillhouse.plans.silver import rebuild_silver
+from tillhouse.plans.silver import open_bronze, rebuild_silver
 from tillhouse.settings import fact_names
-from tillhouse.sources.exports import Exports
 from tillhouse.sources.lake import Lake, OnlyDeliveries
 
 
@@ -46,31 +45,32 @@ def cdc_merge_order_reviews(spark: SparkSession, data_dir: str, lake_dir: str |
     return _merged(spark, data_dir, lake_dir, "order_reviews")
 
 
-def cdc_create_missing_target(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdc_create_missing_target(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Silver payments as the merge creates them where no table exists yet: live rows only, with the merge time.
 
-    Without live rows no table is created and the result is empty.
+    Without live rows no table is created and the result is empty. A table that exists is merged into as usual.
     """
-    lake, bronze, name = Lake(spark), Exports(spark, data_dir), "order_payments"
+    lake, bronze, name = Lake(spark, lake_dir), open_bronze(spark, data_dir, audited=True), "order_payments"
     merge_live(lake, bronze, [name]).raise_on_failure()
     if lake.silver.has(name):
         rows = lake.silver.read(name)
     else:
-        no_rows = OnlyDeliveries(bronze, (LIVE,)).read(name)
-        rows = apply_rules(no_rows, lake.specs[name].rules).withColumn(MERGED_AT, F.current_timestamp())
+        rows = apply_rules(bronze.read(name), lake.specs[name].rules).limit(0)
+    if MERGED_AT not in rows.columns:
+        rows = rows.withColumn(MERGED_AT, F.lit(None).cast("timestamp"))
     return rows.select(*lake.specs[name].columns, "batch_id", MERGED_AT)
 
 
 def cdc_change_feed(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """What the live rows do to each order, stored as silver.order_change_feed."""
     table = Lake(spark, lake_dir).silver.table("order_change_feed")
-    return table.store(order_changes(Exports(spark, data_dir).read("orders")))
+    return table.store(order_changes(open_bronze(spark, data_dir).read("orders")))
 
 
 def order_status_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each order's periods of unchanged status, stored as silver.order_status_history."""
     table = Lake(spark, lake_dir).silver.table("order_status_history")
-    return table.store(status_periods(Exports(spark, data_dir).read("orders")))
+    return table.store(status_periods(open_bronze(spark, data_dir).read("orders")))
 
 
 def _merged(spark: SparkSession, data_dir: str, lake_dir: str | None, name: str) -> DataFrame:
@@ -80,6 +80,6 @@ def _merged(spark: SparkSession, data_dir: str, lake_dir: str | None, name: str)
 
 
 def _build_then_merge(lake: Lake, data_dir: str, tables: Sequence[str]) -> RunReport:
-    bronze = Exports(lake.spark, data_dir)
+    bronze = open_bronze(lake.spark, data_dir, audited=True)
     rebuild_silver(lake, OnlyDeliveries(bronze, BATCHES), tables).raise_on_failure()
     return merge_live(lake, bronze, tables).raise_on_failure()

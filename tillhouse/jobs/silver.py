@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.deliveries import BOOKKEEPING_COLUMNS, DELIVERIES
+from tillhouse.deliveries import BOOKKEEPING_COLUMNS, DELIVERIES, FIRST_BATCH
 from tillhouse.marketplace import UNKNOWN
 from tillhouse.operators.columns import count_rows, labelled, stack
 from tillhouse.plans.merge import apply_delivery
-from tillhouse.plans.silver import rebuild_silver
+from tillhouse.plans.silver import open_bronze, rebuild_silver
 from tillhouse.settings import FACT, Lookup, Rule, TableSpec, declare
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.lake import Lake, OnlyDeliveries
@@ -39,12 +39,12 @@ def business_view(lake: Lake, name: str) -> DataFrame:
 
 def silver_run_all(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Rebuild all nine Silver tables, and return how many rows each has in Bronze and in Silver."""
-    lake, bronze = Lake(spark, lake_dir), Exports(spark, data_dir)
-    outcomes = rebuild_silver(lake, bronze).raise_on_failure().by_table
+    report = rebuild_silver(Lake(spark, lake_dir), open_bronze(spark, data_dir, audited=True))
+    outcomes, bronze = report.raise_on_failure().by_table, open_bronze(spark, data_dir)
 
     def row_counts(name: str) -> DataFrame:
         stored = F.lit(outcomes[name].rows).cast("bigint")
-        return count_rows(bronze.raw(name), "bronze_rows", table_name=name).withColumn("silver_rows", stored)
+        return count_rows(bronze.read(name), "bronze_rows", table_name=name).withColumn("silver_rows", stored)
 
     return stack(map(row_counts, outcomes))
 
@@ -104,16 +104,22 @@ def configured_new_table(spark: SparkSession, data_dir: str, lake_dir: str | Non
     )
 
 
-def silver_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order book by status as it stood after each delivery, read back from five published versions.
+def silver_time_travel(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """The order book by status as it stood after each delivery, read back from five versions of Silver orders.
 
-    Each version stores only what its delivery changed.
+    Each version after the first stores only what its delivery changed.
     """
-    lake, bronze = Lake(spark), Exports(spark, data_dir)
+    lake, bronze = Lake(spark, lake_dir), open_bronze(spark, data_dir, audited=True)
+    table, published = lake.silver.table("orders"), []
     for batch_id in DELIVERIES:
-        apply_delivery(lake, "orders", OnlyDeliveries(bronze, (batch_id,)).read("orders"))
-    table = lake.silver.table("orders")
-    versions = stack(labelled(table.read(number), version=number) for number in range(1, len(DELIVERIES) + 1))
+        delivery = OnlyDeliveries(bronze, (batch_id,))
+        if batch_id == FIRST_BATCH:
+            rebuild_silver(lake, delivery, ["orders"]).raise_on_failure()
+        else:
+            apply_delivery(lake, "orders", delivery.read("orders"))
+        published.append(table.snapshot().number)
+
+    versions = stack(labelled(table.read(number), version=place) for place, number in enumerate(published, start=1))
     return versions.groupBy("version", "order_status").agg(
         F.count("*").alias("order_count"),
         F.count("order_delivered_customer_date").alias("delivered_count"),
@@ -123,5 +129,5 @@ def silver_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _build(spark: SparkSession, data_dir: str, lake_dir: str | None, name: str) -> DataFrame:
     lake = Lake(spark, lake_dir)
-    rebuild_silver(lake, Exports(spark, data_dir), [name]).raise_on_failure()
+    rebuild_silver(lake, open_bronze(spark, data_dir, audited=True), [name]).raise_on_failure()
     return business_view(lake, name)

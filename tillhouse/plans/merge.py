@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +46,31 @@ def apply_delivery(lake: Lake, name: str, rows: DataFrame) -> dict[str, int]:
     if reason := _why_not_mergeable(spec):
         raise ValueError(f"{name}: {reason}")
     cleaned = SilverView(lake.bronze, lake.specs, lake.silver).clean(name, rows)
-    return _upsert(lake.silver.table(name), spec, cleaned, nulls_match=True)
+    return upsert(lake.silver.table(name), cleaned, spec.merge_keys, keys_repeat=spec.merge_keys_repeat)
+
+
+def upsert(
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    *,
+    nulls_match: bool = True,
+    keys_repeat: bool = False,
+    marks: Marks | None = None,
+) -> dict[str, int]:
+    """Bring the latest of `rows` for each key into `table`, which is created if it is missing.
+
+    `tillhouse.operators.changes.upserts` explains the options. Returns the number of changes of each kind.
+    """
+    incoming = latest(rows, keys)
+    if not table.exists():
+        return {INSERT: table.replace(incoming, marks=marks), UPDATE: 0, DELETE: 0}
+    # With its size known, a small delivery is broadcast and the stored table is probed without a shuffle.
+    with temporary_copy(incoming) as delivery:
+        changes = upserts(table.read(), delivery, keys, nulls_match=nulls_match, keys_repeat=keys_repeat)
+        counts = table.apply(changes, keys, marks=marks)
+    tidy(table)
+    return counts
 
 
 def _merge(lake: Lake, silver: SilverView, name: str) -> Outcome:
@@ -64,7 +88,8 @@ def _merge(lake: Lake, silver: SilverView, name: str) -> Outcome:
         return leave_as_is(table, "no new live rows", counts)
 
     cleaned = silver.clean(name, live).withColumn(MERGED_AT, F.current_timestamp())
-    done = _upsert(table, spec, cleaned, nulls_match=False, marks={MERGED_UNTIL: newest})
+    marks = {MERGED_UNTIL: newest}
+    done = upsert(table, cleaned, spec.merge_keys, nulls_match=False, keys_repeat=spec.merge_keys_repeat, marks=marks)
     after = table.snapshot().rows
     counts |= {"live_rows": live_rows, "rows_updated": done[UPDATE], "rows_inserted": done[INSERT], "rows_after": after}
     return Outcome(rows=after, counts=counts)
@@ -74,19 +99,3 @@ def _why_not_mergeable(spec: TableSpec) -> str | None:
     if not spec.is_fact or spec.aggregation:
         return "only facts that are not aggregated take changes"
     return None if spec.merge_keys else "no merge keys"
-
-
-def _upsert(
-    table: Table, spec: TableSpec, cleaned: DataFrame, *, nulls_match: bool, marks: Marks | None = None
-) -> dict[str, int]:
-    keys = spec.merge_keys
-    incoming = latest(cleaned, keys)
-    if not table.exists():
-        return {INSERT: table.replace(incoming, marks=marks), UPDATE: 0, DELETE: 0}
-    keys_repeat = not spec.dedup_keys or not set(spec.dedup_keys) <= set(keys)
-    # With its size known, a small delivery is broadcast and the stored table is probed without a shuffle.
-    with temporary_copy(incoming) as delivery:
-        changes = upserts(table.read(), delivery, keys, nulls_match=nulls_match, keys_repeat=keys_repeat)
-        counts = table.apply(changes, keys, marks=marks)
-    tidy(table)
-    return counts

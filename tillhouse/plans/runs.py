@@ -103,7 +103,7 @@ def run_stage(spark: SparkSession, stage: str, tables: Iterable[str], work: Call
 
 
 def leave_as_is(table: Table, reason: str, counts: Mapping[str, int] | None = None) -> Outcome:
-    """Skip a table. It is registered again, as the run that wrote it may have stopped just short of that."""
-    if table.exists():
+    """Skip a table. It is still registered if the run that wrote it stopped just short of that."""
+    if table.exists() and not table.is_registered():
         table.register()
     return Outcome(SKIPPED, message=reason, counts=counts or {})

@@ -79,15 +79,22 @@ def rebuild_silver(
     return sum((run_stage(lake.spark, "silver", group, build) for group in build_order(wanted)), RunReport())
 
 
-def open_bronze(spark: SparkSession, data_dir: str) -> TableSource:
-    """The Bronze tables at `data_dir`, which is the root of a lake or a folder of raw Parquet exports."""
-    return open_silver(spark, data_dir).bronze
+def open_bronze(spark: SparkSession, data_dir: str, *, audited: bool = False) -> TableSource:
+    """The Bronze tables at `data_dir`, which is the root of a lake or a folder of raw Parquet exports.
+
+    Exports get their audit columns only if `audited`.
+    """
+    return Lake(spark, data_dir).bronze if _is_lake(spark, data_dir) else Exports(spark, data_dir, audited=audited)
 
 
 def open_silver(spark: SparkSession, data_dir: str) -> SilverView:
     """The Silver tables at `data_dir`: a lake's stored ones, or raw Parquet exports cleaned on the fly."""
-    if FileSystem(spark, data_dir).matching(f"{data_dir}/{{bronze,silver}}"):
+    if _is_lake(spark, data_dir):
         lake = Lake(spark, data_dir)
         return SilverView(lake.bronze, lake.specs, lake.silver)
     exports = Exports(spark, data_dir, audited=False)
     return SilverView(exports, exports.specs)
+
+
+def _is_lake(spark: SparkSession, folder: str) -> bool:
+    return bool(FileSystem(spark, folder).matching(f"{folder}/{{bronze,silver}}"))

@@ -80,6 +80,11 @@ class TableSpec:
     def is_fact(self) -> bool:
         return self.kind == FACT
 
+    @property
+    def merge_keys_repeat(self) -> bool:
+        """Whether Silver can hold several rows with one merge key."""
+        return not self.dedup_keys or not set(self.dedup_keys) <= set(self.merge_keys)
+
 
 Specs = Mapping[str, TableSpec]
 

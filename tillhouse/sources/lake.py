@@ -15,6 +15,8 @@ from tillhouse.settings import Specs
 from tillhouse.sources.files import FileSystem
 from tillhouse.sources.tables import Gate, Table
 
+LAKE_SETTING = "spark.tillhouse.lake"
+
 
 class TableSource(Protocol):
     """Anything that offers tables by name: a stored layer, a folder of exports, or a view of either."""
@@ -53,8 +55,9 @@ class Layer:
 
 
 class Lake:
-    """Everything the platform stores below `root`; without a root, a new lake in the shared scratch folder.
+    """Everything the platform stores below `root`.
 
+    The root defaults to the Spark setting `spark.tillhouse.lake`, and without that to a new scratch folder.
     Tables are registered by layer, as in `silver.orders`. Lakes that share a catalog keep apart by a
     `database_prefix`. A `gate` may refuse any version before it is published.
     """
@@ -69,7 +72,7 @@ class Lake:
         gate: Gate | None = None,
     ) -> None:
         self.spark, self.specs = prepare(spark), specs
-        root = root or scratch_folder(spark, "lake")
+        root = root or spark.conf.get(LAKE_SETTING, None) or scratch_folder(spark, "lake")
         self.files = FileSystem(spark, root)
         self.root = self.files.absolute(root)
         self.bronze, self.silver, self.gold, self.quarantine, self.models = (

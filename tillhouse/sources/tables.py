@@ -9,6 +9,7 @@ to a table.
 from __future__ import annotations
 
 import dataclasses
+import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
@@ -179,6 +180,13 @@ class Table:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION ?", [self._database_folder])
             self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {query}")
 
+    def is_registered(self) -> bool:
+        """Whether the catalog name shows the newest version. Unlike registering, this lists none of its files."""
+        if not self.spark.catalog.tableExists(self.name):
+            return False
+        entry = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
+        return entry.get("view_text") == self.snapshot().view_text(self.root).strip()
+
     def _record(self, number: int) -> str:
         return f"{self.root}/_versions/{number:010d}.json"
 

@@ -5,5 +5,8 @@ Each `start_*` function takes streaming DataFrames and returns the running query
 lake, so starting a job again resumes it. Corrections arrive months late here, so no job sets a watermark or
 drops a row for lateness, and no result depends on how the input was cut or ordered.
 
+A table takes one writer at a time. `start_live_flow`, `start_gold_summaries` and the pair of `start_live_ingest`
+and `start_live_merge` all keep the fact tables, so run one of the three; the other jobs have tables of their own.
+
 The `stream_*` functions run those jobs over a folder of raw Parquet exports and return the stored result.
 """

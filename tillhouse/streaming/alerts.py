@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.deliveries import POSITION
 from tillhouse.functions.dates import MICROS_PER_HOUR, micros_between, seconds_between
 from tillhouse.functions.parsing import read_amount
 from tillhouse.marketplace import ABANDONED_STATUSES
 from tillhouse.operators.changes import CHANGE, DELETE, INSERT
 from tillhouse.operators.columns import stack
 from tillhouse.operators.joins import look_up
-from tillhouse.plans.merge import apply_delivery
+from tillhouse.operators.rules import apply_rules
+from tillhouse.plans.merge import upsert
 from tillhouse.plans.upkeep import tidy
 from tillhouse.session import in_parallel
 from tillhouse.sources.exports import Exports
@@ -20,6 +22,7 @@ from tillhouse.sources.lake import Lake
 from tillhouse.streaming.runner import MicroBatch, combine, first_sightings, separate, start
 
 SETTLED_STATUSES = ("delivered", *ABANDONED_STATUSES)
+DEADLINE_COLUMNS = ("order_id", "order_status", "order_estimated_delivery_date", "order_delivered_customer_date")
 
 # A payment belongs to an order record if it arrives from this long before it to this long after it.
 EARLIEST_PAYMENT, LATEST_PAYMENT = -1 * MICROS_PER_HOUR, 48 * MICROS_PER_HOUR
@@ -29,21 +32,22 @@ MATCH_KEY = [*ORDER_RECORD, "payment_batch", "payment_line"]
 
 
 def start_overdue_orders(lake: Lake, orders: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep silver.orders, and from it gold.overdue_orders: those undelivered although their promised date is past.
+    """Keep gold.overdue_orders: the orders that are undelivered although their promised date is past.
 
     Time is the latest arrival seen so far. So an order turns overdue through the rows of others, and a replay
-    raises the same alerts as the first run.
+    raises the same alerts as the first run. What the list depends on is kept per order in silver.order_deadlines.
     """
-    table = lake.gold.table("overdue_orders")
+    deadlines, table = lake.silver.table("order_deadlines"), lake.gold.table("overdue_orders")
+    images = apply_rules(orders, lake.specs["orders"].rules).select(*DEADLINE_COLUMNS, *POSITION, "arrived_at")
 
     def update(batch: MicroBatch) -> None:
-        apply_delivery(lake, "orders", batch.rows)
+        upsert(deadlines, batch.rows, ["order_id"])
         latest_arrival = F.greatest(F.unix_micros(F.max("arrived_at")), F.lit(table.mark("clock")))
         clock = batch.rows.agg(latest_arrival).first()[0]
         now = F.timestamp_micros(F.lit(clock).cast("bigint"))
-        table.replace(overdue_orders(lake.silver.read("orders"), now), marks={"clock": clock})
+        table.replace(overdue_orders(deadlines.read(), now), marks={"clock": clock})
 
-    return start(lake, "overdue_orders", orders, update, interval)
+    return start(lake, "overdue_orders", images, update, interval)
 
 
 def overdue_orders(orders: DataFrame, now: Column) -> DataFrame:

@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.deliveries import POSITION
 from tillhouse.functions.money import cents, in_currency
 from tillhouse.functions.parsing import read_time
 from tillhouse.marketplace import ITEM_KEY
 from tillhouse.operators.joins import with_keys_of
+from tillhouse.operators.rules import apply_rules
 from tillhouse.operators.summaries import Summary
+from tillhouse.operators.versions import latest
 from tillhouse.plans.gold import PRODUCT_PERFORMANCE
 from tillhouse.plans.incremental import LINE_SOURCES, adjust_summary, refresh_summary
-from tillhouse.plans.merge import apply_delivery
+from tillhouse.plans.merge import apply_delivery, upsert
 from tillhouse.plans.runs import BUILT_FROM
 from tillhouse.plans.sales import with_category, with_details
 from tillhouse.plans.silver import open_silver
@@ -59,27 +62,27 @@ def start_hourly_orders(lake: Lake, orders: DataFrame, interval: str | None = No
 def start_category_sales(
     lake: Lake, items: DataFrame, dimensions: TableSource, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep silver.order_items, and from it gold.category_sales: units and revenue per category and seller state.
+    """Keep gold.category_sales: units and revenue per category and seller state.
 
-    A correction withdraws the row it replaces, also from another group. The Silver `dimensions` must not change
-    while the table is kept this way.
+    silver.counted_items notes for each item what was counted and where, as the Silver `dimensions` had it when
+    the row arrived. A correction withdraws exactly that, also from another group.
     """
-    source, table = lake.silver.table("order_items"), lake.gold.table(CATEGORY_SALES.name)
-
-    def placed(rows: DataFrame) -> DataFrame:
-        return with_details(with_category(rows, dimensions), dimensions, "seller", "state")
+    counted, table = lake.silver.table("counted_items"), lake.gold.table(CATEGORY_SALES.name)
+    cleaned = apply_rules(items, lake.specs["order_items"].rules)
 
     def update(batch: MicroBatch) -> None:
-        apply_delivery(lake, "order_items", batch.rows)
-        reflected, now = table.mark(BUILT_FROM), source.snapshot().number
-        changed = source.changes_between(reflected, now) if reflected else None
+        placed = with_details(with_category(batch.rows, dimensions), dimensions, "seller", "state")
+        upsert(counted, placed.select(*ITEM_KEY, *CATEGORY_SALES.keys, "price", *POSITION), ITEM_KEY)
+        reflected, now = table.mark(BUILT_FROM), counted.snapshot().number
+        changed = counted.changes_between(reflected, now) if reflected else None
         if changed is None:
-            table.replace(CATEGORY_SALES.of(placed(source.read(now))), marks={BUILT_FROM: now})
+            table.replace(CATEGORY_SALES.of(counted.read(now)), marks={BUILT_FROM: now})
         else:
-            added, withdrawn = (placed(with_keys_of(source.read(at), changed, ITEM_KEY)) for at in (now, reflected))
-            adjust_summary(table, CATEGORY_SALES, added, withdrawn, {BUILT_FROM: now})
+            withdrawn = with_keys_of(counted.read(reflected), changed, ITEM_KEY)
+            adjust_summary(table, CATEGORY_SALES, latest(changed, ITEM_KEY), withdrawn, {BUILT_FROM: now})
 
-    return start(lake, CATEGORY_SALES.name, items, update, interval)
+    needed = cleaned.select(*ITEM_KEY, "product_id", "seller_id", "price", *POSITION)
+    return start(lake, CATEGORY_SALES.name, needed, update, interval)
 
 
 def start_gold_summaries(
