@@ -1,10 +1,13 @@
-from tests.support import assert_same, records, rows_of, stated, write_exports
-from tillhouse import Exports, rebuild_gold, rebuild_silver
+import pytest
+
+from tests.support import Crash, assert_same, crash_when, records, rows_of, stated, write_exports
+from tillhouse import Exports, Lake, rebuild_gold, rebuild_silver, refresh_gold
 from tillhouse.deliveries import BATCHES, LIVE
 from tillhouse.jobs.gold import gold_customer_metrics, gold_fact_order_items, gold_incremental_refresh
 from tillhouse.plans.gold import FACT_SOURCES, PRODUCT_PERFORMANCE, SELLER_PERFORMANCE
 from tillhouse.plans.incremental import LINE_SOURCES, refresh_summary
 from tillhouse.plans.merge import apply_delivery
+from tillhouse.session import in_parallel
 from tillhouse.sources.lake import OnlyDeliveries
 
 
@@ -100,3 +103,29 @@ def test_refreshing_after_a_full_build_equals_a_rebuild_and_writes_only_changes(
     rebuild_silver(lake, bronze, ["orders"])
     refresh_summary(lake, SELLER_PERFORMANCE)
     assert_same(lake.gold.read("seller_performance"), stated(odd_dir, "gold_seller_performance"))
+
+
+def test_all_of_gold_follows_deliveries_and_only_a_summary_that_fell_behind_is_rebuilt(spark, lake, odd_dir):
+    bronze = Exports(spark, odd_dir)
+
+    def deliver(batch_id):
+        delivery = OnlyDeliveries(bronze, (batch_id,))
+        in_parallel(spark, lambda name: apply_delivery(lake, name, delivery.read(name)), FACT_SOURCES)
+
+    rebuild_silver(lake, OnlyDeliveries(bronze, BATCHES[:3]), FACT_SOURCES)
+    assert refresh_gold(lake).succeeded
+    deliver("batch_4")
+    with pytest.raises(Crash):
+        refresh_gold(Lake(spark, lake.root, gate=crash_when(lambda table, _: table == "gold.product_performance")))
+    for batch_id in (LIVE, "batch_4"):
+        deliver(batch_id)
+        assert refresh_gold(lake).succeeded
+
+    tables = lake.gold.tables()
+    rebuilt = [table.name for table in tables if table.snapshot().writes != table.snapshot(1).writes]
+    assert rebuilt == ["gold.product_performance"]
+    followed = {table: (spark.table(table.name).toArrow(), table.snapshot().rows) for table in tables}
+    assert rebuild_gold(lake).succeeded
+    for table, (rows, count) in followed.items():
+        assert_same(rows, table.read())
+        assert count == rows.num_rows

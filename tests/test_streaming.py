@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.market import odd_market
-from tests.support import arrow_table, assert_same, rows_of, stated
+from tests.support import arrow_table, assert_same, executed_plan, rows_of, stated
 from tillhouse import Exports, Lake, Landing
 from tillhouse.deliveries import BATCHES, LIVE
 from tillhouse.marketplace import TABLES
@@ -17,7 +17,7 @@ from tillhouse.plans.merge import apply_delivery
 from tillhouse.plans.silver import open_silver
 from tillhouse.session import in_parallel
 from tillhouse.sources.lake import OnlyDeliveries
-from tillhouse.streaming import alerts, ingest, sales
+from tillhouse.streaming import alerts, ingest, runner, sales
 
 MARKET = odd_market()
 WAVES = 3
@@ -152,3 +152,16 @@ def test_the_streams_can_run_side_by_side_in_one_lake(spark, lake, odd_dir):
     ]
     for job, result in zip(jobs, in_parallel(spark, lambda job: job(spark, odd_dir, lake.root), jobs)):
         assert_same(result, stated(odd_dir, job.__name__))
+
+
+def test_joins_on_the_rows_of_a_stateful_stream_can_still_be_adapted_to_skew(spark, lake, odd_dir):
+    plans = []
+
+    def join(batch):
+        with runner.separate(lake, batch.rows) as arrived:
+            plans.append(executed_plan(arrived["orders"].join(arrived["orders"], "order_id")))
+
+    order_ids = Exports(spark, odd_dir).stream("orders").select("order_id")
+    stream = runner.first_sightings(runner.combine({"orders": order_ids}))
+    runner.start(lake, "joining", stream, join, interval=None).awaitTermination()
+    assert "AdaptiveSparkPlan" in plans[0]

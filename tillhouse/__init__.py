@@ -2,6 +2,7 @@
 
 from tillhouse.plans.bronze import load_batch
 from tillhouse.plans.gold import rebuild_gold
+from tillhouse.plans.incremental import refresh_gold
 from tillhouse.plans.merge import merge_live
 from tillhouse.plans.refresh import refresh
 from tillhouse.plans.silver import rebuild_silver
@@ -20,4 +21,5 @@ __all__ = [
     "rebuild_gold",
     "rebuild_silver",
     "refresh",
+    "refresh_gold",
 ]

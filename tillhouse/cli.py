@@ -75,7 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("--batches", nargs="+", default=BATCH_NAMES, choices=BATCH_NAMES)
     whole.set_defaults(stage=lambda lake, args: refresh(lake, _landing(lake, args), args.batches))
 
-    follow = commands.add_parser("follow", help="stream live files through Bronze and Silver into the Gold summaries")
+    follow = commands.add_parser("follow", help="stream live files through Bronze and Silver into Gold")
     follow.add_argument("--every", help="keep looking this often, e.g. '15 minutes' (default: catch up and end)")
 
     commands.add_parser("list", help="list the jobs, audits, reports, streams and models that `run` accepts")

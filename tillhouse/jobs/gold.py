@@ -29,7 +29,10 @@ CONTROL_COLUMNS = {
 
 
 def gold_run_all(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Store the Silver facts, rebuild all five Gold tables, and return each one's row count and control total."""
+    """Store the Silver facts, rebuild all five Gold tables, and return each one's row count and control total.
+
+    The totals tie the tables together: a difference between them means that lines were lost or doubled on the way.
+    """
     lake = Lake(spark, lake_dir)
     rebuild_silver(lake, open_bronze(spark, data_dir, audited=True), gold.FACT_SOURCES).raise_on_failure()
     gold.rebuild_gold(lake).raise_on_failure()
@@ -47,27 +50,44 @@ def control_totals(lake: Lake) -> DataFrame:
 
 
 def gold_fact_order_items(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Each order item with its order, payment summary, review score and delivery measures."""
+    """Each order item with its order, payment summary, review score and delivery measures.
+
+    This is the table that all other Gold tables summarise. An item whose order has not arrived is left out.
+    """
     return Lake(spark, lake_dir).gold.table(gold.FACT_TABLE).store(gold.fact_order_items(open_silver(spark, data_dir)))
 
 
 def gold_order_summary(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Item count, money totals, status and delivery time per order."""
+    """Item count, money totals, status and delivery time per order.
+
+    total_amount skips lines that lack either price or freight, so it can be less than the other two totals
+    together.
+    """
     return _summarise(Lake(spark, lake_dir), "order_summary", sales_lines(open_silver(spark, data_dir)))
 
 
 def gold_customer_metrics(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Orders, spending, last purchase and mean review score per customer."""
+    """Orders, spending, last purchase and mean review score per customer.
+
+    Spending includes freight. Both means are per line, and a line of an unscored order counts with a score of 0.
+    """
     return _summarise(Lake(spark, lake_dir), "customer_metrics", scored_lines(open_silver(spark, data_dir)))
 
 
 def gold_seller_performance(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Orders, revenue, mean review score and delivery punctuality per seller."""
+    """Orders, revenue, mean review score and delivery punctuality per seller.
+
+    Revenue leaves out freight. The on-time rate is a percentage of all lines, so those not delivered yet count as
+    misses.
+    """
     return _summarise(Lake(spark, lake_dir), "seller_performance", scored_lines(open_silver(spark, data_dir)))
 
 
 def gold_product_performance(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Units, sales, mean price and mean review score per product."""
+    """Units, sales, mean price and mean review score per product.
+
+    Every line is one unit, also if its price is unreadable; sales and the mean price skip such lines.
+    """
     return _summarise(Lake(spark, lake_dir), "product_performance", scored_lines(open_silver(spark, data_dir)))
 
 

@@ -30,18 +30,30 @@ def csv_quarantine_lines(spark: SparkSession, data_dir: str, lake_dir: str | Non
 
 
 def csv_align_by_header(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """The good records of all files under the order-item schema, stored as silver.staged_order_items."""
+    """The good records of all files under the order-item schema, stored as silver.staged_order_items.
+
+    Uploaders reorder, drop and add columns, so fields are matched by the names in each file's own header.
+    extra_values shows where a record held more than the schema took.
+    """
     table = Lake(spark, lake_dir).silver.table("staged_order_items")
     return table.store(intake.align_by_header(_staged_lines(spark, data_dir), ITEM_TYPES))
 
 
 def csv_infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's column types as inferred from all its values, which shows where one bad value changes a type."""
+    """Each file's column types as inferred from all its values, which shows where one bad value changes a type.
+
+    A column is int, bigint, double or timestamp if every filled value of the good records fits that, and otherwise
+    string.
+    """
     return intake.infer_column_types(_staged_lines(spark, data_dir))
 
 
 def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files whose header departs from the declared order-item columns."""
+    """The files whose header departs from the declared order-item columns.
+
+    Each is listed with what it lacks, adds or reorders and with its number of lines, so that the uploader can be
+    told before the file is loaded.
+    """
     return intake.schema_drift(_staged_lines(spark, data_dir), list(ITEM_TYPES))
 
 

@@ -19,19 +19,28 @@ from tillhouse.sources.lake import Lake, OnlyDeliveries
 
 
 def cdc_run_all(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Build the four Silver facts from the batches, merge their live rows, and return the counts of each merge."""
+    """Build the four Silver facts from the batches, merge their live rows, and return the counts of each merge.
+
+    A stored row counts as updated whenever a live row has its key, even if no value changes.
+    """
     lake = Lake(spark, lake_dir)
     report = _build_then_merge(lake, data_dir, fact_names(lake.specs))
     return report.counts_table(spark, MERGE_COUNTS)
 
 
 def cdc_merge_orders(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Silver orders after the live merge: known orders are replaced whole and new ones inserted."""
+    """Silver orders after the live merge: known orders are replaced whole and new ones inserted.
+
+    The last live row of an order wins, even with nulls or an earlier status. Nothing is ever deleted.
+    """
     return _merged(spark, data_dir, lake_dir, "orders")
 
 
 def cdc_merge_order_items(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Silver order items after the live merge on order and item number."""
+    """Silver order items after the live merge on order and item number.
+
+    A live row replaces only its own item, and an unreadable amount in it overwrites a good one.
+    """
     return _merged(spark, data_dir, lake_dir, "order_items")
 
 
@@ -41,7 +50,10 @@ def cdc_merge_order_payments(spark: SparkSession, data_dir: str, lake_dir: str |
 
 
 def cdc_merge_order_reviews(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Silver reviews after the live merge of new and edited reviews."""
+    """Silver reviews after the live merge of new and edited reviews.
+
+    An edit replaces the whole review, so it can withdraw a comment or move the review to another order.
+    """
     return _merged(spark, data_dir, lake_dir, "order_reviews")
 
 
@@ -62,13 +74,21 @@ def cdc_create_missing_target(spark: SparkSession, data_dir: str, lake_dir: str
 
 
 def cdc_change_feed(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """What the live rows do to each order, stored as silver.order_change_feed."""
+    """What the live rows do to each order, stored as silver.order_change_feed.
+
+    Downstream users can read it instead of comparing tables: each order is an insert, an update naming the changed
+    columns, or unchanged.
+    """
     table = Lake(spark, lake_dir).silver.table("order_change_feed")
     return table.store(order_changes(open_bronze(spark, data_dir).read("orders")))
 
 
 def order_status_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Each order's periods of unchanged status, stored as silver.order_status_history."""
+    """Each order's periods of unchanged status, stored as silver.order_status_history.
+
+    Silver keeps only an order's latest image; this answers what its status was at any earlier time. A period runs
+    from the arrival of its first image to that of the next period's.
+    """
     table = Lake(spark, lake_dir).silver.table("order_status_history")
     return table.store(status_periods(open_bronze(spark, data_dir).read("orders")))
 

@@ -38,7 +38,10 @@ def business_view(lake: Lake, name: str) -> DataFrame:
 
 
 def silver_run_all(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Rebuild all nine Silver tables, and return how many rows each has in Bronze and in Silver."""
+    """Rebuild all nine Silver tables, and return how many rows each has in Bronze and in Silver.
+
+    The difference is what duplicate removal, or for geolocation the aggregation, took out.
+    """
     report = rebuild_silver(Lake(spark, lake_dir), open_bronze(spark, data_dir, audited=True))
     outcomes, bronze = report.raise_on_failure().by_table, open_bronze(spark, data_dir)
 
@@ -55,32 +58,51 @@ def silver_category_translation(spark: SparkSession, data_dir: str, lake_dir: st
 
 
 def silver_geolocation(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """One row per zip prefix: the mean of its points, with the city and state of the first."""
+    """One row per zip prefix: the mean of its points, with the city and state of the first.
+
+    Prefixes are text, so '01037' and '1037' stay apart. Implausible points count like any other;
+    `quality_misplaced_zips` shows where that matters.
+    """
     return _build(spark, data_dir, lake_dir, "geolocation")
 
 
 def silver_sellers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """One row per seller, with city and state in standard spelling."""
+    """One row per seller, with city and state in standard spelling.
+
+    The last listing wins. The zip prefix stays text, with its leading zeros.
+    """
     return _build(spark, data_dir, lake_dir, "sellers")
 
 
 def silver_customers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """One row per customer, with city and state in standard spelling."""
+    """One row per customer, with city and state in standard spelling.
+
+    The last listing wins. The zip prefix stays text, with its leading zeros.
+    """
     return _build(spark, data_dir, lake_dir, "customers")
 
 
 def silver_products(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """One row per product, with corrected column names and its category in English."""
+    """One row per product, with corrected column names and its category in English.
+
+    The last listing wins. A missing category, and the English name of one that has no translation, are 'unknown'.
+    """
     return _build(spark, data_dir, lake_dir, "products")
 
 
 def silver_orders(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """The latest version of each order, with its five times as timestamps."""
+    """The latest version of each order, with its five times as timestamps.
+
+    Live rows count too. An unreadable time becomes null and keeps its row.
+    """
     return _build(spark, data_dir, lake_dir, "orders")
 
 
 def silver_order_items(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """The latest version of each order item, with price and freight as numbers."""
+    """The latest version of each order item, with price and freight as numbers.
+
+    Items without an order stay, and so do negative and huge amounts; unreadable ones become null.
+    """
     return _build(spark, data_dir, lake_dir, "order_items")
 
 
@@ -90,7 +112,10 @@ def silver_order_payments(spark: SparkSession, data_dir: str, lake_dir: str | No
 
 
 def silver_order_reviews(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """The latest version of each review, with score and times read and missing comments as empty text."""
+    """The latest version of each review, with score and times read and missing comments as empty text.
+
+    Scores outside 1 to 5 stay as they are. A review_id that is reused for another order keeps only its last use.
+    """
     return _build(spark, data_dir, lake_dir, "order_reviews")
 
 

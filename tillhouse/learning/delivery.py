@@ -58,13 +58,19 @@ DURATION = Target("pace", "gaussian", lambda score: _within(F.expm1(score), LONG
 
 
 def late_delivery_risk(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """For each order since the end of training, the predicted risk of being late, beside whether it was."""
+    """For each order since the end of training, the predicted risk of being late, beside whether it was.
+
+    It lets support warn customers, or sellers hurry, before the promise is missed. was_late is null until delivery.
+    """
     predicted = _learn_and_predict(spark, data_dir, Lake(spark, lake_dir).models.table("late_delivery_risk"), LATENESS)
     return predicted.where("promised IS NOT NULL").selectExpr("order_id", "was_late", "prediction AS risk")
 
 
 def delivery_days_estimate(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """For each order since the end of training, the predicted days to delivery, beside the actual ones."""
+    """For each order since the end of training, the predicted days to delivery, beside the actual ones.
+
+    It is a basis for better promises at checkout. actual_days is null until delivery.
+    """
     predicted = _learn_and_predict(spark, data_dir, Lake(spark, lake_dir).models.table("delivery_days"), DURATION)
     return predicted.selectExpr("order_id", "delivery_days AS actual_days", "prediction AS predicted_days")
 

@@ -24,7 +24,10 @@ HISTORY_WEEKS, WEEKLY_DECAY = 39, 0.95
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str, start: date = FORECAST_START) -> DataFrame:
-    """Forecast and actual units per category for each day of the four weeks from `start`."""
+    """Forecast and actual units per category for each day of the four weeks from `start`.
+
+    The forecast sees only purchases before `start`, so the two columns show how well stock could have been planned.
+    """
     silver = open_silver(spark, data_dir)
     lines = with_category(sales_lines(silver, dated_orders(silver)), silver)
     daily = materialize(lines.groupBy("category", "purchase_date").agg(F.count("*").alias("units")))

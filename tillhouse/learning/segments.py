@@ -19,7 +19,11 @@ MEASURES = ("recency_days", "frequency", "monetary")
 
 
 def customer_segments(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Each customer's purchase habits with a segment from 0 to 4, numbered by rising spending."""
+    """Each customer's purchase habits with a segment from 0 to 4, numbered by rising spending.
+
+    Campaigns can address segments instead of single scores. `predict_segments` places new customers with the stored
+    model.
+    """
     customers = purchase_habits(open_silver(spark, data_dir))
     model = Lake(spark, lake_dir).models.table("customer_segments")
     train_segments(customers, model)

@@ -23,7 +23,10 @@ EVIDENCE_UNITS = 1_000_000
 
 
 def review_text_sentiment(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """For each commented review since the end of training, the probability that it is bad, beside whether it is."""
+    """For each commented review since the end of training, the probability that it is bad, beside whether it is.
+
+    It routes comments to support whatever score came with them. is_bad is null for a middling or missing score.
+    """
     reviews = open_silver(spark, data_dir).read("order_reviews").dropna(subset=["review_id", "review_creation_date"])
     score = F.col("review_score")
     commented = reviews.where(F.col("review_comment_message").rlike(r"\p{L}")).select(

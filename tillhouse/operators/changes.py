@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.deliveries import POSITION
-from tillhouse.operators.columns import all_present, column_named
+from tillhouse.operators.columns import all_present, column_named, stack
 from tillhouse.operators.joins import join_matching_nulls, with_keys_of
 from tillhouse.session import shuffle_partitions
 
@@ -19,6 +19,11 @@ INSERT, UPDATE, DELETE = "insert", "update", "delete"
 COPIES_PER_SHARE = 100_000
 
 
+def as_changes(inserted: DataFrame, deleted: DataFrame) -> DataFrame:
+    """New rows and stored rows that are to go, as one table marked in `CHANGE`."""
+    return stack([inserted.withColumn(CHANGE, F.lit(INSERT)), deleted.withColumn(CHANGE, F.lit(DELETE))])
+
+
 def upserts(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], *, nulls_match: bool, keys_repeat: bool = False
 ) -> DataFrame:

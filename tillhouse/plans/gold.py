@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import WHOLE, cents, in_currency, rounded_ratio, whole_units
 from tillhouse.operators.columns import named
 from tillhouse.operators.summaries import Summary
-from tillhouse.plans.runs import BUILT_FROM, Outcome, RunReport, leave_as_is, run_stage
+from tillhouse.plans.runs import BUILT_FROM, Outcome, RunReport, run_stage
 from tillhouse.plans.sales import order_facts, payments_per_order, scored_lines
 from tillhouse.sources.lake import AtVersions, Lake, TableSource
 
@@ -141,25 +141,23 @@ SUMMARIES: dict[str, Callable[[DataFrame], DataFrame]] = {
 GOLD_TABLES = (FACT_TABLE, *SUMMARIES)
 
 
-def rebuild_gold(lake: Lake, *, only_changed: bool = False) -> RunReport:
-    """Replace the fact table from the stored Silver facts, then the four summaries from the stored fact table.
+def rebuild_gold(lake: Lake) -> RunReport:
+    """Replace the fact table from the stored Silver facts, then the four summaries from the stored fact table."""
+    report = run_stage(lake.spark, "gold", [FACT_TABLE], lambda _: rebuild_fact(lake))
+    if report.succeeded:
+        report += run_stage(lake.spark, "gold", SUMMARIES, lambda name: rebuild_summary(lake, name))
+    return report
 
-    With `only_changed`, a table that already reflects the newest Silver versions is skipped.
-    """
 
-    def build(name: str, rows: Callable[[], DataFrame], versions: dict[str, int]) -> Outcome:
-        table = lake.gold.table(name)
-        if only_changed and table.mark(BUILT_FROM) == versions:
-            return leave_as_is(table, "up to date")
-        return Outcome(rows=table.replace(rows(), marks={BUILT_FROM: versions}))
+def rebuild_fact(lake: Lake) -> Outcome:
+    """Replace the fact table, noting the Silver versions that it reflects."""
+    versions = lake.silver.versions(FACT_SOURCES)
+    rows = fact_order_items(AtVersions(lake.silver, versions))
+    return Outcome(rows=lake.gold.table(FACT_TABLE).replace(rows, marks={BUILT_FROM: versions}))
 
-    def build_fact(name: str) -> Outcome:
-        versions = lake.silver.versions(FACT_SOURCES)
-        return build(name, lambda: fact_order_items(AtVersions(lake.silver, versions)), versions)
 
-    def build_summary(name: str) -> Outcome:
-        fact = lake.gold.table(FACT_TABLE)
-        return build(name, lambda: SUMMARIES[name](fact.read()), fact.mark(BUILT_FROM))
-
-    report = run_stage(lake.spark, "gold", [FACT_TABLE], build_fact)
-    return report + run_stage(lake.spark, "gold", SUMMARIES, build_summary) if report.succeeded else report
+def rebuild_summary(lake: Lake, name: str) -> Outcome:
+    """Replace one of the `SUMMARIES` from the stored fact table."""
+    fact = lake.gold.table(FACT_TABLE)
+    rows = SUMMARIES[name](fact.read())
+    return Outcome(rows=lake.gold.table(name).replace(rows, marks={BUILT_FROM: fact.mark(BUILT_FROM)}))

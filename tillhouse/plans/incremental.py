@@ -1,4 +1,9 @@
-"""Bringing a Gold summary up to date from what has changed in Silver, instead of from all of Silver."""
+"""Bringing Gold up to date from what has changed in Silver, instead of from all of Silver.
+
+A Gold table remembers the Silver versions it reflects. The lines of the orders that changed since are withdrawn as
+they were and added as they are, so what is shuffled and written follows the size of the change. A missing table, or
+one whose sources were rebuilt, is built in full.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +11,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.operators.changes import INSERT
+from tillhouse.operators.changes import CHANGE, DELETE, INSERT, as_changes
 from tillhouse.operators.columns import stack
 from tillhouse.operators.joins import with_keys_of
 from tillhouse.operators.summaries import Summary
-from tillhouse.plans.runs import BUILT_FROM, Outcome, leave_as_is
+from tillhouse.plans import gold
+from tillhouse.plans.runs import BUILT_FROM, Outcome, RunReport, leave_as_is, run_stage
 from tillhouse.plans.sales import scored_lines
 from tillhouse.plans.upkeep import tidy
 from tillhouse.session import temporary_copy
@@ -20,14 +27,24 @@ from tillhouse.sources.tables import Marks, Table
 
 LINE_SOURCES = ("orders", "order_items", "order_reviews")
 
+# These summaries keep totals from which lines can be withdrawn. The others recompute the groups that changed.
+ADJUSTABLE = {summary.name: summary for summary in (gold.SELLER_PERFORMANCE, gold.PRODUCT_PERFORMANCE)}
+RECOMPUTED_BY = {"order_summary": "order_id", "customer_metrics": "customer_id"}
+
+# The mark holding the fact table's own version just before its last refresh.
+REFRESHED_FROM = "refreshed_from"
+
+
+def refresh_gold(lake: Lake) -> RunReport:
+    """Make the fact table reflect the newest Silver facts, and pass its changes on to the four summaries."""
+    report = run_stage(lake.spark, "gold", [gold.FACT_TABLE], lambda _: _refresh_fact(lake))
+    if report.succeeded:
+        report += run_stage(lake.spark, "gold", gold.SUMMARIES, lambda name: _follow_fact(lake, name))
+    return report
 
-def refresh_summary(lake: Lake, summary: Summary) -> Outcome:
-    """Make a stored summary of sold lines reflect the newest Silver orders, items and reviews.
 
-    The table remembers the Silver versions it reflects. The lines of the orders that changed since are
-    withdrawn as they were and added as they are, so the work follows the size of the change, not the history of
-    the sellers or products it touches. A missing table, or one whose sources were rebuilt, is built in full.
-    """
+def refresh_summary(lake: Lake, summary: Summary) -> Outcome:
+    """Make one summary reflect the newest Silver orders, items and reviews, in a lake that needs no fact table."""
     table = lake.gold.table(summary.name)
     now, reflected = lake.silver.versions(LINE_SOURCES), table.mark(BUILT_FROM)
     if reflected and now.items() <= reflected.items():
@@ -83,3 +100,48 @@ class OnlyOrders:
 
     def read(self, name: str) -> DataFrame:
         return self.silver.read(name).join(self.orders, "order_id", "left_semi")
+
+
+def _refresh_fact(lake: Lake) -> Outcome:
+    table = lake.gold.table(gold.FACT_TABLE)
+    now, reflected = lake.silver.versions(gold.FACT_SOURCES), table.mark(BUILT_FROM)
+    if reflected == now:
+        return leave_as_is(table, "up to date")
+
+    changed = changed_orders(lake, reflected, now) if reflected else None
+    if changed is None:
+        return gold.rebuild_fact(lake)
+
+    with temporary_copy(changed) as orders:
+        lines = gold.fact_order_items(OnlyOrders(AtVersions(lake.silver, now), orders))
+        return _replace_groups(table, orders, lines, {BUILT_FROM: now, REFRESHED_FROM: table.snapshot().number})
+
+
+def _follow_fact(lake: Lake, name: str) -> Outcome:
+    """Apply the fact table's last refresh to a summary. One that has missed more than that is rebuilt."""
+    fact, table = lake.gold.table(gold.FACT_TABLE), lake.gold.table(name)
+    now, reflected, before = fact.mark(BUILT_FROM), table.mark(BUILT_FROM), fact.mark(REFRESHED_FROM)
+    if reflected == now:
+        return leave_as_is(table, "up to date")
+    if before is None or reflected != fact.snapshot(before).marks[BUILT_FROM]:
+        return gold.rebuild_summary(lake, name)
+
+    changes = fact.changes_between(before, fact.snapshot().number)
+    added, withdrawn = changes.where(F.col(CHANGE) == INSERT), changes.where(F.col(CHANGE) == DELETE)
+    if name in ADJUSTABLE:
+        counts = adjust_summary(table, ADJUSTABLE[name], added, withdrawn, {BUILT_FROM: now})
+        return Outcome(rows=table.snapshot().rows, counts=counts)
+
+    key = RECOMPUTED_BY[name]
+    with temporary_copy(changes.select(key).distinct()) as groups:
+        # The added lines are whole orders, but a customer has other orders too.
+        lines = added if key == "order_id" else with_keys_of(fact.read(), groups, [key])
+        return _replace_groups(table, groups, gold.SUMMARIES[name](lines), {BUILT_FROM: now})
+
+
+def _replace_groups(table: Table, groups: DataFrame, rows: DataFrame, marks: Marks) -> Outcome:
+    """Put `rows` in place of all stored rows whose key is in `groups`."""
+    outdated = with_keys_of(table.read(), groups, groups.columns)
+    counts = table.apply(as_changes(rows, deleted=outdated), groups.columns, marks=marks)
+    tidy(table)
+    return Outcome(rows=table.snapshot().rows, counts=counts)

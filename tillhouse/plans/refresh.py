@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 from tillhouse.deliveries import BATCHES, LIVE, delivery_named
 from tillhouse.plans.bronze import load_batch, tables_of
-from tillhouse.plans.gold import rebuild_gold
+from tillhouse.plans.incremental import refresh_gold
 from tillhouse.plans.merge import merge_live
 from tillhouse.plans.runs import FAILED, Outcome, RunReport
 from tillhouse.plans.silver import rebuild_silver
@@ -21,7 +21,8 @@ def refresh(lake: Lake, landing: Landing, batches: Iterable[str | int] = EVERY_B
 
     Every table notes what it was made from in the same step that publishes it, and is skipped while that still
     holds. So after a stop at any point, calling this again does exactly the remaining work, and a call with
-    nothing new does none. The run ends after the first stage in which a table fails.
+    nothing new does none. New live rows alone rebuild nothing: Silver and Gold take just their changes.
+    The run ends after the first stage in which a table fails.
     """
     report = RunReport()
     for stage_report in _stages(lake, landing, {delivery_named(batch): batch for batch in batches}):
@@ -41,7 +42,7 @@ def _stages(lake: Lake, landing: Landing, batches: dict[str, str | int]) -> Iter
     if LIVE in batches:
         yield _load_if_complete(lake, landing, batches[LIVE])
     yield merge_live(lake)
-    yield rebuild_gold(lake, only_changed=True)
+    yield refresh_gold(lake)
 
 
 def _load_if_complete(lake: Lake, landing: Landing, batch: str | int) -> RunReport:

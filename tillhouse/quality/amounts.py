@@ -44,7 +44,11 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each order was billed beside what was paid, a re-sent payment counting once, and the outcome."""
+    """What each order was billed beside what was paid, a re-sent payment counting once, and the outcome.
+
+    The outcome is the first that applies of no_items, no_payment, incomplete (an amount is unreadable), overpaid,
+    underpaid and settled.
+    """
     silver = open_silver(spark, data_dir)
     price, freight = cents("price"), cents("freight_value")
     bills = silver.read("order_items").select(
@@ -104,7 +108,11 @@ def repeated_payment_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items priced above five times or below a fifth of their product's exact median, such as misplaced points."""
+    """Items priced above five times or below a fifth of their product's exact median, such as misplaced points.
+
+    Catching them early keeps them out of revenue figures. A product needs five priced items and a positive median
+    to be judged; zero and negative prices are then 'low'.
+    """
     items = open_silver(spark, data_dir).read("order_items")
     priced = materialize(items.select(*ITEM_KEY, "product_id", "price").dropna(subset=["product_id", "price"]))
     middle = {

@@ -43,7 +43,10 @@ ZIP_DIGITS = 5
 
 
 def quality_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per keyed Bronze table, how many keys are null, repeated, or repeated with conflicting contents."""
+    """Per keyed Bronze table, how many keys are null, repeated, or repeated with conflicting contents.
+
+    Plain repeats are harmless, but each conflict is a case in which Silver has to choose between versions.
+    """
     bronze = open_bronze(spark, data_dir)
     keyed = (spec for spec in TABLES.values() if not spec.aggregation)
     return stack(labelled(key_audit(bronze.read(spec.name), spec), table_name=spec.name) for spec in keyed)

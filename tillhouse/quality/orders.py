@@ -24,7 +24,11 @@ TIMELINE_VIOLATIONS = {
 
 
 def quality_order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per order and way in which its times or status contradict each other."""
+    """One row per order and way in which its times or status contradict each other.
+
+    Such orders give negative or missing durations in the delivery figures. Only an order's latest version is
+    judged.
+    """
     orders = open_silver(spark, data_dir).read("orders").where("order_id IS NOT NULL")
     violations = F.array(*(F.when(F.expr(condition), name) for name, condition in TIMELINE_VIOLATIONS.items()))
     flagged = orders.select("order_id", F.explode(violations).alias("violation"), "order_status", "batch_id")

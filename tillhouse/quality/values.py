@@ -72,7 +72,11 @@ def cleaning_rule_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, the longest text and an estimate of the distinct values for every business column, in one pass."""
+    """Nulls, the longest text and an estimate of the distinct values for every business column, in one pass.
+
+    It is a first look at a delivery, and its trend shows when a source changes. Values are raw, and empty text is
+    not null.
+    """
     bronze = open_bronze(spark, data_dir)
 
     def profile(spec: TableSpec) -> DataFrame:

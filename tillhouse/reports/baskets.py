@@ -25,7 +25,11 @@ LEAST_BUYERS, SIMILAR_ONE_IN = 5, 4
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products that share at least three orders, with confidence in both directions and lift."""
+    """Pairs of products that share at least three orders, with confidence in both directions and lift.
+
+    For cross-selling: confidence_a is the share of product_a's orders that also hold product_b, and lift is how
+    many times more often they meet than chance would have it.
+    """
     baskets = _baskets(spark, data_dir)
     basket_count = baskets.agg(F.count_distinct("element")).scalar()
     return overlapping_sets(baskets, lambda _: F.lit(OFTEN_TOGETHER_BASKETS)).select(
@@ -56,14 +60,21 @@ def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each product is among joint purchases: PageRank over links weighted by shared orders."""
+    """How central each product is among joint purchases: PageRank over links weighted by shared orders.
+
+    Central products make good anchors for promotions. Products are linked from two shared orders on, and one
+    without any link is left out.
+    """
     links = overlapping_sets(_baskets(spark, data_dir), lambda _: F.lit(LINK_BASKETS))
     edges = links.selectExpr("set_a AS a", "set_b AS b", "shared AS weight")
     return pagerank(edges, PAGERANK_ITERATIONS, PAGERANK_DAMPING).withColumnRenamed("node", "product_id")
 
 
 def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products whose shared buyers are at least a quarter of the buyers of either. None is missed."""
+    """Pairs of products whose shared buyers are at least a quarter of the buyers of either. None is missed.
+
+    For related-product listings. Only products with five or more buyers are compared.
+    """
 
     def least_shared(buyers: Column) -> Column:
         # The partner is at least as large as what is shared, and has at least the least number of buyers.

@@ -54,7 +54,10 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the customers who first bought in a month, the share that orders in each month from then on."""
+    """For the customers who first bought in a month, the share that orders in each month from then on.
+
+    Orders of any status count, with or without items. A month in which nobody of the cohort ordered has no row.
+    """
     orders = dated_orders(open_silver(spark, data_dir)).where("customer_id IS NOT NULL")
     active = orders.groupBy("customer_id", month_of("purchase_date").alias("month")).count()
     cohorts = (

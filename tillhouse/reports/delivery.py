@@ -30,7 +30,11 @@ PERCENTILE_ACCURACY = 2000
 
 
 def order_fulfilment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per purchase month, how many orders reach approval, carrier and customer in sequence, and how fast."""
+    """Per purchase month, how many orders reach approval, carrier and customer in sequence, and how fast.
+
+    Stages go by their times, not by status. An order drops out at the first time that is missing or earlier than
+    the one before.
+    """
     orders = open_silver(spark, data_dir).read("orders").dropna(subset=["order_id", "order_purchase_timestamp"])
     counts, durations = {"purchased": F.count("*")}, {}
     reached, previous = F.lit(True), "order_purchase_timestamp"
@@ -43,7 +47,11 @@ def order_fulfilment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders bought but not yet delivered per customer state, on each day on which one opens or closes."""
+    """Orders bought but not yet delivered per customer state, on each day on which one opens or closes.
+
+    open_orders is the backlog at the end of that day. Abandoned orders are left out, and one without a delivery
+    time never closes.
+    """
     silver = open_silver(spark, data_dir)
     orders = dated_orders(silver).where(~F.col("order_status").isin(*ABANDONED_STATUSES).eqNullSafe(True))
     closing_date = "nvl2(delivered_date, greatest(to_date(delivered_date), purchase_date), NULL)"
@@ -89,7 +97,10 @@ def delivery_lane_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and tail of the seconds from purchase to delivery, per customer state."""
+    """The estimated median and tail of the seconds from purchase to delivery, per customer state.
+
+    For service-level dashboards. A fixed-size sketch per state replaces sorting the orders; order_count is exact.
+    """
     silver = open_silver(spark, data_dir)
     orders = with_details(order_facts(silver).where("delivery_days IS NOT NULL"), silver, "customer", "state")
     estimates = F.percentile_approx(
@@ -102,7 +113,10 @@ def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean freight and delivery time per 250 km of distance from seller to customer; null where it is unknown."""
+    """Mean freight and delivery time per 250 km of distance from seller to customer; null where it is unknown.
+
+    Distances are great-circle, between the mean positions of the two zip prefixes. Means are per line.
+    """
     silver = open_silver(spark, data_dir)
     orders = look_up(order_facts(silver), whereabouts(silver, "customer"), "customer_id")
     lines = look_up(sales_lines(silver, orders), whereabouts(silver, "seller"), "seller_id")

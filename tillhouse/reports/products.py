@@ -37,7 +37,11 @@ def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All products with revenue, ranked by it, in classes: A makes 80% of it, B the next 15% and C the rest."""
+    """All products with revenue, ranked by it, in classes: A makes 80% of it, B the next 15% and C the rest.
+
+    The classes say where stock-keeping and attention pay off. The product that crosses a limit still belongs to the
+    better class.
+    """
     lines = sales_lines(open_silver(spark, data_dir)).where("product_id IS NOT NULL")
     products = lines.groupBy("product_id").agg(F.sum(cents("price")).alias("price_cents")).where("price_cents > 0")
     revenue, earned, total = F.col("price_cents"), F.col("earned"), F.col("earned_total")
@@ -58,7 +62,11 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_best_selling_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products with a noticeable share of all units, from a fixed-size sketch instead of a count per product."""
+    """The products with a noticeable share of all units, from a fixed-size sketch instead of a count per product.
+
+    Every product with 0.2% of the units or more is listed, and none below 0.1%. Items count with or without an
+    order.
+    """
     items = open_silver(spark, data_dir).read("order_items").where("product_id IS NOT NULL")
     most_reported = round(2 / REPORTED_SHARE)
     sketch = items.selectExpr(

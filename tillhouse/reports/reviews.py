@@ -19,7 +19,10 @@ LEAST_REVIEWS_PER_WORD = 5
 
 
 def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of scores by how many days after the promised date the order was delivered."""
+    """The distribution of scores by how many days after the promised date the order was delivered.
+
+    It shows what a missed promise costs. Delays are in calendar days, and 'unknown' if either date is missing.
+    """
     silver = open_silver(spark, data_dir)
     scores = _scored_reviews(silver).groupBy("order_id", "review_score").count()
     delay = F.datediff("delivered_date", "order_estimated_delivery_date")
@@ -40,7 +43,11 @@ def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each word used in at least five reviews, and how much more often than usual those reviews are bad."""
+    """Each word used in at least five reviews, and how much more often than usual those reviews are bad.
+
+    Words with a high lift tell support teams what customers complain about. A review is bad at a score of 1 or 2,
+    and a word counts once per review.
+    """
     used = F.array_distinct(words("review_comment_title", "review_comment_message"))
     mentions = _scored_reviews(open_silver(spark, data_dir)).select(
         F.posexplode(used).alias("place", "word"), F.col("review_score").isin(*BAD_SCORES).alias("bad")

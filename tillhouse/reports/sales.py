@@ -47,7 +47,10 @@ def sales_star_table(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
 
 def daily_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, customers, units, revenue and freight per purchase day, with seven-day and running revenue."""
+    """Orders, customers, units, revenue and freight per purchase day, with seven-day and running revenue.
+
+    The seven days are calendar days ending with the row's own. A day without sales has no row.
+    """
     silver = open_silver(spark, data_dir)
     days = (
         order_totals(silver)
@@ -73,7 +76,11 @@ def daily_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue per category, its share of the month, and its growth over the previous month and year."""
+    """Monthly revenue per category, its share of the month, and its growth over the previous month and year.
+
+    Growth is against the calendar month before and the same month a year before; it is null if that month had no
+    revenue.
+    """
     silver = open_silver(spark, data_dir)
     months = (
         with_category(sales_lines(silver, dated_orders(silver)), silver)
@@ -138,7 +145,11 @@ def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regional_sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales by customer city, with a subtotal per state and a grand total; `level` tells them apart."""
+    """Sales by customer city, with a subtotal per state and a grand total; `level` tells them apart.
+
+    Customers without a known place form groups of their own. A seller serves many cities, so seller counts do not
+    add up.
+    """
     silver, place = open_silver(spark, data_dir), ("customer_state", "customer_city")
     orders = with_details(order_facts(silver), silver, "customer", "city", "state")
     by_order, by_seller = (*place, "customer_id", "order_id"), (*place, "seller_id")
@@ -172,7 +183,10 @@ def regional_sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value, share and installments per payment type and purchase month; a re-sent payment counts once."""
+    """Value, share and installments per payment type and purchase month; a re-sent payment counts once.
+
+    Payments whose order is missing or has no purchase time are left out.
+    """
     silver = open_silver(spark, data_dir)
     payments = look_up(latest(silver.read("order_payments"), PAYMENT_KEY), dated_orders(silver), "order_id", "inner")
     mix = payments.groupBy(month_of("purchase_date").alias("purchase_month"), "payment_type").agg(

@@ -52,7 +52,11 @@ def seller_rolling_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_coverage_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every zip prefix with a position, the sellers within 100 km and the distance to the nearest."""
+    """For every zip prefix with a position, the sellers within 100 km and the distance to the nearest.
+
+    Few sellers nearby and a long way to the nearest mark an underserved area. A seller sits at the position of its
+    own zip prefix.
+    """
     silver = open_silver(spark, data_dir)
     points = materialize(places(silver).withColumnRenamed("zip_code_prefix", "id"))
     sellers = silver.read("sellers").where("seller_id IS NOT NULL")

@@ -81,7 +81,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy outlives any executor and cuts the lineage. Spark also learns its true size, so that later
     joins broadcast it only if it really is small.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, "step"))
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "step"), rows.sparkSession)
 
 
 def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -92,11 +92,15 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 @contextmanager
-def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for the length of a block, so that steps which a stream repeats forever leave nothing behind."""
-    shared = shared_folder(rows.sparkSession)
-    with FileSystem(rows.sparkSession, shared).temporary_folder(shared) as folder:
-        yield _write_and_read(rows, folder)
+def temporary_copy(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that steps which a stream repeats forever leave nothing behind.
+
+    The copy belongs to the session `reader`, by default that of the rows.
+    """
+    spark = reader or rows.sparkSession
+    shared = shared_folder(spark)
+    with FileSystem(spark, shared).temporary_folder(shared) as folder:
+        yield _write_and_read(rows, folder, spark)
 
 
 def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -106,7 +110,7 @@ def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iter
         return [future.result() for future in futures]
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+def _write_and_read(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
     # Without dictionaries the copy is written twice as fast, and its size says more about the size in memory.
     rows.write.option("parquet.enable.dictionary", False).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return reader.read.schema(rows.schema).parquet(folder)

@@ -73,14 +73,14 @@ class Table:
         return rows if hidden or not snapshot.hidden_columns else rows.drop(*snapshot.hidden_columns)
 
     def changes_between(self, earlier: int, later: int) -> DataFrame | None:
-        """The rows inserted, updated or deleted after one version up to another; None if it was rebuilt."""
+        """The rows changed after one version up to another, marked in `CHANGE`; None if it was rebuilt."""
         steps = [self.snapshot(number).step for number in range(earlier + 1, later + 1)]
         if None in steps:
             return None
         writes = [write for step in steps for write in step]
         if not writes:
-            return self.read(later).limit(0)
-        return scan(self.spark, self.root, writes, self.snapshot(later).columns)
+            return self.read(later).limit(0).withColumn(CHANGE, F.lit(INSERT))
+        return scan(self.spark, self.root, writes, self.snapshot(later).columns | {CHANGE: "string"})
 
     def replace(self, rows: DataFrame, *, batch_id: str | None = None, marks: Marks | None = None) -> int:
         """Publish `rows` as the whole table, forgetting earlier marks. Returns the number of rows."""

@@ -10,7 +10,7 @@ from tillhouse.deliveries import POSITION
 from tillhouse.functions.dates import MICROS_PER_HOUR, micros_between, seconds_between
 from tillhouse.functions.parsing import read_amount
 from tillhouse.marketplace import ABANDONED_STATUSES
-from tillhouse.operators.changes import CHANGE, DELETE, INSERT
+from tillhouse.operators.changes import as_changes
 from tillhouse.operators.columns import stack
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.rules import apply_rules
@@ -87,7 +87,7 @@ def start_payment_matching(
             tidy(table)
 
     def match(batch: MicroBatch) -> None:
-        with separate(batch.rows) as new:
+        with separate(lake, batch.rows) as new:
             store_matches(batch, new["created_orders"], new["payment_arrivals"])
             # The records are stored last, so that until here they are the earlier ones, also in a replay.
             missing = [name for name in new if not batch.is_in(lake.silver.table(name))]
@@ -122,14 +122,20 @@ def payment_matches(orders: DataFrame, payments: DataFrame, how: str) -> DataFra
 
 
 def stream_overdue_orders(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """The orders that are overdue at the end of the stream of orders."""
+    """The orders that are overdue at the end of the stream of orders.
+
+    days_overdue counts from the promised date to the day of the latest arrival.
+    """
     lake = Lake(spark, lake_dir)
     start_overdue_orders(lake, Exports(spark, data_dir).stream("orders")).awaitTermination()
     return lake.gold.read("overdue_orders")
 
 
 def stream_order_payment_match(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Newly created orders with the payments that followed within 48 hours, and those without any."""
+    """Newly created orders with the payments that followed within 48 hours, and those without any.
+
+    A payment may also come up to an hour before its order. Records go by their batch and line; copies count once.
+    """
     lake, exports = Lake(spark, lake_dir), Exports(spark, data_dir)
     start_payment_matching(lake, exports.stream("orders"), exports.stream("order_payments")).awaitTermination()
     return lake.gold.read("order_payment_matches")
@@ -142,4 +148,4 @@ def _match_changes(
     newly_paid = payment_matches(orders, new_payments, "inner")
     inserted = stack([newly_paid, payment_matches(new_orders, stack([payments, new_payments]), "left")])
     no_longer_unpaid = look_up(stored.where("payment_line IS NULL"), newly_paid, ORDER_RECORD, "left_semi")
-    return stack([inserted.withColumn(CHANGE, F.lit(INSERT)), no_longer_unpaid.withColumn(CHANGE, F.lit(DELETE))])
+    return as_changes(inserted, deleted=no_longer_unpaid)

@@ -52,7 +52,10 @@ def start_distinct_payments(lake: Lake, payments: DataFrame, interval: str | Non
 
 
 def stream_cdc_orders(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Silver orders, started from the batches and then kept current from the stream of live rows."""
+    """Silver orders, started from the batches and then kept current from the stream of live rows.
+
+    Late and replayed rows never undo newer ones. Rows without an order_id go to quarantine.keyless_orders.
+    """
     lake, exports = Lake(spark, lake_dir), Exports(spark, data_dir)
     if not lake.silver.has("orders"):
         apply_delivery(lake, "orders", OnlyDeliveries(exports, BATCHES).read("orders").where("order_id IS NOT NULL"))
@@ -61,7 +64,10 @@ def stream_cdc_orders(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Every distinct payment in the stream of payments, once."""
+    """Every distinct payment in the stream of payments, once.
+
+    A correction, even one that only spells the amount differently, is a payment of its own.
+    """
     lake = Lake(spark, lake_dir)
     start_distinct_payments(lake, Exports(spark, data_dir).stream("order_payments")).awaitTermination()
     return lake.silver.read("distinct_payments")

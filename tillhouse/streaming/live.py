@@ -1,4 +1,4 @@
-"""The live path as one continuous job: from CSV uploads through Bronze and Silver to the Gold summaries."""
+"""The live path as one continuous job: from CSV uploads through Bronze and Silver to Gold."""
 
 from __future__ import annotations
 
@@ -7,8 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.deliveries import LIVE
 from tillhouse.plans.bronze import with_audit_columns
-from tillhouse.plans.gold import PRODUCT_PERFORMANCE, SELLER_PERFORMANCE
-from tillhouse.plans.incremental import refresh_summary
+from tillhouse.plans.incremental import refresh_gold
 from tillhouse.plans.merge import merge_live
 from tillhouse.session import in_parallel
 from tillhouse.settings import fact_names
@@ -16,11 +15,9 @@ from tillhouse.sources.lake import Lake
 from tillhouse.sources.landing import Landing
 from tillhouse.streaming.runner import MicroBatch, combine, separate, start
 
-LIVE_SUMMARIES = (SELLER_PERFORMANCE, PRODUCT_PERFORMANCE)
-
 
 def start_live_flow(lake: Lake, landing: Landing, interval: str | None = None) -> StreamingQuery:
-    """Append each new live file to Bronze, merge it into Silver, and adjust seller and product performance.
+    """Append each new live file to Bronze, merge it into Silver, and bring the five Gold tables up to date.
 
     The batches must have been brought to Silver first. Use this instead of loading 'live' as a batch, not beside
     it: the two do not know of each other's progress, and Bronze would get the files twice.
@@ -31,9 +28,9 @@ def start_live_flow(lake: Lake, landing: Landing, interval: str | None = None) -
         batch.append_once(lake.bronze.table(name), with_audit_columns(records, lake.specs[name], LIVE), LIVE)
 
     def carry(batch: MicroBatch) -> None:
-        with separate(batch.rows) as arrived:
+        with separate(lake, batch.rows) as arrived:
             in_parallel(lake.spark, lambda name: append(batch, name, arrived[name]), arrived)
         merge_live(lake).raise_on_failure()
-        in_parallel(lake.spark, lambda summary: refresh_summary(lake, summary), LIVE_SUMMARIES)
+        refresh_gold(lake).raise_on_failure()
 
     return start(lake, "live_flow", combine(uploads), carry, interval)

@@ -65,9 +65,13 @@ def combine(streams: Mapping[str, DataFrame]) -> DataFrame:
 
 
 @contextmanager
-def separate(rows: DataFrame) -> Iterator[dict[str, DataFrame]]:
-    """The rows of each stream in a micro-batch of `combine`d streams; the sources are read once."""
-    with temporary_copy(rows) as stored:
+def separate(lake: Lake, rows: DataFrame) -> Iterator[dict[str, DataFrame]]:
+    """The rows of each stream in a micro-batch of `combine`d streams; the sources are read once.
+
+    They are handed to the lake's session, because a stateful stream's own has adaptive execution turned off and
+    would not split a skewed join.
+    """
+    with temporary_copy(rows, lake.spark) as stored:
         yield {name: stored.where(F.col(name).isNotNull()).select(f"{name}.*") for name in stored.columns}
 
 

@@ -95,7 +95,7 @@ def start_gold_summaries(
     summaries = list(summaries)
 
     def update(batch: MicroBatch) -> None:
-        with separate(batch.rows) as arrived:
+        with separate(lake, batch.rows) as arrived:
             in_parallel(lake.spark, lambda name: apply_delivery(lake, name, arrived[name]), arrived)
         in_parallel(lake.spark, lambda summary: refresh_summary(lake, summary), summaries)
 
@@ -103,21 +103,30 @@ def start_gold_summaries(
 
 
 def stream_hourly_orders(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Distinct orders and buyers per hour of purchase, from the stream of orders."""
+    """Distinct orders and buyers per hour of purchase, from the stream of orders.
+
+    A late row corrects its hour however old that is. An order whose versions name different hours counts in each.
+    """
     lake = Lake(spark, lake_dir)
     start_hourly_orders(lake, Exports(spark, data_dir).stream("orders")).awaitTermination()
     return lake.gold.read(HOURLY_ORDERS.name)
 
 
 def stream_category_sales(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Units and revenue per category and seller state, from the stream of items."""
+    """Units and revenue per category and seller state, from the stream of items.
+
+    Only the latest version of an item counts, whether or not its order has arrived.
+    """
     lake, items = Lake(spark, lake_dir), Exports(spark, data_dir).stream("order_items")
     start_category_sales(lake, items, open_silver(spark, data_dir)).awaitTermination()
     return lake.gold.read(CATEGORY_SALES.name)
 
 
 def stream_gold_product_performance(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Gold product performance, from the streams of orders, items and reviews."""
+    """Gold product performance, from the streams of orders, items and reviews.
+
+    After every micro-batch the stored table equals a rebuild from the rows that have arrived.
+    """
     lake, exports = Lake(spark, lake_dir), Exports(spark, data_dir)
     streams = {name: exports.stream(name) for name in LINE_SOURCES}
     start_gold_summaries(lake, streams, [PRODUCT_PERFORMANCE]).awaitTermination()
