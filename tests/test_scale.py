@@ -29,6 +29,9 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
 }
 
+# The same, except that a broadcast happens where the code asks for one.
+ONLY_REQUESTED_BROADCASTS = AS_IF_LARGE | {"spark.sql.autoBroadcastJoinThreshold": "1"}
+
 
 def test_versions_of_a_key_are_reduced_before_the_shuffle(spark, odd_dir):
     plan = executed_plan(open_silver(spark, odd_dir).read("order_items"))
@@ -64,6 +67,8 @@ def test_changed_keys_are_broadcast_only_while_they_are_small(monkeypatch, spark
     table.replace(spark.range(3).withColumn("name", F.lit("old")))
     table.apply(spark.range(1).withColumns({"name": F.lit("new"), "_change": F.lit("update")}), ["id"])
     with settings(spark, AS_IF_LARGE):
+        assert "Broadcast" not in executed_plan(table.read())
+    with settings(spark, ONLY_REQUESTED_BROADCASTS):
         for rows in (table.read(), spark.table(table.name)):
             assert ("Broadcast" in executed_plan(rows)) != is_large
             assert rows_of(rows) == [(0, "new"), (1, "old"), (2, "old")]
@@ -73,7 +78,7 @@ def test_pagerank_is_the_same_when_the_scores_are_too_many_to_broadcast(monkeypa
     edges = spark.range(1, 30).selectExpr("id AS a", "id div 4 AS b", "id % 3 + 1 AS weight")
     expected = [pytest.approx(row) for row in rows_of(graph.pagerank(edges, iterations=3, damping=0.85))]
     monkeypatch.setattr(graph, "SCORE_BYTES", BROADCAST_BYTES)
-    with settings(spark, AS_IF_LARGE):
+    with settings(spark, ONLY_REQUESTED_BROADCASTS):
         scores = graph.pagerank(edges, iterations=3, damping=0.85)
         assert "Broadcast" not in executed_plan(scores) and rows_of(scores) == expected
 

@@ -4,17 +4,27 @@ import pytest
 
 from tests.support import STATEMENTS, assert_same, stated
 from tillhouse.catalogue import named_jobs
+from tillhouse.session import in_parallel
 
 JOBS = named_jobs()
 
 
-@pytest.mark.parametrize("data", ["odd_dir", "sample_dir", "empty_dir"])
-@pytest.mark.parametrize("name", [name for name in JOBS if name in STATEMENTS])
-def test_job_agrees_with_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    expected = stated(data_dir, name)
-    assert_same(JOBS[name](spark, data_dir), expected)
-    assert expected.num_rows or data != "odd_dir", "the odd market should give every job something to report"
+@pytest.fixture(scope="module", params=[name for name in JOBS if name in STATEMENTS])
+def results(request, spark, odd_dir, sample_dir, empty_dir):
+    """What a job returns and what its SQL returns for each input; the three runs share the machine."""
+    inputs = {"odd": odd_dir, "sample": sample_dir, "empty": empty_dir}
+
+    def both(data_dir):
+        return JOBS[request.param](spark, data_dir).toArrow(), stated(data_dir, request.param)
+
+    return dict(zip(inputs, in_parallel(spark, both, inputs.values())))
+
+
+@pytest.mark.parametrize("data", ["odd", "sample", "empty"])
+def test_job_agrees_with_its_sql(results, data):
+    found, expected = results[data]
+    assert_same(found, expected)
+    assert expected.num_rows or data != "odd", "the odd market should give every job something to report"
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in STATEMENTS])

@@ -56,7 +56,6 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--lake", help="root folder of the lake (default: Spark setting spark.tillhouse.lake)")
     parser.add_argument("--landing", help="folder with raw/batch_N and live (default: spark.tillhouse.landing)")
     parser.add_argument("--settings", type=Path, help="JSON file of table settings that add to or replace the nine")
-    parser.add_argument("--database-prefix", default="", help="put before the catalog names bronze, silver and gold")
     commands = parser.add_subparsers(dest="command", required=True)
 
     load = commands.add_parser("load", help="load one delivery into Bronze; batch 1 starts over")
@@ -90,8 +89,7 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     job = named_jobs().get(args.job)
     if job is None:
         raise SystemExit(f"There is no job {args.job}; see `tillhouse list`")
-    lake_dir = args.lake or spark.conf.get("spark.tillhouse.lake", None)
-    options = {"lake_dir": lake_dir} if "lake_dir" in inspect.signature(job).parameters else {}
+    options = {"lake_dir": args.lake} if "lake_dir" in inspect.signature(job).parameters else {}
     result = job(spark, args.data or _folder(spark, args, "lake"), **options)
     if args.output:
         result.write.parquet(args.output)
@@ -102,7 +100,7 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
     added = specs_from_dicts(json.loads(args.settings.read_text("utf-8"))) if args.settings else {}
     specs = declare(*(TABLES | added).values())
-    return Lake(spark, _folder(spark, args, "lake"), specs, database_prefix=args.database_prefix)
+    return Lake(spark, _folder(spark, args, "lake"), specs)
 
 
 def _landing(lake: Lake, args: argparse.Namespace) -> Landing:

@@ -80,15 +80,9 @@ def shipments_of(silver: TableSource) -> DataFrame:
 
     The latter keep orders without items, and do so without an outer join that a huge order would skew.
     """
-    orders = look_up(sales.dated_orders(silver), sales.whereabouts(silver, "customer"), "customer_id").select(
-        "order_id",
-        "customer_state",
-        "customer_position",
-        "purchase_timestamp",
-        "delivered_date",
-        "delivery_days",
-        F.col("order_estimated_delivery_date").alias("promised"),
-    )
+    placed = look_up(sales.dated_orders(silver), sales.whereabouts(silver, "customer"), "customer_id")
+    times = ("purchase_timestamp", "order_estimated_delivery_date AS promised", "delivered_date", "delivery_days")
+    orders = materialize(placed.selectExpr("order_id", "customer_state", "customer_position", *times))
     sent = sales.shipments(silver, orders).where("seller_id IS NOT NULL")
     km = _within(distance_km(F.col("seller_position"), F.col("customer_position")), LONGEST_KM)
     routes = look_up(sent, sales.whereabouts(silver, "seller"), "seller_id")

@@ -15,8 +15,9 @@ BROADCAST_BYTES = 64 * 2**20
 
 
 def broadcast_if_small(table: DataFrame, known_bytes: int) -> DataFrame:
-    """Ask for a broadcast only if the size that the caller has measured allows one."""
-    return F.broadcast(table) if known_bytes <= BROADCAST_BYTES else table
+    """Ask for a broadcast only if the size that the caller has measured allows one, and the session does."""
+    turned_off = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return table if turned_off or known_bytes > BROADCAST_BYTES else F.broadcast(table)
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:

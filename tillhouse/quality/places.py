@@ -33,7 +33,8 @@ def quality_misplaced_zips(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(f"median_{axis}")
 
     medians = per_axis.groupBy("zip_code_prefix").agg(median("lat"), median("lng"))
-    centre = position(F.col("median_lat"), F.col("median_lng"))
-    compared = medians.where(centre.isNotNull()).join(places(silver), "zip_code_prefix", "left")
-    shifts = compared.withColumn("shift_km", distance_km(centre, F.col("position"))).drop("position")
-    return shifts.where(F.col("shift_km").isNull() | (F.col("shift_km") > TOLERATED_SHIFT_KM))
+    centres = medians.withColumn("centre", position(F.col("median_lat"), F.col("median_lng"))).dropna(subset="centre")
+    shifts = centres.join(places(silver), "zip_code_prefix", "left").select(
+        *medians.columns, distance_km(F.col("centre"), F.col("position")).alias("shift_km")
+    )
+    return shifts.where(F.coalesce(F.col("shift_km") > TOLERATED_SHIFT_KM, F.lit(True)))

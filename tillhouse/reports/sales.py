@@ -14,7 +14,9 @@ from tillhouse.operators.versions import latest, latest_per_delivery
 from tillhouse.plans.sales import dated_orders, order_facts, order_totals, sales_lines, with_category, with_details
 from tillhouse.plans.silver import open_silver
 from tillhouse.session import materialize
-from tillhouse.sources.lake import Lake
+from tillhouse.sources.lake import Lake, TableSource
+
+CITY = ("customer_state", "customer_city")
 
 STAR_COLUMNS = (
     "order_id",
@@ -150,24 +152,7 @@ def regional_sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     Customers without a known place form groups of their own. A seller serves many cities, so seller counts do not
     add up.
     """
-    silver, place = open_silver(spark, data_dir), ("customer_state", "customer_city")
-    orders = with_details(order_facts(silver), silver, "customer", "city", "state")
-    by_order, by_seller = (*place, "customer_id", "order_id"), (*place, "seller_id")
-    lines = sales_lines(silver, orders).groupingSets([by_order, by_seller], *by_order, "seller_id")
-    subtotals = materialize(lines.agg(F.count("*").alias("units"), F.sum(cents("price")).alias("price_cents")))
-
-    # An order has one customer and a customer one city, so all figures but the sellers add up from city to total.
-    cities = (
-        subtotals.where("order_id IS NOT NULL")
-        .groupBy(*place)
-        .agg(
-            F.count("*").alias("orders"),
-            F.count_distinct("customer_id").alias("customers"),
-            F.sum("units").alias("units"),
-            F.sum("price_cents").alias("price_cents"),
-        )
-    )
-    entries = stack([cities, subtotals.where("order_id IS NULL").select(*by_seller)])
+    entries = _city_totals_and_sellers(open_silver(spark, data_dir))
     figures = {
         "order_count": sum_or_zero("orders"),
         "customer_count": sum_or_zero("customers"),
@@ -176,10 +161,10 @@ def regional_sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
         "revenue": in_currency(sum_or_zero("price_cents")),
     }
     level = F.when(F.grouping("customer_city") == 0, "city").otherwise("state")
-    regions = entries.groupingSets([place, place[:1]], *place).agg(level.alias("level"), *named(figures))
+    regions = entries.groupingSets([CITY, ["customer_state"]], *CITY).agg(level.alias("level"), *named(figures))
     # A grouping set would give no grand total without sales.
     everything = entries.agg(F.lit("all").alias("level"), *named(figures))
-    return stack([regions, everything]).select("level", *place, *figures)
+    return stack([regions, everything]).select("level", *CITY, *figures)
 
 
 def payment_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,3 +190,27 @@ def payment_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
         ratio(F.col("paid_cents"), month_total).alias("month_share"),
         "avg_installments",
     )
+
+
+def _city_totals_and_sellers(silver: TableSource) -> DataFrame:
+    """A row of totals for each city, and a row with just the seller_id for each seller that has sold there.
+
+    An order has one customer and a customer one city, so the totals add up from city to state. Sellers do not.
+    """
+    lines = sales_lines(silver, with_details(order_facts(silver), silver, "customer", "city", "state"))
+    by_order, by_seller = (*CITY, "customer_id", "order_id"), (*CITY, "seller_id")
+    subtotals = materialize(
+        lines.groupingSets([by_order, by_seller], *by_order, "seller_id").agg(
+            (F.grouping("order_id") == 0).alias("is_order"),
+            F.count("*").alias("units"),
+            F.sum(cents("price")).alias("price_cents"),
+        )
+    )
+    totals = {
+        "orders": F.count("*"),
+        "customers": F.count_distinct("customer_id"),
+        "units": F.sum("units"),
+        "price_cents": F.sum("price_cents"),
+    }
+    cities = subtotals.where("is_order").groupBy(*CITY).agg(*named(totals))
+    return stack([cities, subtotals.where("NOT is_order").select(*by_seller)])

@@ -16,6 +16,7 @@ from tillhouse.sources.files import FileSystem
 from tillhouse.sources.tables import Gate, Table
 
 LAKE_SETTING = "spark.tillhouse.lake"
+PREFIX_SETTING = "spark.tillhouse.databasePrefix"
 
 
 class TableSource(Protocol):
@@ -59,7 +60,8 @@ class Lake:
 
     The root defaults to the Spark setting `spark.tillhouse.lake`, and without that to a new scratch folder.
     Tables are registered by layer, as in `silver.orders`. Lakes that share a catalog keep apart by a
-    `database_prefix`. A `gate` may refuse any version before it is published.
+    `database_prefix`, which defaults to the setting `spark.tillhouse.databasePrefix`. A `gate` may refuse any
+    version before it is published.
     """
 
     def __init__(
@@ -68,15 +70,16 @@ class Lake:
         root: str | None = None,
         specs: Specs = TABLES,
         *,
-        database_prefix: str = "",
+        database_prefix: str | None = None,
         gate: Gate | None = None,
     ) -> None:
         self.spark, self.specs = prepare(spark), specs
         root = root or spark.conf.get(LAKE_SETTING, None) or scratch_folder(spark, "lake")
         self.files = FileSystem(spark, root)
         self.root = self.files.absolute(root)
+        prefix = spark.conf.get(PREFIX_SETTING, "") if database_prefix is None else database_prefix
         self.bronze, self.silver, self.gold, self.quarantine, self.models = (
-            Layer(spark, self.files, database_prefix + name, f"{self.root}/{name}", gate)
+            Layer(spark, self.files, prefix + name, f"{self.root}/{name}", gate)
             for name in ("bronze", "silver", "gold", "quarantine", "models")
         )
 
