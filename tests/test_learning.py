@@ -188,6 +188,12 @@ def test_a_planted_fraud_gets_the_highest_score(spark, tmp_path):
     assert scores.where("score > 1").count() == 1
 
 
+def test_about_one_order_in_a_hundred_is_sent_to_review(spark, sample_root):
+    scores = anomalies.suspicious_order_scores(spark, str(sample_root / "sf0.01")).toArrow().to_pandas()
+    assert scores.needs_review.mean() == pytest.approx(anomalies.REVIEW_SHARE, rel=0.1)
+    assert scores.score[scores.needs_review].min() > scores.score[~scores.needs_review].max()
+
+
 def test_every_odd_order_gets_a_finite_score(spark, odd_dir):
     found = records(anomalies.suspicious_order_scores(spark, odd_dir))
     order_ids = [key for (key,) in rows_of(stated(odd_dir, "silver_orders"), "order_id") if key is not None]

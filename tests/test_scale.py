@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from tillhouse.plans.gold import SELLER_PERFORMANCE, fact_order_items
 from tillhouse.plans.sales import scored_lines
 from tillhouse.plans.silver import open_silver
 from tillhouse.reports.customers import customer_cohort_retention
-from tillhouse.reports.sales import daily_sales_kpis
+from tillhouse.reports.sales import daily_sales_kpis, sales_star_table
 from tillhouse.session import scratch_folder, shared_folder, temporary_copy
 from tillhouse.sources import tables
 
@@ -98,6 +99,12 @@ def test_a_report_reads_only_the_columns_it_needs(spark, odd_dir):
     assert "PushedFilters: [IsNotNull(order_id)]" in plan
 
 
+def test_the_files_of_the_star_table_are_sorted_by_day(spark, sample_dir):
+    for file in sales_star_table(spark, sample_dir).inputFiles():
+        days = pq.ParquetFile(urlparse(file).path).read()["purchase_date"].drop_null().to_pylist()
+        assert days == sorted(days)
+
+
 def test_a_giant_basket_is_not_turned_into_pairs(spark):
     """Pairing the 200,000 products of the one basket would mean twenty billion rows."""
     products = spark.range(200_000).toDF("set")

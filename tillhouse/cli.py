@@ -19,6 +19,7 @@ from tillhouse.plans.merge import merge_live
 from tillhouse.plans.refresh import EVERY_BATCH, refresh
 from tillhouse.plans.silver import rebuild_silver
 from tillhouse.plans.upkeep import compact_lake
+from tillhouse.quality.inventory import table_sizes
 from tillhouse.session import build_session
 from tillhouse.settings import declare, specs_from_dicts
 from tillhouse.sources.lake import Lake
@@ -46,6 +47,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.command == "follow":
         start_live_flow(lake, _landing(lake, args), args.every).awaitTermination()
         return 0
+    if args.command == "status":
+        for layer, table, rows in table_sizes(lake).collect():
+            print(f"{layer:<7} {table:<24} {rows:>16,} rows")
+        return 0
     report = args.stage(lake, args)
     print(report)
     return 0 if report.succeeded else 1
@@ -77,6 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     follow = commands.add_parser("follow", help="stream live files through Bronze and Silver into Gold")
     follow.add_argument("--every", help="keep looking this often, e.g. '15 minutes' (default: catch up and end)")
 
+    commands.add_parser("status", help="count the rows of every Bronze, Silver and Gold table")
     commands.add_parser("list", help="list the jobs, audits, reports, streams and models that `run` accepts")
     run = commands.add_parser("run", help="run one of them and show or save its result")
     run.add_argument("job")

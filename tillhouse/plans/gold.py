@@ -138,7 +138,6 @@ SUMMARIES: dict[str, Callable[[DataFrame], DataFrame]] = {
     SELLER_PERFORMANCE.name: SELLER_PERFORMANCE.of,
     PRODUCT_PERFORMANCE.name: PRODUCT_PERFORMANCE.of,
 }
-GOLD_TABLES = (FACT_TABLE, *SUMMARIES)
 
 
 def rebuild_gold(lake: Lake) -> RunReport:

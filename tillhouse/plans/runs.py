@@ -55,7 +55,11 @@ class RunReport:
 
     def __str__(self) -> str:
         lines = [f"{stage:<18} {table:<22} {outcome}" for (stage, table), outcome in self.outcomes.items()]
-        return "\n".join([*lines, f"{'succeeded' if self.succeeded else 'FAILED'}: {self.total_rows:,} rows in all"])
+        return "\n".join([*lines, self.verdict])
+
+    @property
+    def verdict(self) -> str:
+        return f"{'succeeded' if self.succeeded else 'FAILED'}: {self.total_rows:,} rows in all"
 
     @property
     def by_table(self) -> dict[str, Outcome]:
@@ -99,7 +103,9 @@ def run_stage(spark: SparkSession, stage: str, tables: Iterable[str], work: Call
         log.log(outcome.log_level, "%s %s: %s", stage, table, outcome)
         return (stage, table), outcome
 
-    return RunReport(dict(in_parallel(spark, attempt, tables)))
+    report = RunReport(dict(in_parallel(spark, attempt, tables)))
+    log.info("%s %s", stage, report.verdict)
+    return report
 
 
 def leave_as_is(table: Table, reason: str, counts: Mapping[str, int] | None = None) -> Outcome:

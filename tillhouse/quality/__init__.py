@@ -1,4 +1,4 @@
 """Audits of the data and of its way through the layers.
 
-Each takes `(spark, data_dir)`, where `data_dir` is a folder of raw Parquet exports or the root of a lake.
+Each audit takes `(spark, data_dir)`, where `data_dir` is a folder of raw Parquet exports or the root of a lake.
 """

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.sketches import distinct_sketch
 from tillhouse.marketplace import TABLES
 from tillhouse.operators.columns import labelled, named, stack
 from tillhouse.operators.rules import CONVERSIONS, rule_steps
@@ -15,9 +16,6 @@ from tillhouse.session import in_parallel
 from tillhouse.settings import TableSpec, fact_names
 from tillhouse.sources.lake import Lake
 
-# 2^14 buckets put the standard error of a distinct count near 0.8%.
-SKETCH_BITS = 14
-
 
 def quality_unreadable_values(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Per converted column and delivery, how many values Silver silently turns into null.
@@ -80,16 +78,13 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = open_bronze(spark, data_dir)
 
     def profile(spec: TableSpec) -> DataFrame:
-        # Sketches take no doubles and skip empty text, so they are fed hashes.
         figures = [
             {
                 "column_name": F.lit(name),
                 "total_rows": F.count("*"),
-                "null_values": F.expr(f"count(*) - count({name})"),
-                "max_length": F.expr(f"max(length({name}))" if data_type == "string" else "int(NULL)"),
-                "distinct_values": F.expr(
-                    f"hll_sketch_estimate(hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {SKETCH_BITS}))"
-                ),
+                "null_values": F.count_if(F.col(name).isNull()),
+                "max_length": F.max(F.length(name)) if data_type == "string" else F.lit(None).cast("int"),
+                "distinct_values": F.hll_sketch_estimate(distinct_sketch(name)),
             }
             for name, data_type in spec.columns.items()
         ]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_number, month_of
 from tillhouse.functions.money import in_currency, sum_or_zero
+from tillhouse.functions.sketches import distinct_sketch
 from tillhouse.operators.ordered import percentile_rank, values_at_ranks
 from tillhouse.plans.sales import dated_orders, order_totals, sales_lines, with_category
 from tillhouse.plans.silver import open_silver
@@ -17,9 +18,6 @@ from tillhouse.sources.lake import Lake, TableSource
 RFM_MEASURES = {"r_score": "double(-recency_days)", "f_score": "double(frequency)", "m_score": "monetary"}
 QUINTILES = (20, 40, 60, 80)
 
-# 2^14 buckets put the standard error of a distinct count near 0.8%.
-SKETCH_BITS = 14
-
 
 def purchase_habits(silver: TableSource) -> DataFrame:
     """Per customer: days from their last purchase to anyone's last, number of orders, and spending with freight."""
@@ -78,9 +76,8 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str, lake_dir: str | N
     """
     silver = open_silver(spark, data_dir)
     lines = with_category(sales_lines(silver, dated_orders(silver).where("customer_id IS NOT NULL")), silver)
-    # Sketches skip empty text, so they are fed hashes.
     sketches = lines.groupBy("category", month_of("purchase_date").alias("purchase_month")).agg(
-        F.count("*").alias("units"), F.hll_sketch_agg(F.xxhash64("customer_id"), SKETCH_BITS).alias("sketch")
+        F.count("*").alias("units"), distinct_sketch("customer_id").alias("sketch")
     )
     stored = Lake(spark, lake_dir).gold.table("buyer_sketches").store(sketches)
     level = F.lit(["category_month", "category", "month", "all"])[F.grouping_id().cast("int")]

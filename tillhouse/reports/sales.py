@@ -45,7 +45,9 @@ def sales_star_table(spark: SparkSession, data_dir: str, lake_dir: str | None =
     orders = order_facts(silver).withColumn("purchase_date", F.to_date("purchase_timestamp"))
     lines = sales_lines(silver, with_details(orders, silver, "customer", "city", "state"))
     wide = with_details(with_category(lines, silver), silver, "seller", "city", "state")
-    return Lake(spark, lake_dir).gold.table("sales_star").store(wide.select(*STAR_COLUMNS))
+    # Sorting each file by day needs no shuffle, and lets a reader of a few days skip most of its pages.
+    by_day = wide.select(*STAR_COLUMNS).sortWithinPartitions("purchase_date")
+    return Lake(spark, lake_dir).gold.table("sales_star").store(by_day)
 
 
 def daily_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

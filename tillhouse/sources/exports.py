@@ -10,10 +10,7 @@ from tillhouse.marketplace import TABLES
 from tillhouse.operators.columns import schema_text
 from tillhouse.session import prepare
 from tillhouse.settings import Specs, TableSpec
-from tillhouse.sources.files import FileSystem, as_pattern
-
-# A backlog is worked off in micro-batches of about this much input.
-MICRO_BATCH_BYTES = 64 * 2**30
+from tillhouse.sources.files import MICRO_BATCH_BYTES, FileSystem, as_pattern
 
 
 class Exports:

@@ -9,6 +9,9 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# A stream works off a backlog of files in micro-batches of about this much input.
+MICRO_BATCH_BYTES = 64 * 2**30
+
 
 class FileInfo(NamedTuple):
     path: str

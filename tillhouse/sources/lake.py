@@ -39,10 +39,13 @@ class Layer:
         opened = Table(self._spark, self._files, self._database, self._folder, name, self._gate)
         return self._tables.setdefault(name, opened)
 
+    def names(self) -> list[str]:
+        """The names of all tables that exist."""
+        found = (path.split("/")[-2] for path in self._files.matching(f"{self._folder}/*/_versions"))
+        return [name for name in found if self.has(name)]
+
     def tables(self) -> list[Table]:
-        """All tables that exist."""
-        found = (self.table(path.split("/")[-2]) for path in self._files.matching(f"{self._folder}/*/_versions"))
-        return [table for table in found if table.exists()]
+        return [self.table(name) for name in self.names()]
 
     def has(self, name: str) -> bool:
         return self.table(name).exists()
