@@ -78,7 +78,7 @@ def test_changed_keys_are_broadcast_only_while_they_are_small(monkeypatch, spark
 def test_pagerank_is_the_same_when_the_scores_are_too_many_to_broadcast(monkeypatch, spark):
     edges = spark.range(1, 30).selectExpr("id AS a", "id div 4 AS b", "id % 3 + 1 AS weight")
     expected = [pytest.approx(row) for row in rows_of(graph.pagerank(edges, iterations=3, damping=0.85))]
-    monkeypatch.setattr(graph, "SCORE_BYTES", BROADCAST_BYTES)
+    monkeypatch.setattr(graph, "NODE_BYTES", BROADCAST_BYTES)
     with settings(spark, ONLY_REQUESTED_BROADCASTS):
         scores = graph.pagerank(edges, iterations=3, damping=0.85)
         assert "Broadcast" not in executed_plan(scores) and rows_of(scores) == expected

@@ -1,89 +1,99 @@
-"""Connected components and PageRank as repeated joins, with their state kept in shared storage."""
+"""Connected components and PageRank as repeated joins, with their state kept in shared storage.
+
+Nodes are numbered first. That keeps the rows narrow, and a table's size then follows from its number of rows.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import broadcast_if_small, look_up
 from tillhouse.session import materialize, materialize_and_count
 
-# What a node's number and score take up in a hash table.
-SCORE_BYTES = 48
-
-
-def both_ways(edges: DataFrame) -> DataFrame:
-    """Undirected edges between the columns a and b as (node, neighbour) rows in both directions."""
-    others = [name for name in edges.columns if name not in ("a", "b")]
-    return edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", *others)
+# What a node's number and one value take up in a hash table.
+NODE_BYTES = 48
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each node of the edges (a, b) with a `component`, which is one of the nodes that it is connected to.
+    """Each `node` of the edges (a, b) with a `component`: a number that it shares with those it is connected to.
 
     Every step merges each node into a lower one near it, in a freshly hashed order. That shrinks the graph by a
     constant factor, so even a long chain is gone in a logarithmic number of steps (randomised contraction:
     Boegeholz, Brand and Todor, 2020). It goes on until no edge is left.
     """
-    merges = []
+    nodes, _, edges = _numbered(edges.select("a", "b", F.lit(1).alias("weight")))
     edges, edges_left = materialize_and_count(edges.select("a", "b"))
+    steps = []
     while edges_left:
-        merges.append(materialize(_merge_downhill(edges, seed=len(merges))))
-        edges, edges_left = materialize_and_count(_edges_between(edges, merges[-1]))
+        most_nodes = 2 * edges_left
+        merge = materialize(_merge_downhill(edges, most_nodes, seed=len(steps)))
+        steps.append((merge, most_nodes))
+        edges, edges_left = materialize_and_count(_edges_between(edges, merge))
 
-    if not merges:
-        return edges.toDF("node", "component")
-    components = merges.pop()
-    for merge in reversed(merges):
-        components = _followed_by(merge, components)
-    return components
+    components, most_nodes = edges.toDF("id", "component"), 0
+    for merge, nodes_of_step in reversed(steps):
+        components, most_nodes = _followed_by(merge, components, most_nodes), nodes_of_step
+    return nodes.join(components, "id").select("node", "component")
 
 
 def pagerank(edges: DataFrame, iterations: int, damping: float, store_every: int = 5) -> DataFrame:
-    """Each node of the undirected edges (a, b, weight) with its number of `neighbours` and its `score`.
+    """Each `node` of the undirected edges (a, b, weight) with its number of `neighbours` and its `score`.
 
     All nodes start alike, and each passes its score on in proportion to the weights. Scores add up to 1.
     """
-    links = both_ways(materialize(edges))
-    degrees = links.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
-    nodes, node_count = materialize_and_count(degrees.withColumn("id", F.monotonically_increasing_id()))
-
-    sent = look_up(links, nodes, "node", "inner").selectExpr("id", "neighbour", "weight / strength AS share")
-    received = look_up(sent, nodes.selectExpr("node AS neighbour", "id AS receiver"), "neighbour", "inner")
+    nodes, node_count, edges = _numbered(edges)
+    shares = look_up(_both_ways(edges), nodes, "id", "inner").selectExpr("id", "other", "weight / strength AS share")
     # Stored by receiver, most of what a node receives is added up before the shuffle.
-    shares = materialize(received.drop("neighbour").hint("rebalance", "receiver"))
+    shares = materialize(shares.hint("rebalance", "other"))
 
     start = 1 / max(node_count, 1)
     scores = nodes.select("id", F.lit(start).alias("score"))
     new_score = (1 - damping) * start + damping * F.sum(F.col("score") * F.col("share"))
     for done in range(1, iterations + 1):
         # Edges run both ways, so every node receives something and none has to be joined back in.
-        passed_on = look_up(shares, broadcast_if_small(scores, node_count * SCORE_BYTES), "id", "inner")
-        scores = passed_on.groupBy(F.col("receiver").alias("id")).agg(new_score.alias("score"))
+        passed_on = look_up(shares, broadcast_if_small(scores, node_count * NODE_BYTES), "id", "inner")
+        scores = passed_on.groupBy(F.col("other").alias("id")).agg(new_score.alias("score"))
         if done % store_every == 0:
             scores = materialize(scores)
     return nodes.join(scores, "id").select("node", "neighbours", "score")
 
 
-def _merge_downhill(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node with the `component` it merges into: where two moves to the lowest neighbour, if lower, lead."""
+def _numbered(edges: DataFrame) -> tuple[DataFrame, int, DataFrame]:
+    """The nodes with their `id`, `neighbours` and total weight as `strength`; how many they are; the edges by id."""
+    edges = materialize(edges)
+    degrees = _both_ways(edges).groupBy(F.col("id").alias("node"))
+    nodes = degrees.agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
+    nodes, node_count = materialize_and_count(nodes.withColumn("id", F.monotonically_increasing_id()))
+    return nodes, node_count, _renamed(edges, nodes.select("node", "id"))
+
 
-    def height(node: str) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("id"))
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """Undirected edges between the columns a and b as (id, other) rows in both directions."""
+    return edges.selectExpr("stack(2, a, b, b, a) AS (id, other)", "*").drop("a", "b")
 
-    lowest = F.min(F.least(height("node"), height("neighbour")))["id"]
-    moves = both_ways(edges).groupBy("node").agg(lowest.alias("component"))
-    return _followed_by(moves, moves)
 
+def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """Edges with both ends looked up in a table of old and new names."""
+    for end in "ab":
+        edges = look_up(edges, names.toDF(end, "new"), end, "inner").drop(end).withColumnRenamed("new", end)
+    return edges
+
+
+def _merge_downhill(edges: DataFrame, most_nodes: int, seed: int) -> DataFrame:
+    """Each `id` with the `component` it merges into: where two moves to the lowest neighbour, if lower, lead."""
+    own_height, other_height = (F.xxhash64(F.lit(seed), node) for node in ("id", "other"))
+    lowest = F.when(F.min(other_height) < own_height, F.min_by("other", other_height)).otherwise(F.col("id"))
+    moves = _both_ways(edges).groupBy("id").agg(lowest.alias("component"))
+    return _followed_by(moves, moves, most_nodes)
 
-def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Two tables of (node, component) applied one after the other."""
-    followed = look_up(first, second.toDF("component", "final"), "component")
-    return followed.select("node", F.coalesce("final", "component").alias("component"))
+
+def _followed_by(first: DataFrame, second: DataFrame, most_in_second: int) -> DataFrame:
+    """Two tables of (id, component) applied one after the other."""
+    onward = broadcast_if_small(second.toDF("component", "final"), most_in_second * NODE_BYTES)
+    return look_up(first, onward, "component").select("id", F.coalesce("final", "component").alias("component"))
 
 
 def _edges_between(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    for end in "ab":
-        edges = look_up(edges, merge.toDF(end, f"merged_{end}"), end, "inner")
-    between = edges.where("merged_a <> merged_b")
-    return between.selectExpr("least(merged_a, merged_b) AS a", "greatest(merged_a, merged_b) AS b").distinct()
+    """The distinct edges that are left between the components of a merge."""
+    return _renamed(edges, merge).where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
