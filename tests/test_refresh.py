@@ -6,7 +6,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.market import odd_market
-from tests.support import Crash, assert_same, crash_when, rows_of, settings, stated, write_exports, write_landing
+from tests.support import (
+    Crash,
+    assert_same,
+    crash_when,
+    rows_of,
+    settings,
+    stated,
+    write_exports,
+    write_landing,
+    write_source,
+)
 from tillhouse import Lake, Landing, refresh
 from tillhouse.cli import main
 from tillhouse.deliveries import BATCHES, LIVE
@@ -143,3 +153,14 @@ def test_the_command_line_reports_failure_and_mistakes(spark, tmp_path, capsys):
         with pytest.raises(SystemExit):
             main(mistake)
     assert main(["list"]) == 0 and "daily_sales_kpis" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "command, complaint",
+    [("status", "no tables"), ("run daily_sales_kpis", "does not exist"), ("follow", "needs the header order_id,")],
+)
+def test_wrong_paths_and_files_are_explained_in_one_line(spark, tmp_path, capsys, command, complaint):
+    write_source(tmp_path, "orders", LIVE, "order_id\na")
+    assert main(["--lake", str(tmp_path / "mistyped"), "--landing", str(tmp_path), *command.split()]) == 1
+    [line] = capsys.readouterr().err.splitlines()
+    assert complaint in line

@@ -6,9 +6,11 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+import sys
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tillhouse.catalogue import named_jobs
@@ -17,6 +19,7 @@ from tillhouse.plans.bronze import load_batch
 from tillhouse.plans.gold import rebuild_gold
 from tillhouse.plans.merge import merge_live
 from tillhouse.plans.refresh import EVERY_BATCH, refresh
+from tillhouse.plans.runs import RunReport
 from tillhouse.plans.silver import rebuild_silver
 from tillhouse.plans.upkeep import compact_lake
 from tillhouse.quality.inventory import table_sizes
@@ -24,34 +27,29 @@ from tillhouse.session import build_session
 from tillhouse.settings import declare, specs_from_dicts
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.landing import Landing
+from tillhouse.sources.tables import MissingTableError
 from tillhouse.streaming.live import start_live_flow
 
 BATCH_NAMES = [str(batch) for batch in EVERY_BATCH]
 
+# These come from wrong paths, files or settings. Their message says enough, so no traceback is shown.
+MISTAKES = (AnalysisException, FileNotFoundError, MissingTableError, ValueError)
+
+Arguments = argparse.Namespace
+
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 0 if it succeeded and 1 if a table failed."""
+    """Run one command. Returns 0 if it succeeded and 1 if it, or any of its tables, failed."""
     args = _parser().parse_args(argv)
-    if args.command == "list":
-        for name, job in named_jobs().items():
-            print(f"{name:<34} {inspect.getdoc(job).splitlines()[0]}")
-        return 0
-
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    spark = build_session(f"tillhouse {args.command}")
-    if args.command == "run":
-        _run_job(spark, args)
-        return 0
-    lake = _lake(spark, args)
-    if args.command == "follow":
-        start_live_flow(lake, _landing(lake, args), args.every).awaitTermination()
-        return 0
-    if args.command == "status":
-        for layer, table, rows in table_sizes(lake).collect():
-            print(f"{layer:<7} {table:<24} {rows:>16,} rows")
+    try:
+        report = args.action(args)
+    except MISTAKES as mistake:
+        print(f"tillhouse {args.command}: {mistake}".splitlines()[0], file=sys.stderr)
+        return 1
+    if report is None:
         return 0
-    report = args.stage(lake, args)
     print(report)
     return 0 if report.succeeded else 1
 
@@ -63,58 +61,87 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--settings", type=Path, help="JSON file of table settings that add to or replace the nine")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    load = commands.add_parser("load", help="load one delivery into Bronze; batch 1 starts over")
-    load.add_argument("batch", nargs="?", default="1", choices=BATCH_NAMES)
-    load.set_defaults(stage=lambda lake, args: load_batch(lake, _landing(lake, args), args.batch))
-
-    for name, stage, purpose in (
-        ("silver", rebuild_silver, "rebuild Silver from Bronze"),
-        ("merge", merge_live, "merge the live rows of Bronze into Silver"),
-        ("gold", rebuild_gold, "rebuild Gold from Silver"),
-        ("compact", compact_lake, "work pending changes in and combine small files"),
-    ):
-        commands.add_parser(name, help=purpose).set_defaults(stage=lambda lake, _, stage=stage: stage(lake))
+    def command(name: str, action: Callable[[Arguments], RunReport | None], purpose: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose)
+        added.set_defaults(action=action)
+        return added
 
-    whole = commands.add_parser("refresh", help="run all stages in order, skipping what is up to date")
+    whole = command("refresh", _refresh, "run all stages in order, skipping what is up to date")
     whole.add_argument("--batches", nargs="+", default=BATCH_NAMES, choices=BATCH_NAMES)
-    whole.set_defaults(stage=lambda lake, args: refresh(lake, _landing(lake, args), args.batches))
 
-    follow = commands.add_parser("follow", help="stream live files through Bronze and Silver into Gold")
+    load = command("load", _load, "load one delivery into Bronze; batch 1 starts over")
+    load.add_argument("batch", nargs="?", default="1", choices=BATCH_NAMES)
+
+    command("silver", lambda args: rebuild_silver(_lake(args)), "rebuild Silver from Bronze")
+    command("merge", lambda args: merge_live(_lake(args)), "merge the live rows of Bronze into Silver")
+    command("gold", lambda args: rebuild_gold(_lake(args)), "rebuild Gold from Silver")
+    command("compact", lambda args: compact_lake(_lake(args)), "work pending changes in and combine small files")
+    command("status", _status, "count the rows of every Bronze, Silver and Gold table")
+
+    follow = command("follow", _follow, "stream live files through Bronze and Silver into Gold")
     follow.add_argument("--every", help="keep looking this often, e.g. '15 minutes' (default: catch up and end)")
 
-    commands.add_parser("status", help="count the rows of every Bronze, Silver and Gold table")
-    commands.add_parser("list", help="list the jobs, audits, reports, streams and models that `run` accepts")
-    run = commands.add_parser("run", help="run one of them and show or save its result")
+    command("list", _list_jobs, "list the jobs, audits, reports, streams and models that `run` accepts")
+    run = command("run", _run_job, "run one of them and show or save its result")
     run.add_argument("job")
     run.add_argument("--data", help="folder of raw Parquet exports (default: the lake)")
     run.add_argument("--output", help="new folder to write the result to as Parquet")
     return parser
 
 
-def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
+def _refresh(args: Arguments) -> RunReport:
+    return refresh(_lake(args), _landing(args), args.batches)
+
+
+def _load(args: Arguments) -> RunReport:
+    return load_batch(_lake(args), _landing(args), args.batch)
+
+
+def _follow(args: Arguments) -> None:
+    start_live_flow(_lake(args), _landing(args), args.every).awaitTermination()
+
+
+def _status(args: Arguments) -> None:
+    lake = _lake(args)
+    sizes = table_sizes(lake).collect()
+    if not sizes:
+        raise MissingTableError(f"There are no tables at {lake.root}")
+    for layer, table, rows in sizes:
+        print(f"{layer:<7} {table:<24} {rows:>16,} rows")
+
+
+def _list_jobs(_: Arguments) -> None:
+    for name, job in named_jobs().items():
+        print(f"{name:<34} {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _run_job(args: Arguments) -> None:
     job = named_jobs().get(args.job)
     if job is None:
         raise SystemExit(f"There is no job {args.job}; see `tillhouse list`")
     options = {"lake_dir": args.lake} if "lake_dir" in inspect.signature(job).parameters else {}
-    result = job(spark, args.data or _folder(spark, args, "lake"), **options)
+    result = job(_session(args), args.data or _folder(args, "lake"), **options)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=False)
 
 
-def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
+def _session(args: Arguments) -> SparkSession:
+    return SparkSession.getActiveSession() or build_session(f"tillhouse {args.command}")
+
+
+def _lake(args: Arguments) -> Lake:
     added = specs_from_dicts(json.loads(args.settings.read_text("utf-8"))) if args.settings else {}
-    specs = declare(*(TABLES | added).values())
-    return Lake(spark, _folder(spark, args, "lake"), specs)
+    return Lake(_session(args), _folder(args, "lake"), declare(*(TABLES | added).values()))
 
 
-def _landing(lake: Lake, args: argparse.Namespace) -> Landing:
-    return Landing(lake.spark, _folder(lake.spark, args, "landing"))
+def _landing(args: Arguments) -> Landing:
+    return Landing(_session(args), _folder(args, "landing"))
 
 
-def _folder(spark: SparkSession, args: argparse.Namespace, name: str) -> str:
-    folder = getattr(args, name) or spark.conf.get(f"spark.tillhouse.{name}", None)
+def _folder(args: Arguments, name: str) -> str:
+    folder = getattr(args, name) or _session(args).conf.get(f"spark.tillhouse.{name}", None)
     if not folder:
         raise SystemExit(f"Pass --{name} or set spark.tillhouse.{name}")
     return folder

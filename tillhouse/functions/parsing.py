@@ -13,7 +13,7 @@ TIME_PATTERN = r"^\s*\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-]\d\
 
 def read_amount(text: Column) -> Column:
     """A decimal-point or exponent number with an optional sign, as a double."""
-    usual = F.ltrim(text, F.lit("0123456789.")) == ""
+    usual = F.btrim(text, F.lit("0123456789.")) == ""
     return F.when(usual | text.rlike(AMOUNT_PATTERN), text.try_cast("double"))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import threading
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
@@ -30,6 +31,9 @@ Gate = Callable[[str, Snapshot], None]
 # What a key takes up in a hash table besides its text.
 KEY_OVERHEAD_BYTES = 96
 
+# Tables are written side by side, and would otherwise race to create their database.
+_CREATING_DATABASE = threading.Lock()
+
 
 class MissingTableError(LookupError):
     """The table, or the version asked for, has never been published."""
@@ -177,7 +181,8 @@ class Table:
         if self.spark.catalog.tableExists(self.name):
             self.spark.sql(f"ALTER VIEW {self.name} AS {query}")
         else:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION ?", [self._database_folder])
+            with _CREATING_DATABASE:
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION ?", [self._database_folder])
             self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {query}")
 
     def is_registered(self) -> bool:
