@@ -7,7 +7,7 @@ import pytest
 from tests.support import rows_of, write_exports
 from tillhouse.deliveries import LIVE
 from tillhouse.quality.amounts import price_outliers, repeated_payment_overcount
-from tillhouse.quality.keys import quality_repairable_references
+from tillhouse.quality.keys import quality_repairable_references, quality_repeated_keys
 from tillhouse.quality.orders import quality_status_regressions
 from tillhouse.quality.places import quality_misplaced_zips
 from tillhouse.reports.sales import revenue_restatements
@@ -33,6 +33,22 @@ def test_a_status_regression_is_a_step_back_that_still_stands(spark, tmp_path):
     assert rows_of(found) == [("stale", "approved", "delivered", "batch_1")]
 
 
+def test_rows_conflict_if_a_value_merely_moves_to_the_next_column_or_null_becomes_empty(spark, tmp_path):
+    places = {
+        "moved": [("x", None), (None, "x")],
+        "recut": [("ab", "c"), ("a", "bc")],
+        "emptied": [(None, "x"), ("", "x")],
+        "same": [(None, "x"), (None, "x")],
+    }
+    sellers = [
+        {"seller_id": key, "seller_city": city, "seller_state": state}
+        for key, listings in places.items()
+        for city, state in listings
+    ]
+    audit = quality_repeated_keys(spark, write_exports(tmp_path, sellers=sellers)).where("table_name = 'sellers'")
+    assert rows_of(audit, "repeated_keys", "conflicting_keys") == [(4, 3)]
+
+
 def test_a_reference_is_repairable_if_it_spells_exactly_one_parent(spark, tmp_path):
     data_dir = write_exports(
         tmp_path,

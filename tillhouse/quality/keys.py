@@ -53,16 +53,22 @@ def quality_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_audit(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row of counts about a table's merge key. Keys containing null count only as null_key_rows."""
-    variants = rows.groupBy(*spec.columns).count()
-    keys = variants.groupBy(*spec.merge_keys).agg(F.sum("count").alias("key_rows"), F.count("*").alias("variants"))
+    """One row of counts about a table's merge key. Keys containing null count only as null_key_rows.
+
+    The rows of a key are compared by a 64-bit fingerprint, so that their contents need not be shuffled.
+    """
+    # A hash passes over nulls, so where they stand has to be part of it.
+    fingerprint = F.xxhash64(*spec.columns, *(F.col(name).isNull() for name in spec.columns))
+    keys = rows.groupBy(*spec.merge_keys).agg(
+        F.count("*").alias("key_rows"), (F.min(fingerprint) != F.max(fingerprint)).alias("differ")
+    )
     whole, key_rows = all_present(spec.merge_keys), F.col("key_rows")
     counts = {
         "total_rows": sum_or_zero(key_rows),
         "null_key_rows": sum_or_zero(F.when(~whole, key_rows)),
         "distinct_keys": F.count_if(whole),
         "repeated_keys": F.count_if(whole & (key_rows > 1)),
-        "conflicting_keys": F.count_if(whole & (F.col("variants") > 1)),
+        "conflicting_keys": F.count_if(whole & F.col("differ")),
         "max_rows_per_key": F.zeroifnull(F.max(F.when(whole, key_rows))),
     }
     return keys.agg(*named(counts))
