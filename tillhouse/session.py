@@ -7,10 +7,10 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources.files import FileSystem
@@ -44,10 +44,10 @@ def build_session(app_name: str = "tillhouse", settings: dict[str, str] | None =
     return prepare(SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate())
 
 
-def prepare(spark: SparkSession) -> SparkSession:
+def prepare(spark: SparkSession, also_preferred: dict[str, str] | None = None) -> SparkSession:
     """Pin the session to UTC, which all days and months are defined in, and fill in the preferred settings."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for key, value in PREFERRED_SETTINGS.items():
+    for key, value in (PREFERRED_SETTINGS | (also_preferred or {})).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -86,9 +86,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """`materialize` the rows, and count them on the way."""
+    return materialize_and_measure(rows, F.count("*"))
+
+
+def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """`materialize` the rows, and compute an `aggregate` of them on the way."""
     seen = Observation()
-    stored = materialize(rows.observe(seen, F.count("*").alias("rows")))
-    return stored, seen.get["rows"]
+    stored = materialize(rows.observe(seen, aggregate.alias("figure")))
+    return stored, seen.get["figure"]
 
 
 @contextmanager
