@@ -1,9 +1,8 @@
 """Grouping similar texts that meet in the posting lists of an inverted index, without forming all pairs of a list.
 
 Only the connected groups are wanted, so two texts that are already connected need no comparison. First each text is
-compared with one leader, which settles most lists, however long. Then the lists that still hold several groups are
-merged in blocks, and each text is compared with its best partners in other groups. That is repeated with a wider
-search until no candidate is left out. Every link is confirmed on the whole sets.
+compared with the one leader that it collides with most, which settles most lists, however long. Then the lists that
+still hold several groups are merged in full. Every link is confirmed on the whole sets, and no candidate is dropped.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import prepare_for_corpus
-from tillhouse.llm.list_merging import candidate_pairs, in_blocks
+from tillhouse.llm.list_merging import links_within
 from tillhouse.llm.minhash import MinHash
 from tillhouse.operators.joins import look_up
 from tillhouse.session import materialize, materialize_and_count, materialize_and_measure, temporary_copy
@@ -23,10 +22,11 @@ from tillhouse.session import materialize, materialize_and_count, materialize_an
 # one row (node, tokens) per node.
 Posting = Callable[[DataFrame], DataFrame]
 
-# The first search tries so many partners of a text, from so many blocks of a list; each later one is wider.
-FIRST_PARTNERS = 8
-FIRST_BLOCKS = 32
-WIDENING = 8
+# A list is crowded if merging it would take more comparisons per member than this. Indexing a member anew by its own
+# shingles costs about as much.
+CROWD = 1024
+# The sizes of sets within one class differ by this factor at most.
+SIZE_CLASS = 1.05
 
 
 def group_similar(items: DataFrame, minhash: MinHash, post: Posting) -> DataFrame:
@@ -65,24 +65,13 @@ def _connect(posted: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     postings = posted.select("node", F.size("tokens").alias("lists"), F.explode("tokens").alias("token"))
     groups = _roots(_confirmed(_leader_pairs(postings), sets, minhash))
 
-    partners, reach = FIRST_PARTNERS, FIRST_BLOCKS
-    while True:
-        labelled = _with_group(postings.select("node", "token"), groups)
-        postings, unsettled = materialize_and_count(_in_several_groups(labelled, "token"))
-        if not unsettled:
-            return groups
-        blocks, longest = in_blocks(postings, materialize(_prospects(postings, sets, minhash)))
-        if not longest:
-            return groups
-
-        best_first = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("matches"), "b"))
-        ranked = candidate_pairs(blocks, minhash, reach, partners + 1).distinct().withColumn("rank", best_first)
-        pairs, most = materialize_and_measure(ranked.where(F.col("rank") <= partners + 1), F.max("rank"))
-        if most:
-            groups = _joined(groups, _confirmed(pairs.select("a", "b"), sets, minhash))
-        if (most or 0) <= partners and longest <= reach:
-            return groups
-        partners, reach = partners * WIDENING, reach * WIDENING
+    sizes = sets.select("node", F.size("shingles").alias("size"))
+    unsettled = look_up(_unsettled(_with_group(postings.drop("lists"), groups)), sizes, "node", "inner")
+    members, crowded = materialize_and_measure(unsettled, F.count_if("crowded"))
+    if crowded:
+        again = _unsettled(_under_rare_shingles(members.where("crowded"), sets, minhash.threshold))
+        members = materialize(members.where("NOT crowded").unionByName(look_up(again, sizes, "node", "inner")))
+    return _joined(groups, links_within(members.drop("crowded"), sets, minhash))
 
 
 def _leader_pairs(postings: DataFrame) -> DataFrame:
@@ -105,22 +94,44 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame
     return pairs.where((matches >= minhash.least_matches) & (similarity >= minhash.threshold)).select("a", "b")
 
 
-def _prospects(postings: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The posted nodes that can still be linked, with their `size`, `sketch` and number of `crossing` shingles.
+def _unsettled(postings: DataFrame) -> DataFrame:
+    """The members (node, group) of the lists that hold several groups, with their `merge` and whether it is `crowded`.
 
-    Those are the shingles that another group holds too. A text that only shares a template has too few of them.
+    Lists with the same first node are mostly alike and are merged together, so that a pair meets in few merges.
     """
-    members = sets.join(postings.select("node", "group").distinct(), "node")
-    held = members.select("node", "group", F.explode("shingles").alias("shingle"))
-    crossing = _in_several_groups(held, "shingle").groupBy("node").agg(F.count("*").alias("crossing"))
-    sized = sets.join(crossing, "node").select("node", F.size("shingles").alias("size"), "crossing", "sketch")
-    return sized.where(F.col("crossing") / F.col("size") >= minhash.threshold)
+    parts = postings.groupBy("token", "group").agg(F.count("*").alias("length"), F.min("node").alias("first"))
+    length = F.sum("length")
+    comparisons = (F.pow(length, 2) - F.sum(F.pow("length", 2))) / 2
+    lists = parts.groupBy("token").agg(
+        F.count("*").alias("groups"), F.min("first").alias("merge"), (comparisons > CROWD * length).alias("crowded")
+    )
+    members = look_up(postings, lists.where("groups > 1"), "token", "inner")
+    return members.select("merge", "node", "group", "crowded").distinct()
+
 
+def _under_rare_shingles(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Postings (node, group, token) in which all similar members still meet, but few that only share a template.
 
-def _in_several_groups(rows: DataFrame, value: str) -> DataFrame:
-    """The rows whose `value` occurs in more than one `group`."""
-    spread = rows.groupBy(value).agg((F.min("group") < F.max("group")).alias("several")).where("several")
-    return look_up(rows, spread.select(value), value, "left_semi")
+    Two sets meet under the rarest shingle that they share, and in the size class of the smaller. Only the shingles
+    from there on can overlap, which limits the `room` that each has for its partner's size (Xiao and others, 2008).
+    """
+    held = sets.join(members.select("node", "group", "size").distinct(), "node").select(
+        "node", "group", "size", F.explode("shingles").alias("shingle")
+    )
+    shared = look_up(held, held.groupBy("shingle").count().where("count > 1"), "shingle", "inner")
+    from_here_on = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
+    room = F.ceil(from_here_on * (1 + threshold) / threshold) - F.col("size")
+    smallest = F.greatest(F.floor(F.col("size") * threshold), F.lit(1))
+    classes = F.sequence(*(F.floor(F.log(SIZE_CLASS, size)) for size in (smallest, F.least("size", "room"))))
+    postings = (
+        shared.withColumn("room", room)
+        .where(F.col("room") >= smallest)
+        .withColumn("size_class", F.explode(classes))
+        .select("node", "group", "size", "room", F.xxhash64("shingle", "size_class").alias("token"))
+    )
+    # The smaller of two similar sets has room for its own size.
+    smaller = postings.where("room >= size").groupBy("token").agg(F.min("size").alias("low"), F.max("room").alias("high"))
+    return look_up(postings, smaller, "token", "inner").where("room >= low AND size <= high")
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -144,12 +155,12 @@ def _roots(parents: DataFrame) -> DataFrame:
 
 
 def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """The groups once the links (a, b) hold too. Each joins its lowest neighbour, until no link crosses."""
-    moves = groups
+    """The groups once the links (a, b) between them hold too. Each joins its lowest neighbour, until none has any."""
     while True:
-        crossing = _followed(_followed(links, "a", moves), "b", moves).where("a <> b")
-        links, left = materialize_and_count(crossing.selectExpr("greatest(a, b) AS a", "least(a, b) AS b"))
+        downward = links.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
+        links, left = materialize_and_count(downward)
         if not left:
             return groups
         moves = _roots(links.groupBy("a").agg(F.min("b")))
         groups = materialize(_followed(groups, "group", moves).unionByName(moves))
+        links = _followed(_followed(links, "a", moves), "b", moves)

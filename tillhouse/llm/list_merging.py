@@ -1,8 +1,9 @@
 """Merging posting lists to count the collisions between their members, skipping what cannot give a new link.
 
-A list of any length is sorted by group and cut into blocks. One task compares two blocks at a time, so no task holds
-a whole list. The merge skips the blocks within a member's own group, the pairs whose sizes rule a link out, and
-the rest of a pair's coordinates as soon as the match threshold is out of reach.
+The members of lists that are merged together are sorted by group and cut into blocks. A task holds two blocks at a
+time, however long the lists are, and hands on only confirmed links. The merge skips the blocks within a member's own
+group, the pairs whose sizes rule a link out or that are connected by then, and the rest of a pair's coordinates as
+soon as the match threshold is out of reach.
 """
 
 from __future__ import annotations
@@ -13,85 +14,108 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.minhash import MinHash
+from tillhouse.llm.words import ranges, sums_by_text
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.ordered import running_totals
-from tillhouse.session import materialize_and_measure
+from tillhouse.session import shuffle_partitions
+
+# A block holds about so many shingles, where each member counts for some more than it has.
+BLOCK_SHINGLES = 2**17
+MEMBER_SHINGLES = 256
 
-BLOCK_MEMBERS = 128
 STRIDE_COORDINATES = 32
 
 
 class Members(NamedTuple):
-    """The members of a block, one array for each field."""
+    """The members of two blocks, one array for each field. Their shingles lie in a flat array from `start` on."""
 
-    node: np.ndarray
     group: np.ndarray
+    block: np.ndarray
+    start: np.ndarray
     size: np.ndarray
-    crossing: np.ndarray
     sketch: np.ndarray
 
 
-def in_blocks(postings: DataFrame, nodes: DataFrame) -> tuple[DataFrame, int]:
-    """The postings (token, node, group) of `nodes` as stored blocks of `Members`, and the most blocks in any list."""
-    own = look_up(postings, nodes.select("node"), "node", "left_semi")
-    ranked = running_totals(own, ["token"], ["group", "node"], {"rank": F.lit(1)}).where("rank_total > 1")
+def links_within(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """Links (a, b) that connect all groups with similar members in one merge, from rows (merge, node, group, size)."""
+    weight = F.col("size") + MEMBER_SHINGLES
+    ranked = running_totals(members, ["merge"], ["group", "node"], {"filled": weight})
     blocks = (
-        look_up(ranked, nodes, "node", "inner")
-        .groupBy("token", F.expr(f"(rank - 1) div {BLOCK_MEMBERS}").alias("block"))
-        .agg(F.max("group").alias("last_group"), F.collect_list(F.struct(*Members._fields)).alias("members"))
+        ranked.withColumn("block", F.floor((F.col("filled") - weight) / BLOCK_SHINGLES))
+        .groupBy("merge", "block")
+        .agg(F.min("group").alias("low"), F.max("group").alias("high"), _listed("node", "group", "block"))
     )
-    return materialize_and_measure(blocks, F.zeroifnull(F.max("block") + 1))
-
-
-def candidate_pairs(blocks: DataFrame, minhash: MinHash, reach: int, partners: int) -> DataFrame:
-    """Pairs (a, b) of different groups with their number of `matches`, if that reaches the match threshold.
-
-    Each block meets the `reach` blocks up to where its last group begins, and each of its members takes the best
-    `partners` from each. Once neither limit is reached, these are all such pairs.
-    """
-    begins = blocks.groupBy("token", "last_group").agg(F.min("block").alias("begin"))
-    met = F.explode(F.sequence(F.greatest(F.col("begin") - (reach - 1), F.lit(0)), "begin")).alias("block")
-    later = look_up(blocks, begins, ["token", "last_group"], "inner").select("token", "members", met)
-    tiles = look_up(later, blocks.select("token", "block", F.col("members").alias("earlier")), ["token", "block"])
-    least_matches = minhash.least_matches
+    # A block meets those up to where its last group begins. The window sees one row per block.
+    begin = F.min("block").over(Window.partitionBy("merge", "high")).alias("begin")
+    later = blocks.select("merge", "high", F.col("block").alias("later"), F.col("members").alias("own"), begin)
+    tiles = (
+        later.withColumn("block", F.explode(F.sequence(F.lit(0), "begin")))
+        .join(blocks.drop("high"), ["merge", "block"])
+        .where("high > low")
+        .selectExpr("struct(merge, later, block) AS tile", "inline(if(later = block, own, concat(own, members)))")
+    )
+    # Comparing takes far longer than reading, so the number of tasks must not be derived from the input's size.
+    filled = look_up(tiles, sets, "node", "inner").repartition(shuffle_partitions(sets.sparkSession), "tile")
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = (_unpack(column, minhash.coordinates) for column in batch.columns)
-            found = [_collisions(*tile, minhash.threshold, least_matches, partners) for tile in zip(*sides)]
-            yield pa.record_batch(list(np.hstack(found)), ["a", "b", "matches"])
+            links = np.array(list(_links(batch["members"], minhash)), np.int64).reshape(-1, 2)
+            yield pa.record_batch({"a": links[:, 0], "b": links[:, 1]})
+
+    packed = filled.groupBy("tile").agg(_listed("group", "block", "shingles", "sketch"))
+    return packed.select("members").mapInArrow(merge, "a long, b long")
 
-    return tiles.select("members", "earlier").mapInArrow(merge, "a long, b long, matches long")
 
+def _listed(*fields: str) -> Column:
+    return F.collect_list(F.struct(*fields)).alias("members")
 
-def _unpack(blocks: pa.Array, coordinates: int) -> Iterator[Members]:
-    *numbers, sketches = blocks.flatten().flatten()
-    fields = [*(it.to_numpy() for it in numbers), sketches.flatten().to_numpy().reshape(-1, coordinates)]
-    offsets = blocks.offsets.to_numpy()
+
+def _links(tiles: pa.Array, minhash: MinHash) -> Iterator[tuple[int, int]]:
+    groups, blocks, sets, sketches = tiles.flatten().flatten()
+    shingles, bounds = sets.values.to_numpy(), sets.offsets.to_numpy().astype(np.int64)
+    sketches = sketches.flatten().to_numpy().reshape(-1, minhash.coordinates)
+    fields = (groups.to_numpy(), blocks.to_numpy(), bounds[:-1], np.diff(bounds), sketches)
+    offsets, least_matches = tiles.offsets.to_numpy(), minhash.least_matches
     for start, end in pairwise((offsets - offsets[0]).tolist()):
-        yield Members(*(field[start:end] for field in fields))
+        members = Members(*(field[start:end] for field in fields))
+        pairs = _colliding(members, minhash.threshold, least_matches)
+        yield from _spanning_links(members, shingles, *pairs, minhash.threshold)
 
 
-def _collisions(later: Members, earlier: Members, threshold: float, least_matches: int, partners: int) -> np.ndarray:
-    """Three rows: nodes of `later`, their best `partners` in `earlier`, and their numbers of matches."""
-    overlap = np.minimum(later.crossing[:, None], earlier.crossing)
-    possible = overlap / (later.size[:, None] + earlier.size - overlap) >= threshold
-    a, b = np.nonzero(possible & (later.group[:, None] > earlier.group))
+def _colliding(members: Members, threshold: float, least_matches: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a member of the later block and one of a lower group in the earlier that match often enough."""
+    later, earlier = (np.flatnonzero(members.block == block) for block in (members.block.max(), members.block.min()))
+    own, other = members.size[later, None], members.size[earlier]
+    alike_in_size = np.minimum(own, other) / np.maximum(own, other) >= threshold
+    rows, columns = np.nonzero(alike_in_size & (members.group[later, None] > members.group[earlier]))
+    a, b = later[rows], earlier[columns]
 
-    coordinates = later.sketch.shape[1]
+    coordinates = members.sketch.shape[1]
     attainable = np.full(len(a), coordinates)
     for start in range(0, coordinates, STRIDE_COORDINATES):
-        if not len(a):
-            break
-        stride = slice(start, start + STRIDE_COORDINATES)
-        attainable -= np.count_nonzero(later.sketch[a, stride] != earlier.sketch[b, stride], axis=1)
+        stride = members.sketch[:, start : start + STRIDE_COORDINATES]
+        attainable -= np.count_nonzero(stride[a] != stride[b], axis=1)
         within_reach = attainable >= least_matches
         a, b, attainable = a[within_reach], b[within_reach], attainable[within_reach]
-
-    best_first = np.lexsort((earlier.node[b], -attainable, a))
-    best = best_first[np.arange(len(a)) - np.searchsorted(a, a) < partners]
-    return np.stack([later.node[a[best]], earlier.node[b[best]], attainable[best]])
+    return a, b
+
+
+def _spanning_links(
+    members: Members, shingles: np.ndarray, a: np.ndarray, b: np.ndarray, threshold: float
+) -> Iterator[tuple[int, int]]:
+    """Confirm pairs, sorted by `a`, on their whole sets; yields just enough links to connect the same groups."""
+    groups = members.group.copy()
+    for start, end in pairwise([*np.flatnonzero(np.diff(a, prepend=-1)), len(a)]):
+        one, others = a[start], b[start:end]
+        others = others[groups[others] != groups[one]]
+        own, sizes = shingles[members.start[one] :][: members.size[one]], members.size[others]
+        theirs = shingles[ranges(members.start[others], sizes)]
+        found = np.searchsorted(own.view(np.uint64), theirs.view(np.uint64))
+        overlaps = sums_by_text(own.take(found, mode="clip") == theirs, sizes)
+        for group in set(groups[others[overlaps / (len(own) + sizes - overlaps) >= threshold]].tolist()):
+            yield groups[one], group
+            groups[groups == group] = groups[one]
