@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import chain
+import json
+import re
+import struct
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -13,57 +14,70 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillhouse.llm.documents import let
-from tillhouse.llm.words import as_bytes, lists_by_text, offsets_of, over_texts, split_words
+from tillhouse.llm.words import as_bytes, lists_by_text, over_texts, split_words
 
 # Ids are held as bytes: little-endian unsigned 32-bit numbers.
-ID_TYPE = np.dtype("<u4")
+ID_BYTES = 4
 
 # A Python worker remembers the ids of so many words, of at most so many bytes each.
 REMEMBERED_WORDS = 600_000
 REMEMBERED_WORD_BYTES = 32
-WORDS_PER_CALL = 256
+# The more text is encoded at once, the fewer of its words have to be looked up.
+SLICE_BYTES = 4 * 2**20
+
+# Most words are plain: letters of Latin-1, and perhaps a punctuation mark after them.
+_LETTERS = "".join(filter(str.isalpha, map(chr, (*range(0x80), *range(0xC0, 0x100)))))
+_MARKS = ".,;:?!"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]?)")
 
 
 class Encoder:
     """Encodes texts to the ids that the tokenizer gives them, without special tokens added.
 
-    A tokenizer that drops white space encodes a word alike wherever it stands, and so is asked about each word
-    only once. Any other is given the whole texts.
+    A tokenizer that drops white space and splits off punctuation encodes a word alike wherever it stands. It is
+    then asked about each word only once, and plain words go straight to its model. A probe shows whether the
+    tokenizer is of that kind; any other is given the whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._known: dict[bytes, bytes] = {}
-        probe = b" It's  a\tprobe ,\r\n of 12 3\x0bwords.\x0c\n\nEnd "
-        whole, *words = self._encode_whole([probe, *probe.split()])
-        self._by_word = whole == b"".join(words)
+        self._marks = {mark: self._encode_whole(mark) for mark in ("", *_MARKS)}
+        self._spelling = [self._as_model_sees(chr(code)) for code in range(0x100)]
+        probe = f" It's  a\tPROBE ,\r\n of 12 3\x0b{_LETTERS}\x0c\n\n" + " ".join(f"Word{mark}" for mark in _MARKS)
+        has_plain_added_token = any(_PLAIN_WORD.fullmatch(it["content"]) for it in json.loads(definition)["added_tokens"])
+        by_word = b"".join(self._encode_word(word) for word in probe.encode().split())
+        self._by_word = by_word == self._encode_whole(probe) and not has_plain_added_token
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self._by_word:
-            return pa.array(self._encode_whole(as_bytes(texts)), pa.binary())
-        words = split_words(texts)
-        vocabulary = as_bytes(words.vocabulary)
-        encoded = list(map(self._known.get, vocabulary))
-        new = [at for at, ids in enumerate(encoded) if ids is None]
-        for at, ids in zip(new, self._encode_words([vocabulary[at] for at in new])):
-            encoded[at] = ids
-            if len(self._known) < REMEMBERED_WORDS and len(vocabulary[at]) <= REMEMBERED_WORD_BYTES:
-                self._known[vocabulary[at]] = ids
-        return pc.binary_join(lists_by_text(pa.array(encoded, pa.binary()).take(words.ids), words.counts), b"")
-
-    def _encode_whole(self, texts: list[bytes]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(_decoded(texts), add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        calls = [_decoded(words[at : at + WORDS_PER_CALL]) for at in range(0, len(words), WORDS_PER_CALL)]
-        encodings = [self._tokenizer.encode(it, is_pretokenized=True, add_special_tokens=False) for it in calls]
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE).tobytes()
-        counts = (np.bincount(np.array(it.word_ids, int), minlength=len(call)) for it, call in zip(encodings, calls))
-        ends = (offsets_of(np.fromiter(chain.from_iterable(counts), int)) * ID_TYPE.itemsize).tolist()
-        return [ids[start:end] for start, end in zip(ends, ends[1:])]
+            return pa.array([self._encode_whole(text.decode(errors="replace")) for text in as_bytes(texts)], pa.binary())
+        words, known = split_words(texts), self._known.get
+        encoded = pa.array([known(word) or self._encode_word(word) for word in as_bytes(words.vocabulary)], pa.binary())
+        return pc.binary_join(lists_by_text(encoded.take(words.ids), words.counts), b"")
+
+    def _encode_word(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if not (plain := _PLAIN_WORD.fullmatch(text)):
+            ids = self._encode_whole(text)
+        elif plain[2]:
+            return (self._known.get(word[:-1]) or self._encode_word(word[:-1])) + self._marks[plain[2]]
+        else:
+            ids = _packed([token.id for token in self._model.tokenize(text.translate(self._spelling))])
+        if len(self._known) < REMEMBERED_WORDS and len(word) <= REMEMBERED_WORD_BYTES:
+            self._known[word] = ids
+        return ids
+
+    def _encode_whole(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _as_model_sees(self, text: str) -> str:
+        normalizer, pre_tokenizer = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return "".join(part for part, _ in pre_tokenizer.pre_tokenize_str(text)) if pre_tokenizer else text
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, piece_tokens: int) -> DataFrame:
@@ -81,23 +95,23 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, piece_tok
             shared.value["encoder"] = Encoder(shared.value["definition"])
         return shared.value["encoder"].encode(texts)
 
-    encoded = docs.select("doc_id", over_texts(encode, "binary")("text").alias("ids"))
-    ended = F.concat("ids", F.lit(np.array([end_id], ID_TYPE).tobytes()))
+    encoded = docs.select("doc_id", over_texts(encode, "binary", SLICE_BYTES)("text").alias("ids"))
+    ended = F.concat("ids", F.lit(_packed([end_id])))
     pieces = encoded.select("doc_id", F.posexplode(let(ended, lambda ids: _cut(ids, piece_tokens))).alias("piece", "ids"))
     return pieces.selectExpr(
         "doc_id",
         "piece",
         f"piece * {piece_tokens}L AS start",
-        f"length(ids) div {ID_TYPE.itemsize} AS length",
+        f"length(ids) div {ID_BYTES} AS length",
         "ids",
         "crc32(ids) AS ids_crc32",
     )
 
 
 def _cut(ids: Column, piece_tokens: int) -> Column:
-    size = piece_tokens * ID_TYPE.itemsize
+    size = piece_tokens * ID_BYTES
     return F.transform(F.sequence(F.lit(1), F.length(ids), F.lit(size)), lambda start: F.substring(ids, start, size))
 
 
-def _decoded(texts: list[bytes]) -> list[str]:
-    return [text.decode(errors="replace") for text in texts]
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

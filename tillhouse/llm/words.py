@@ -39,13 +39,13 @@ class Words(NamedTuple):
         return np.fromiter(map(xxh3_64_intdigest, as_bytes(self.vocabulary)), np.uint64)[self.ids]
 
 
-def over_texts(work: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+def over_texts(work: Callable[..., pa.Array], returns: str, slice_bytes: int = SLICE_BYTES) -> Callable[..., Column]:
     """A column function from `work`, which maps an array of texts, none of them null, and any further arguments."""
 
     def sliced(texts, *others):
         texts = texts.fill_null("")
         ends = np.cumsum(pc.binary_length(texts).to_numpy() + ROW_BYTES)
-        cuts = [0, *(np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1), len(texts)]
+        cuts = [0, *(np.flatnonzero(np.diff(ends // slice_bytes)) + 1), len(texts)]
         return pa.concat_arrays([work(*(it[start:end] for it in (texts, *others))) for start, end in pairwise(cuts)])
 
     return F.arrow_udf(sliced, returns)
