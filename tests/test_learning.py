@@ -83,6 +83,17 @@ def test_delivery_estimates_without_any_history(spark, tmp_path):
     assert actual is None and 0 <= predicted < math.inf
 
 
+def test_delivery_estimates_can_be_as_long_as_deliveries_were(spark, tmp_path):
+    def order(number, day):
+        times = {"order_purchase_timestamp": day, "order_estimated_delivery_date": day + timedelta(210)}
+        times["order_delivered_customer_date"] = day + timedelta(200)
+        return {"order_id": str(number)} | {name: str(time) for name, time in times.items()}
+
+    orders = [order(number, date(2022, 1, 1)) for number in range(50)] + [order(50, date(2023, 8, 1))]
+    [(_, actual, predicted)] = rows_of(delivery.delivery_days_estimate(spark, write_exports(tmp_path, orders=orders)))
+    assert actual == 200 and predicted == pytest.approx(200, rel=0.05)
+
+
 def test_bad_reviews_get_higher_probabilities(spark, large_dir):
     assert area_under_roc(sentiment.review_text_sentiment(spark, large_dir), "is_bad", "bad_probability") > 0.87
 
@@ -167,6 +178,14 @@ def test_the_forecast_continues_trend_and_weekday_pattern_and_ignores_the_future
     assert [row[2] for row in rows_of(found)] == pytest.approx([0] * 14 + [units(day) for day in range(14)])
 
 
+def test_the_forecast_learns_from_sales_of_any_age(spark):
+    start = demand.FORECAST_START
+    daily = [("lamps", start - timedelta(7), 10), ("sledges", start - timedelta(7 * 53), 1000)]
+    found = demand.forecast_units(spark.createDataFrame(daily, ["category", "purchase_date", "units"]), start, 14)
+    lamps, sledges = (units for _, day, units in rows_of(found) if day == start)
+    assert sledges / lamps == pytest.approx(100 * demand.WEEKLY_DECAY**52)
+
+
 def test_a_planted_fraud_gets_the_highest_score(spark, tmp_path):
     """One of a regular customer's orders is suddenly huge and paid with a pile of vouchers."""
     ids = [f"o{number}" for number in range(300)]

@@ -24,8 +24,9 @@ from tillhouse.session import materialize
 from tillhouse.sources.lake import Lake, TableSource
 from tillhouse.sources.tables import Table
 
-# Wrong coordinates and mistyped years must not dominate a linear model.
-LONGEST_KM, LONGEST_DAYS = 4000, 90
+# Wrong coordinates and mistyped years must not dominate a linear model. So distances and days enter it through
+# asinh, which is linear up to about these sizes and logarithmic beyond, for negative values too.
+USUAL_KM, USUAL_DAYS = 1000, 10
 
 # A track record counts for half once it rests on this many shipments.
 PRIOR_SHIPMENTS = 5
@@ -54,7 +55,7 @@ class Target:
 LATENESS = Target("was_late", "binomial", lambda score: 1 / (1 + F.exp(-score)))
 
 # On a log scale the fit aims at the typical delivery, not at the few very slow ones.
-DURATION = Target("pace", "gaussian", lambda score: _within(F.expm1(score), LONGEST_DAYS))
+DURATION = Target("pace", "gaussian", lambda score: F.greatest(F.sinh(score) * USUAL_DAYS, F.lit(0.0)))
 
 
 def late_delivery_risk(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -84,10 +85,10 @@ def shipments_of(silver: TableSource) -> DataFrame:
     times = ("purchase_timestamp", "order_estimated_delivery_date AS promised", "delivered_date", "delivery_days")
     orders = materialize(placed.selectExpr("order_id", "customer_state", "customer_position", *times))
     sent = sales.shipments(silver, orders).where("seller_id IS NOT NULL")
-    km = _within(distance_km(F.col("seller_position"), F.col("customer_position")), LONGEST_KM)
+    km = distance_km(F.col("seller_position"), F.col("customer_position"))
     routes = look_up(sent, sales.whereabouts(silver, "seller"), "seller_id")
     rows = stack([routes.select(*orders.columns, "seller_id", km.alias("km")), orders]).drop("customer_position")
-    return rows.withColumn("pace", F.log1p(_within(F.col("delivery_days"), LONGEST_DAYS)))
+    return rows.withColumn("pace", F.asinh(F.col("delivery_days") / USUAL_DAYS))
 
 
 def train_delivery_model(delivered: DataFrame, target: Target, model: Table) -> None:
@@ -132,11 +133,11 @@ def _order_features(shipments: DataFrame, records: DataFrame, own_excess: Column
         known = records.where(F.col("kind") == kind).select(F.col("id").alias(kind), "excess", "shipments")
         shipments = look_up(shipments, known, kind).withColumn(f"{kind}_slowness", slowness).drop("excess", "shipments")
     features = {
-        "promised_days": _within(F.datediff("promised", "purchase_timestamp"), LONGEST_DAYS),
+        "promised_days": F.asinh(F.datediff("promised", "purchase_timestamp") / USUAL_DAYS),
         "sellers": F.log1p(F.count("seller_id")),
         "unplaced": (F.count("km") == 0).cast("int"),
-        "farthest": F.max("km") / 1000,
-        "mean_distance": F.avg("km") / 1000,
+        "farthest": F.asinh(F.max("km") / USUAL_KM),
+        "mean_distance": F.asinh(F.avg("km") / USUAL_KM),
         "slowest_seller": F.max("seller_id_slowness"),
         "mean_seller": F.avg("seller_id_slowness"),
         "state": F.max("customer_state_slowness"),
@@ -144,8 +145,3 @@ def _order_features(shipments: DataFrame, records: DataFrame, own_excess: Column
     orders = shipments.groupBy("order_id", "purchase_timestamp", "promised", "delivered_date", "delivery_days", "pace")
     described = orders.agg(*named({name: F.zeroifnull(value).cast("double") for name, value in features.items()}))
     return described.withColumn("was_late", (F.col("delivered_date") > F.col("promised")).cast("int"))
-
-
-def _within(value: Column, highest: float) -> Column:
-    """`value` limited to the range from 0 to `highest`; null stays null."""
-    return F.when(value < 0, 0).when(value > highest, highest).otherwise(value)

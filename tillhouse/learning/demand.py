@@ -19,8 +19,8 @@ from tillhouse.session import materialize
 FORECAST_START = date(2023, 10, 1)
 FORECAST_DAYS = 28
 
-# The weeks that the forecast looks back, each weighing this much of the week after it.
-HISTORY_WEEKS, WEEKLY_DECAY = 39, 0.95
+# The forecast learns from all earlier weeks, each weighing this much of the week after it.
+WEEKLY_DECAY = 0.95
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str, start: date = FORECAST_START) -> DataFrame:
@@ -39,14 +39,12 @@ def category_demand_forecast(spark: SparkSession, data_dir: str, start: date = F
 def forecast_units(daily: DataFrame, start: date, days: int) -> DataFrame:
     """A forecast from `start` on for each category with earlier rows in `daily` (category, purchase_date, units)."""
     history = daily.withColumn("age", F.datediff(F.lit(start), "purchase_date") - 1).where("age >= 0")
-    is_recent = F.col("age") < 7 * HISTORY_WEEKS
-    totals = np.zeros(7 * HISTORY_WEEKS)
-    for age, units in history.where(is_recent).groupBy("age").agg(F.sum("units")).collect():
-        totals[age] = units
-    by_week = totals.reshape(HISTORY_WEEKS, 7)
-    weights = WEEKLY_DECAY ** np.arange(HISTORY_WEEKS)
-
-    weighted_units = F.when(is_recent, F.col("units") * F.pow(WEEKLY_DECAY, F.floor(F.col("age") / 7))).otherwise(0)
+    totals = dict(history.groupBy("age").agg(F.sum("units")).collect())
+    by_week = np.zeros((max(totals, default=0) // 7 + 1, 7))
+    by_week.flat[list(totals)] = list(totals.values())
+    weights = WEEKLY_DECAY ** np.arange(len(by_week))
+
+    weighted_units = F.col("units") * F.pow(WEEKLY_DECAY, F.floor(F.col("age") / 7))
     share = F.sum(weighted_units) / float(weights @ by_week.sum(axis=1) or 1)
     expected = [
         F.struct(F.lit(start + timedelta(day)).alias("forecast_date"), F.lit(total).alias("total"))
@@ -57,12 +55,16 @@ def forecast_units(daily: DataFrame, start: date, days: int) -> DataFrame:
 
 
 def _expected_totals(by_week: np.ndarray, weights: np.ndarray, days: int) -> list[float]:
-    """Units over all categories for each coming day. `by_week` runs backwards in time, seven days to a row."""
-    weekly = np.trim_zeros(by_week.sum(axis=1), "b")
-    if not len(weekly):
+    """Units over all categories for each coming day. `by_week` runs backwards in time, seven days to a row.
+
+    A week in which nothing at all was sold is taken for a gap in the records.
+    """
+    weekly = by_week.sum(axis=1)
+    weeks = np.flatnonzero(weekly * weights)
+    if not len(weeks):
         return [0.0] * days
     # A trend is drawn only through more weeks than it is extended by.
-    degree = 1 if 7 * len(weekly) > days else 0
-    trend = np.polyfit(-1.0 - np.arange(len(weekly)), weekly, degree, w=np.sqrt(weights[: len(weekly)]))
-    weekday_shares = by_week.sum(axis=0)[::-1] / weekly.sum()
+    degree = 1 if 7 * len(weeks) > days else 0
+    trend = np.polyfit(-1.0 - weeks, weekly[weeks], degree, w=np.sqrt(weights[weeks]))
+    weekday_shares = (weights @ by_week)[::-1] / (weights @ weekly)
     return [float(max(np.polyval(trend, day // 7), 0) * weekday_shares[day % 7]) for day in range(days)]

@@ -10,7 +10,6 @@ from tillhouse.operators.changes import repeat_rows
 from tillhouse.operators.columns import stack
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.ordered import running_totals
-from tillhouse.operators.overlap import overlapping_sets
 from tillhouse.operators.versions import top_rows
 from tillhouse.plans.sales import dated_orders, sales_lines
 from tillhouse.plans.silver import open_silver
@@ -19,6 +18,9 @@ from tillhouse.sources.lake import Lake
 
 LIST_LENGTH = 10
 
+# A product's context is so many products before and after it in its basket.
+CONTEXT = 8
+
 # "Who orders this also orders that" is believed from this many orders and this share of the product's orders on.
 LEAST_SUPPORT, LEAST_CONFIDENCE = 2, 0.02
 
@@ -73,11 +75,19 @@ def _best_sellers(lines: DataFrame) -> DataFrame:
 
 
 def _rules(lines: DataFrame) -> DataFrame:
-    """The believed rules, from a `product` to a `suggestion`, with their `confidence`."""
-    baskets = lines.selectExpr("product AS set", "order_id AS element")
-    directed = overlapping_sets(baskets, lambda _: F.lit(LEAST_SUPPORT)).selectExpr(
-        "stack(2, set_a, set_b, size_a, set_b, set_a, size_b) AS (product, suggestion, size)", "shared"
-    )
+    """The believed rules, from a `product` to a `suggestion`, with their `confidence`.
+
+    A basket is read like a sentence whose words are its products, best seller first, and each product is seen
+    with those in a window around it. Every line of every basket takes part, and the work is linear in the lines.
+    """
+    baskets = running_totals(lines.select("order_id", "product"), ["order_id"], ["product"], {"place": F.lit(1)})
+    following = F.explode(F.sequence(F.col("place") + 1, F.least(F.col("place") + CONTEXT, "place_total")))
+    contexts = baskets.where("place < place_total").select("order_id", F.col("product").alias("a"), following.alias("place"))
+    pairs = contexts.join(baskets, ["order_id", "place"]).groupBy("a", F.col("product").alias("b")).count()
+    sizes = lines.groupBy("product").agg(F.count("*").alias("size"))
+    supported = pairs.where(F.col("count") >= LEAST_SUPPORT)
+    both_ways = supported.selectExpr("stack(2, a, b, b, a) AS (product, suggestion)", "count AS shared")
+    directed = look_up(both_ways, sizes, "product", "inner")
     # As decimals, confidences add up to the same score in any order.
     confidence = (F.col("shared") / (F.col("size") + PRIOR_ORDERS)).cast("decimal(7,6)")
     rules = directed.select("product", "suggestion", confidence.alias("confidence"))
