@@ -3,7 +3,12 @@ import pytest
 from tests.support import Crash, assert_same, crash_when, records, rows_of, stated, write_exports
 from tillhouse import Exports, Lake, rebuild_gold, rebuild_silver, refresh_gold
 from tillhouse.deliveries import BATCHES, LIVE
-from tillhouse.jobs.gold import gold_customer_metrics, gold_fact_order_items, gold_incremental_refresh
+from tillhouse.jobs.gold import (
+    gold_customer_metrics,
+    gold_fact_order_items,
+    gold_incremental_refresh,
+    gold_seller_performance,
+)
 from tillhouse.plans.gold import FACT_SOURCES, PRODUCT_PERFORMANCE, SELLER_PERFORMANCE
 from tillhouse.plans.incremental import LINE_SOURCES, refresh_summary
 from tillhouse.plans.merge import apply_delivery
@@ -59,6 +64,24 @@ def test_means_exactly_on_a_half_round_up(spark, tmp_path):
     assert rows_of(gold_customer_metrics(spark, data_dir), "avg_order_value", "avg_review_score") == [(1.01, 4.3)]
 
 
+@pytest.mark.parametrize(
+    "other_score, job, mean", [("3", gold_customer_metrics, 3.8), (None, gold_seller_performance, 3.63)]
+)
+def test_a_tie_rounds_up_however_many_reviews_an_order_has(spark, tmp_path, other_score, job, mean):
+    """23 lines score 87/23 each. With one more line that scores 3 they average 3.75, and with an unscored one 3.625."""
+    scores = [("a", "4")] * 18 + [("a", "3")] * 5 + [("b", other_score)]
+    data_dir = write_exports(
+        tmp_path,
+        orders=[order("a"), order("b")],
+        order_items=[item("b"), *(item("a", number) for number in range(23))],
+        order_reviews=[
+            {"review_id": str(number), "order_id": key, "review_score": score}
+            for number, (key, score) in enumerate(scores)
+        ],
+    )
+    assert rows_of(job(spark, data_dir), "avg_review_score") == [(mean,)]
+
+
 def test_summaries_are_not_built_when_the_fact_table_fails(lake):
     report = rebuild_gold(lake)
     assert not report.succeeded and list(report.by_table) == ["fact_order_items"]

@@ -76,7 +76,7 @@ def customer_metrics(lines: DataFrame) -> DataFrame:
         "total_spent": in_currency(F.sum(amount)),
         "avg_order_value": in_currency(rounded_ratio(F.sum(amount), F.count(amount))),
         "last_order_date": F.max("purchase_timestamp"),
-        "avg_review_score": _mean_score(F.sum(score_units()), F.count("*"), digits=1),
+        "avg_review_score": _mean_score(*_score_totals().values(), F.count("*"), digits=1),
     }
     return lines.groupBy("customer_id").agg(*named(metrics))
 
@@ -86,13 +86,28 @@ def score_units() -> Column:
     return whole_units(F.col("review_score"), SCORE_UNITS)
 
 
-def _mean_score(units: Column, lines: Column, digits: int) -> Column:
-    return rounded_ratio(units, lines.cast(WHOLE) * SCORE_UNITS, digits)
+def _score_totals() -> dict[str, Column]:
+    """The sum of the scores in `SCORE_UNITS`, and how many of them had to be rounded to a whole unit."""
+    units = F.col("review_score") * SCORE_UNITS
+    return {
+        "_score_units": F.sum(score_units()),
+        "_rounded_scores": F.count_if(F.abs(units - F.rint(units)) > F.abs(units) * 2.0**-50),
+    }
+
+
+def _mean_score(units: Column, rounded_scores: Column, lines: Column, digits: int) -> Column:
+    """Each rounded score may lack half a unit, so a total that is no further than that from a tie counts as one."""
+    doubled = units.cast("decimal(30,0)") * 2 + F.signum(units).cast("int") * rounded_scores
+    return rounded_ratio(doubled, lines.cast(WHOLE) * (2 * SCORE_UNITS), digits)
+
+
+def _stored_mean_score() -> Column:
+    return _mean_score(F.col("_score_units"), F.col("_rounded_scores"), F.col("_rows"), digits=2)
 
 
 def _sales_totals() -> dict[str, Column]:
     price = cents("price")
-    return {"_price_cents": F.sum(price), "_priced": F.count(price), "_score_units": F.sum(score_units())}
+    return {"_price_cents": F.sum(price), "_priced": F.count(price)} | _score_totals()
 
 
 def _revenue() -> Column:
@@ -114,7 +129,7 @@ def _seller_measures() -> dict[str, Column]:
     return {
         "total_orders": F.col("_orders"),
         "total_revenue": _revenue(),
-        "avg_review_score": _mean_score(F.col("_score_units"), F.col("_rows"), digits=2),
+        "avg_review_score": _stored_mean_score(),
         "on_time_delivery_rate": rounded_ratio(F.col("_on_time") * 100, F.col("_rows"), digits=1),
         "avg_delivery_days": rounded_ratio(F.col("_days"), F.col("_delivered"), digits=1),
     }
@@ -125,7 +140,7 @@ def _product_measures() -> dict[str, Column]:
         "total_quantity": F.col("_rows"),
         "total_sales": _revenue(),
         "avg_price": in_currency(rounded_ratio(F.col("_price_cents"), F.col("_priced"))),
-        "avg_review_score": _mean_score(F.col("_score_units"), F.col("_rows"), digits=2),
+        "avg_review_score": _stored_mean_score(),
     }
 
 
