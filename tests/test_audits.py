@@ -1,26 +1,47 @@
 """Audits and restatements on cases small enough to work out by hand. The faulty values are made up for the tests."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from tests.support import rows_of, write_exports
 from tillhouse.deliveries import LIVE
+from tillhouse.marketplace import TABLES
 from tillhouse.quality.amounts import price_outliers, repeated_payment_overcount
 from tillhouse.quality.keys import quality_repairable_references, quality_repeated_keys
 from tillhouse.quality.orders import quality_status_regressions
 from tillhouse.quality.places import quality_misplaced_zips
+from tillhouse.quality.values import cleaning_rule_effects
 from tillhouse.reports.sales import revenue_restatements
+from tillhouse.settings import Rule, declare
 
 
 def test_only_repeats_of_one_payment_are_overcounted(spark, tmp_path):
     sent = [("resent", 1, "10"), ("resent", 1, "10"), ("resent", 2, "5"), ("split", 1, "7"), ("split", 2, "7")]
     sent += [("corrected", None, "100"), ("corrected", None, "n/a"), (None, 1, "3"), (None, 1, "3")]
+    sent += [("no items", 1, "4"), ("no order", 1, "4")] * 2
     payments = [dict(zip(("order_id", "payment_sequential", "payment_value"), row)) for row in sent]
-    found = repeated_payment_overcount(spark, write_exports(tmp_path, order_payments=payments))
+    sold = [{"order_id": key} for key in ("resent", "split", "corrected", None)]
+    tables = {"orders": [*sold, {"order_id": "no items"}], "order_items": [*sold, {"order_id": "no order"}]}
+    found = repeated_payment_overcount(spark, write_exports(tmp_path, order_payments=payments, **tables))
     assert rows_of(found) == [("corrected", 1, 100.0, 0.0, 100.0), ("resent", 1, 25.0, 15.0, 10.0)]
 
 
+def test_rule_effects_show_the_delivery_that_changed_and_the_rules_that_cannot_act(spark, tmp_path):
+    rules = (Rule("price", "cast_double"), Rule("price", "polish"), Rule("cost", "rename", new_name="x"))
+    rules += (Rule("price", "rename", new_name="cost"),)
+    data_dir = write_exports(tmp_path, order_items=[{"price": "1.5"}, {"price": "1,5", "batch_id": "batch_2"}])
+    found = cleaning_rule_effects(spark, data_dir, declare(replace(TABLES["order_items"], rules=rules)))
+    assert rows_of(found.where("action = 'cast_double'"), "batch_id", "nulled") == [("batch_1", 0), ("batch_2", 1)]
+    assert rows_of(found.where("batch_id = 'batch_1'"), "column_name", "action", "ignored") == [
+        ("cost", "rename", True),
+        ("price", "cast_double", False),
+        ("price", "polish", True),
+        ("price", "rename", False),
+    ]
+
+
 def test_a_status_regression_is_a_step_back_that_still_stands(spark, tmp_path):
     histories = {
         "stale": ["shipped", "delivered", "approved"],

@@ -75,12 +75,11 @@ def apply_rules(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
 
 
 def rule_steps(rows: DataFrame, rules: Iterable[Rule]) -> Iterator[tuple[Rule, Typed, Typed]]:
-    """Each value-changing rule with its column before and after, as expressions over the raw `rows`."""
-    columns = _typed_columns(rows)
+    """Each rule with its column before and after, as expressions over the raw `rows`; null if it changes no value."""
+    columns, nothing = _typed_columns(rows), Typed(F.lit(None).cast("string"), "string")
     for rule in rules:
         before, columns = columns, _apply(columns, rule)
-        if rule.action in ACTIONS:
-            yield rule, before[rule.column], columns[rule.column]
+        yield (rule, before[rule.column], columns[rule.column]) if rule.action in ACTIONS else (rule, nothing, nothing)
 
 
 def idle_rules(column_names: Iterable[str], rules: Iterable[Rule]) -> list[str]:

@@ -89,9 +89,10 @@ def repeated_payment_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose payment_value in Gold counts a re-sent or corrected payment more than once.
 
     Silver keeps every payment row and Gold adds them all up, which gives `reported`. `paid` counts only the
-    latest row of each payment, and `overcount` is the difference.
+    latest row of each payment, and `overcount` is the difference. An order without sold lines is not in Gold.
     """
-    rows = open_silver(spark, data_dir).read("order_payments").where("order_id IS NOT NULL")
+    silver = open_silver(spark, data_dir)
+    rows = silver.read("order_payments").where("order_id IS NOT NULL")
     value = F.zeroifnull(cents("payment_value"))
     payments = rows.groupBy(*PAYMENT_KEY).agg(
         (F.count("*") - 1).alias("surplus_rows"),
@@ -104,7 +105,10 @@ def repeated_payment_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
         in_currency(F.sum("paid")).alias("paid"),
         in_currency(F.sum("reported") - F.sum("paid")).alias("overcount"),
     )
-    return orders.where("surplus_rows > 0")
+    overcounted = orders.where("surplus_rows > 0")
+    for name in ("orders", "order_items"):
+        overcounted = overcounted.join(silver.read(name).select("order_id").distinct(), "order_id", "left_semi")
+    return overcounted
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.sketches import distinct_sketch
 from tillhouse.marketplace import TABLES
 from tillhouse.operators.columns import labelled, named, stack
-from tillhouse.operators.rules import CONVERSIONS, rule_steps
+from tillhouse.operators.rules import CONVERSIONS, idle_rules, rule_steps
 from tillhouse.plans.silver import open_bronze
 from tillhouse.session import in_parallel
-from tillhouse.settings import TableSpec, fact_names
+from tillhouse.settings import Specs, TableSpec, fact_names
 from tillhouse.sources.lake import Lake
 
 
@@ -43,30 +43,33 @@ def unreadable_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.where(F.coalesce(*names).isNotNull()).withColumn("faulty_columns", F.array_compact(F.array(*names)))
 
 
-def cleaning_rule_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each declared cleaning rule, how many raw values it fills in, turns into null or rewrites.
+def cleaning_rule_effects(spark: SparkSession, data_dir: str, specs: Specs = TABLES) -> DataFrame:
+    """For each declared cleaning rule and delivery, how many raw values it fills in, turns into null or rewrites.
 
-    A sudden jump shows that a source has changed its format; a rule that never acts can be retired. A value that
-    only changes its type does not count as rewritten.
+    A jump from one delivery to the next shows that a source has changed its format; a rule that never acts can be
+    retired. A value that only changes its type does not count as rewritten. `ignored` marks a rule that cannot act
+    at all: an unknown action, or the renaming of an absent column.
     """
     bronze = open_bronze(spark, data_dir)
 
     def effects(spec: TableSpec) -> DataFrame:
         rows = bronze.read(spec.name)
+        idle = [len(idle_rules(rows.columns, spec.rules[:count])) for count in range(len(spec.rules) + 1)]
         figures = [
             {
                 "column_name": F.lit(rule.column),
                 "action": F.lit(rule.action),
+                "ignored": F.lit(idle[place + 1] > idle[place]),
                 "total_rows": F.count("*"),
                 "filled": F.count_if(before.value.isNull() & after.value.isNotNull()),
                 "nulled": F.count_if(before.value.isNotNull() & after.value.isNull()),
                 "rewritten": F.count_if(before.value != after.value if before.type == after.type else F.lit(False)),
             }
-            for rule, before, after in rule_steps(rows, spec.rules)
+            for place, (rule, before, after) in enumerate(rule_steps(rows, spec.rules))
         ]
-        return labelled(_row_per_entry(rows, [], figures), table_name=spec.name)
+        return labelled(_row_per_entry(rows, ["batch_id"], figures), table_name=spec.name)
 
-    return stack(effects(spec) for spec in TABLES.values() if spec.rules).where("total_rows > 0")
+    return stack(effects(spec) for spec in specs.values() if spec.rules)
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
