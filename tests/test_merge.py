@@ -1,6 +1,8 @@
+import os
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -72,6 +74,17 @@ def test_merging_again_reads_only_new_live_rows_and_ignores_stale_ones(lake, mer
     assert silver_payments(lake) == [*AFTER_ONE_MERGE[:-1], ("d", "newer")]
 
 
+def test_an_export_file_is_merged_even_if_it_is_older_than_those_before_it(spark, lake, tmp_path):
+    folder, outcomes = tmp_path / "exports/raw_orders.parquet", []
+    folder.mkdir(parents=True)
+    for order_id, modified in (("a", 2000), ("b", 1000)):
+        pq.write_table(arrow_table("orders", [{"order_id": order_id, "batch_id": LIVE}]), folder / order_id)
+        os.utime(folder / order_id, (modified, modified))
+        outcomes += [merge_live(lake, Exports(spark, str(folder.parent)), ["orders"]).by_table["orders"] for _ in "12"]
+    assert [outcome.counts["live_rows"] for outcome in outcomes] == [1, 0, 1, 0]
+    assert rows_of(lake.silver.read("orders"), "order_id") == [("a",), ("b",)]
+
+
 def test_a_merge_that_stops_leaves_the_table_intact_and_is_done_by_the_next(spark, lake, merged_once):
     deliver(lake, LIVE, (20, None, "more"))
     with pytest.raises(Crash):

@@ -1,6 +1,7 @@
 """The whole flow from CSV files to Gold, as a function and from the command line."""
 
 import json
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -22,7 +23,7 @@ from tillhouse.cli import main
 from tillhouse.deliveries import BATCHES, LIVE
 from tillhouse.jobs.merge import cdc_change_feed
 from tillhouse.jobs.silver import business_view, silver_products
-from tillhouse.plans.merge import MERGED_UNTIL
+from tillhouse.plans.merge import MERGED_PARTS
 from tillhouse.quality.keys import quality_repeated_keys
 from tillhouse.reports.delivery import open_order_backlog
 from tillhouse.session import in_parallel
@@ -83,7 +84,7 @@ def test_after_stops_in_every_stage_all_tables_end_as_in_an_undisturbed_run(spar
         lambda table, version: table == "bronze.order_items" and "batch_3" in version.marks,
         lambda table, version: table == "silver.products",
         lambda table, version: table == "bronze.orders" and LIVE in version.marks,
-        lambda table, version: table != "silver.orders" and MERGED_UNTIL in version.marks,
+        lambda table, version: table != "silver.orders" and MERGED_PARTS in version.marks,
         lambda table, version: table == "gold.order_summary",
     )
     for stop in stops:
@@ -96,6 +97,23 @@ def test_after_stops_in_every_stage_all_tables_end_as_in_an_undisturbed_run(spar
     in_parallel(spark, lambda pair: assert_same(*(table.read().drop(*CLOCK_COLUMNS) for table in pair)), pairs)
 
 
+def test_file_times_change_no_row_and_a_corrected_first_batch_keeps_the_later_rows(spark, lake, tmp_path):
+    def deliver_item(batch_id, number, price):
+        write_source(tmp_path / "landing", "order_items", batch_id, f"order_id,order_item_id,price\na,{number},{price}")
+        assert refresh(lake, landing, [1, "live"]).succeeded
+
+    landing = Landing(spark, write_landing(tmp_path / "landing", ["batch_1", LIVE], orders=[{"order_id": "a"}]))
+    deliver_item(LIVE, 2, 20)
+    deliver_item(LIVE, 3, 30)
+    for file in (tmp_path / "landing").rglob("*.csv"):
+        os.utime(file, (1, 1))
+    assert {outcome.status for outcome in refresh(lake, landing, [1, "live"]).outcomes.values()} == {"skipped"}
+
+    deliver_item("batch_1", 1, 10)
+    assert lake.bronze.read("order_items").count() == 3
+    assert rows_of(lake.gold.read("fact_order_items"), "price") == [(10,), (20,), (30,)]
+
+
 def test_an_incomplete_batch_is_not_loaded_at_all(spark, lake, tmp_path):
     write_landing(tmp_path, BATCHES[:1])
     (tmp_path / "raw/batch_2").mkdir()
@@ -157,10 +175,10 @@ def test_the_command_line_reports_failure_and_mistakes(spark, tmp_path, capsys):
 
 @pytest.mark.parametrize(
     "command, complaint",
-    [("status", "no tables"), ("run daily_sales_kpis", "does not exist"), ("follow", "needs the header order_id,")],
+    [("status", "no tables"), ("run daily_sales_kpis", "does not exist"), ("follow", "lacks order_id")],
 )
 def test_wrong_paths_and_files_are_explained_in_one_line(spark, tmp_path, capsys, command, complaint):
-    write_source(tmp_path, "orders", LIVE, "order_id\na")
+    write_source(tmp_path, "orders", LIVE, "customer_id\na")
     assert main(["--lake", str(tmp_path / "mistyped"), "--landing", str(tmp_path), *command.split()]) == 1
     [line] = capsys.readouterr().err.splitlines()
     assert complaint in line

@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, executed_plan, rows_of, settings, stated
+from tillhouse.jobs.merge import cdc_merge_orders
+from tillhouse.learning.recommendations import recommend
 from tillhouse.operators import graph
 from tillhouse.operators.joins import BROADCAST_BYTES, look_up
 from tillhouse.operators.overlap import overlapping_sets
@@ -20,6 +22,7 @@ from tillhouse.reports.customers import customer_cohort_retention
 from tillhouse.reports.sales import daily_sales_kpis, sales_star_table
 from tillhouse.session import scratch_folder, shared_folder, temporary_copy
 from tillhouse.sources import tables
+from tillhouse.streaming.alerts import payment_matches
 
 # Makes a few kilobytes behave like a large cluster's data: nothing is broadcast and small partitions count as skewed.
 AS_IF_LARGE = {
@@ -68,13 +71,37 @@ def test_changed_keys_are_broadcast_only_while_they_are_small(monkeypatch, spark
     table.replace(spark.range(3).withColumn("name", F.lit("old")))
     table.apply(spark.range(1).withColumns({"name": F.lit("new"), "_change": F.lit("update")}), ["id"])
     with settings(spark, AS_IF_LARGE):
-        assert "Broadcast" not in executed_plan(table.read())
+        table.register()
+        assert "Broadcast" not in executed_plan(table.read()) + executed_plan(spark.table(table.name))
     with settings(spark, ONLY_REQUESTED_BROADCASTS):
+        table.register()
         for rows in (table.read(), spark.table(table.name)):
             assert ("Broadcast" in executed_plan(rows)) != is_large
             assert rows_of(rows) == [(0, "new"), (1, "old"), (2, "old")]
 
 
+def test_a_merge_too_large_to_broadcast_leaves_a_table_that_is_read_by_a_plain_scan(monkeypatch, spark, lake, odd_dir):
+    monkeypatch.setattr(tables, "KEY_OVERHEAD_BYTES", BROADCAST_BYTES)
+    assert_same(cdc_merge_orders(spark, odd_dir, lake.root), stated(odd_dir, "cdc_merge_orders"))
+    for rows in (lake.silver.read("orders"), spark.table("silver.orders")):
+        assert not re.search("Exchange|Join", executed_plan(rows))
+
+
+def test_the_payment_matches_of_one_order_spread_over_the_tasks(spark):
+    records = spark.range(1500).selectExpr("if(id < 1400, 'hot', string(id))", "'batch_1'", "id", "timestamp'2023'")
+    orders = records.toDF("order_id", "order_batch", "order_line", "ordered_at")
+    payments = records.toDF("order_id", "payment_batch", "payment_line", "paid_at").withColumn("payment_value", F.lit(""))
+    sizes = [size for _, size in payment_matches(orders, payments).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1400**2 + 100 and max(sizes) < sum(sizes) / 3
+
+
+def test_two_giant_baskets_give_recommendations_in_linear_work(spark):
+    """Pairing the 50,000 products of the two baskets would mean over a billion rules."""
+    baskets = spark.range(50_000).selectExpr("explode(array('a', 'b')) AS order_id", "lpad(id, 5, '0') AS product_id")
+    lines = baskets.union(spark.sql("SELECT 'c', '49999'")).withColumn("customer_id", F.col("order_id"))
+    assert rows_of(recommend(lines), "customer_id", "position") == [("c", position) for position in range(1, 11)]
+
+
 def test_pagerank_is_the_same_when_the_scores_are_too_many_to_broadcast(monkeypatch, spark):
     edges = spark.range(1, 30).selectExpr("id AS a", "id div 4 AS b", "id % 3 + 1 AS weight")
     expected = [pytest.approx(row) for row in rows_of(graph.pagerank(edges, iterations=3, damping=0.85))]

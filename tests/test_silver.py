@@ -8,7 +8,7 @@ from tillhouse.jobs.silver import business_view
 from tillhouse.marketplace import TABLES
 from tillhouse.operators.joins import apply_lookup
 from tillhouse.plans.runs import RunFailedError
-from tillhouse.settings import Aggregation, Lookup, Rule
+from tillhouse.settings import DIMENSION, Aggregation, Lookup, Rule, TableSpec, declare
 
 
 def test_a_rebuild_registers_all_tables_keeps_audit_columns_and_can_be_repeated(spark, lake, odd_dir):
@@ -94,3 +94,16 @@ def test_problems_are_reported_per_table_and_the_others_go_on(spark, lake, tmp_p
     assert len(lake.silver.tables()) == 7
     with pytest.raises(RunFailedError, match="planet"):
         report.raise_on_failure()
+
+
+def test_a_keyed_export_without_line_numbers_is_ordered_by_its_settings_or_else_by_its_contents(spark, tmp_path):
+    def winner(folder, rows, **ordering):
+        spark.createDataFrame(rows, "code string, revision int").write.parquet(f"{tmp_path}/{folder}/raw_rates.parquet")
+        specs = declare(TableSpec("rates", DIMENSION, "rates.parquet", dedup_keys=("code",), **ordering))
+        lake = Lake(spark, specs=specs)
+        rebuild_silver(lake, Exports(spark, f"{tmp_path}/{folder}", specs)).raise_on_failure()
+        return rows_of(lake.silver.read("rates"), "code", "revision")
+
+    versions = [("a", revision) for revision in range(20)]
+    assert winner("declared", versions, order_by=("revision",)) == [("a", 19)]
+    assert winner("forwards", versions) == winner("backwards", versions[::-1])

@@ -1,6 +1,7 @@
 """Streams give the batch answer however their input is cut and ordered, across restarts and crashes."""
 
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,7 +18,9 @@ from tillhouse.plans.merge import apply_delivery
 from tillhouse.plans.silver import open_silver
 from tillhouse.session import in_parallel
 from tillhouse.sources.lake import OnlyDeliveries
+from tillhouse.sources.tables import Table
 from tillhouse.streaming import alerts, ingest, runner, sales
+from tillhouse.streaming.live import start_live_flow
 
 MARKET = odd_market()
 WAVES = 3
@@ -78,21 +81,59 @@ def test_live_ingest_stores_each_row_once(spark, run_in_waves):
 
 
 def test_live_ingest_keeps_watching_a_folder_of_csv_files(spark, lake, tmp_path):
-    spec = TABLES["order_items"]
+    spec = TABLES["order_reviews"]
     folder = tmp_path / "live" / spec.source_file
     folder.mkdir(parents=True)
-    query = ingest.start_live_ingest(lake, spec.name, Landing(spark, str(tmp_path)).stream(spec), "100 milliseconds")
+    query = start_live_flow(lake, Landing(spark, str(tmp_path)), "100 milliseconds", bronze_only=True)
     try:
         for line_no in (1, 2):
             upload = tmp_path / f"{line_no}.csv"
-            header = ",".join([*spec.columns, "line_no", "arrived_at"])
-            upload.write_text(f'{header}\n"a\nb",1,p,s,1,2,{line_no},2023-12-01T00:15:00Z\n')
+            upload.write_bytes(f'review_id,line_no\r\n"a\r\nb",{line_no}\r\n'.encode())
             upload.rename(folder / upload.name)
             query.processAllAvailable()
     finally:
         query.stop()
-    found = rows_of(lake.bronze.read(spec.name), "order_id", "line_no", "batch_id")
-    assert found == [("a\nb", 1, LIVE), ("a\nb", 2, LIVE)]
+    found = rows_of(lake.bronze.read(spec.name), "review_id", "line_no", "batch_id")
+    assert found == [("a\r\nb", 1, LIVE), ("a\r\nb", 2, LIVE)]
+
+
+@pytest.mark.parametrize(
+    "job, most_reads",
+    [
+        (ingest.stream_cdc_orders, {}),
+        (sales.stream_category_sales, {"silver.counted_items": 1, "gold.category_sales": 1}),
+        (alerts.stream_order_payment_match, {"silver.created_orders": 1, "silver.payment_arrivals": 1}),
+        (alerts.stream_overdue_orders, {"silver.open_orders": 2}),
+        (
+            sales.stream_gold_product_performance,
+            {"silver.orders": 1, "silver.order_items": 1, "silver.order_reviews": 2, "gold.product_performance": 1},
+        ),
+    ],
+)
+def test_a_later_micro_batch_reads_little_that_is_stored(monkeypatch, spark, lake, tmp_path, job, most_reads):
+    data_dir, reads, read = tmp_path / "exports", [], Table.read
+    monkeypatch.setattr(Table, "read", lambda table, *it, **options: reads.append(table.name) or read(table, *it, **options))
+    for wave in (0, 1):
+        for name in TABLES:
+            (data_dir / f"raw_{name}.parquet").mkdir(parents=True, exist_ok=True)
+            pq.write_table(arrow_table(name, MARKET[name][wave::2]), data_dir / f"raw_{name}.parquet/{wave}.parquet")
+        reads.clear()
+        job(spark, str(data_dir), lake.root)
+    assert Counter(name for name in reads[:-1] if not name.startswith("streams.")) == most_reads
+
+
+def test_a_stream_probes_the_table_again_once_another_job_has_written_to_it(spark, lake, tmp_path):
+    def orders(*versions):
+        rows = [{"order_id": order_id, "line_no": line_no, "batch_id": LIVE} for order_id, line_no in versions]
+        return arrow_table("orders", rows)
+
+    (tmp_path / "raw_orders.parquet").mkdir()
+    pq.write_table(orders(("a", 1)), tmp_path / "raw_orders.parquet/1.parquet")
+    ingest.stream_cdc_orders(spark, str(tmp_path), lake.root)
+    apply_delivery(lake, "orders", spark.createDataFrame(orders(("a", 5), ("b", 2))))
+    pq.write_table(orders(("a", 3), ("b", 4)), tmp_path / "raw_orders.parquet/2.parquet")
+    ingest.stream_cdc_orders(spark, str(tmp_path), lake.root)
+    assert rows_of(lake.silver.read("orders"), "order_id", "line_no") == [("a", 5), ("b", 4)]
 
 
 def test_live_merge_sets_keyless_rows_aside(spark, lake, odd_dir, run_in_waves):

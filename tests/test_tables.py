@@ -148,7 +148,7 @@ def test_compaction_keeps_repeats_and_nulls_and_survives_a_stop(spark, lake, tab
 
     assert upkeep.compact(table, target_file_bytes=100) == (4, 4)
     assert upkeep.compact(table) == (4, 1)
-    assert len(table.read().inputFiles()) == 1
+    assert len(table.read().inputFiles()) == len(spark.table(table.name).inputFiles()) == 1
     assert upkeep.compact(table) == (1, 1)
     assert_holds(table, *rows)
     assert all(Path(folder.removeprefix("file:")).exists() for folder in upkeep.unused_folders(table))

@@ -14,8 +14,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tillhouse.catalogue import named_jobs
+from tillhouse.deliveries import LIVE
 from tillhouse.marketplace import TABLES
-from tillhouse.plans.bronze import load_batch
+from tillhouse.plans.bronze import load_batch, load_new_live_files
 from tillhouse.plans.gold import rebuild_gold
 from tillhouse.plans.merge import merge_live
 from tillhouse.plans.refresh import EVERY_BATCH, refresh
@@ -24,7 +25,7 @@ from tillhouse.plans.silver import rebuild_silver
 from tillhouse.plans.upkeep import compact_lake
 from tillhouse.quality.inventory import table_sizes
 from tillhouse.session import build_session
-from tillhouse.settings import declare, specs_from_dicts
+from tillhouse.settings import declare, fact_names, specs_from_dicts
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.tables import MissingTableError
@@ -98,7 +99,11 @@ def _load(args: Arguments) -> RunReport:
 
 
 def _follow(args: Arguments) -> None:
-    start_live_flow(_lake(args), _landing(args), args.every).awaitTermination()
+    lake, landing = _lake(args), _landing(args)
+    # Files that are already waiting are loaded first, so that a fault in them is explained without a stream's trace.
+    for name in fact_names(lake.specs):
+        load_new_live_files(lake.bronze.table(name), lake.specs[name], landing, landing.files(lake.specs[name], LIVE))
+    start_live_flow(lake, landing, args.every).awaitTermination()
 
 
 def _status(args: Arguments) -> None:

@@ -158,5 +158,6 @@ TABLES = declare(
         ),
         dedup_keys=("review_id",),
         merge_keys=("review_id",),
+        multi_line=True,
     ),
 )

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.deliveries import POSITION
 from tillhouse.operators.columns import all_present, column_named, stack
 from tillhouse.operators.joins import join_matching_nulls, with_keys_of
 from tillhouse.session import shuffle_partitions
+from tillhouse.settings import TableSpec
 
 # The column that says what a row does to its table, and its values.
 CHANGE = "_change"
@@ -24,18 +24,16 @@ def as_changes(inserted: DataFrame, deleted: DataFrame) -> DataFrame:
     return stack([inserted.withColumn(CHANGE, F.lit(INSERT)), deleted.withColumn(CHANGE, F.lit(DELETE))])
 
 
-def upserts(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], *, nulls_match: bool, keys_repeat: bool = False
-) -> DataFrame:
-    """The inserts and updates that bring `incoming` (one row per key) into `stored`, marked in `CHANGE`.
+def upserts(stored: DataFrame, incoming: DataFrame, spec: TableSpec, *, nulls_match: bool) -> DataFrame:
+    """The inserts and updates that bring `incoming` (one row per merge key) into `stored`, marked in `CHANGE`.
 
     An update replaces a row whole, nulls included. A row no newer than what is stored does nothing, so
     replays and late deliveries are harmless. Unless `nulls_match`, a key containing null updates nothing and
-    is inserted. If `keys_repeat`, there is one update for each stored row of the key.
+    is inserted. If merge keys can repeat, there is one update for each stored row of the key.
 
     Only the key and position columns of `stored` are read.
     """
-    position = F.struct(*POSITION)
+    keys, position = spec.merge_keys, F.struct(*spec.position)
     matches = (
         with_keys_of(stored, incoming, keys)
         .groupBy(*keys)
@@ -48,7 +46,7 @@ def upserts(
         .when(~can_match & (F.col("_newest") < position), INSERT)
     )
     changes = join_matching_nulls(incoming, matches, keys, "left").withColumn(CHANGE, change).dropna(subset=CHANGE)
-    if keys_repeat:
+    if spec.merge_keys_repeat:
         changes = repeat_rows(changes, F.when(F.col(CHANGE) == UPDATE, F.col("_matches")).otherwise(1), "_copy")
     return changes.select(*map(column_named, incoming.columns), CHANGE)
 

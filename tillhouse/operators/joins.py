@@ -4,20 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import quoted
 from tillhouse.operators.rules import apply_rules
+from tillhouse.session import shuffle_partitions
 from tillhouse.settings import Lookup, Rule
 
 BROADCAST_BYTES = 64 * 2**20
 
+# A key with more rows than this on one side of a many-to-many join is spread over several tasks.
+ROWS_PER_SHARE = 256
+
 
 def broadcast_if_small(table: DataFrame, known_bytes: int) -> DataFrame:
     """Ask for a broadcast only if the size that the caller has measured allows one, and the session does."""
-    turned_off = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return table if turned_off or known_bytes > BROADCAST_BYTES else F.broadcast(table)
+    return F.broadcast(table) if may_broadcast(table.sparkSession, known_bytes) else table
+
+
+def may_broadcast(spark: SparkSession, known_bytes: int) -> bool:
+    """Whether a table of this size is small enough to broadcast, and broadcasts are not turned off."""
+    return known_bytes <= BROADCAST_BYTES and not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -32,6 +40,26 @@ def look_up(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join with many rows per key on both sides, which are each read twice.
+
+    Adaptive execution splits a key by its input, but here it is the output that is large. So each side of a hot
+    key is cut into shares, and each two shares meet in a tile of their own. Other keys are not repeated.
+    """
+    tasks, sides = shuffle_partitions(left.sparkSession), {"_left": left, "_right": right}
+    shares = F.least(F.ceil(F.count("*") / ROWS_PER_SHARE), F.lit(tasks))
+    left_shares, right_shares = (rows.groupBy(*keys).agg(shares.alias(side)) for side, rows in sides.items())
+    hot = left_shares.join(right_shares, list(keys)).where("_left * _right > 1")
+
+    def tiled(own: str, other: str) -> DataFrame:
+        rows = look_up(sides[own], hot, keys).fillna(1, list(sides))
+        rows = rows.withColumn(own, F.pmod(F.xxhash64(*sides[own].columns), F.col(own)))
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return rows.repartition(tasks, *keys, *sides)
+
+    return tiled("_left", "_right").join(tiled("_right", "_left"), [*keys, *sides]).drop(*sides)
+
+
 def join_matching_nulls(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on `keys` with null equal to null, keeping the key columns of `rows`."""
     twins = {key: f"_other_{key}" for key in keys}

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import stack
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.joins import join_in_tiles, look_up
 from tillhouse.session import materialize, materialize_and_count, shuffle_partitions
 
 # An element in more sets than this is crowded.
@@ -114,7 +114,8 @@ def _add_held_back(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
     )
     held = crowded.where("held").selectExpr("id AS holder", "element")
     partners = crowded.selectExpr("id AS partner", "element", "held AS both_hold")
-    found = probes.join(held, "holder").join(partners, ["partner", "element"]).where("NOT both_hold OR holder = id_a")
+    asked = join_in_tiles(probes, held, ["holder"])
+    found = asked.join(partners, ["partner", "element"]).where("NOT both_hold OR holder = id_a")
     completed = pairs.join(found.groupBy("id_a", "id_b").count(), ["id_a", "id_b"], "left")
     return completed.withColumn("shared", F.col("shared") + F.zeroifnull("count"))
 

@@ -23,9 +23,9 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return numbered.where(F.col(rank) <= count)
 
 
-def latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def latest(rows: DataFrame, keys: Sequence[str], position: Sequence[str] = POSITION) -> DataFrame:
     """The last delivered row of each key, whole. Null is a key value like any other."""
-    return top_rows(rows, keys, [F.desc(name) for name in POSITION], 1, "_rank").drop("_rank")
+    return top_rows(rows, keys, [F.desc(name) for name in position], 1, "_rank").drop("_rank")
 
 
 def earliest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ one whose sources were rebuilt, is built in full.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,12 +18,13 @@ from tillhouse.operators.changes import CHANGE, DELETE, INSERT, as_changes
 from tillhouse.operators.columns import stack
 from tillhouse.operators.joins import with_keys_of
 from tillhouse.operators.summaries import Summary
+from tillhouse.operators.versions import latest
 from tillhouse.plans import gold
 from tillhouse.plans.runs import BUILT_FROM, Outcome, RunReport, leave_as_is, run_stage
 from tillhouse.plans.sales import scored_lines
 from tillhouse.plans.upkeep import tidy
-from tillhouse.session import temporary_copy
-from tillhouse.sources.lake import AtVersions, Lake, TableSource
+from tillhouse.session import in_parallel, temporary_copy
+from tillhouse.sources.lake import AtVersions, Lake, NamedTables, TableSource
 from tillhouse.sources.tables import Marks, Table
 
 LINE_SOURCES = ("orders", "order_items", "order_reviews")
@@ -55,9 +57,17 @@ def refresh_summary(lake: Lake, summary: Summary) -> Outcome:
         rows = summary.of(scored_lines(AtVersions(lake.silver, now)))
         return Outcome(rows=table.replace(rows, marks={BUILT_FROM: now}))
 
-    with temporary_copy(changed) as orders:
-        added = scored_lines(OnlyOrders(AtVersions(lake.silver, now), orders))
-        withdrawn = scored_lines(OnlyOrders(AtVersions(lake.silver, reflected), orders))
+    with temporary_copy(changed) as orders, ExitStack() as copies:
+        earlier = OnlyOrders(AtVersions(lake.silver, reflected), orders)
+
+        def then_and_now(name: str) -> tuple[DataFrame, DataFrame]:
+            """The changed orders' rows of a table at both versions, from a single scan of it."""
+            rows, spec = copies.enter_context(temporary_copy(earlier.read(name))), lake.specs[name]
+            changes = lake.silver.table(name).changes_between(reflected[name], now[name])
+            return rows, latest(stack([rows, changes]), spec.merge_keys, spec.position)
+
+        states = zip(*in_parallel(lake.spark, then_and_now, LINE_SOURCES))
+        withdrawn, added = (scored_lines(NamedTables(dict(zip(LINE_SOURCES, tables)))) for tables in states)
         counts = adjust_summary(table, summary, added, withdrawn, {BUILT_FROM: now})
     return Outcome(rows=table.snapshot().rows, counts=counts)
 
@@ -84,7 +94,7 @@ def changed_orders(lake: Lake, earlier: Mapping[str, int], later: Mapping[str, i
         touched.append(changes)
         if "order_id" not in keys:
             # Such a row can move to another order, which also changes the order that it left.
-            touched.append(with_keys_of(table.read(earlier[name]), changes, keys))
+            touched.append(with_keys_of(table.read(earlier[name]), changes.where(F.col(CHANGE) != INSERT), keys))
     return stack(rows.select("order_id") for rows in touched).dropna().distinct()
 
 

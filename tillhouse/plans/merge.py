@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping
+from contextlib import nullcontext
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.deliveries import LIVE, MERGED_AT
+from tillhouse.deliveries import MERGED_AT
 from tillhouse.operators.changes import DELETE, INSERT, UPDATE, upserts
 from tillhouse.operators.versions import latest
 from tillhouse.plans.runs import Outcome, RunReport, leave_as_is, run_stage
@@ -15,22 +17,25 @@ from tillhouse.plans.silver import SilverView
 from tillhouse.plans.upkeep import tidy
 from tillhouse.session import temporary_copy
 from tillhouse.settings import TableSpec, fact_names
-from tillhouse.sources.lake import Lake, TableSource
-from tillhouse.sources.tables import Marks, Table
+from tillhouse.sources.lake import BronzeSource, Lake
+from tillhouse.sources.tables import Table
 
-# The mark holding the ingestion time, in microseconds, of the newest live row merged so far.
-MERGED_UNTIL = "live_merged_until"
+# The mark listing the parts of Bronze, writes or files, whose live rows have been merged.
+MERGED_PARTS = "merged_parts"
+
+# The mark naming a stream whose state has the latest position of every stored key. Any other writer clears it.
+MIRRORED_BY = "mirrored_by"
 
 # What a merge reports for each table.
 MERGE_COUNTS = ("live_rows", "rows_before", "rows_updated", "rows_inserted", "rows_after")
 
 
-def merge_live(lake: Lake, bronze: TableSource | None = None, tables: Iterable[str] | None = None) -> RunReport:
+def merge_live(lake: Lake, bronze: BronzeSource | None = None, tables: Iterable[str] | None = None) -> RunReport:
     """Upsert the live rows of `bronze` (the lake's own by default) into the Silver facts (all by default).
 
     Live rows are cleaned like batch rows and reduced to the last one per merge key. Each then replaces every
     stored row of its key, or is inserted; a key containing null matches nothing. A missing Silver table is
-    created. Rows that an earlier merge has dealt with are not read again.
+    created. Files that an earlier merge has dealt with are not read again; no clock is involved in that.
     """
     silver = SilverView(bronze or lake.bronze, lake.specs, lake.silver)
     return run_stage(lake.spark, "merge", tables or fact_names(lake.specs), lambda name: _merge(lake, silver, name))
@@ -46,31 +51,18 @@ def apply_delivery(lake: Lake, name: str, rows: DataFrame) -> dict[str, int]:
     if reason := _why_not_mergeable(spec):
         raise ValueError(f"{name}: {reason}")
     cleaned = SilverView(lake.bronze, lake.specs, lake.silver).clean(name, rows)
-    return upsert(lake.silver.table(name), cleaned, spec.merge_keys, keys_repeat=spec.merge_keys_repeat)
+    return upsert(lake.silver.table(name), cleaned, spec)
 
 
-def upsert(
-    table: Table,
-    rows: DataFrame,
-    keys: Sequence[str],
-    *,
-    nulls_match: bool = True,
-    keys_repeat: bool = False,
-    marks: Marks | None = None,
-) -> dict[str, int]:
-    """Bring the latest of `rows` for each key into `table`, which is created if it is missing.
+def upsert(table: Table, rows: DataFrame, spec: TableSpec, marks: Mapping[str, Any] | None = None) -> dict[str, int]:
+    """Bring the latest of `rows` for each merge key into `table`, null matching null.
 
-    `tillhouse.operators.changes.upserts` explains the options. Returns the number of changes of each kind.
+    A missing table is created. Returns the number of changes of each kind.
     """
-    incoming = latest(rows, keys)
-    if not table.exists():
-        return {INSERT: table.replace(incoming, marks=marks), UPDATE: 0, DELETE: 0}
+    incoming = latest(rows, spec.merge_keys, spec.position)
     # With its size known, a small delivery is broadcast and the stored table is probed without a shuffle.
-    with temporary_copy(incoming) as delivery:
-        changes = upserts(table.read(), delivery, keys, nulls_match=nulls_match, keys_repeat=keys_repeat)
-        counts = table.apply(changes, keys, marks=marks)
-    tidy(table)
-    return counts
+    with temporary_copy(incoming) if table.exists() else nullcontext(incoming) as delivery:
+        return _store(table, delivery, spec, marks or {}, nulls_match=True)
 
 
 def _merge(lake: Lake, silver: SilverView, name: str) -> Outcome:
@@ -79,22 +71,35 @@ def _merge(lake: Lake, silver: SilverView, name: str) -> Outcome:
     counts = dict.fromkeys(MERGE_COUNTS, 0) | {"rows_before": before.rows, "rows_after": before.rows}
     if reason := _why_not_mergeable(spec):
         return leave_as_is(table, reason, counts)
-
-    live = silver.bronze.read(name).where(F.col("batch_id") == LIVE)
-    if MERGED_UNTIL in before.marks:
-        live = live.where(F.col("ingestion_timestamp") > F.timestamp_micros(F.lit(before.marks[MERGED_UNTIL])))
-    live_rows, newest = live.agg(F.count("*"), F.unix_micros(F.max("ingestion_timestamp"))).first()
-    if not live_rows:
+    live, parts = silver.bronze.live_rows(name, set(before.marks.get(MERGED_PARTS, ())))
+    if live is None:
         return leave_as_is(table, "no new live rows", counts)
 
-    cleaned = silver.clean(name, live).withColumn(MERGED_AT, F.current_timestamp())
-    marks = {MERGED_UNTIL: newest}
-    done = upsert(table, cleaned, spec.merge_keys, nulls_match=False, keys_repeat=spec.merge_keys_repeat, marks=marks)
+    seen = Observation()
+    cleaned = silver.clean(name, live.observe(seen, F.count("*").alias("live_rows")))
+    incoming = latest(cleaned, spec.merge_keys, spec.position).withColumn(MERGED_AT, F.current_timestamp())
+    # Spark drops the first observation from a plan that turns out empty, so a second one says whether it did.
+    left = Observation()
+    with temporary_copy(incoming.observe(left, F.count("*").alias("rows"))) as delivery:
+        if not left.get["rows"]:
+            return leave_as_is(table, "no new live rows", counts)
+        done = _store(table, delivery, spec, {MERGED_PARTS: parts}, nulls_match=False)
     after = table.snapshot().rows
-    counts |= {"live_rows": live_rows, "rows_updated": done[UPDATE], "rows_inserted": done[INSERT], "rows_after": after}
+    counts |= seen.get | {"rows_updated": done[UPDATE], "rows_inserted": done[INSERT], "rows_after": after}
     return Outcome(rows=after, counts=counts)
 
 
+def _store(
+    table: Table, delivery: DataFrame, spec: TableSpec, marks: Mapping[str, Any], *, nulls_match: bool
+) -> dict[str, int]:
+    if not table.exists():
+        return {INSERT: table.replace(delivery, marks=marks), UPDATE: 0, DELETE: 0}
+    changes = upserts(table.read(), delivery, spec, nulls_match=nulls_match)
+    counts = table.apply(changes, spec.merge_keys, marks={**marks, MIRRORED_BY: None})
+    tidy(table)
+    return counts
+
+
 def _why_not_mergeable(spec: TableSpec) -> str | None:
     if not spec.is_fact or spec.aggregation:
         return "only facts that are not aggregated take changes"

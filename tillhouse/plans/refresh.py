@@ -22,6 +22,7 @@ def refresh(lake: Lake, landing: Landing, batches: Iterable[str | int] = EVERY_B
     Every table notes what it was made from in the same step that publishes it, and is skipped while that still
     holds. So after a stop at any point, calling this again does exactly the remaining work, and a call with
     nothing new does none. New live rows alone rebuild nothing: Silver and Gold take just their changes.
+    A batch whose records have changed is replaced, and no other rows with it: only `load_batch` starts over.
     The run ends after the first stage in which a table fails.
     """
     report = RunReport()
@@ -57,8 +58,8 @@ def _load_if_complete(lake: Lake, landing: Landing, batch: str | int) -> RunRepo
     return RunReport(missing) if missing else load_batch(lake, landing, batch, only_changed=True)
 
 
-def _batches_behind(lake: Lake, name: str) -> list[str | None]:
-    """What a Silver table depends on: its settings, its loaded batch files, and the same for its lookup."""
+def _batches_behind(lake: Lake, name: str) -> list[str | int | None]:
+    """What a Silver table depends on: its settings, the records of its loaded batches, and the same for its lookup."""
     spec, marks = lake.specs.get(name), lake.bronze.table(name).snapshot().marks
-    own = [repr(spec), *(marks.get(batch_id) for batch_id in BATCHES)]
+    own = [repr(spec), *(marks.get(batch_id, {}).get("checksum") for batch_id in BATCHES)]
     return own + _batches_behind(lake, spec.lookup.table) if spec and spec.lookup else own

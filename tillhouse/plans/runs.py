@@ -99,7 +99,7 @@ def run_stage(spark: SparkSession, stage: str, tables: Iterable[str], work: Call
             outcome = work(table)
         except Exception as error:
             log.debug("%s %s raised", stage, table, exc_info=True)
-            outcome = Outcome(FAILED, message=f"{type(error).__name__}: {error}".splitlines()[0])
+            outcome = Outcome(FAILED, message=root_cause(error))
         log.log(outcome.log_level, "%s %s: %s", stage, table, outcome)
         return (stage, table), outcome
 
@@ -108,6 +108,13 @@ def run_stage(spark: SparkSession, stage: str, tables: Iterable[str], work: Call
     return report
 
 
+def root_cause(error: Exception) -> str:
+    """One line on what went wrong at bottom. An error from the JVM wraps that in several others."""
+    lines = f"{type(error).__name__}: {error}".splitlines()
+    causes = [line.partition(": ")[2] for line in lines if line.startswith(("Caused by: ", ": "))]
+    return causes[-1] if causes else lines[0]
+
+
 def leave_as_is(table: Table, reason: str, counts: Mapping[str, int] | None = None) -> Outcome:
     """Skip a table. It is still registered if the run that wrote it stopped just short of that."""
     if table.exists() and not table.is_registered():

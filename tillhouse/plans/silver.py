@@ -15,7 +15,7 @@ from tillhouse.plans.runs import BUILT_FROM, Outcome, RunReport, leave_as_is, ru
 from tillhouse.settings import Specs, build_order
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.files import FileSystem
-from tillhouse.sources.lake import Lake, TableSource
+from tillhouse.sources.lake import BronzeSource, Lake, TableSource
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class SilverView:
         rows = self.clean(name, rows)
         if spec.aggregation:
             rows = aggregate(rows, spec.aggregation, keep_position=bool(spec.dedup_keys))
-        return latest(rows, spec.dedup_keys) if spec.dedup_keys else rows
+        return latest(rows, spec.dedup_keys, spec.position) if spec.dedup_keys else rows
 
     def _is_stored(self, name: str) -> bool:
         return self.stored is not None and self.stored.has(name)
@@ -79,7 +79,7 @@ def rebuild_silver(
     return sum((run_stage(lake.spark, "silver", group, build) for group in build_order(wanted)), RunReport())
 
 
-def open_bronze(spark: SparkSession, data_dir: str, *, audited: bool = False) -> TableSource:
+def open_bronze(spark: SparkSession, data_dir: str, *, audited: bool = False) -> BronzeSource:
     """The Bronze tables at `data_dir`, which is the root of a lake or a folder of raw Parquet exports.
 
     Exports get their audit columns only if `audited`.

@@ -8,6 +8,7 @@ import math
 from collections import defaultdict
 from typing import NamedTuple
 
+from tillhouse.operators.joins import BROADCAST_BYTES
 from tillhouse.plans.runs import Outcome, RunReport, run_stage
 from tillhouse.session import in_parallel
 from tillhouse.sources.lake import Lake
@@ -70,13 +71,17 @@ def fold_changes(table: Table) -> None:
 
 
 def tidy(table: Table) -> None:
-    """Call after each small write; now and then it does whichever upkeep has become worth its cost."""
+    """Call after each small write; it does whichever upkeep has become worth its cost.
+
+    Changes whose keys are too many to broadcast are folded in at once, because every reader would have to shuffle
+    the whole table to lay them over it.
+    """
     current = table.snapshot()
-    if current.number % TIDY_EVERY_VERSIONS:
-        return
-    if current.changes and sum(write.rows for write in current.changes) >= FOLD_AT_SHARE * current.rows:
+    is_due = current.number % TIDY_EVERY_VERSIONS == 0
+    are_many = current.changes and sum(write.rows for write in current.changes) >= FOLD_AT_SHARE * current.rows
+    if current.replaced_bytes > BROADCAST_BYTES or (is_due and are_many):
         fold_changes(table)
-    else:
+    elif is_due:
         compact(table)
 
 

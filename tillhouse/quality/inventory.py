@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.deliveries import FIRST_BATCH
+from tillhouse.deliveries import FIRST_BATCH, MALFORMED_RECORD
 from tillhouse.functions.money import cents, in_currency, sum_or_zero
 from tillhouse.functions.parsing import read_amount
 from tillhouse.operators.columns import column_named, count_rows, labelled, named, stack
@@ -41,6 +41,20 @@ def source_summary(lake: Lake) -> DataFrame:
     return stack(map(summary, lake.specs.values()))
 
 
+def stored_columns(lake: Lake) -> DataFrame:
+    """Each delivered column of each Bronze table with its type, its filled and distinct values, and its maximum.
+
+    It shows at a glance what type inference has made of a new source.
+    """
+
+    def profile(name: str) -> DataFrame:
+        rows = lake.bronze.read(name).drop("ingestion_timestamp", "source_file", "batch_id", MALFORMED_RECORD)
+        entries = [F.struct(*named(_column_figures(*column))) for column in rows.dtypes]
+        return labelled(rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries")), table_name=name)
+
+    return stack(map(profile, lake.specs))
+
+
 def rows_per_delivery(lake: Lake) -> DataFrame:
     """The number of rows that each Bronze table holds of each delivery."""
     rows = stack(labelled(lake.bronze.read(name).select("batch_id"), table_name=name) for name in lake.specs)
@@ -63,6 +77,18 @@ def item_checksums(lake: Lake) -> DataFrame:
     return items.groupBy("batch_id", _arrival_date()).agg(*_line_counts(), price_total)
 
 
+def _column_figures(name: str, data_type: str) -> dict[str, Column]:
+    value, nothing = column_named(name), F.lit(None)
+    return {
+        "column_name": F.lit(name),
+        "stored_type": F.lit(data_type),
+        "filled_values": F.count(value),
+        "distinct_values": F.count_distinct(value),
+        "max_number": (F.max(value) if data_type in ("int", "bigint", "double") else nothing).cast("double"),
+        "max_time": (F.max(value) if data_type == "timestamp" else nothing).cast("timestamp"),
+    }
+
+
 def _arrival_date() -> Column:
     return F.to_date("arrived_at").alias("arrival_date")
 

@@ -57,7 +57,11 @@ class TableSpec:
     """A source table: its file, its raw column types, and how Silver is made from it.
 
     Dimensions come once, with the first batch; facts come with every delivery. `dedup_keys` say which rows
-    are versions of one record, `merge_keys` which stored rows a live change replaces.
+    are versions of one record, `merge_keys` which stored rows a live change replaces. Of two versions in one
+    delivery, the later is the one that is greater in the columns `order_by`, and then the one further down.
+
+    `multi_line` allows line breaks inside quoted CSV fields. With `infer_types`, columns that are not declared get
+    the narrowest type that fits all their values, at the cost of one more pass; otherwise they stay text.
     """
 
     name: str
@@ -69,6 +73,9 @@ class TableSpec:
     aggregation: Aggregation | None = None
     dedup_keys: tuple[str, ...] = ()
     merge_keys: tuple[str, ...] = ()
+    order_by: tuple[str, ...] = ()
+    multi_line: bool = False
+    infer_types: bool = False
 
     def __post_init__(self) -> None:
         if not self.name.isidentifier():
@@ -80,6 +87,11 @@ class TableSpec:
     def is_fact(self) -> bool:
         return self.kind == FACT
 
+    @property
+    def position(self) -> tuple[str, ...]:
+        """The columns that put the versions of a record in order."""
+        return ("batch_id", *self.order_by, "line_no")
+
     @property
     def merge_keys_repeat(self) -> bool:
         """Whether Silver can hold several rows with one merge key."""
@@ -125,7 +137,7 @@ def _spec_from_dict(name: str, fields: dict[str, Any]) -> TableSpec:
         fields["lookup"] = Lookup(**{**lookup, "on": _names(lookup["on"])})
     if aggregation := fields.get("aggregation"):
         fields["aggregation"] = Aggregation(_names(aggregation["group_by"]), aggregation["measures"])
-    for keys in ("dedup_keys", "merge_keys"):
+    for keys in ("dedup_keys", "merge_keys", "order_by"):
         fields[keys] = _names(fields.get(keys, ()))
     return TableSpec(name, **fields)
 

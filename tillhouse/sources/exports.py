@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.deliveries import FIRST_BATCH, LANDING_COLUMNS
+from tillhouse.deliveries import FIRST_BATCH, LANDING_COLUMNS, LIVE
 from tillhouse.marketplace import TABLES
-from tillhouse.operators.columns import schema_text
+from tillhouse.operators.columns import column_named, schema_text
 from tillhouse.session import prepare
 from tillhouse.settings import Specs, TableSpec
 from tillhouse.sources.files import MICRO_BATCH_BYTES, FileSystem, as_pattern
@@ -17,8 +19,9 @@ class Exports:
     """Tables stored as `<folder>/<prefix><name>.parquet`, each a file or a folder of files.
 
     Facts carry batch_id, line_no and arrived_at after their business columns; dimensions carry line_no.
-    A table whose columns are not declared is read as it is. Readers that store no rows turn `audited` off:
-    once a file's time has been asked for, Spark puts all file metadata in the scan even if nothing uses it.
+    A table whose columns are not declared is read as it is. If it has keys but no line_no, a hash of each row
+    stands in, so that the same version of a key always wins. Readers that store no rows turn `audited` off: once
+    a file's time has been asked for, Spark puts all file metadata in the scan even if nothing uses it.
     """
 
     def __init__(
@@ -31,18 +34,21 @@ class Exports:
 
     def raw(self, name: str) -> DataFrame:
         """The export's own columns."""
-        spec = self.specs.get(name)
-        reader = self.spark.read.schema(_export_schema(spec)) if spec and spec.columns else self.spark.read
-        return reader.parquet(self.path(name))
+        return self._reader(name).parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
         """The export with Bronze's audit columns; a row was ingested when its file was written."""
-        rows, spec = self.raw(name), self.specs.get(name)
-        audit = {"batch_id": F.lit(FIRST_BATCH)}
-        if self.audited:
-            audit["source_file"] = F.lit(spec.source_file if spec else f"{self.prefix}{name}.parquet")
-            audit["ingestion_timestamp"] = F.col("_metadata.file_modification_time")
-        return rows.withColumns({column: value for column, value in audit.items() if column not in rows.columns})
+        return self._as_bronze(name, self.raw(name))
+
+    def live_rows(self, name: str, known_parts: Collection[str]) -> tuple[DataFrame | None, list[str]]:
+        """The live rows of the files that are not among the known parts, None without any; and all files as parts."""
+        path, storage = self.path(name), FileSystem(self.spark, self.folder)
+        files = storage.data_files(path, nested=True)
+        new, parts = [file.path for file in files if file.stamp not in known_parts], [file.stamp for file in files]
+        if files and not new:
+            return None, parts
+        rows = self.raw(name) if len(new) == len(files) else self._reader(name).option("basePath", path).parquet(*new)
+        return self._as_bronze(name, rows).where(F.col("batch_id") == LIVE), parts
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The export as a stream with its declared schema, taking up each file once."""
@@ -55,6 +61,20 @@ class Exports:
     def path(self, name: str) -> str:
         return f"{self.folder}/{self.prefix}{name}.parquet"
 
+    def _reader(self, name: str) -> DataFrameReader:
+        spec = self.specs.get(name)
+        return self.spark.read.schema(_export_schema(spec)) if spec and spec.columns else self.spark.read
+
+    def _as_bronze(self, name: str, rows: DataFrame) -> DataFrame:
+        spec = self.specs.get(name)
+        audit = {"batch_id": F.lit(FIRST_BATCH)}
+        if self.audited:
+            audit["source_file"] = F.lit(spec.source_file if spec else f"{self.prefix}{name}.parquet")
+            audit["ingestion_timestamp"] = F.col("_metadata.file_modification_time")
+        if spec and (spec.dedup_keys or spec.merge_keys or spec.aggregation):
+            audit["line_no"] = F.xxhash64(F.to_json(F.struct(*map(column_named, rows.columns))))
+        return rows.withColumns({column: value for column, value in audit.items() if column not in rows.columns})
+
 
 def _export_schema(spec: TableSpec) -> str:
     delivery = {"batch_id": "string", **LANDING_COLUMNS} if spec.is_fact else {"line_no": LANDING_COLUMNS["line_no"]}

@@ -18,6 +18,15 @@ class FileInfo(NamedTuple):
     size: int
     modified_ms: int
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def stamp(self) -> str:
+        """Text that changes whenever the file may have."""
+        return f"{self.name} {self.size} {self.modified_ms}"
+
 
 def as_pattern(path: str) -> str:
     """A glob pattern that matches just `path`. A stream's source must be a pattern unless it is an existing folder."""
@@ -42,16 +51,18 @@ class FileSystem:
     def absolute(self, path: str) -> str:
         return self._files.makeQualified(self._path(path)).toString()
 
-    def data_files(self, path: str) -> list[FileInfo]:
+    def data_files(self, path: str, *, nested: bool = False) -> list[FileInfo]:
         """The file at `path`, or the files in the folder at `path` that Spark would read; none if it is absent."""
-        if not self.exists(path):
-            return []
-        found = (
-            FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
-            for status in self._files.listStatus(self._path(path))
-            if status.isFile()
-        )
-        return sorted(file for file in found if not file.path.rpartition("/")[2].startswith(("_", ".")))
+        found = []
+        for status in self._files.listStatus(self._path(path)) if self.exists(path) else ():
+            entry = FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
+            if entry.name.startswith(("_", ".")):
+                continue
+            if status.isFile():
+                found.append(entry)
+            elif nested:
+                found += self.data_files(entry.path, nested=True)
+        return sorted(found)
 
     def usage(self, folder: str) -> tuple[int, int]:
         """The number of files below a folder, and their total size in bytes."""
@@ -62,14 +73,15 @@ class FileSystem:
         """The paths that match a glob pattern."""
         return [status.getPath().toString() for status in self._files.globStatus(self._path(pattern)) or ()]
 
-    def first_line(self, path: str) -> str:
-        """The first line of a UTF-8 file, compressed or not; empty text if the file is empty."""
+    def first_filled_line(self, path: str) -> str:
+        """The first line that is not blank of a UTF-8 file, compressed or not; empty text if there is none."""
         file = self._path(path)
         codec = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings).getCodec(file)
         with closing(self._files.open(file)) as stream:
             unpacked = codec.createInputStream(stream) if codec else stream
             text = self._java("java.io.InputStreamReader")(unpacked, "UTF-8")
-            return self._java("java.io.BufferedReader")(text).readLine() or ""
+            lines = iter(self._java("java.io.BufferedReader")(text).readLine, None)
+            return next((line for line in lines if line.strip()), "")
 
     def read_text(self, path: str) -> str:
         with closing(self._files.open(self._path(path))) as stream:

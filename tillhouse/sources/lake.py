@@ -1,19 +1,21 @@
-"""The lake: Bronze, Silver, Gold, quarantine and model tables, and stream checkpoints, below one folder."""
+"""The lake: Bronze, Silver, Gold, quarantine and model tables, and what streams resume from, below one folder."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.deliveries import LIVE
 from tillhouse.marketplace import TABLES
 from tillhouse.session import prepare, scratch_folder
 from tillhouse.settings import Specs
 from tillhouse.sources.files import FileSystem
-from tillhouse.sources.tables import Gate, Table
+from tillhouse.sources.snapshots import scan
+from tillhouse.sources.tables import Gate, MissingTableError, Table
 
 LAKE_SETTING = "spark.tillhouse.lake"
 PREFIX_SETTING = "spark.tillhouse.databasePrefix"
@@ -27,6 +29,13 @@ class TableSource(Protocol):
     def read(self, name: str) -> DataFrame: ...
 
 
+class BronzeSource(TableSource, Protocol):
+    """Tables of delivered rows that can tell which of their live rows a reader has not had yet."""
+
+    def live_rows(self, name: str, known_parts: Collection[str]) -> tuple[DataFrame | None, list[str]]:
+        """The live rows outside the known parts, None if there is no other part; and the names of all parts."""
+
+
 class Layer:
     """The tables of one catalog database."""
 
@@ -53,6 +62,16 @@ class Layer:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def live_rows(self, name: str, known_parts: Collection[str]) -> tuple[DataFrame | None, list[str]]:
+        """See `BronzeSource`. The parts are the writes of live rows."""
+        table = self.table(name)
+        if not table.exists():
+            raise MissingTableError(f"{table.name} does not exist at {table.root}")
+        current = table.snapshot()
+        live = [write for write in current.writes if write.batch_id == LIVE and write.rows]
+        new = [write for write in live if write.id not in known_parts]
+        return scan(self._spark, table.root, new, current.columns) if new else None, [write.id for write in live]
+
     def versions(self, names: Iterable[str]) -> dict[str, int]:
         """The newest version number of each table, 0 for one that does not exist."""
         return {name: self.table(name).snapshot().number for name in names}
@@ -81,9 +100,9 @@ class Lake:
         self.files = FileSystem(spark, root)
         self.root = self.files.absolute(root)
         prefix = spark.conf.get(PREFIX_SETTING, "") if database_prefix is None else database_prefix
-        self.bronze, self.silver, self.gold, self.quarantine, self.models = (
+        self.bronze, self.silver, self.gold, self.quarantine, self.models, self.streams = (
             Layer(spark, self.files, prefix + name, f"{self.root}/{name}", gate)
-            for name in ("bronze", "silver", "gold", "quarantine", "models")
+            for name in ("bronze", "silver", "gold", "quarantine", "models", "streams")
         )
 
 
@@ -113,3 +132,16 @@ class AtVersions:
 
     def read(self, name: str) -> DataFrame:
         return self.layer.table(name).read(self.versions[name])
+
+
+@dataclass(frozen=True)
+class NamedTables:
+    """Any DataFrames by name."""
+
+    tables: Mapping[str, DataFrame]
+
+    def has(self, name: str) -> bool:
+        return name in self.tables
+
+    def read(self, name: str) -> DataFrame:
+        return self.tables[name]

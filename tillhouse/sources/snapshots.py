@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Hashable, Iterable
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import CHANGE, DELETE, INSERT
 from tillhouse.operators.columns import quoted, schema_text, stack
-from tillhouse.operators.joins import BROADCAST_BYTES, broadcast_if_small, join_matching_nulls
+from tillhouse.operators.joins import broadcast_if_small, join_matching_nulls, may_broadcast
 
 # Stored changes say what they do and in which version of the table they did it.
 CHANGE_COLUMNS = {CHANGE: "string", "_version": "int"}
@@ -85,14 +85,14 @@ class Snapshot:
         current = join_matching_nulls(images, replaced, self.keys, "left").where("_version >= coalesce(_since, 0)")
         return current.drop("_version", "_since")
 
-    def view_text(self, root: str) -> str:
+    def view_text(self, spark: SparkSession, root: str) -> str:
         """The same rows as `read`, without hidden columns, as a query that a catalog can hold."""
         shown = ", ".join(f"images.{quoted(name)}" for name in self.columns if name not in self.hidden_columns)
         rows = _scan_text(root, self.writes, self.columns)
         if not self.changes:
             return f"SELECT {shown} FROM ({rows}) images"
         keys = [quoted(key) for key in self.keys]
-        hint = "/*+ BROADCAST(replaced) */" if self.replaced_bytes <= BROADCAST_BYTES else ""
+        hint = "/*+ BROADCAST(replaced) */" if may_broadcast(spark, self.replaced_bytes) else ""
         return f"""
             WITH changes AS ({_scan_text(root, self.changes, self.columns | CHANGE_COLUMNS)})
             SELECT {hint} {shown}
@@ -110,25 +110,24 @@ def scan(spark: SparkSession, root: str, writes: Iterable[Write], columns: dict[
         spark.read.schema(schema_text(columns))
         .option("basePath", f"{root}/{folder}")
         .parquet(*(f"{root}/{write.path}" for write in group))
-        for folder, group in _by_folder(writes).items()
+        for folder, group in _grouped(writes, lambda write: write.folder).items()
     )
     return stack(scans).selectExpr(*map(quoted, columns))
 
 
 def _scan_text(root: str, writes: Iterable[Write], columns: dict[str, str]) -> str:
+    """`scan` as a query. It names the folder of each write, so that no file of another version is even listed."""
     selects = []
-    for folder, group in _by_folder(writes).items():
-        values = ", ".join(
-            quoted(name) if name in group[0].columns else f"CAST(NULL AS {data_type}) AS {quoted(name)}"
-            for name, data_type in columns.items()
-        )
-        ids = ", ".join(f"'{write.id}'" for write in group)
-        selects.append(f"SELECT {values} FROM parquet.{quoted(f'{root}/{folder}')} WHERE _write IN ({ids})")
+    for (_, batch_id), group in _grouped(writes, lambda write: (write.folder, write.batch_id)).items():
+        present = {name: quoted(name) for name in group[0].columns} | ({"batch_id": f"'{batch_id}'"} if batch_id else {})
+        values = (f"{present.get(name, f'CAST(NULL AS {kind})')} AS {quoted(name)}" for name, kind in columns.items())
+        paths = ",".join(write.path for write in group)
+        selects.append(f"SELECT {', '.join(values)} FROM parquet.{quoted(f'{root}/{{{paths}}}')}")
     return " UNION ALL ".join(selects)
 
 
-def _by_folder(writes: Iterable[Write]) -> dict[str, list[Write]]:
+def _grouped(writes: Iterable[Write], key: Callable[[Write], Hashable]) -> dict[Any, list[Write]]:
     groups = defaultdict(list)
     for write in writes:
-        groups[write.folder].append(write)
+        groups[key(write)].append(write)
     return groups

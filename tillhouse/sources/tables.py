@@ -23,7 +23,9 @@ from tillhouse.operators.columns import named
 from tillhouse.sources.files import FileSystem
 from tillhouse.sources.snapshots import Snapshot, Write, scan
 
-Marks = Mapping[str, Any]
+# A job's notes on its progress. Given as a function, they are asked for once the rows are written, and the
+# function may refuse the version by raising.
+Marks = Mapping[str, Any] | Callable[[], Mapping[str, Any]]
 
 # Called with a table's name and the version about to be published; it refuses the version by raising.
 Gate = Callable[[str, Snapshot], None]
@@ -148,6 +150,10 @@ class Table:
         self.publish(changed, marks)
         return counts
 
+    def note(self, marks: Marks) -> None:
+        """Publish a version that differs from the last only in these marks."""
+        self.publish(dataclasses.replace(self.snapshot(), step=[]), marks)
+
     def write(self, rows: DataFrame, batch_id: str | None = None, beside: Sequence[Write] = ()) -> Write:
         """Store rows without showing them yet, counting them on the way.
 
@@ -167,7 +173,8 @@ class Table:
 
     def publish(self, edited: Snapshot, marks: Marks | None = None) -> None:
         """Make an edited copy of the newest version the next one. Fails if another job got there first."""
-        snapshot = dataclasses.replace(edited, number=edited.number + 1, marks={**edited.marks, **(marks or {})})
+        notes = marks() if callable(marks) else marks or {}
+        snapshot = dataclasses.replace(edited, number=edited.number + 1, marks={**edited.marks, **notes})
         if self._gate:
             self._gate(self.name, snapshot)
         record = snapshot.to_json()
@@ -177,7 +184,7 @@ class Table:
 
     def register(self) -> None:
         """Point the catalog name at the newest version, without a moment in which the name is missing."""
-        query = self.snapshot().view_text(self.root)
+        query = self.snapshot().view_text(self.spark, self.root)
         if self.spark.catalog.tableExists(self.name):
             self.spark.sql(f"ALTER VIEW {self.name} AS {query}")
         else:
@@ -190,7 +197,7 @@ class Table:
         if not self.spark.catalog.tableExists(self.name):
             return False
         entry = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
-        return entry.get("view_text") == self.snapshot().view_text(self.root).strip()
+        return entry.get("view_text") == self.snapshot().view_text(self.spark, self.root).strip()
 
     def _record(self, number: int) -> str:
         return f"{self.root}/_versions/{number:010d}.json"

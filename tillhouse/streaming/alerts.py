@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.deliveries import POSITION
 from tillhouse.functions.dates import MICROS_PER_HOUR, micros_between, seconds_between
 from tillhouse.functions.parsing import read_amount
 from tillhouse.marketplace import ABANDONED_STATUSES
 from tillhouse.operators.changes import as_changes
 from tillhouse.operators.columns import stack
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.joins import join_in_tiles, look_up
 from tillhouse.operators.rules import apply_rules
-from tillhouse.plans.merge import upsert
 from tillhouse.plans.upkeep import tidy
-from tillhouse.session import in_parallel
+from tillhouse.session import in_parallel, temporary_copy
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.lake import Lake
+from tillhouse.streaming.latest import later_versions
 from tillhouse.streaming.runner import MicroBatch, combine, first_sightings, separate, start
 
 SETTLED_STATUSES = ("delivered", *ABANDONED_STATUSES)
-DEADLINE_COLUMNS = ("order_id", "order_status", "order_estimated_delivery_date", "order_delivered_customer_date")
+PROMISED = "order_estimated_delivery_date"
+DEADLINE_COLUMNS = ("order_id", "order_status", PROMISED, "order_delivered_customer_date")
 
 # A payment belongs to an order record if it arrives from this long before it to this long after it.
 EARLIEST_PAYMENT, LATEST_PAYMENT = -1 * MICROS_PER_HOUR, 48 * MICROS_PER_HOUR
@@ -35,27 +37,40 @@ def start_overdue_orders(lake: Lake, orders: DataFrame, interval: str | None = N
     """Keep gold.overdue_orders: the orders that are undelivered although their promised date is past.
 
     Time is the latest arrival seen so far. So an order turns overdue through the rows of others, and a replay
-    raises the same alerts as the first run. What the list depends on is kept per order in silver.order_deadlines.
+    raises the same alerts as the first run. A micro-batch reads silver.open_orders, the orders that are still
+    waiting for their delivery, and no others.
     """
-    deadlines, table = lake.silver.table("order_deadlines"), lake.gold.table("overdue_orders")
-    images = apply_rules(orders, lake.specs["orders"].rules).select(*DEADLINE_COLUMNS, *POSITION, "arrived_at")
+    waiting, table = lake.silver.table("open_orders"), lake.gold.table("overdue_orders")
+    spec = lake.specs["orders"]
+    streams = {
+        "orders": apply_rules(orders, spec.rules).select(*DEADLINE_COLUMNS, *spec.position),
+        # The clock is the latest version of a single record, whose position is the time of arrival.
+        "clock": orders.selectExpr("'' AS batch_id", "unix_micros(arrived_at) AS line_no"),
+    }
+    specs = {"orders": spec, "clock": replace(spec, merge_keys=("batch_id",), order_by=())}
 
     def update(batch: MicroBatch) -> None:
-        upsert(deadlines, batch.rows, ["order_id"])
-        latest_arrival = F.greatest(F.unix_micros(F.max("arrived_at")), F.lit(table.mark("clock")))
-        clock = batch.rows.agg(latest_arrival).first()[0]
-        now = F.timestamp_micros(F.lit(clock).cast("bigint"))
-        table.replace(overdue_orders(deadlines.read(), now), marks={"clock": clock})
+        with separate(lake, batch.rows) as changed:
+            still_open = [open_orders(changed["orders"])]
+            if waiting.exists():
+                still_open.append(waiting.read().join(changed["orders"], "order_id", "left_anti"))
+            clock = changed["clock"].agg(F.greatest(F.max("line_no"), F.lit(waiting.mark("clock")))).first()[0]
+            waiting.replace(stack(still_open), marks={"clock": clock})
+        table.replace(overdue_orders(waiting.read(), F.timestamp_micros(F.lit(clock).cast("bigint"))))
 
-    return start(lake, "overdue_orders", images, update, interval)
+    return start(lake, "overdue_orders", later_versions(streams, specs), update, interval)
 
 
-def overdue_orders(orders: DataFrame, now: Column) -> DataFrame:
-    """The Silver orders that were promised before `now` and are neither delivered nor abandoned."""
-    promised = F.col("order_estimated_delivery_date")
-    waiting = orders.where("order_id IS NOT NULL AND order_delivered_customer_date IS NULL")
-    overdue = waiting.where((promised < now) & ~F.col("order_status").isin(*SETTLED_STATUSES).eqNullSafe(True))
-    return overdue.select("order_id", "order_status", promised, F.datediff(now, promised).alias("days_overdue"))
+def open_orders(orders: DataFrame) -> DataFrame:
+    """The Silver orders that have a promised date and are neither delivered nor abandoned."""
+    is_settled = F.col("order_status").isin(*SETTLED_STATUSES).eqNullSafe(True)
+    waiting = orders.where(F.col("order_delivered_customer_date").isNull() & ~is_settled)
+    return waiting.select("order_id", "order_status", PROMISED).dropna(subset=["order_id", PROMISED])
+
+
+def overdue_orders(waiting: DataFrame, now: Column) -> DataFrame:
+    """The `open_orders` that were promised before `now`."""
+    return waiting.where(F.col(PROMISED) < now).withColumn("days_overdue", F.datediff(now, PROMISED))
 
 
 def start_payment_matching(
@@ -65,7 +80,7 @@ def start_payment_matching(
 
     An order without any is listed with null payment columns until one turns up. Spark's own outer join of two
     streams needs a watermark and would lose a payment that is delivered late, so the records seen so far are kept
-    in two Silver tables, and each micro-batch is joined with the other side's table.
+    in two Silver tables, and each micro-batch is joined with those of them that are near it in time.
     """
     table = lake.gold.table("order_payment_matches")
     streams = {
@@ -79,11 +94,15 @@ def start_payment_matching(
 
     def store_matches(batch: MicroBatch, new_orders: DataFrame, new_payments: DataFrame) -> None:
         if not table.exists():
-            table.replace(payment_matches(new_orders, new_payments, "left"), marks=batch.marks)
+            table.replace(_paid_or_not(new_orders, new_payments), marks=batch.marks)
         elif not batch.is_in(table):
-            earlier = [lake.silver.read(name) for name in streams]
-            changes = _match_changes(table.read(), *earlier, new_orders, new_payments)
-            table.apply(changes, MATCH_KEY, marks=batch.marks)
+            orders, payments = (lake.silver.read(name) for name in streams)
+            arrivals = new_orders.select("order_id", "ordered_at").union(new_payments.select("order_id", "paid_at"))
+            with (
+                temporary_copy(_near(orders, "ordered_at", arrivals)) as orders,
+                temporary_copy(_near(payments, "paid_at", arrivals)) as payments,
+            ):
+                table.apply(_match_changes(orders, payments, new_orders, new_payments), MATCH_KEY, marks=batch.marks)
             tidy(table)
 
     def match(batch: MicroBatch) -> None:
@@ -96,24 +115,14 @@ def start_payment_matching(
     return start(lake, "payment_matching", first_sightings(combine(streams)), match, interval)
 
 
-def payment_matches(orders: DataFrame, payments: DataFrame, how: str) -> DataFrame:
+def payment_matches(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Order records joined with the payment records that arrived in time for them.
 
-    Time is cut into slots as long as the allowed span and made part of the join key, so that even under one very
-    common order id a record meets only those of two slots.
+    Time is cut into slots as long as the allowed span and made part of the join key, so that a record meets only
+    those of two slots. A batch lands at one instant, so a very common order id is spread over tasks as well.
     """
-
-    def slot(time: str, shift: int = 0) -> Column:
-        return F.floor((F.unix_micros(time) + shift) / (LATEST_PAYMENT - EARLIEST_PAYMENT))
-
-    order_slots = F.sequence(slot("paid_at", -LATEST_PAYMENT), slot("paid_at", -EARLIEST_PAYMENT))
-    offers = payments.withColumn("offered_slot", F.explode(order_slots)).withColumnRenamed("order_id", "paid_order")
-    fits = [
-        F.col("order_id") == F.col("paid_order"),
-        slot("ordered_at") == F.col("offered_slot"),
-        micros_between("ordered_at", "paid_at").between(EARLIEST_PAYMENT, LATEST_PAYMENT),
-    ]
-    return orders.join(offers, fits, how).select(
+    matches = join_in_tiles(*_in_slots(orders, payments), ["order_id", "slot"])
+    return matches.where(micros_between("ordered_at", "paid_at").between(EARLIEST_PAYMENT, LATEST_PAYMENT)).select(
         "order_id",
         *MATCH_KEY,
         read_amount(F.col("payment_value")).alias("payment_value"),
@@ -141,11 +150,37 @@ def stream_order_payment_match(spark: SparkSession, data_dir: str, lake_dir: str
     return lake.gold.read("order_payment_matches")
 
 
-def _match_changes(
-    stored: DataFrame, orders: DataFrame, payments: DataFrame, new_orders: DataFrame, new_payments: DataFrame
-) -> DataFrame:
+def _in_slots(orders: DataFrame, payments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each order record with its `slot`, and each payment with every slot whose orders it may be in time for."""
+
+    def slot(time: str, shift: int = 0) -> Column:
+        return F.floor((F.unix_micros(time) + shift) / (LATEST_PAYMENT - EARLIEST_PAYMENT))
+
+    order_slots = F.sequence(slot("paid_at", -LATEST_PAYMENT), slot("paid_at", -EARLIEST_PAYMENT))
+    return orders.withColumn("slot", slot("ordered_at")), payments.withColumn("slot", F.explode(order_slots))
+
+
+def _near(stored: DataFrame, stored_time: str, new: DataFrame) -> DataFrame:
+    """The stored records of the orders in `new` (order_id, time), skipping files too early or late to matter."""
+    first, last = new.agg(*(F.unix_micros(end(new.columns[1])) for end in (F.min, F.max))).first()
+    if first is None:
+        return stored.limit(0)
+    reach = LATEST_PAYMENT - EARLIEST_PAYMENT
+    in_reach = F.col(stored_time).between(*(F.timestamp_micros(F.lit(end)) for end in (first - reach, last + reach)))
+    return look_up(stored.where(in_reach), new.select("order_id").distinct(), "order_id", "left_semi")
+
+
+def _unpaid(orders: DataFrame, matches: DataFrame) -> DataFrame:
+    return orders.select("order_id", *ORDER_RECORD).join(matches.select(*ORDER_RECORD).distinct(), ORDER_RECORD, "anti")
+
+
+def _paid_or_not(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    matches = payment_matches(orders, payments)
+    return stack([matches, _unpaid(orders, matches)])
+
+
+def _match_changes(orders: DataFrame, payments: DataFrame, new_orders: DataFrame, new_payments: DataFrame) -> DataFrame:
     """Rows to insert for all new pairs and unpaid new orders, and to delete for unpaid orders that are now paid."""
-    newly_paid = payment_matches(orders, new_payments, "inner")
-    inserted = stack([newly_paid, payment_matches(new_orders, stack([payments, new_payments]), "left")])
-    no_longer_unpaid = look_up(stored.where("payment_line IS NULL"), newly_paid, ORDER_RECORD, "left_semi")
-    return as_changes(inserted, deleted=no_longer_unpaid)
+    newly_paid = payment_matches(orders, new_payments)
+    inserted = stack([newly_paid, _paid_or_not(new_orders, stack([payments, new_payments]))])
+    return as_changes(inserted, deleted=_unpaid(newly_paid, payment_matches(orders, payments)).distinct())

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.deliveries import BATCHES, LIVE
-from tillhouse.operators.columns import all_present
+from tillhouse.operators.columns import all_present, stack
 from tillhouse.plans.bronze import with_audit_columns
 from tillhouse.plans.merge import apply_delivery
+from tillhouse.plans.silver import SilverView
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.lake import Lake, OnlyDeliveries
-from tillhouse.streaming.runner import MicroBatch, first_sightings, start
+from tillhouse.streaming.latest import Mirror
+from tillhouse.streaming.runner import MicroBatch, combine, first_sightings, separate, start
 
 
 def start_live_ingest(lake: Lake, name: str, records: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -28,17 +30,20 @@ def start_live_ingest(lake: Lake, name: str, records: DataFrame, interval: str |
 def start_live_merge(lake: Lake, name: str, records: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Upsert a fact's live records into silver.NAME; a record replaces only an earlier one, so replays do no harm.
 
-    Records whose key contains null could never be corrected, and go to quarantine.keyless_NAME instead.
+    The stream's state knows the stored keys, so a micro-batch reads nothing of the table. Records whose key contains
+    null could never be corrected, and go to quarantine.keyless_NAME instead.
     """
-    spec = lake.specs[name]
-    has_key = all_present(spec.merge_keys)
+    spec, has_key, keyless = lake.specs[name], all_present(lake.specs[name].merge_keys), f"keyless_{name}"
+    rows = with_audit_columns(records, spec, LIVE)
+    cleaned = SilverView(lake.bronze, lake.specs, lake.silver).clean(name, rows.where(has_key))
+    mirror = Mirror.of(lake, f"merge_{name}", {name: cleaned}, lake.specs)
 
     def upsert(batch: MicroBatch) -> None:
-        rows = with_audit_columns(batch.rows, spec, LIVE)
-        batch.append_once(lake.quarantine.table(f"keyless_{name}"), rows.where(~has_key))
-        apply_delivery(lake, name, rows.where(has_key))
+        with separate(lake, batch.rows) as changed:
+            batch.append_once(lake.quarantine.table(keyless), changed[keyless])
+            mirror.store(batch, name, changed[name])
 
-    return start(lake, f"merge_{name}", records, upsert, interval)
+    return start(lake, f"merge_{name}", stack([mirror.changes, combine({keyless: rows.where(~has_key)})]), upsert, interval)
 
 
 def start_distinct_payments(lake: Lake, payments: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -2,35 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.deliveries import LIVE
-from tillhouse.plans.bronze import with_audit_columns
+from tillhouse.operators.columns import labelled, stack
+from tillhouse.plans.bronze import load_new_live_files
 from tillhouse.plans.incremental import refresh_gold
 from tillhouse.plans.merge import merge_live
-from tillhouse.session import in_parallel
+from tillhouse.plans.runs import Outcome, run_stage
+from tillhouse.plans.upkeep import tidy
 from tillhouse.settings import fact_names
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.landing import Landing
-from tillhouse.streaming.runner import MicroBatch, combine, separate, start
+from tillhouse.streaming.runner import MicroBatch, start
 
 
-def start_live_flow(lake: Lake, landing: Landing, interval: str | None = None) -> StreamingQuery:
+def start_live_flow(
+    lake: Lake, landing: Landing, interval: str | None = None, *, bronze_only: bool = False
+) -> StreamingQuery:
     """Append each new live file to Bronze, merge it into Silver, and bring the five Gold tables up to date.
 
-    The batches must have been brought to Silver first. Use this instead of loading 'live' as a batch, not beside
-    it: the two do not know of each other's progress, and Bronze would get the files twice.
+    The batches must have been brought to Silver first. The files are read exactly as a load of 'live' reads them,
+    and the two share their progress, so either may follow the other. Only a new file name starts a micro-batch.
     """
-    uploads = {name: landing.stream(lake.specs[name]) for name in fact_names(lake.specs)}
+    uploads = stack(labelled(landing.uploads(lake.specs[name]), table=name) for name in fact_names(lake.specs))
 
-    def append(batch: MicroBatch, name: str, records: DataFrame) -> None:
-        batch.append_once(lake.bronze.table(name), with_audit_columns(records, lake.specs[name], LIVE), LIVE)
+    def load(name: str) -> Outcome:
+        table, spec = lake.bronze.table(name), lake.specs[name]
+        outcome = load_new_live_files(table, spec, landing, landing.files(spec, LIVE))
+        tidy(table)
+        return outcome
 
     def carry(batch: MicroBatch) -> None:
-        with separate(lake, batch.rows) as arrived:
-            in_parallel(lake.spark, lambda name: append(batch, name, arrived[name]), arrived)
-        merge_live(lake).raise_on_failure()
-        refresh_gold(lake).raise_on_failure()
+        arrived = sorted(name for (name,) in batch.rows.select("table").distinct().collect())
+        run_stage(lake.spark, f"load {LIVE}", arrived, load).raise_on_failure()
+        if not bronze_only:
+            merge_live(lake).raise_on_failure()
+            refresh_gold(lake).raise_on_failure()
 
-    return start(lake, "live_flow", combine(uploads), carry, interval)
+    return start(lake, "live_uploads", uploads, carry, interval)

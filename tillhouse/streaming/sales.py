@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.deliveries import POSITION
 from tillhouse.functions.money import cents, in_currency
 from tillhouse.functions.parsing import read_time
 from tillhouse.marketplace import ITEM_KEY
@@ -18,14 +17,14 @@ from tillhouse.operators.summaries import Summary
 from tillhouse.operators.versions import latest
 from tillhouse.plans.gold import PRODUCT_PERFORMANCE
 from tillhouse.plans.incremental import LINE_SOURCES, adjust_summary, refresh_summary
-from tillhouse.plans.merge import apply_delivery, upsert
 from tillhouse.plans.runs import BUILT_FROM
 from tillhouse.plans.sales import with_category, with_details
-from tillhouse.plans.silver import open_silver
+from tillhouse.plans.silver import SilverView, open_silver
 from tillhouse.session import in_parallel
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.lake import Lake, TableSource
-from tillhouse.streaming.runner import MicroBatch, combine, first_sightings, separate, start
+from tillhouse.streaming.latest import Mirror
+from tillhouse.streaming.runner import MicroBatch, first_sightings, separate, start
 
 HOURLY_ORDERS = Summary(
     "hourly_orders",
@@ -68,11 +67,14 @@ def start_category_sales(
     the row arrived. A correction withdraws exactly that, also from another group.
     """
     counted, table = lake.silver.table("counted_items"), lake.gold.table(CATEGORY_SALES.name)
-    cleaned = apply_rules(items, lake.specs["order_items"].rules)
+    spec = lake.specs["order_items"]
+    needed = apply_rules(items, spec.rules).select(*ITEM_KEY, "product_id", "seller_id", "price", *spec.position)
+    mirror = Mirror.of(lake, CATEGORY_SALES.name, {"counted_items": needed}, {"counted_items": spec})
 
     def update(batch: MicroBatch) -> None:
-        placed = with_details(with_category(batch.rows, dimensions), dimensions, "seller", "state")
-        upsert(counted, placed.select(*ITEM_KEY, *CATEGORY_SALES.keys, "price", *POSITION), ITEM_KEY)
+        with separate(lake, batch.rows) as arrived:
+            placed = with_details(with_category(arrived["counted_items"], dimensions), dimensions, "seller", "state")
+            mirror.store(batch, "counted_items", placed.drop("product_id", "seller_id"))
         reflected, now = table.mark(BUILT_FROM), counted.snapshot().number
         changed = counted.changes_between(reflected, now) if reflected else None
         if changed is None:
@@ -81,8 +83,7 @@ def start_category_sales(
             withdrawn = with_keys_of(counted.read(reflected), changed, ITEM_KEY)
             adjust_summary(table, CATEGORY_SALES, latest(changed, ITEM_KEY), withdrawn, {BUILT_FROM: now})
 
-    needed = cleaned.select(*ITEM_KEY, "product_id", "seller_id", "price", *POSITION)
-    return start(lake, CATEGORY_SALES.name, needed, update, interval)
+    return start(lake, CATEGORY_SALES.name, mirror.changes, update, interval)
 
 
 def start_gold_summaries(
@@ -92,14 +93,16 @@ def start_gold_summaries(
 
     An item counts from the moment that both it and its order have arrived, in either sequence.
     """
-    summaries = list(summaries)
+    summaries, silver = list(summaries), SilverView(lake.bronze, lake.specs, lake.silver)
+    cleaned = {name: silver.clean(name, rows) for name, rows in streams.items()}
+    mirror = Mirror.of(lake, "gold_summaries", cleaned, lake.specs)
 
     def update(batch: MicroBatch) -> None:
         with separate(lake, batch.rows) as arrived:
-            in_parallel(lake.spark, lambda name: apply_delivery(lake, name, arrived[name]), arrived)
+            in_parallel(lake.spark, lambda name: mirror.store(batch, name, arrived[name]), arrived)
         in_parallel(lake.spark, lambda summary: refresh_summary(lake, summary), summaries)
 
-    return start(lake, "gold_summaries", combine(streams), update, interval)
+    return start(lake, "gold_summaries", mirror.changes, update, interval)
 
 
 def stream_hourly_orders(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
