@@ -24,6 +24,7 @@ from tillhouse.deliveries import BATCHES, LIVE
 from tillhouse.jobs.merge import cdc_change_feed
 from tillhouse.jobs.silver import business_view, silver_products
 from tillhouse.plans.merge import MERGED_PARTS
+from tillhouse.plans.rollback import withdraw_delivery
 from tillhouse.quality.keys import quality_repeated_keys
 from tillhouse.reports.delivery import open_order_backlog
 from tillhouse.session import in_parallel
@@ -114,6 +115,16 @@ def test_file_times_change_no_row_and_a_corrected_first_batch_keeps_the_later_ro
     assert rows_of(lake.gold.read("fact_order_items"), "price") == [(10,), (20,), (30,)]
 
 
+def test_a_withdrawn_delivery_gives_way_to_earlier_rows_and_stays_out(spark, lake, tmp_path):
+    sent = [(1, "10", "batch_1"), (1, "99", "batch_2"), (2, "99", "batch_2"), (3, "30", "batch_3")]
+    items = [dict(zip(("order_item_id", "price", "batch_id"), row), order_id="a") for row in sent]
+    landing = Landing(spark, write_landing(tmp_path / "landing", orders=[{"order_id": "a"}], order_items=items))
+    assert refresh(lake, landing, [1, 2, 3]).succeeded
+    assert withdraw_delivery(lake, 2).outcomes["withdraw batch_2", "order_items"].rows == 2
+    assert refresh(lake, landing, [1, 2, 3]).succeeded
+    assert rows_of(spark.table("gold.fact_order_items"), "order_item_id", "price") == [(1, 10), (3, 30)]
+
+
 def test_an_incomplete_batch_is_not_loaded_at_all(spark, lake, tmp_path):
     write_landing(tmp_path, BATCHES[:1])
     (tmp_path / "raw/batch_2").mkdir()

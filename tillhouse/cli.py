@@ -20,6 +20,7 @@ from tillhouse.plans.bronze import load_batch, load_new_live_files
 from tillhouse.plans.gold import rebuild_gold
 from tillhouse.plans.merge import merge_live
 from tillhouse.plans.refresh import EVERY_BATCH, refresh
+from tillhouse.plans.rollback import withdraw_delivery
 from tillhouse.plans.runs import RunReport
 from tillhouse.plans.silver import rebuild_silver
 from tillhouse.plans.upkeep import compact_lake
@@ -73,6 +74,9 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "load one delivery into Bronze; batch 1 starts over")
     load.add_argument("batch", nargs="?", default="1", choices=BATCH_NAMES)
 
+    withdraw = command("withdraw", _withdraw, "take a faulty delivery out of the Bronze, Silver and Gold facts")
+    withdraw.add_argument("batch", choices=BATCH_NAMES)
+
     command("silver", lambda args: rebuild_silver(_lake(args)), "rebuild Silver from Bronze")
     command("merge", lambda args: merge_live(_lake(args)), "merge the live rows of Bronze into Silver")
     command("gold", lambda args: rebuild_gold(_lake(args)), "rebuild Gold from Silver")
@@ -98,6 +102,10 @@ def _load(args: Arguments) -> RunReport:
     return load_batch(_lake(args), _landing(args), args.batch)
 
 
+def _withdraw(args: Arguments) -> RunReport:
+    return withdraw_delivery(_lake(args), args.batch)
+
+
 def _follow(args: Arguments) -> None:
     lake, landing = _lake(args), _landing(args)
     # Files that are already waiting are loaded first, so that a fault in them is explained without a stream's trace.
