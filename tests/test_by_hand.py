@@ -11,6 +11,7 @@ from tillhouse.quality.orders import late_arrival_report
 from tillhouse.reports.customers import customer_rfm_scores
 from tillhouse.reports.products import product_abc_classes
 from tillhouse.reports.sellers import seller_rolling_scorecard
+from tillhouse.reports.settlement import seller_monthly_settlement
 
 ITEM_HEADER = "order_id,order_item_id,product_id,seller_id,price,freight_value"
 
@@ -52,10 +53,10 @@ def test_the_first_of_a_repeated_column_counts_and_the_rest_are_extra(spark, tmp
 
 
 def test_one_value_beyond_a_type_widens_it_and_rejected_lines_do_not(spark, tmp_path):
-    lines = ["a,b,c,d,e,f", "1,1,1,2023-01-01,2023-02-28,", "2147483647,2147483648,9223372036854775808,,2023-02-29,", "x"]
-    found = rows_of(csv_infer_column_types(spark, staged(tmp_path, lines)), "position", "filled_values", "inferred_type")
+    lines = ["a,b,c,d,e,f", "1,1,1,2023-01-01,2023-02-28,", "2147483647,2147483648,9223372036854775808,,2023-02-29,"]
+    found = rows_of(csv_infer_column_types(spark, staged(tmp_path, [*lines, "x"])))
     types = [(2, "int"), (2, "bigint"), (2, "double"), (1, "timestamp"), (2, "string"), (0, "string")]
-    assert [row[1:] for row in found] == types
+    assert [row[3:] for row in found] == types
 
 
 def test_case_padding_and_repeats_in_a_header_are_no_drift(spark, tmp_path):
@@ -148,9 +149,25 @@ def test_a_class_ends_once_earlier_products_hold_exactly_its_share(spark, tmp_pa
 def test_the_scorecard_looks_back_89_days_and_not_90(spark, tmp_path):
     lines = [("s", "2023-01-01 00:00:00", "1"), ("s", "2023-03-31 23:59:59", "10"), ("s", "2023-04-01", "100")]
     reviews = table("review_id order_id review_score", ("x", "0", "1"), ("y", "0", "2"), ("z", "1", "5"))
-    data_dir = write_exports(tmp_path, order_reviews=reviews, **sold("seller_id order_purchase_timestamp price", *lines))
+    sales = sold("seller_id order_purchase_timestamp price", *lines)
+    data_dir = write_exports(tmp_path, order_reviews=reviews, **sales)
     assert [row[2:] for row in rows_of(seller_rolling_scorecard(spark, data_dir))] == [
         (1, 1.0, None, 1.5),
         (2, 11.0, None, 3.25),
         (2, 110.0, None, 5.0),
     ]
+
+
+def test_leftover_cents_go_to_the_largest_remainders_and_then_to_the_first_sellers(spark, tmp_path):
+    items = [("uneven", 1, "a", "1"), ("uneven", 2, "b", "2"), ("uneven", 3, "c", "-5")]
+    items += [("refund", 1, None, "0"), ("refund", 2, "y", "x"), ("refund", 3, "z", "-1")]
+    payments = [("uneven", "9"), ("uneven", "1"), ("refund", "-2"), ("bare", "7")]
+    data_dir = write_exports(
+        tmp_path,
+        orders=table("order_id", ["uneven"], ["refund"], ["bare"]),
+        order_items=table("order_id order_item_id seller_id price", *items),
+        order_payments=table("order_id payment_value", *payments),
+    )
+    found = rows_of(seller_monthly_settlement(spark, data_dir), "seller_id", "received")
+    assert found == [(None, -0.66), ("a", 0.33), ("b", 0.67), ("c", 0), ("y", -0.67), ("z", -0.67)]
+    assert rows_of(spark.table("quarantine.unassigned_payments"), "order_id") == [("bare",)]
