@@ -10,7 +10,7 @@ import pytest
 from tests.market import odd_market
 from tests.support import records, rows_of, stated, write_exports
 from tillhouse import Lake
-from tillhouse.learning import anomalies, delivery, demand, recommendations, segments, sentiment
+from tillhouse.learning import anomalies, churn, delivery, demand, recommendations, segments, sentiment
 from tillhouse.plans.silver import open_silver
 
 TRAINING_END = datetime(2023, 7, 1)
@@ -137,6 +137,22 @@ def test_every_customer_gets_ten_new_products_or_all_that_remain(spark, odd_dir)
         assert len(set(lists[customer]) & catalogue - owned) == len(lists[customer]) == min(10, len(catalogue - owned))
 
 
+def test_churn_risks_rank_customers_and_beat_a_constant(spark, large_dir):
+    risks = churn.customer_churn_risk(spark, large_dir)
+    found = risks.toArrow().to_pandas()
+    assert area_under_roc(risks, "churned", "risk") > 0.72
+    assert ((found.risk - found.churned) ** 2).mean() < 0.9 * found.churned.var(ddof=0)
+
+
+def test_later_orders_decide_who_churned_but_not_the_risk(spark, tmp_path):
+    days = {"left": "2024-01-01", "quiet": None, "stayed": "2023-07-01", None: "2023-01-01"}
+    bought = [(customer, day) for customer, later in days.items() for day in ("2022-05-01", "2023-06-30", later)]
+    orders = [{"order_id": str(it), "customer_id": it[0], "order_purchase_timestamp": it[1]} for it in bought]
+    found = rows_of(churn.customer_churn_risk(spark, write_exports(tmp_path, orders=orders)))
+    assert [row[:3] for row in found] == [("left", 2, 1), ("quiet", 2, 1), ("stayed", 2, 0)]
+    assert len({risk for *_, risk in found}) == 1
+
+
 def test_segments_are_tight_and_can_place_new_customers(spark, lake, large_dir):
     found = segments.customer_segments(spark, large_dir, lake.root).toArrow().to_pandas()
     points = np.log1p(found[list(segments.MEASURES)].clip(lower=0))

@@ -9,13 +9,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.geo import distance_km
 from tillhouse.learning import TRAINING_END
+from tillhouse.learning.linear import fit_linear, linear_score, logistic
 from tillhouse.operators.columns import named, stack
 from tillhouse.operators.joins import look_up
 from tillhouse.plans import sales
@@ -52,7 +51,7 @@ class Target:
     from_score: Callable[[Column], Column]
 
 
-LATENESS = Target("was_late", "binomial", lambda score: 1 / (1 + F.exp(-score)))
+LATENESS = Target("was_late", "binomial", logistic)
 
 # On a log scale the fit aims at the typical delivery, not at the few very slow ones.
 DURATION = Target("pace", "gaussian", lambda score: F.greatest(F.sinh(score) * USUAL_DAYS, F.lit(0.0)))
@@ -101,21 +100,14 @@ def train_delivery_model(delivered: DataFrame, target: Target, model: Table) ->
         .agg(F.sum(F.col("pace") - usual_pace).alias("excess"), F.count("*").alias("shipments"))
     )
     orders = _order_features(delivered, records, own_excess=F.col("pace") - usual_pace)
-    examples = orders.select(F.col(target.label).cast("double").alias("label"), F.array(*FEATURES).alias("x")).dropna()
-    # Two neutral examples keep the fit defined when there is no history, or no late order in it.
-    prior = delivered.sparkSession.range(2, numPartitions=1).select("id", F.array_repeat(F.lit(0.0), len(FEATURES)))
-    training = materialize(examples.union(prior)).withColumn("features", array_to_vector(F.col("x")))
-    fitted = GeneralizedLinearRegression(family=target.family, regParam=1e-6, tol=1e-3).fit(training)
-    weights = dict(zip(FEATURES, map(float, fitted.coefficients)))
-    model.replace(records, marks={"intercept": fitted.intercept, "weights": weights})
+    model.replace(records, marks=fit_linear(orders, target.label, FEATURES, target.family))
 
 
 def predict_delivery(shipments: DataFrame, target: Target, model: Table) -> DataFrame:
     """One row per order with the stored model's `prediction`, which uses nothing that is unknown at purchase."""
     stored = model.snapshot()
-    terms = (F.col(name) * weight for name, weight in stored.marks["weights"].items())
     orders = _order_features(shipments, model.read(stored.number))
-    return orders.withColumn("prediction", target.from_score(sum(terms, F.lit(stored.marks["intercept"]))))
+    return orders.withColumn("prediction", target.from_score(linear_score(stored.marks)))
 
 
 def _learn_and_predict(spark: SparkSession, data_dir: str, model: Table, target: Target) -> DataFrame:

@@ -81,8 +81,8 @@ def _rules(lines: DataFrame) -> DataFrame:
     with those in a window around it. Every line of every basket takes part, and the work is linear in the lines.
     """
     baskets = running_totals(lines.select("order_id", "product"), ["order_id"], ["product"], {"place": F.lit(1)})
-    following = F.explode(F.sequence(F.col("place") + 1, F.least(F.col("place") + CONTEXT, "place_total")))
-    contexts = baskets.where("place < place_total").select("order_id", F.col("product").alias("a"), following.alias("place"))
+    following = F.expr(f"explode(sequence(place + 1, least(place + {CONTEXT}, place_total))) AS place")
+    contexts = baskets.where("place < place_total").select("order_id", F.col("product").alias("a"), following)
     pairs = contexts.join(baskets, ["order_id", "place"]).groupBy("a", F.col("product").alias("b")).count()
     sizes = lines.groupBy("product").agg(F.count("*").alias("size"))
     supported = pairs.where(F.col("count") >= LEAST_SUPPORT)
