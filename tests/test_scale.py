@@ -90,7 +90,8 @@ def test_a_merge_too_large_to_broadcast_leaves_a_table_that_is_read_by_a_plain_s
 def test_the_payment_matches_of_one_order_spread_over_the_tasks(spark):
     records = spark.range(1500).selectExpr("if(id < 1400, 'hot', string(id))", "'batch_1'", "id", "timestamp'2023'")
     orders = records.toDF("order_id", "order_batch", "order_line", "ordered_at")
-    payments = records.toDF("order_id", "payment_batch", "payment_line", "paid_at").withColumn("payment_value", F.lit(""))
+    valued = records.selectExpr("*", "'1.50'")
+    payments = valued.toDF("order_id", "payment_batch", "payment_line", "paid_at", "payment_value")
     sizes = [size for _, size in payment_matches(orders, payments).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1400**2 + 100 and max(sizes) < sum(sizes) / 3
 

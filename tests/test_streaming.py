@@ -112,7 +112,12 @@ def test_live_ingest_keeps_watching_a_folder_of_csv_files(spark, lake, tmp_path)
 )
 def test_a_later_micro_batch_reads_little_that_is_stored(monkeypatch, spark, lake, tmp_path, job, most_reads):
     data_dir, reads, read = tmp_path / "exports", [], Table.read
-    monkeypatch.setattr(Table, "read", lambda table, *it, **options: reads.append(table.name) or read(table, *it, **options))
+
+    def counted_read(table, *version, **options):
+        reads.append(table.name)
+        return read(table, *version, **options)
+
+    monkeypatch.setattr(Table, "read", counted_read)
     for wave in (0, 1):
         for name in TABLES:
             (data_dir / f"raw_{name}.parquet").mkdir(parents=True, exist_ok=True)

@@ -119,7 +119,9 @@ def _scan_text(root: str, writes: Iterable[Write], columns: dict[str, str]) -> s
     """`scan` as a query. It names the folder of each write, so that no file of another version is even listed."""
     selects = []
     for (_, batch_id), group in _grouped(writes, lambda write: (write.folder, write.batch_id)).items():
-        present = {name: quoted(name) for name in group[0].columns} | ({"batch_id": f"'{batch_id}'"} if batch_id else {})
+        present = {name: quoted(name) for name in group[0].columns}
+        if batch_id:
+            present["batch_id"] = f"'{batch_id}'"
         values = (f"{present.get(name, f'CAST(NULL AS {kind})')} AS {quoted(name)}" for name, kind in columns.items())
         paths = ",".join(write.path for write in group)
         selects.append(f"SELECT {', '.join(values)} FROM parquet.{quoted(f'{root}/{{{paths}}}')}")

@@ -43,7 +43,8 @@ def start_live_merge(lake: Lake, name: str, records: DataFrame, interval: str |
             batch.append_once(lake.quarantine.table(keyless), changed[keyless])
             mirror.store(batch, name, changed[name])
 
-    return start(lake, f"merge_{name}", stack([mirror.changes, combine({keyless: rows.where(~has_key)})]), upsert, interval)
+    both = stack([mirror.changes, combine({keyless: rows.where(~has_key)})])
+    return start(lake, f"merge_{name}", both, upsert, interval)
 
 
 def start_distinct_payments(lake: Lake, payments: DataFrame, interval: str | None = None) -> StreamingQuery:
