@@ -93,7 +93,7 @@ def first_similar(texts):
 
 def table(rows):
     """Documents from (doc_id, text) or (doc_id, text, source)."""
-    full = [(doc_id, text, text and "en", *(rest or ["web"]), text and len(text) or None) for doc_id, text, *rest in rows]
+    full = [(key, text, text and "en", *(source or ["web"]), len(text or "") or None) for key, text, *source in rows]
     return pa.Table.from_pylist([dict(zip(SCHEMA.names, row)) for row in full], SCHEMA)
 
 
@@ -109,7 +109,8 @@ def write_corpus(folder, rows, labels=()):
     """Write `documents`, and `labels` from (doc_id, quality)."""
     pq.write_table(table(rows), folder / "documents.parquet")
     schema = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, it)) for it in labels], schema), folder / "labels.parquet")
+    labelled = pa.Table.from_pylist([dict(zip(schema.names, label)) for label in labels], schema)
+    pq.write_table(labelled, folder / "labels.parquet")
     return str(folder)
 
 

@@ -36,7 +36,8 @@ def test_every_place_of_a_common_notice_is_found(spark, tmp_path, sample_dir):
     assert [found[at][1:6] for at in range(len(texts))] == [common_notices(text) for text in texts]
     for row in found.values():
         labels = row.labels.split(",")
-        assert labels == sorted(set(labels)) and set(row.base_labels.split(",")) <= {*labels, ""} and 0 <= row.score <= 1
+        assert labels == sorted(set(labels)) and set(row.base_labels.split(",")) <= {*labels, ""}
+        assert 0 <= row.score <= 1
 
 
 def test_tags_and_notices_are_read_as_expressions(spark):
@@ -59,10 +60,11 @@ def test_tags_and_notices_are_read_as_expressions(spark):
 
 
 def test_with_binds_before_and_before_or():
-    assert " ".join(to_postfix("a OR b AND c WITH d OR ( e OR f ) AND g".split())) == "a b c d WITH AND OR e f OR g AND OR"
+    postfix = to_postfix("a OR b AND c WITH d OR ( e OR f ) AND g".split())
+    assert " ".join(postfix) == "a b c d WITH AND OR e f OR g AND OR"
 
 
-@pytest.mark.parametrize("text", ["", "MIT MIT", "MIT OR", "OR MIT", "( MIT", "MIT )", "( )", "MIT ) OR ( MIT", "MIT ( MIT )"])
+@pytest.mark.parametrize("text", ["", "a b", "a OR", "OR a", "( a", "a )", "( )", "a ) OR ( b", "a ( b )"])
 def test_a_malformed_expression_is_refused(text):
     with pytest.raises(ValueError):
         to_postfix(text.split())

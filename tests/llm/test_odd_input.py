@@ -15,7 +15,7 @@ from tillhouse.llm.queries import mix_in_turn
 from tillhouse.llm.sharding import shuffle_into_shards
 
 ROWS = odd_rows()
-STORY, LONG = ROWS[0][1], ROWS[12][1]
+LONG = ROWS[12][1]
 
 
 def score_with_odd_labels(docs):
@@ -102,7 +102,9 @@ def test_no_rows_give_no_rows(spark, name):
     assert added in result.columns and result.collect() == []
 
 
-@pytest.mark.parametrize("drop, gone", [(drop_exact_duplicates, {1, 3, 4, 6, 7, 8}), (drop_near_duplicates, {1, 3, 4, 13})])
+@pytest.mark.parametrize(
+    "drop, gone", [(drop_exact_duplicates, {1, 3, 4, 6, 7, 8}), (drop_near_duplicates, {1, 3, 4, 13})]
+)
 def test_dropping_duplicates_leaves_one_unchanged_row_of_each_group(spark, drop, gone):
     docs = with_clashing_columns(frame(spark, ROWS)).withColumn("kept", F.lit("old"))
     left = drop(docs)

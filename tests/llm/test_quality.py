@@ -71,7 +71,8 @@ def test_the_kernel_learns_a_pattern_that_no_line_separates_and_its_scores_are_p
     table = pa.table({"statistics": list(points), "label": labels, "chance": chances})
     model = fit_quality_model(spark.createDataFrame(table[:6000]).repartition(4))
     scored = spark.createDataFrame(table[6000:]).select("chance", model.score(F.col("statistics")).alias("score"))
-    assert all(abs(chance - score) < 0.06 for chance, score in scored.groupBy("chance").agg(F.median("score")).collect())
+    medians = scored.groupBy("chance").agg(F.median("score")).collect()
+    assert all(abs(chance - score) < 0.06 for chance, score in medians)
 
 
 def test_isotonic_regression_pools_bins_that_are_out_of_order():
@@ -111,7 +112,8 @@ def test_accuracies_are_recovered_from_the_votes_alone(spark):
 
 def test_a_rule_that_votes_at_random_rejects_nothing_by_itself(spark):
     is_even = F.col("word_chars") % 2 == 0
-    judged = judge_by_rules(frame(spark, mixed_rows(300)), standard_rules() | {"even": vote(is_even, ~is_even)}).collect()
+    rules = standard_rules() | {"even": vote(is_even, ~is_even)}
+    judged = judge_by_rules(frame(spark, mixed_rows(300)), rules).collect()
     assert all(row.kept == (row.doc_id % 5 > 0) for row in judged)
     assert sum(row.kept and row.votes.even < 0 for row in judged) > 80
 

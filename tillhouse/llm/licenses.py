@@ -120,7 +120,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
 
 def restriction_of(tokens: Sequence[str]) -> float:
-    """Evaluate a licence expression: OR leaves the lighter burden, AND the heavier. Raises `ValueError` if malformed."""
+    """Evaluate an expression: OR leaves the lighter burden, AND the heavier. Raises `ValueError` if malformed."""
     values = []
     for token in to_postfix(tokens):
         if token not in PRECEDENCE:

@@ -130,8 +130,9 @@ def _under_rare_shingles(members: DataFrame, sets: DataFrame, threshold: float)
         .select("node", "group", "size", "room", F.xxhash64("shingle", "size_class").alias("token"))
     )
     # The smaller of two similar sets has room for its own size.
-    smaller = postings.where("room >= size").groupBy("token").agg(F.min("size").alias("low"), F.max("room").alias("high"))
-    return look_up(postings, smaller, "token", "inner").where("room >= low AND size <= high")
+    smaller = postings.where("room >= size")
+    limits = smaller.groupBy("token").agg(F.min("size").alias("low"), F.max("room").alias("high"))
+    return look_up(postings, limits, "token", "inner").where("room >= low AND size <= high")
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def _source_targets(sizes: DataFrame, weights: DataFrame, share: float, most_cop
     target = F.least(limit.cast("double"), F.zeroifnull("weight") * level)
     certain = F.zeroifnull(F.floor(F.try_divide(target, F.col("source_size")))).cast("int")
     quota = target - certain * F.col("source_size")
-    return sources.select("source", "source_size", target.alias("target"), certain.alias("certain"), quota.alias("quota"))
+    return sources.withColumns({"target": target, "certain": certain, "quota": quota}).drop("weight")
 
 
 def _draw(sizes: DataFrame, seed: int) -> DataFrame:

@@ -50,12 +50,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of good quality, learnt from the labels that are not held out."""
-    scored = score_quality(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
+    labels = training_labels(read_table(spark, data_dir, "labels"))
+    scored = score_quality(read_table(spark, data_dir, "documents"), labels)
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document has one of the four commonest notices, all its licence labels, and how they restrict reuse."""
+    """Where each document has one of the four commonest notices, its licence labels, and how they restrict reuse."""
     scanned = scan_licenses(read_table(spark, data_dir, "documents"))
     common = F.filter("notices", lambda notice: notice["phrase"].isin(*COMMON_NOTICES))
     return scanned.select(
@@ -121,9 +122,9 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return plan_sequences(cut_into_pieces(docs, tokenizer_file, END_OF_DOCUMENT, SEQUENCE.tokens), SEQUENCE)
 
 
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the `labels` table that may be learnt from."""
-    return read_table(spark, data_dir, "labels").where(~is_held_out())
+def training_labels(labels: DataFrame) -> DataFrame:
+    """The labels that may be learnt from."""
+    return labels.where(~is_held_out())
 
 
 def is_held_out() -> Column:

@@ -56,7 +56,9 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     return sharded.select(*own, "shard", "bucket", slot.alias("slot"))
 
 
-def write_shards(docs: DataFrame, folder: str, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def write_shards(
+    docs: DataFrame, folder: str, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
+) -> DataFrame:
     """Write the shuffled rows to the new folder as `shard=N/bucket=M`, and return them as stored.
 
     Reading a shard's buckets by rising number, and each from its start, gives its rows in the order of their slots.

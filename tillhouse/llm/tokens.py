@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import re
 import struct
 from pathlib import Path
@@ -48,13 +47,13 @@ class Encoder:
         self._marks = {mark: self._encode_whole(mark) for mark in ("", *_MARKS)}
         self._spelling = [self._as_model_sees(chr(code)) for code in range(0x100)]
         probe = f" It's  a\tPROBE ,\r\n of 12 3\x0b{_LETTERS}\x0c\n\n" + " ".join(f"Word{mark}" for mark in _MARKS)
-        has_plain_added_token = any(_PLAIN_WORD.fullmatch(it["content"]) for it in json.loads(definition)["added_tokens"])
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         by_word = b"".join(self._encode_word(word) for word in probe.encode().split())
-        self._by_word = by_word == self._encode_whole(probe) and not has_plain_added_token
+        self._by_word = by_word == self._encode_whole(probe) and not any(map(_PLAIN_WORD.fullmatch, added))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self._by_word:
-            return pa.array([self._encode_whole(text.decode(errors="replace")) for text in as_bytes(texts)], pa.binary())
+            return pa.array([self._encode_whole(it.decode(errors="replace")) for it in as_bytes(texts)], pa.binary())
         words, known = split_words(texts), self._known.get
         encoded = pa.array([known(word) or self._encode_word(word) for word in as_bytes(words.vocabulary)], pa.binary())
         return pc.binary_join(lists_by_text(encoded.take(words.ids), words.counts), b"")
@@ -97,8 +96,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, piece_tok
 
     encoded = docs.select("doc_id", over_texts(encode, "binary", SLICE_BYTES)("text").alias("ids"))
     ended = F.concat("ids", F.lit(_packed([end_id])))
-    pieces = encoded.select("doc_id", F.posexplode(let(ended, lambda ids: _cut(ids, piece_tokens))).alias("piece", "ids"))
-    return pieces.selectExpr(
+    pieces = F.posexplode(let(ended, lambda ids: _cut(ids, piece_tokens))).alias("piece", "ids")
+    return encoded.select("doc_id", pieces).selectExpr(
         "doc_id",
         "piece",
         f"piece * {piece_tokens}L AS start",
