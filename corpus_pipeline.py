@@ -9,6 +9,7 @@ but the last return the `DOCUMENT_COLUMNS`; other columns are left behind. No ro
 from __future__ import annotations
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +20,15 @@ from tillhouse.llm.line_dedup import remove_repeated_lines
 from tillhouse.llm.mixing import take_copies
 from tillhouse.llm.near_dedup import drop_near_duplicates
 from tillhouse.llm.queries import mix_in_turn, pack_documents, training_labels
-from tillhouse.session import build_session, materialize
+from tillhouse.session import build_session, materialize, temporary_copy
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. Null and empty texts are scored too; repeats of a row all stay or go."""
-    return score_quality(docs, training_labels(spark, sf_dir)).where("predicted = 1").select(DOCUMENT_COLUMNS)
+    """Drop what the classifier rejects. Null and empty texts are scored too; repeats of a row all stay or go."""
+    labels = training_labels(read_table(spark, sf_dir, "labels"))
+    return score_quality(docs, labels).where("predicted = 1").select(DOCUMENT_COLUMNS)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,11 +67,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the `STAGES` to the documents. Each result is written to the shared folder and read again from there."""
+    """Apply the `STAGES` to the documents. Each result goes through the shared folder, where only the last stays."""
+    *earlier, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    with ExitStack() as copies:
+        for _, stage in earlier:
+            docs = copies.enter_context(temporary_copy(stage(spark, docs, sf_dir)))
+        return materialize(last(spark, docs, sf_dir))
 
 
 if __name__ == "__main__":
