@@ -39,7 +39,9 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, window: int = 2)
     firsts = named.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
     repeats = look_up(named, firsts, "name", "inner").where(place != F.col("first"))
     line_ranges = F.sort_array(F.collect_set(F.struct(F.col("position").alias("start"), "end")))
-    found = with_findings(docs, materialize(repeats.groupBy("key").agg(line_ranges.alias("removed_chunks"))))
+    removals = materialize(repeats.groupBy("key").agg(line_ranges.alias("removed_chunks")))
+    # The removals grow with the corpus, so they are never broadcast. In any one task they are tiny beside the texts.
+    found = with_findings(docs, removals.hint("shuffle_hash"))
 
     removed = F.coalesce("removed_chunks", F.array().cast(LINE_RANGES))
     shortened = let(_lines(), lambda lines: _without(lines, removed))
