@@ -13,7 +13,7 @@ from tillhouse.llm.queries import mix_in_turn, source_mix
 
 
 def reshared_targets(sizes):
-    """Cap and reshare round by round."""
+    """Cap and reshare until no target is too high."""
     names = sorted(sizes, key=lambda name: (name is None, name))
     weights, targets = {name: at % 3 + 1 for at, name in enumerate(names)}, {}
     while True:

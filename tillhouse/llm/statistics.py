@@ -30,7 +30,7 @@ COUNTS = {
     "n_top_word": "occurrences of the commonest word",
     "n_short_words": f"words of at most {SHORT_WORD_CHARS} characters with a letter, as most function words are",
     "n_letterless_words": "words without a letter",
-    "n_capital_words": "words whose letters are all capitals",
+    "n_capital_words": "words whose ASCII letters are all capitals",
     "n_doubled_words": "words that equal the word before",
     "n_repeat_words": f"words in a run of {REPEAT_WINDOW} that the text has more than once, the first time included",
 }
