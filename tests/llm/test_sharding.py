@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id, frame, sample_texts
-from tests.support import rows_of
+from tests.support import executed_plan, rows_of
 from tillhouse.llm.queries import shuffled_shards
 from tillhouse.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
 
@@ -65,6 +65,12 @@ def test_the_order_is_random_and_follows_from_the_seed_alone(spark):
         assert abs(np.corrcoef(first, other)[0, 1]) < 0.06
 
 
+def test_the_records_are_shuffled_once_without_python_and_nothing_about_them_is_broadcast(spark, sample_dir):
+    plan = executed_plan(shuffle_into_shards(spark.read.parquet(f"{sample_dir}/documents.parquet"), 16))
+    records_side = plan[: plan.index("FileScan")]
+    assert records_side.count("Exchange") == 1 and "SortMergeJoin" in records_side and "Python" not in plan
+
+
 def test_a_row_that_is_repeated_very_often_fills_no_bucket(spark):
     docs = frame(spark, [(at if at % 3 else None, "text") for at in range(6000)])
     rows = shuffle_into_shards(docs, 7, bucket_bytes=20_000).collect()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.documents import let
 from tillhouse.operators.changes import repeat_rows
 from tillhouse.operators.ordered import running_totals
-from tillhouse.session import materialize
+from tillhouse.session import materialize, shuffle_partitions
 
 BUCKET_BYTES = 64 * 2**20
 # What a record takes up besides its text while its bucket is shuffled.
@@ -38,7 +38,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
         raise ValueError("There must be at least one shard")
     records, census = _with_tickets(docs, seed, bucket_bytes)
     rows, size = (total or 0 for total in census.agg(F.sum("rows"), F.sum("bytes")).first())
-    bucket = F.pmod("ticket", F.lit(max(LEAST_BUCKETS, math.ceil(size / bucket_bytes)))).cast("int").alias("bucket")
+    bucket_count = max(LEAST_BUCKETS, math.ceil(size / bucket_bytes))
+    bucket = F.pmod("ticket", F.lit(bucket_count)).cast("int").alias("bucket")
 
     counts = census.groupBy(bucket).agg(F.sum("rows").cast("int").alias("rows"))
     places = fisher_yates(F.col("rows"), lambda step: F.pmod(F.xxhash64(F.lit(seed), "bucket", step), step + 1))
@@ -46,8 +47,11 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
         "bucket", (F.col("end") - F.col("rows")).alias("start"), places.alias("places")
     )
 
+    # Buckets are dealt to the tasks in turn: hashing them would leave some tasks with several and others with none.
+    tasks = min(bucket_count, max(LEAST_BUCKETS, shuffle_partitions(docs.sparkSession)))
+    records, buckets = (side.repartitionById(tasks, "bucket") for side in (records.select("*", bucket), buckets))
     arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("ticket")) - 1
-    scattered = records.select("*", bucket).withColumn("arrival", arrival)
+    scattered = records.withColumn("arrival", arrival)
     # Spark takes a row's array of places for a few bytes, and would broadcast one number for every record.
     placed = scattered.join(buckets.hint("merge"), "bucket").withColumn("position", F.expr("start + places[arrival]"))
     sharded = placed.withColumn("shard", F.expr(f"int(position * {shards} div {max(rows, 1)})"))
