@@ -59,9 +59,10 @@ def test_large_groups_and_templates_leave_no_list_to_merge(spark, monkeypatch):
     monkeypatch.setattr(linking, "links_within", counting)
     texts = [story] * 1000 + [edited(story, rng.sample(range(150), 2), f"e{at}_") for at in range(1000)]
     texts += [f"{template} {numbers(f'own{at}_', 0, 24)}" for at in range(1000)]
+    texts += [edited(story, [0, *range(10 + at, 130, 30)], f"far{at}_") for at in range(20)]
     monkeypatch.setattr(linking, "CROWD", 0)
     found = by_id(mark_near_duplicates(frame(spark, enumerate(texts))))
-    assert [found[at].component_id for at in range(3000)] == [0] * 2000 + list(range(2000, 3000))
+    assert [found[at].component_id for at in range(3020)] == [0] * 2000 + list(range(2000, 3020))
     assert merged == [0]
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import prepare_for_corpus
@@ -18,15 +18,16 @@ from tillhouse.llm.minhash import MinHash
 from tillhouse.operators.joins import look_up
 from tillhouse.session import materialize, materialize_and_count, materialize_and_measure, temporary_copy
 
-# Chooses where texts are posted. It maps the rows (node, token, holders) of all tokens that several nodes hold to
-# one row (node, tokens) per node.
-Posting = Callable[[DataFrame], DataFrame]
+# Chooses the tokens that a text is posted under, from the array of those that others hold too, rarest first.
+Posting = Callable[[Column], Column]
 
 # A list is crowded if merging it would take more comparisons per member than this. Indexing a member anew by its own
 # shingles costs about as much.
 CROWD = 1024
 # The sizes of sets within one class differ by this factor at most.
 SIZE_CLASS = 1.05
+# Keeps floating-point error from excluding a pair that is exactly at the threshold.
+ROUNDING = 1e-6
 
 
 def group_similar(items: DataFrame, minhash: MinHash, post: Posting) -> DataFrame:
@@ -57,29 +58,31 @@ def _index(items: DataFrame, minhash: MinHash, post: Posting) -> tuple[DataFrame
         distinct = signed.join(nodes.where("number = node"), "number", "left_semi")
         held = distinct.select(F.col("number").alias("node"), F.explode("tokens").alias("token"))
         shared = held.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
-        return nodes, materialize(post(look_up(held, shared, "token", "inner")))
+        rarest_first = F.sort_array(F.collect_list(F.struct("holders", "token")))["token"]
+        # A list is led by its member that has the most in common with others: among edited copies, the original.
+        standing = F.struct(F.sum("holders").alias("popularity"), "node").alias("standing")
+        by_node = look_up(held, shared, "token", "inner").groupBy("node").agg(standing, rarest_first.alias("tokens"))
+        return nodes, materialize(by_node.withColumn("tokens", post(F.col("tokens"))).where("size(tokens) > 0"))
 
 
 def _connect(posted: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     """The `group` of each `node` that is not its own."""
-    postings = posted.select("node", F.size("tokens").alias("lists"), F.explode("tokens").alias("token"))
+    postings = posted.select("node", "standing", F.explode("tokens").alias("token"))
     groups = _roots(_confirmed(_leader_pairs(postings), sets, minhash))
 
     sizes = sets.select("node", F.size("shingles").alias("size"))
-    unsettled = look_up(_unsettled(_with_group(postings.drop("lists"), groups)), sizes, "node", "inner")
+    unsettled = look_up(_unsettled(_with_group(postings, groups)), sizes, "node", "inner")
     members, crowded = materialize_and_measure(unsettled, F.count_if("crowded"))
     if crowded:
         again = _unsettled(_under_rare_shingles(members.where("crowded"), sets, minhash.threshold))
-        members = materialize(members.where("NOT crowded").unionByName(look_up(again, sizes, "node", "inner")))
+        both = members.where("NOT crowded").unionByName(look_up(again, sizes, "node", "inner"))
+        members = materialize(both.drop("crowded").distinct())
     return _joined(groups, links_within(members.drop("crowded"), sets, minhash))
 
 
 def _leader_pairs(postings: DataFrame) -> DataFrame:
-    """Each node `a` with the leader `b` that it meets in the most lists.
-
-    A list is led by its member that is in the most lists. Among edited copies, that tends to be the original.
-    """
-    leaders = postings.groupBy("token").agg(F.max(F.struct("lists", "node")).alias("leader"))
+    """Each node `a` with the leader `b` that it meets in the most lists."""
+    leaders = postings.groupBy("token").agg(F.max("standing").alias("leader"))
     met = look_up(postings, leaders, "token", "inner").where("node <> leader.node").groupBy("node", "leader").count()
     return met.groupBy(F.col("node").alias("a")).agg(F.max(F.struct("count", "leader"))["leader"]["node"].alias("b"))
 
@@ -97,20 +100,22 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame
 def _unsettled(postings: DataFrame) -> DataFrame:
     """The members (node, group) of the lists that hold several groups, with their `merge` and whether it is `crowded`.
 
-    Lists with the same first node are mostly alike and are merged together, so that a pair meets in few merges.
+    Lists with the same leader are mostly alike and are merged together, so that a pair meets in few merges.
     """
-    parts = postings.groupBy("token", "group").agg(F.count("*").alias("length"), F.min("node").alias("first"))
+    parts = postings.groupBy("token", "group").agg(F.count("*").alias("length"), F.max("standing").alias("best"))
     length = F.sum("length")
     comparisons = (F.pow(length, 2) - F.sum(F.pow("length", 2))) / 2
     lists = parts.groupBy("token").agg(
-        F.count("*").alias("groups"), F.min("first").alias("merge"), (comparisons > CROWD * length).alias("crowded")
+        F.count("*").alias("groups"),
+        F.max("best")["node"].alias("merge"),
+        (comparisons > CROWD * length).alias("crowded"),
     )
     members = look_up(postings, lists.where("groups > 1"), "token", "inner")
     return members.select("merge", "node", "group", "crowded").distinct()
 
 
 def _under_rare_shingles(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Postings (node, group, token) in which all similar members still meet, but few that only share a template.
+    """Postings in which all similar members still meet, but few that only share a template.
 
     Two sets meet under the rarest shingle that they share, and in the size class of the smaller. Only the shingles
     from there on can overlap, which limits the `room` that each has for its partner's size (Xiao and others, 2008).
@@ -120,8 +125,8 @@ def _under_rare_shingles(members: DataFrame, sets: DataFrame, threshold: float)
     )
     shared = look_up(held, held.groupBy("shingle").count().where("count > 1"), "shingle", "inner")
     from_here_on = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
-    room = F.ceil(from_here_on * (1 + threshold) / threshold) - F.col("size")
-    smallest = F.greatest(F.floor(F.col("size") * threshold), F.lit(1))
+    room = F.floor(from_here_on * (1 + threshold) / threshold + ROUNDING) - F.col("size")
+    smallest = F.ceil(F.col("size") * threshold - ROUNDING)
     classes = F.sequence(*(F.floor(F.log(SIZE_CLASS, size)) for size in (smallest, F.least("size", "room"))))
     postings = (
         shared.withColumn("room", room)
@@ -132,7 +137,8 @@ def _under_rare_shingles(members: DataFrame, sets: DataFrame, threshold: float)
     # The smaller of two similar sets has room for its own size.
     smaller = postings.where("room >= size")
     limits = smaller.groupBy("token").agg(F.min("size").alias("low"), F.max("room").alias("high"))
-    return look_up(postings, limits, "token", "inner").where("room >= low AND size <= high")
+    hopeful = look_up(postings, limits, "token", "inner").where("room >= low AND size <= high")
+    return hopeful.select("node", "group", "token", F.struct("node").alias("standing"))
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:

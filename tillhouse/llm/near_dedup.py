@@ -9,7 +9,7 @@ Lists that boilerplate has made long are thereby seldom read, and a document tha
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import document_key, one_row_each, with_findings
@@ -38,12 +38,10 @@ def _verdicts(docs: DataFrame, minhash: MinHash) -> DataFrame:
     if minhash.rows != 1:
         raise ValueError("Documents are posted under single coordinates")
     items = docs.select(document_key().alias("key"), "text")
-    groups = group_similar(items, minhash, lambda shared: _prefixes(shared, minhash.least_matches))
+    groups = group_similar(items, minhash, lambda tokens: _prefix(tokens, minhash.least_matches))
     return groups.selectExpr("key", "size AS n_shingles", "first.doc_id AS component_id", "key = first AS kept")
 
 
-def _prefixes(shared: DataFrame, least_matches: int) -> DataFrame:
-    """Each node's shared tokens without the commonest. Its other tokens are rarer still, but meet nothing."""
-    rarest_first = shared.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("held"))
-    prefix = F.size("held") - (least_matches - 1)
-    return rarest_first.where(prefix > 0).select("node", F.slice("held.token", 1, prefix).alias("tokens"))
+def _prefix(rarest_first: Column, least_matches: int) -> Column:
+    """A document's shared tokens without the commonest. Its other tokens are rarer still, but meet nothing."""
+    return F.slice(rarest_first, 1, F.greatest(F.size(rarest_first) - (least_matches - 1), F.lit(0)))

@@ -80,11 +80,7 @@ def _repeated_paragraphs(docs: DataFrame, bands: MinHash, paragraph_words: int)
     lines = split.select("document", F.posexplode("lines").alias("line", "text"))
     long_enough = F.col("text").rlike(f"^(?>{WHITE_SPACE})?(?>{WORD}(?>{WHITE_SPACE})?){{{paragraph_words}}}")
     paragraphs = lines.where(long_enough).select(F.struct("document", "line").alias("key"), "text")
-
-    def buckets(shared: DataFrame) -> DataFrame:
-        return shared.groupBy("node").agg(F.collect_list("token").alias("tokens"))
-
-    alike = group_similar(paragraphs, bands, buckets).where("members > 1")
+    alike = group_similar(paragraphs, bands, post=lambda every_band: every_band).where("members > 1")
     later = F.collect_list(F.when(F.col("key") != F.col("first"), F.col("key.line"))).alias("repeated_paragraphs")
     return materialize(alike.groupBy(F.col("key.document").alias("key")).agg(later))
 
