@@ -98,7 +98,8 @@ def test_a_whole_batch_replaces_its_rows_even_by_none_and_other_batches_are_not_
 
     store("batch_1", (1, "a"))
     store("batch_2", (2, "b"))
-    assert "PartitionFilters: [isnotnull(batch_id" in executed_plan(table.read().where("batch_id = 'batch_2'"))
+    for rows in (table.read(), table.spark.table(table.name)):
+        assert "PartitionFilters: [isnotnull(batch_id" in executed_plan(rows.where("batch_id = 'batch_2'"))
     store("batch_2")
     assert_holds(table, (1, "a", "batch_1"))
 

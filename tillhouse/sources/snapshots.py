@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -110,7 +110,7 @@ def scan(spark: SparkSession, root: str, writes: Iterable[Write], columns: dict[
         spark.read.schema(schema_text(columns))
         .option("basePath", f"{root}/{folder}")
         .parquet(*(f"{root}/{write.path}" for write in group))
-        for folder, group in _grouped(writes, lambda write: write.folder).items()
+        for folder, group in _by_folder(writes).items()
     )
     return stack(scans).selectExpr(*map(quoted, columns))
 
@@ -118,18 +118,19 @@ def scan(spark: SparkSession, root: str, writes: Iterable[Write], columns: dict[
 def _scan_text(root: str, writes: Iterable[Write], columns: dict[str, str]) -> str:
     """`scan` as a query. It names the folder of each write, so that no file of another version is even listed."""
     selects = []
-    for (_, batch_id), group in _grouped(writes, lambda write: (write.folder, write.batch_id)).items():
-        present = {name: quoted(name) for name in group[0].columns}
-        if batch_id:
-            present["batch_id"] = f"'{batch_id}'"
-        values = (f"{present.get(name, f'CAST(NULL AS {kind})')} AS {quoted(name)}" for name, kind in columns.items())
-        paths = ",".join(write.path for write in group)
-        selects.append(f"SELECT {', '.join(values)} FROM parquet.{quoted(f'{root}/{{{paths}}}')}")
+    for folder, group in _by_folder(writes).items():
+        values = ", ".join(
+            quoted(name) if name in group[0].columns else f"CAST(NULL AS {data_type}) AS {quoted(name)}"
+            for name, data_type in columns.items()
+        )
+        paths = quoted(f"{root}/{{{','.join(write.path for write in group)}}}")
+        base = f"{root}/{folder}".replace("\\", "\\\\").replace("'", "\\'")
+        selects.append(f"SELECT {values} FROM parquet.{paths} WITH ('basePath' = '{base}')")
     return " UNION ALL ".join(selects)
 
 
-def _grouped(writes: Iterable[Write], key: Callable[[Write], Hashable]) -> dict[Any, list[Write]]:
+def _by_folder(writes: Iterable[Write]) -> dict[str, list[Write]]:
     groups = defaultdict(list)
     for write in writes:
-        groups[key(write)].append(write)
+        groups[write.folder].append(write)
     return groups
