@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import look_up
 from tillhouse.session import prepare
 
-WORD = r"[^\x20\x09-\x0D]+"
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
+# In Spark's patterns, white space is ASCII only: the space, and the characters from tab to carriage return.
+WORD = r"\S++"
+WHITE_SPACE = r"\s++"
 
 # Applied only where the session has no value of its own.
 CORPUS_SETTINGS = {

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import WHITE_SPACE, WORD, document_key, with_fields, with_findings
+from tillhouse.llm.documents import document_key, with_fields, with_findings
 from tillhouse.llm.linking import group_similar
 from tillhouse.llm.minhash import SIMILARITY, MinHash
 from tillhouse.llm.passages import shared_passages
@@ -46,9 +46,9 @@ def remove_repeated_paragraphs(
     returned as it is, a null one too; one that has nothing else becomes empty.
     """
     paragraphs = _repeated_paragraphs(docs, tune_bands(threshold), paragraph_words)
-    findings = paragraphs.join(shared_passages(docs, passage_words), "key", "full").withColumn("has_repeats", F.lit(True))
+    findings = paragraphs.join(shared_passages(docs, passage_words), "key", "full")
     nothing = F.array().cast("array<int>")
-    found = with_findings(docs, findings).withColumns(
+    found = with_findings(docs, findings.withColumn("has_repeats", F.lit(True))).withColumns(
         {
             "has_repeats": F.col("has_repeats").isNotNull(),
             "repeated_paragraphs": F.coalesce(F.sort_array("repeated_paragraphs"), nothing),
@@ -78,7 +78,7 @@ def _repeated_paragraphs(docs: DataFrame, bands: MinHash, paragraph_words: int)
     """The `key` of each document with a paragraph that is like another, and its `repeated_paragraphs`."""
     split = docs.select(document_key().alias("document"), F.split("text", "\n").alias("lines"))
     lines = split.select("document", F.posexplode("lines").alias("line", "text"))
-    long_enough = F.col("text").rlike(f"^(?>{WHITE_SPACE})?(?>{WORD}(?>{WHITE_SPACE})?){{{paragraph_words}}}")
+    long_enough = F.col("text").rlike(rf"^\s*+(?:\S++\s*+){{{paragraph_words}}}+")
     paragraphs = lines.where(long_enough).select(F.struct("document", "line").alias("key"), "text")
     alike = group_similar(paragraphs, bands, post=lambda every_band: every_band).where("members > 1")
     later = F.collect_list(F.when(F.col("key") != F.col("first"), F.col("key.line"))).alias("repeated_paragraphs")
