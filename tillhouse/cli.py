@@ -8,6 +8,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -17,6 +18,7 @@ from tillhouse.catalogue import named_jobs
 from tillhouse.deliveries import LIVE
 from tillhouse.marketplace import TABLES
 from tillhouse.plans.bronze import load_batch, load_new_live_files
+from tillhouse.plans.erasure import erase_inactive_customers
 from tillhouse.plans.gold import rebuild_gold
 from tillhouse.plans.merge import merge_live
 from tillhouse.plans.refresh import EVERY_BATCH, refresh
@@ -77,6 +79,10 @@ def _parser() -> argparse.ArgumentParser:
     withdraw = command("withdraw", _withdraw, "take a faulty delivery out of the Bronze, Silver and Gold facts")
     withdraw.add_argument("batch", choices=BATCH_NAMES)
 
+    erase = command("erase", _erase, "move to a new lake without the personal data of long-inactive customers")
+    erase.add_argument("--before", required=True, type=date.fromisoformat, help="their last purchase precedes this day")
+    erase.add_argument("--into", required=True, help="root folder of the new lake; destroy the old one afterwards")
+
     command("silver", lambda args: rebuild_silver(_lake(args)), "rebuild Silver from Bronze")
     command("merge", lambda args: merge_live(_lake(args)), "merge the live rows of Bronze into Silver")
     command("gold", lambda args: rebuild_gold(_lake(args)), "rebuild Gold from Silver")
@@ -106,6 +112,11 @@ def _withdraw(args: Arguments) -> RunReport:
     return withdraw_delivery(_lake(args), args.batch)
 
 
+def _erase(args: Arguments) -> RunReport:
+    lake = _lake(args)
+    return erase_inactive_customers(lake, Lake(lake.spark, args.into, lake.specs), args.before)
+
+
 def _follow(args: Arguments) -> None:
     lake, landing = _lake(args), _landing(args)
     # Files that are already waiting are loaded first, so that a fault in them is explained without a stream's trace.

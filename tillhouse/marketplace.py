@@ -18,6 +18,8 @@ ORDER_STAGES = ("created", "approved", "shipped", "delivered")
 # Orders in these states will never be delivered.
 ABANDONED_STATUSES = ("canceled", "unavailable")
 
+REVIEW_COMMENTS = ("review_comment_title", "review_comment_message")
+
 ITEM_KEY = ("order_id", "order_item_id")
 PAYMENT_KEY = ("order_id", "payment_sequential")
 

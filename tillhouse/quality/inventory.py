@@ -8,24 +8,32 @@ from pyspark.sql import functions as F
 from tillhouse.deliveries import FIRST_BATCH, MALFORMED_RECORD
 from tillhouse.functions.money import cents, in_currency, sum_or_zero
 from tillhouse.functions.parsing import read_amount
+from tillhouse.marketplace import REVIEW_COMMENTS
 from tillhouse.operators.columns import column_named, count_rows, labelled, named, stack
 from tillhouse.settings import TableSpec, fact_names
 from tillhouse.sources.lake import Lake
 
+PERSONAL_COLUMNS = ("customer_id", *REVIEW_COMMENTS)
+
 
 def table_sizes(lake: Lake) -> DataFrame:
     """The number of rows of every Bronze, Silver and Gold table."""
-    layers = {"bronze": lake.bronze, "silver": lake.silver, "gold": lake.gold}
-    counts = [
-        count_rows(layer.read(name), "row_count", layer=layer_name, table_name=name)
-        for layer_name, layer in layers.items()
-        for name in layer.names()
-    ]
+    counts = [count_rows(rows, "row_count", **labels) for rows, labels in _stored_tables(lake)]
     if not counts:
         return lake.spark.createDataFrame([], "layer string, table_name string, row_count bigint")
     return stack(counts)
 
 
+def personal_values(lake: Lake) -> DataFrame:
+    """The rows of every Bronze, Silver and Gold table, and how many values in its `PERSONAL_COLUMNS` are filled."""
+
+    def counted(rows: DataFrame) -> DataFrame:
+        filled = sum((F.count_if(F.length(name) > 0) for name in PERSONAL_COLUMNS if name in rows.columns), F.lit(0))
+        return rows.agg(F.count("*").alias("row_count"), filled.cast("bigint").alias("personal_values"))
+
+    return stack(labelled(counted(rows), **labels) for rows, labels in _stored_tables(lake))
+
+
 def source_summary(lake: Lake) -> DataFrame:
     """Each Bronze table's source file, last delivery and number of rows, and the nulls in its business columns."""
 
@@ -95,3 +103,12 @@ def _arrival_date() -> Column:
 
 def _line_counts() -> list[Column]:
     return [F.count("*").alias("row_count"), F.count_distinct("line_no").alias("distinct_lines")]
+
+
+def _stored_tables(lake: Lake) -> list[tuple[DataFrame, dict[str, str]]]:
+    layers = {"bronze": lake.bronze, "silver": lake.silver, "gold": lake.gold}
+    return [
+        (layer.read(name), {"layer": layer_name, "table_name": name})
+        for layer_name, layer in layers.items()
+        for name in layer.names()
+    ]
