@@ -67,12 +67,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the `STAGES` to the documents. Each result goes through the shared folder, where only the last stays."""
+    """Apply the `STAGES` to the documents. Each result lies in the shared folder until the next one is written."""
     *earlier, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    with ExitStack() as copies:
+    with ExitStack() as newest:
         for _, stage in earlier:
-            docs = copies.enter_context(temporary_copy(stage(spark, docs, sf_dir)))
+            with newest.pop_all():
+                docs = newest.enter_context(temporary_copy(stage(spark, docs, sf_dir)))
         return materialize(last(spark, docs, sf_dir))
 
 

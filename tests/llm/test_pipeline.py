@@ -1,6 +1,8 @@
 """The corpus pipeline, stage by stage. All texts and labels are made up for the tests."""
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -48,6 +50,20 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     assert rows_of(corpus_pipeline.run(spark, data_dir)) == rows_of(results[-1])
 
 
+def test_a_run_keeps_only_the_copy_of_the_corpus_that_it_reads(spark, data_dir, monkeypatch):
+    inputs, present = [], []
+
+    def note_input(spark, docs, data_dir):
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        present.append([file.exists() for file in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("unchanged", note_input)] * 4)
+    assert corpus_pipeline.run(spark, data_dir).count() == len(CLEAN + JUNK + PLANTED)
+    assert present[-1] == [True, False, False, True]
+    assert [file.exists() for file in inputs] == [True, False, False, False]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_no_rows(spark, data_dir, name, stage):
     result = stage(spark, with_clashing_columns(frame(spark, odd_rows())), data_dir)
