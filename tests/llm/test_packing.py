@@ -18,7 +18,7 @@ from tests.support import rows_of
 from tillhouse.llm import tokens
 from tillhouse.llm.packing import Capacity, assemble_sequences, best_fit, plan_sequences
 from tillhouse.llm.queries import TOKENIZER_NAME, pack_documents, sequence_packing
-from tillhouse.llm.tokens import Encoder, cut_into_pieces
+from tillhouse.llm.tokens import Encoder, WordMemory, cut_into_pieces
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +67,26 @@ def test_remembering_words_changes_no_id(encoders, texts):
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_marks_after_words_change_no_id(encoders):
+    tokenizer, encoder = encoders
+    texts = ["", " ", "word word. Word, café! ß? ÿ;", ". .. a.. a?! 1. it's: λόγος. ×. a.b"]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts)).to_pylist()]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_only_words_that_found_no_room_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 2)
+    memory, asked, long = WordMemory(), [], b"x" * (tokens.REMEMBERED_WORD_BYTES + 1)
+
+    def encode(word):
+        asked.append(word)
+        return word.upper()
+
+    for words in ([long, b"a", b"a"], [], [b"b", b"c", b"a"], [b"c", b"b", long, b"a"]):
+        assert memory.ids_of(pa.array(words, pa.binary()), encode).to_pylist() == [word.upper() for word in words]
+    assert asked == [long, b"a", b"b", b"c", b"c", long]
+
+
 def test_a_full_memory_of_words_changes_no_id(encoders, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 0)
     tokenizer, encoder = encoders

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 import struct
+from collections.abc import Callable
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -27,7 +29,38 @@ SLICE_BYTES = 4 * 2**20
 # Most words are plain: letters of Latin-1, and perhaps a punctuation mark after them.
 _LETTERS = "".join(filter(str.isalpha, map(chr, (*range(0x80), *range(0xC0, 0x100)))))
 _MARKS = ".,;:?!"
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]?)")
+_PLAIN_WORD = re.compile(f"[{_LETTERS}]+")
+_MARKED_WORD = f"^[{_LETTERS}]+[{_MARKS}]$"
+
+
+class WordMemory:
+    """The ids of the first words met. As two Arrow arrays they take a fraction of the room of a dictionary."""
+
+    def __init__(self) -> None:
+        self._words = self._ids = pa.array([], pa.binary())
+
+    def ids_of(self, words: pa.Array, encode: Callable[[bytes], bytes]) -> pa.Array:
+        """The ids of each word. `encode` is asked once about each different one that is not remembered."""
+        words = words.dictionary_encode()
+        different = words.dictionary
+        # The hash table is built of the words at hand, which are far fewer than those remembered.
+        places = pc.index_in(self._words, different)
+        remembered = np.full(len(different), -1)
+        remembered[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        is_new = remembered < 0
+
+        new_words = different.filter(is_new)
+        new_ids = pa.array(map(encode, as_bytes(new_words)), pa.binary(), size=len(new_words))
+        found = self._ids.take(pa.array(remembered, mask=is_new))
+        self._remember(new_words, new_ids)
+        return pc.replace_with_mask(found, is_new, new_ids).take(words.indices)
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= REMEMBERED_WORD_BYTES)
+        admitted = short[: max(REMEMBERED_WORDS - len(self._words), 0)]
+        if len(admitted):
+            self._words = pa.concat_arrays([self._words, words.take(admitted)])
+            self._ids = pa.concat_arrays([self._ids, ids.take(admitted)])
 
 
 class Encoder:
@@ -43,32 +76,30 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
-        self._known: dict[bytes, bytes] = {}
-        self._marks = {mark: self._encode_whole(mark) for mark in ("", *_MARKS)}
+        self._stems, self._marks = WordMemory(), WordMemory()
         self._spelling = [self._as_model_sees(chr(code)) for code in range(0x100)]
         probe = f" It's  a\tPROBE ,\r\n of 12 3\x0b{_LETTERS}\x0c\n\n" + " ".join(f"Word{mark}" for mark in _MARKS)
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        by_word = b"".join(self._encode_word(word) for word in probe.encode().split())
-        self._by_word = by_word == self._encode_whole(probe) and not any(map(_PLAIN_WORD.fullmatch, added))
+        agrees = self._encode_by_word(pa.array([probe]))[0].as_py() == self._encode_whole(probe)
+        self._by_word = agrees and not any(_PLAIN_WORD.fullmatch(token.rstrip(_MARKS)) for token in added)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        if not self._by_word:
-            return pa.array([self._encode_whole(it.decode(errors="replace")) for it in as_bytes(texts)], pa.binary())
-        words, known = split_words(texts), self._known.get
-        encoded = pa.array([known(word) or self._encode_word(word) for word in as_bytes(words.vocabulary)], pa.binary())
+        if self._by_word:
+            return self._encode_by_word(texts)
+        return pa.array([self._encode_whole(it.decode(errors="replace")) for it in as_bytes(texts)], pa.binary())
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
+        words = split_words(texts)
+        stems, marks = _split_marks(words.vocabulary)
+        parts = self._stems.ids_of(stems, self._encode_word), self._marks.ids_of(marks, self._encode_word)
+        encoded = pc.binary_join_element_wise(*parts, b"")
         return pc.binary_join(lists_by_text(encoded.take(words.ids), words.counts), b"")
 
     def _encode_word(self, word: bytes) -> bytes:
         text = word.decode(errors="replace")
-        if not (plain := _PLAIN_WORD.fullmatch(text)):
-            ids = self._encode_whole(text)
-        elif plain[2]:
-            return (self._known.get(word[:-1]) or self._encode_word(word[:-1])) + self._marks[plain[2]]
-        else:
-            ids = _packed([token.id for token in self._model.tokenize(text.translate(self._spelling))])
-        if len(self._known) < REMEMBERED_WORDS and len(word) <= REMEMBERED_WORD_BYTES:
-            self._known[word] = ids
-        return ids
+        if not _PLAIN_WORD.fullmatch(text):
+            return self._encode_whole(text)
+        return _packed([token.id for token in self._model.tokenize(text.translate(self._spelling))])
 
     def _encode_whole(self, text: str) -> bytes:
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
@@ -92,7 +123,10 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, piece_tok
         # A worker keeps a broadcast value from task to task, and with it the words that it has learnt.
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
-        return shared.value["encoder"].encode(texts)
+        ids = shared.value["encoder"].encode(texts)
+        # A worker that waits for its next task would otherwise sit on the room that its last batch needed.
+        pa.default_memory_pool().release_unused()
+        return ids
 
     encoded = docs.select("doc_id", over_texts(encode, "binary", SLICE_BYTES)("text").alias("ids"))
     ended = F.concat("ids", F.lit(_packed([end_id])))
@@ -107,6 +141,13 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, piece_tok
     )
 
 
+def _split_marks(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Each word's bytes in two parts, of which the second is the mark after a plain word or else empty."""
+    marked, whole = pc.match_substring_regex(words, _MARKED_WORD), words.cast(pa.binary())
+    stems = pc.if_else(marked, pc.binary_slice(whole, 0, -1), whole)
+    return stems, pc.if_else(marked, pc.binary_slice(pc.binary_reverse(whole), 0, 1), b"")
+
+
 def _cut(ids: Column, piece_tokens: int) -> Column:
     size = piece_tokens * ID_BYTES
     return F.transform(F.sequence(F.lit(1), F.length(ids), F.lit(size)), lambda start: F.substring(ids, start, size))
