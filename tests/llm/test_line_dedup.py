@@ -57,3 +57,11 @@ def test_single_blank_and_slightly_different_lines_stay_but_a_text_may_repeat_it
     found = by_id(remove_repeated_lines(frame(spark, enumerate(texts))))
     assert [found[at].text for at in range(8)] == texts[:8]
     assert found[8].removed_lines > 150 and set(found[8].text.split("\n")) == set(lines("own", 9))
+
+
+def test_one_line_repeated_in_runs_of_any_length_stays_only_at_the_start_of_the_first(spark):
+    lengths = [300, 181, 2, 5, 444]
+    texts = {at: "\n".join([f"head {at}", *["again"] * length, f"foot {at}"]) for at, length in enumerate(lengths)}
+    found = by_id(remove_repeated_lines(frame(spark, texts.items())))
+    assert_only_later_copies_are_gone(texts, found)
+    assert [found[at].text.count("again") for at in texts] == [2, 0, 0, 0, 0]

@@ -1,55 +1,56 @@
-"""Removing repeated runs of lines by content-defined chunking, in built-in functions only.
+"""Removing repeated runs of lines by overlapping chunks at content-defined anchors, in built-in functions only.
 
-A hash rolls over the hashes of the lines, and a text is cut wherever it has a local minimum (Bjørner, Blass and
-Gurevich, 2010). A cut depends only on the few lines around it, so a passage is cut at the same places in every
-document that holds it, however far it is shifted. Chunks are then compared byte for byte across the corpus.
+A hash rolls over the hashes of the lines, and a chunk begins wherever it has a value that recurs in the corpus. That
+depends only on the chunk's own lines, so every copy of a passage has the same chunks, however short or monotonous it
+is and whatever surrounds it. Chunks are compared byte for byte, and matches that continue each other are joined.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import WORD, document_key, let, whole_text, with_findings
 from tillhouse.llm.naming import name_by_sorting
 from tillhouse.operators.joins import look_up
-from tillhouse.session import materialize
+from tillhouse.session import materialize, temporary_copy
 
 LINE_RANGES = "array<struct<start: int, end: int>>"
 
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, window: int = 2) -> DataFrame:
-    """Take out of `text` every chunk that stands earlier in the corpus, in that document or another.
+    """Take out of `text` the runs of lines that stand earlier in the corpus, in that document or another.
 
-    Adds `removed_chunks`, their ranges of lines from 0 with the `end` excluded, and the total `removed_lines`.
-    Chunks average about twice `min_lines` lines less one, and the rolling hash spans `window` lines. A chunk in
-    which fewer than `min_lines` lines have a word always stays, so single lines and blank ones are left alone.
-    Lines end at line feeds. A text without repeats is returned as it is, a null one too; one that has nothing
-    else becomes empty.
+    A chunk is any `min_lines` successive lines that have a word, with the blank ones between them, so single lines
+    are left alone. The first copy of a repeated chunk stays whole, and every later one goes unless it shares a line
+    with such a first copy. The rolling hash spans up to `window` of a chunk's lines; that decides how many chunks
+    have to be compared, and changes no result.
+
+    Adds `removed_chunks`, ranges of lines from 0 with the `end` excluded, and the number of `removed_lines`. Each
+    range is kept whole at an earlier place; two that are kept at different places may overlap. Lines end at line
+    feeds. A text without repeats is returned as it is, a null one too; one that has nothing else becomes empty.
     """
     if min_lines < 2 or not 1 <= window <= 64:
         raise ValueError("A chunk needs at least 2 lines, and the window from 1 to 64")
-    chunks = let(_lines(), lambda lines: _chunks(lines, min_lines, window))
-    named = name_by_sorting(docs.select(document_key().alias("key"), "text").select("key", F.inline(chunks)))
-
-    place = F.struct("key", "position")
-    firsts = named.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    repeats = look_up(named, firsts, "name", "inner").where(place != F.col("first"))
-    line_ranges = F.sort_array(F.collect_set(F.struct(F.col("position").alias("start"), "end")))
-    removals = materialize(repeats.groupBy("key").agg(line_ranges.alias("removed_chunks")))
-    # The removals grow with the corpus, so they are never broadcast. In any one task they are tiny beside the texts.
+    texts = docs.select("doc_id", "text")
+    # Findings grow with the corpus, so they are never broadcast. In any one task they are tiny beside the texts.
+    anchored = with_findings(texts, _anchors(texts, min_lines, window).hint("shuffle_hash")).dropna(subset="anchors")
+    chunks = let(_lines(), lambda lines: F.transform("anchors", lambda anchor: _with_value(anchor, lines)))
+    with temporary_copy(anchored.withColumn("key", document_key()).select("key", F.inline(chunks))) as candidates:
+        named = name_by_sorting(candidates)
+    removals = materialize(_joined_ranges(_later_copies(named, min_lines)))
     found = with_findings(docs, removals.hint("shuffle_hash"))
 
     removed = F.coalesce("removed_chunks", F.array().cast(LINE_RANGES))
     shortened = let(_lines(), lambda lines: _without(lines, removed))
+    further = F.transform(removed, lambda it, at: it["end"] - F.greatest(it["start"], F.get(removed, at - 1)["end"]))
     return found.withColumns(
         {
             "text": F.when(F.size(removed) > 0, shortened).otherwise(F.col("text")),
             "removed_chunks": removed,
-            "removed_lines": F.aggregate(removed, F.lit(0), lambda lines, it: lines + it["end"] - it["start"]),
+            "removed_lines": F.aggregate(further, F.lit(0), lambda total, lines: total + lines),
         }
     )
 
@@ -58,41 +59,68 @@ def _lines() -> Column:
     return F.split(whole_text(), "\n")
 
 
+def _anchors(texts: DataFrame, min_lines: int, window: int) -> DataFrame:
+    """The `key` of each document that has chunks whose rolling hash recurs, and their lines as `anchors`."""
+    chunks = let(_lines(), lambda lines: _chunks(lines, min_lines, window))
+    with temporary_copy(texts.select(document_key().alias("key"), chunks.alias("chunks"))) as listed:
+        hashed = listed.select("key", F.inline("chunks"))
+        recurring = look_up(hashed, hashed.groupBy("hash").count().where("count > 1"), "hash", "inner")
+        return materialize(recurring.groupBy("key").agg(F.collect_set(F.struct("position", "end")).alias("anchors")))
+
+
 def _chunks(lines: Column, min_lines: int, window: int) -> Column:
-    """The chunks that may be removed: the `position` of the first line, the `end`, and the text as `value`."""
+    """Every chunk of a text: the `position` of its first line, its `end`, and its rolling `hash`."""
 
-    def chunk(start: Column, end: Column) -> Column:
-        own = _between(lines, start, end)
-        filled = F.size(F.filter(own, lambda line: line.rlike(WORD))) >= min_lines
-        value = F.array_join(own, "\n").cast("binary")
-        return F.when(filled, F.struct(start.alias("position"), end.alias("end"), value.alias("value")))
+    def over(filled: Column) -> Column:
+        def chunk(line: Column, at: Column) -> Column:
+            end = F.get(filled, at + (min_lines - 1))["position"] + 1
+            rolling = _rolling_hash(filled, at, min(window, min_lines))
+            return F.struct(line["position"].alias("position"), end.alias("end"), rolling.alias("hash"))
 
-    def between_cuts(starts: Column) -> Column:
-        return F.transform(starts, lambda start, at: chunk(start, F.coalesce(F.get(starts, at + 1), F.size(lines))))
+        return F.filter(F.transform(filled, chunk), lambda it: it["end"].isNotNull())
 
-    rolling = let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _rolling_hashes(hashes, window))
-    return F.array_compact(let(let(rolling, lambda hashes: _chunk_starts(hashes, min_lines)), between_cuts))
+    def if_filled(line: Column, at: Column) -> Column:
+        return F.when(line.rlike(WORD), F.struct(at.alias("position"), F.xxhash64(line).alias("hash")))
 
+    return let(F.array_compact(F.transform(lines, if_filled)), over)
 
-def _rolling_hashes(hashes: Column, window: int) -> Column:
-    """For each line, a cyclic-polynomial hash of it and the lines just before it."""
 
-    def rotated(at: Column, back: int) -> Column:
-        value = F.zeroifnull(F.get(hashes, at - back))
-        return F.shiftleft(value, back).bitwiseOR(F.shiftrightunsigned(value, 64 - back))
+def _rolling_hash(lines: Column, at: Column, window: int) -> Column:
+    """A cyclic-polynomial hash over the `hash` of each of `window` lines from `at` on."""
 
-    return F.transform(hashes, lambda _, at: reduce(Column.bitwiseXOR, (rotated(at, back) for back in range(window))))
+    def rotated(ahead: int) -> Column:
+        value = F.get(lines, at + ahead)["hash"]
+        return F.shiftleft(value, ahead).bitwiseOR(F.shiftrightunsigned(value, 64 - ahead))
 
+    return reduce(Column.bitwiseXOR, map(rotated, range(window)))
 
-def _chunk_starts(rolling: Column, min_lines: int) -> Column:
-    """Line 0, and each line whose hash is the lowest nearby. No two are closer than `min_lines`, nor one to the end."""
-    nearby = [step for step in range(1 - min_lines, min_lines) if step]
 
-    def starts_chunk(at: Column) -> Column:
-        lowest = reduce(and_, (rolling[at] < F.get(rolling, at + step) for step in nearby))
-        return (at == 0) | (at.between(min_lines, F.size(rolling) - min_lines) & lowest)
+def _with_value(chunk: Column, lines: Column) -> Column:
+    own = _between(lines, chunk["position"], chunk["end"])
+    return chunk.withField("value", F.array_join(own, "\n").cast("binary"))
 
-    return F.filter(F.sequence(F.lit(0), F.size(rolling) - 1), starts_chunk)
+
+def _later_copies(named: DataFrame, min_lines: int) -> DataFrame:
+    """The chunks to remove, each with the place of its `first` copy. None of them has a line of any first copy."""
+    place = F.struct("key", "position")
+    chunks = materialize(named.distinct())
+    firsts = chunks.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    is_first, in_text = place == F.col("first"), Window.partitionBy("key").orderBy("position")
+    kept_until = F.max(F.when(is_first, F.col("end"))).over(in_text.rowsBetween(1 - min_lines, 0))
+    kept_from = F.min(F.when(is_first, F.col("position"))).over(in_text.rowsBetween(0, min_lines - 1))
+    stays = ((kept_until > F.col("position")) | (kept_from < F.col("end"))).eqNullSafe(True)
+    return look_up(chunks, firsts, "name", "inner").withColumn("stays", stays).where("NOT stays")
+
+
+def _joined_ranges(copies: DataFrame) -> DataFrame:
+    """The `removed_chunks` of each `key`. A chunk extends the one before if their first copies lie together alike."""
+    in_text = Window.partitionBy("key").orderBy("position")
+    source = F.struct("first.key", (F.col("position") - F.col("first.position")).alias("shift"))
+    extends = (F.lag(source).over(in_text) == source) & (F.lag("end").over(in_text) >= F.col("position"))
+    marked = copies.withColumn("opens", ~extends.eqNullSafe(True))
+    numbered = marked.withColumn("run", F.count_if("opens").over(in_text))
+    ranges = numbered.groupBy("key", "run").agg(F.min("position").alias("start"), F.max("end").alias("end"))
+    return ranges.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed_chunks"))
 
 
 def _without(lines: Column, removed: Column) -> Column:
