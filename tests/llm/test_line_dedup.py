@@ -65,3 +65,14 @@ def test_one_line_repeated_in_runs_of_any_length_stays_only_at_the_start_of_the_
     found = by_id(remove_repeated_lines(frame(spark, texts.items())))
     assert_only_later_copies_are_gone(texts, found)
     assert [found[at].text.count("again") for at in texts] == [2, 0, 0, 0, 0]
+
+
+@pytest.mark.parametrize("window", [1, 2])
+def test_a_short_passage_goes_whole_whatever_surrounds_it(spark, window):
+    passages = [*(lines(f"shared {count}", count) for count in range(2, 8)), ["above", "", " ", "below"]]
+    around = {at: (lines(f"before {at}", at % 4), lines(f"after {at}", at % 3)) for at in range(70)}
+    texts = {at: "\n".join(before + passages[at % 7] + after) for at, (before, after) in around.items()}
+    found = by_id(remove_repeated_lines(frame(spark, texts.items()), window=window))
+    assert_only_later_copies_are_gone(texts, found)
+    for at, (before, after) in list(around.items())[7:]:
+        assert found[at].text == "\n".join(before + after) and len(found[at].removed_chunks) == 1
