@@ -1,8 +1,10 @@
 """The models beat simple rules on data they were not trained on, and give sound output for odd rows."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -137,6 +139,26 @@ def test_every_customer_gets_ten_new_products_or_all_that_remain(spark, odd_dir)
         assert len(set(lists[customer]) & catalogue - owned) == len(lists[customer]) == min(10, len(catalogue - owned))
 
 
+def test_recommendations_are_those_of_counting_every_pair_in_every_basket(spark):
+    rng = random.Random(1)
+    baskets = [rng.sample(range(60), rng.choice((1, 2, 3, 25))) for _ in range(60)]
+    baskets += [[7, *range(100, 130)]] * 3 + [[7], [8, 130, 131], [8, 9, 130, 131], [9, 130, 131]]
+    orders = Counter(product for basket in baskets for product in basket)
+    millionths = Counter()
+    for (a, b), shared in Counter(pair for basket in baskets for pair in permutations(basket, 2)).items():
+        confidence = shared / (orders[a] + recommendations.PRIOR_ORDERS)
+        if shared >= recommendations.LEAST_SUPPORT and confidence >= recommendations.LEAST_CONFIDENCE:
+            millionths[a, b] = round(confidence * 10**6)
+    expected = []
+    for customer, owned in enumerate(baskets):
+        best = sorted(orders.keys() - owned, key=lambda b: (-sum(millionths[a, b] for a in owned), -orders[b], b))
+        expected += [(customer, position, product) for position, product in enumerate(best[:10], 1)]
+
+    bought = [(at, at, product) for at, basket in enumerate(baskets) for product in basket]
+    lines = spark.createDataFrame(bought, "customer_id int, order_id int, product_id int")
+    assert sorted(map(tuple, recommendations.recommend(lines).collect())) == expected
+
+
 def test_churn_risks_rank_customers_and_beat_a_constant(spark, large_dir):
     risks = churn.customer_churn_risk(spark, large_dir)
     found = risks.toArrow().to_pandas()

@@ -10,6 +10,7 @@ from tillhouse.operators.changes import repeat_rows
 from tillhouse.operators.columns import stack
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.ordered import running_totals
+from tillhouse.operators.overlap import overlapping_sets
 from tillhouse.operators.versions import top_rows
 from tillhouse.plans.sales import dated_orders, sales_lines
 from tillhouse.plans.silver import open_silver
@@ -18,9 +19,6 @@ from tillhouse.sources.lake import Lake
 
 LIST_LENGTH = 10
 
-# A product's context is so many products before and after it in its basket.
-CONTEXT = 8
-
 # "Who orders this also orders that" is believed from this many orders and this share of the product's orders on.
 LEAST_SUPPORT, LEAST_CONFIDENCE = 2, 0.02
 
@@ -50,7 +48,7 @@ def recommend(lines: DataFrame, list_length: int = LIST_LENGTH) -> DataFrame:
     # Among the first `list_length + n` best sellers, enough are new to a customer with n products.
     depths = bought.groupBy("customer_id").agg((F.count("*") + list_length).alias("depth"))
     fillers = repeat_rows(depths, F.col("depth"), "product").drop("depth")
-    suggested = look_up(bought, _rules(lines), "product", "inner")
+    suggested = look_up(bought, _rules(lines, list_length), "product", "inner")
     candidates = stack(
         [
             suggested.selectExpr("customer_id", "suggestion AS product", "confidence"),
@@ -74,21 +72,34 @@ def _best_sellers(lines: DataFrame) -> DataFrame:
     return ranked.select("product_id", "product")
 
 
-def _rules(lines: DataFrame) -> DataFrame:
-    """The believed rules, from a `product` to a `suggestion`, with their `confidence`.
+def _rules(lines: DataFrame, list_length: int) -> DataFrame:
+    """The believed rules, from a `product` to a `suggestion`, with their `confidence`. Every shared order counts.
 
-    A basket is read like a sentence whose words are its products, best seller first, and each product is seen
-    with those in a window around it. Every line of every basket takes part, and the work is linear in the lines.
+    Twins have the same rules, and a customer owns all of them or none. So only the first is paired, and its
+    confidence counts once for each. As suggestions they tie, so only the first `list_length` can reach a list.
     """
-    baskets = running_totals(lines.select("order_id", "product"), ["order_id"], ["product"], {"place": F.lit(1)})
-    following = F.expr(f"explode(sequence(place + 1, least(place + {CONTEXT}, place_total))) AS place")
-    contexts = baskets.where("place < place_total").select("order_id", F.col("product").alias("a"), following)
-    pairs = contexts.join(baskets, ["order_id", "place"]).groupBy("a", F.col("product").alias("b")).count()
-    sizes = lines.groupBy("product").agg(F.count("*").alias("size"))
-    supported = pairs.where(F.col("count") >= LEAST_SUPPORT)
-    both_ways = supported.selectExpr("stack(2, a, b, b, a) AS (product, suggestion)", "count AS shared")
-    directed = look_up(both_ways, sizes, "product", "inner")
+    twins = materialize(_twins(lines))
+    firsts = twins.where("product = first")
+    members = materialize(look_up(lines, firsts, "product", "left_semi").select("product", "order_id").distinct())
+    pairs = overlapping_sets(members.toDF("set", "element"), lambda _: F.lit(LEAST_SUPPORT))
+    directed = pairs.selectExpr(
+        "stack(2, set_a, size_a, set_b, set_b, size_b, set_a) AS (product, size, first)", "shared"
+    )
     # As decimals, confidences add up to the same score in any order.
     confidence = (F.col("shared") / (F.col("size") + PRIOR_ORDERS)).cast("decimal(7,6)")
-    rules = directed.select("product", "suggestion", confidence.alias("confidence"))
-    return rules.where(F.col("confidence") >= LEAST_CONFIDENCE)
+    believed = directed.withColumn("confidence", confidence).where(F.col("confidence") >= LEAST_CONFIDENCE)
+    weighted = look_up(believed, firsts.select("product", "twins"), "product", "inner")
+    offered = top_rows(twins, ["first"], ["product"], list_length, "place").selectExpr("first", "product AS suggestion")
+    rules = look_up(weighted, offered, "first", "inner")
+    return rules.selectExpr("product", "suggestion", "confidence * twins AS confidence")
+
+
+def _twins(lines: DataFrame) -> DataFrame:
+    """Each `product` with the `first` and the number of its `twins`, itself among them.
+
+    Twins are products with just the same purchases, which a 128-bit digest of these tells.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "customer_id", "order_id")) for half in range(2))
+    products = materialize(lines.groupBy("product").agg(F.array(F.count("*"), *halves).alias("digest")))
+    groups = products.groupBy("digest").agg(F.min("product").alias("first"), F.count("*").alias("twins"))
+    return look_up(products, groups, "digest", "inner").drop("digest")
