@@ -60,6 +60,21 @@ def test_only_the_repeats_are_cut_out(spark):
     assert [found[at].has_repeats for at in range(5)] == [True, True, True, False, True]
 
 
+def test_a_near_copy_wrapped_into_short_lines_goes(spark):
+    def wrapped(width):
+        return edited(prose("wrapped", 196, line_words=width), range(45, 196, 48), f"edit{width}x")
+
+    cases = [
+        (paragraph("wrapped", 196), paragraph("wrapped", 196)),
+        (wrapped(8), ""),
+        (f"{paragraph(1, 40)}\n{wrapped(29)}\n{paragraph(2, 40)}", f"{paragraph(1, 40)}\n{paragraph(2, 40)}"),
+        (f"Title\nby someone\n\n{wrapped(1)}\n\nTitle\nby someone", "Title\nby someone\n\n\nTitle\nby someone"),
+    ]
+    found = by_id(remove_repeated_paragraphs(frame(spark, enumerate(text for text, _ in cases))))
+    assert not any(row.repeated_windows for row in found.values())
+    assert [found[at].text for at in range(4)] == [cleaned for _, cleaned in cases]
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.75, 0.9])
 def test_tuned_bands_reach_the_recall_and_longer_ones_would_not(threshold):
     bands = tune_bands(threshold, 0.999, 96)

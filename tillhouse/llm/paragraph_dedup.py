@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import document_key, with_fields, with_findings
+from tillhouse.llm.documents import WORD, document_key, let, with_fields, with_findings
 from tillhouse.llm.linking import group_similar
 from tillhouse.llm.minhash import SIMILARITY, MinHash
 from tillhouse.llm.passages import shared_passages
@@ -39,11 +39,12 @@ def remove_repeated_paragraphs(
 ) -> DataFrame:
     """Take out of `text` the paragraphs that are like an earlier one, and the passages that an earlier document has.
 
-    A paragraph is a line of at least `paragraph_words` words; shorter lines, such as headings, recur by chance.
-    A passage has at least `passage_words` words. Adds `has_repeats`, which is also true where the first
-    occurrences stay; `repeated_paragraphs` and `repeated_windows`, the lines and words from 0 at which repeats
-    begin; and `removed_spans`, in code points of the old text with the `end` excluded. A text without repeats is
-    returned as it is, a null one too; one that has nothing else becomes empty.
+    A paragraph has at least `paragraph_words` words. It is one line, or all the shorter lines that follow each other
+    without a blank one. Anything shorter, such as a heading, recurs by chance. A passage has at least
+    `passage_words` words. Adds `has_repeats`, which is also true where the first occurrences stay;
+    `repeated_paragraphs`, the lines from 0 of the paragraphs that go; `repeated_windows`, the words from 0 at which
+    repeats begin; and `removed_spans`, in code points of the old text with the `end` excluded. A text without
+    repeats is returned as it is, a null one too; one that has nothing else becomes empty.
     """
     paragraphs = _repeated_paragraphs(docs, tune_bands(threshold), paragraph_words)
     findings = paragraphs.join(shared_passages(docs, passage_words), "key", "full")
@@ -76,13 +77,36 @@ def tune_bands(threshold: float, recall: float = RECALL, most_coordinates: int =
 
 def _repeated_paragraphs(docs: DataFrame, bands: MinHash, paragraph_words: int) -> DataFrame:
     """The `key` of each document with a paragraph that is like another, and its `repeated_paragraphs`."""
-    split = docs.select(document_key().alias("document"), F.split("text", "\n").alias("lines"))
-    lines = split.select("document", F.posexplode("lines").alias("line", "text"))
-    long_enough = F.col("text").rlike(rf"^\s*+(?:\S++\s*+){{{paragraph_words}}}+")
-    paragraphs = lines.where(long_enough).select(F.struct("document", "line").alias("key"), "text")
+    found = let(F.split("text", "\n"), lambda lines: _paragraphs(lines, paragraph_words))
+    listed = docs.select(document_key().alias("document"), "text").select("document", F.inline(found))
+    paragraphs = listed.select(F.struct("document", "line", "last").alias("key"), "text")
     alike = group_similar(paragraphs, bands, post=lambda every_band: every_band).where("members > 1")
-    later = F.collect_list(F.when(F.col("key") != F.col("first"), F.col("key.line"))).alias("repeated_paragraphs")
-    return materialize(alike.groupBy(F.col("key.document").alias("key")).agg(later))
+    later = F.flatten(F.collect_list(F.when(F.col("key") != F.col("first"), F.sequence("key.line", "key.last"))))
+    return materialize(alike.groupBy(F.col("key.document").alias("key")).agg(later.alias("repeated_paragraphs")))
+
+
+def _paragraphs(lines: Column, paragraph_words: int) -> Column:
+    """The paragraphs of a text, each with its first `line`, its `last` and its `text`."""
+    long_enough = rf"^\s*+(?:\S++\s*+){{{paragraph_words}}}+"
+
+    def paragraph(first: Column, last: Column) -> Column:
+        text = F.array_join(F.transform(F.sequence(first, last), lambda at: lines[at]), "\n")
+        return F.struct(first.alias("line"), last.alias("last"), text.alias("text"))
+
+    def grouped(is_long: Column) -> Column:
+        def edges(step: int) -> Column:
+            def is_edge(long: Column, at: Column) -> Column:
+                return long | (~long & F.coalesce(F.get(is_long, at + step), F.lit(True)))
+
+            return F.array_compact(F.transform(is_long, lambda long, at: F.when(is_edge(long, at), at)))
+
+        def counts(it: Column) -> Column:
+            return F.when(it["line"] == it["last"], is_long[it["line"]]).otherwise(it["text"].rlike(long_enough))
+
+        return F.filter(F.zip_with(edges(-1), edges(1), paragraph), counts)
+
+    # A blank line is neither long nor short, but null.
+    return let(F.transform(lines, lambda line: F.when(line.rlike(WORD), line.rlike(long_enough))), grouped)
 
 
 def _cut(text: bytes, lines: np.ndarray, windows: np.ndarray, window_words: int) -> tuple[str, list[tuple[int, int]]]:
