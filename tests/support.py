@@ -2,6 +2,7 @@
 
 import csv
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -145,6 +146,22 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def shuffled_bytes(spark, work):
+    """What `work()` shuffles if, as with large tables, only what it asks for is broadcast."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+            work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    known = [stage for stage in stages if tracker.getStageInfo(stage)]
+    return sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
+
+
 class Crash(BaseException):
     """Ends a run the way the death of its process would, past any error handling."""
 

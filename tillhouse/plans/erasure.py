@@ -8,6 +8,7 @@ takes over the catalog names. The erasure is complete once the owner of the old
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,13 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.deliveries import DELIVERIES, MALFORMED_RECORD
-from tillhouse.marketplace import REVIEW_COMMENTS
+from tillhouse.marketplace import REVIEW_COMMENTS, TABLES
 from tillhouse.operators.columns import quoted, stack
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.ids import pack_ids, unpack_ids
+from tillhouse.operators.joins import look_up, with_keys_of
+from tillhouse.operators.key_filter import KeyFilter
 from tillhouse.plans.bronze import LAST_LIVE_LINE
-from tillhouse.plans.gold import rebuild_gold
+from tillhouse.plans.gold import FACT_SOURCES, FACT_TABLE, StillValid, is_up_to_date, rebuild_gold
 from tillhouse.plans.runs import Outcome, RunReport, leave_as_is, run_stage
-from tillhouse.plans.silver import SilverView, rebuild_silver
+from tillhouse.plans.silver import SilverView, mirrors_bronze, rebuild_silver
 from tillhouse.quality.inventory import personal_values
 from tillhouse.session import in_parallel, temporary_copy
 from tillhouse.sources.lake import Lake
@@ -33,6 +36,9 @@ ERASED_FROM = "erased_from"
 
 LOAD_MARKS = (*DELIVERIES, LAST_LIVE_LINE)
 
+# The Gold tables that depend on no value that is erased.
+IMPERSONAL_SUMMARIES = ("order_summary", "seller_performance", "product_performance")
+
 
 def erase_inactive_customers(lake: Lake, successor: Lake, cut_off: date) -> RunReport:
     """Fill the new lake `successor` from `lake`, less the customers whose last purchase was before `cut_off`.
@@ -51,11 +57,13 @@ def erase_inactive_customers(lake: Lake, successor: Lake, cut_off: date) -> RunR
         raise ValueError(f"{successor.root} already holds other tables; name a new folder")
 
     # Stored Silver may lag behind Bronze, and so miss the purchase that makes a customer active again.
-    latest = SilverView(lake.bronze, lake.specs).read("orders")
+    stored = lake.silver if mirrors_bronze(lake, "orders") else None
+    latest = SilverView(lake.bronze, lake.specs, stored).read("orders")
+    purchases = latest.select("order_id", "customer_id", "order_purchase_timestamp")
     with (
-        temporary_copy(latest.select("order_id", "customer_id", "order_purchase_timestamp")) as orders,
+        nullcontext(purchases) if stored else temporary_copy(purchases) as orders,
         temporary_copy(_inactive_customers(orders, cut_off)) as customers,
-        temporary_copy(look_up(orders, customers, "customer_id", "left_semi").select("order_id")) as their_orders,
+        temporary_copy(with_keys_of(orders, customers, ["customer_id"]).select("order_id")) as their_orders,
     ):
         due = _Due(customers, their_orders)
 
@@ -63,9 +71,11 @@ def erase_inactive_customers(lake: Lake, successor: Lake, cut_off: date) -> RunR
             return _hand_over(name, lake.bronze.table(name), successor.bronze.table(name), due, origin)
 
         report = run_stage(lake.spark, "erase", names, hand_over)
-    if report.succeeded:
-        report += rebuild_silver(successor, tables=[name for name in names if name in successor.specs])
-    return report + rebuild_gold(successor) if report.succeeded else report
+        if report.succeeded:
+            report += rebuild_silver(successor, tables=[name for name in names if name in successor.specs])
+        if report.succeeded:
+            report += rebuild_gold(successor, _unaffected_gold(lake, successor, due))
+    return report
 
 
 def erasure_account(lake: Lake, successor: Lake) -> DataFrame:
@@ -86,22 +96,36 @@ class _Due:
 
     def erased_from(self, name: str, rows: DataFrame) -> DataFrame:
         if name == "customers":
-            return look_up(rows, self.customers, "customer_id", "left_anti")
+            listed = KeyFilter.of(self.customers, ["customer_id"])
+            spared = look_up(listed.passing(rows), self.customers, "customer_id", "left_anti")
+            return stack([listed.rejected(rows), spared])
         if name == "orders":
             return _blanked(rows, self.customers, ["customer_id"])
         return _blanked(rows, self.orders, REVIEW_COMMENTS) if name == "order_reviews" else rows
 
 
 def _inactive_customers(orders: DataFrame, cut_off: date) -> DataFrame:
-    last = orders.groupBy("customer_id").agg(F.max("order_purchase_timestamp").alias("last_purchase"))
-    return last.where(F.col("last_purchase") < F.lit(cut_off)).select("customer_id").dropna()
+    last = pack_ids(orders).groupBy("customer_id").agg(F.max("order_purchase_timestamp").alias("last_purchase"))
+    return unpack_ids(last.where(F.col("last_purchase") < F.lit(cut_off)).select("customer_id").dropna())
+
+
+def _unaffected_gold(lake: Lake, successor: Lake, due: _Due) -> StillValid | None:
+    """Nothing, unless Gold is up to date and the facts have the marketplace's own keys and rules."""
+    is_standard = all(lake.specs.get(name) == successor.specs.get(name) == TABLES[name] for name in FACT_SOURCES)
+    if not (is_standard and is_up_to_date(lake, FACT_TABLE)):
+        return None
+    current = [name for name in IMPERSONAL_SUMMARIES if is_up_to_date(lake, name)]
+    summaries = {name: lake.gold.table(name).read(hidden=True) for name in current}
+    return StillValid(lake.gold.read(FACT_TABLE), KeyFilter.of(due.orders, ["order_id"]), summaries)
 
 
 def _blanked(rows: DataFrame, ids: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Null `columns` in the rows that have one of the `ids`, and a malformed record's text, which repeats them."""
-    marked = look_up(rows, ids.withColumn("_due", F.lit(True)), ids.columns)
+    listed = KeyFilter.of(ids, ids.columns)
+    marked = look_up(listed.passing(rows), ids.withColumn("_due", F.lit(True)), ids.columns)
     present = [name for name in (*columns, MALFORMED_RECORD) if name in rows.columns]
-    return marked.withColumns({name: F.when(F.col("_due").isNull(), F.col(name)) for name in present}).drop("_due")
+    blanked = marked.withColumns({name: F.when(F.col("_due").isNull(), F.col(name)) for name in present})
+    return stack([listed.rejected(rows), blanked.drop("_due")])
 
 
 def _hand_over(name: str, old: Table, new: Table, due: _Due, origin: dict) -> Outcome:

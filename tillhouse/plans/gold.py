@@ -5,17 +5,21 @@ Rounding is half away from zero on the exact value, so no figure depends on how
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import WHOLE, cents, in_currency, rounded_ratio, whole_units
-from tillhouse.operators.columns import named
+from tillhouse.operators.columns import named, stack
+from tillhouse.operators.ids import pack_ids, unpack_ids
+from tillhouse.operators.key_filter import KeyFilter
 from tillhouse.operators.summaries import Summary
 from tillhouse.plans.runs import BUILT_FROM, Outcome, RunReport, run_stage
 from tillhouse.plans.sales import order_facts, payments_per_order, scored_lines
-from tillhouse.sources.lake import AtVersions, Lake, TableSource
+from tillhouse.plans.silver import mirrors_bronze
+from tillhouse.sources.lake import AtVersions, EachTable, Lake, TableSource
 
 FACT_TABLE = "fact_order_items"
 FACT_SOURCES = ("orders", "order_items", "order_payments", "order_reviews")
@@ -124,6 +128,11 @@ def _seller_totals() -> dict[str, Column]:
     }
 
 
+def _seller_totals_of_stored_lines() -> dict[str, Column]:
+    # The filter makes Spark count orders apart, so that the sums are not shuffled with each pair of seller and order.
+    return _seller_totals() | {"_orders": F.expr("count(DISTINCT order_id) FILTER (WHERE order_id IS NOT NULL)")}
+
+
 def _seller_measures() -> dict[str, Column]:
     # Revenue leaves out freight, and lines that are not delivered yet count against the on-time rate.
     return {
@@ -154,24 +163,53 @@ SUMMARIES: dict[str, Callable[[DataFrame], DataFrame]] = {
     PRODUCT_PERFORMANCE.name: PRODUCT_PERFORMANCE.of,
 }
 
+# The same for lines that are read from storage, and so are no longer partitioned by order.
+_SUMMARIES_OF_STORED_LINES = SUMMARIES | {
+    SELLER_PERFORMANCE.name: replace(SELLER_PERFORMANCE, totals=_seller_totals_of_stored_lines).of
+}
+
+
+@dataclass(frozen=True)
+class StillValid:
+    """What a rebuild may take over: the fact's `lines` outside the `changed_orders`, and some whole `summaries`."""
 
-def rebuild_gold(lake: Lake) -> RunReport:
-    """Replace the fact table from the stored Silver facts, then the four summaries from the stored fact table."""
-    report = run_stage(lake.spark, "gold", [FACT_TABLE], lambda _: rebuild_fact(lake))
+    lines: DataFrame
+    changed_orders: KeyFilter
+    summaries: Mapping[str, DataFrame] = field(default_factory=dict)
+
+
+def rebuild_gold(lake: Lake, valid: StillValid | None = None) -> RunReport:
+    """Replace the fact table from the stored Silver facts, then the four summaries from the stored fact table.
+
+    Rows that the caller knows to be still `valid` are copied instead of being worked out again.
+    """
+    report = run_stage(lake.spark, "gold", [FACT_TABLE], lambda _: rebuild_fact(lake, valid))
     if report.succeeded:
-        report += run_stage(lake.spark, "gold", SUMMARIES, lambda name: rebuild_summary(lake, name))
+        report += run_stage(lake.spark, "gold", SUMMARIES, lambda name: rebuild_summary(lake, name, valid))
     return report
 
 
-def rebuild_fact(lake: Lake) -> Outcome:
+def rebuild_fact(lake: Lake, valid: StillValid | None = None) -> Outcome:
     """Replace the fact table, noting the Silver versions that it reflects."""
     versions = lake.silver.versions(FACT_SOURCES)
-    rows = fact_order_items(AtVersions(lake.silver, versions))
+    silver, kept = AtVersions(lake.silver, versions), []
+    if valid:
+        silver, kept = EachTable(silver, valid.changed_orders.passing), [valid.changed_orders.rejected(valid.lines)]
+    rows = stack([unpack_ids(fact_order_items(EachTable(silver, pack_ids))), *kept])
     return Outcome(rows=lake.gold.table(FACT_TABLE).replace(rows, marks={BUILT_FROM: versions}))
 
 
-def rebuild_summary(lake: Lake, name: str) -> Outcome:
+def rebuild_summary(lake: Lake, name: str, valid: StillValid | None = None) -> Outcome:
     """Replace one of the `SUMMARIES` from the stored fact table."""
     fact = lake.gold.table(FACT_TABLE)
-    rows = SUMMARIES[name](fact.read())
+    if valid and name in valid.summaries:
+        rows = valid.summaries[name]
+    else:
+        rows = unpack_ids(_SUMMARIES_OF_STORED_LINES[name](pack_ids(fact.read())))
     return Outcome(rows=lake.gold.table(name).replace(rows, marks={BUILT_FROM: fact.mark(BUILT_FROM)}))
+
+
+def is_up_to_date(lake: Lake, name: str) -> bool:
+    """Whether a stored Gold table is known to hold just what rebuilding Silver and Gold from Bronze would give."""
+    reflects_silver = lake.gold.table(name).mark(BUILT_FROM) == lake.silver.versions(FACT_SOURCES)
+    return reflects_silver and all(mirrors_bronze(lake, source) for source in FACT_SOURCES)
