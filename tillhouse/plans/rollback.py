@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.deliveries import delivery_named
-from tillhouse.functions.money import cents
-from tillhouse.marketplace import ITEM_KEY
+from tillhouse.functions.money import WHOLE, cents
+from tillhouse.marketplace import ITEM_KEY, TABLES
+from tillhouse.operators.columns import stack
 from tillhouse.operators.joins import join_matching_nulls
-from tillhouse.plans.gold import rebuild_gold
+from tillhouse.operators.key_filter import KeyFilter
+from tillhouse.plans.gold import FACT_SOURCES, FACT_TABLE, StillValid, is_up_to_date, rebuild_gold
 from tillhouse.plans.runs import Outcome, RunReport, leave_as_is, run_stage
 from tillhouse.plans.silver import rebuild_silver
 from tillhouse.settings import fact_names
@@ -23,9 +25,11 @@ def withdraw_delivery(lake: Lake, batch: str | int) -> RunReport:
     """Make the facts of all three layers what they would be had this delivery never come. Later ones stay.
 
     Bronze only stops showing the delivery's files. Silver and Gold are rebuilt, since any key may return to an
-    earlier version. After a stop, call this again. `refresh` loads the delivery again only once its records differ.
+    earlier version; a fact table that was up to date keeps the lines of the orders that the delivery never touched.
+    After a stop, call this again. `refresh` loads the delivery again only once its records differ.
     """
     batch_id, facts = delivery_named(batch), fact_names(lake.specs)
+    untouched = _untouched_lines(lake, batch_id)
 
     def withdraw(name: str) -> Outcome:
         table = lake.bronze.table(name)
@@ -38,15 +42,43 @@ def withdraw_delivery(lake: Lake, batch: str | int) -> RunReport:
     report = run_stage(lake.spark, f"withdraw {batch_id}", facts, withdraw)
     if report.succeeded:
         report += rebuild_silver(lake, tables=facts)
-    return report + rebuild_gold(lake) if report.succeeded else report
+    return report + rebuild_gold(lake, untouched) if report.succeeded else report
 
 
 def changed_lines(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The lines of the fact table that a later version has 'removed' or 'changed'; money is compared in cents."""
+    """The lines of the fact table that a later version has 'removed' or 'changed'; money is compared in cents.
+
+    Both versions are read whole. An order whose lines have the same 128-bit digest in both counts as unchanged, so
+    only the lines that other orders still have are shuffled to be compared.
+    """
     others = [name for name in before.columns if name not in ITEM_KEY]
     content = F.struct(*(cents(name).alias(name) if name in MONEY_COLUMNS else name for name in others))
     earlier = before.select(*ITEM_KEY, F.col("total_amount").alias("amount_before"), content.alias("was"))
     later = after.select(*ITEM_KEY, *SHOWN_COLUMNS, content.alias("now"))
     change = F.when(F.col("now").isNull(), "removed").otherwise("changed").alias("change")
-    differing = join_matching_nulls(earlier, later, ITEM_KEY, "left").where("NOT was <=> now")
+    changed = _changed_orders(before, after)
+    earlier, later = changed.passing(earlier), changed.passing(later)
+    remaining = KeyFilter.of(later, ITEM_KEY)
+    paired = join_matching_nulls(remaining.passing(earlier), later, ITEM_KEY, "left")
+    differing = stack([paired.where("NOT was <=> now"), remaining.rejected(earlier)])
     return differing.select(*ITEM_KEY, change, "amount_before", *SHOWN_COLUMNS)
+
+
+def _untouched_lines(lake: Lake, batch_id: str) -> StillValid | None:
+    """Nothing, unless the fact table is up to date and the facts have the marketplace's own keys and rules."""
+    if any(lake.specs.get(name) != TABLES[name] for name in FACT_SOURCES) or not is_up_to_date(lake, FACT_TABLE):
+        return None
+    delivered = {name: lake.bronze.read(name).where(F.col("batch_id") == batch_id) for name in FACT_SOURCES}
+    # The earlier version of a review, which returns, may belong to another order.
+    related = KeyFilter.of(delivered["order_reviews"], ["review_id"]).passing(lake.bronze.read("order_reviews"))
+    orders = stack(rows.select("order_id") for rows in (*delivered.values(), related))
+    return StillValid(lake.gold.read(FACT_TABLE), KeyFilter.of(orders, ["order_id"]))
+
+
+def _changed_orders(before: DataFrame, after: DataFrame) -> KeyFilter:
+    values = [cents(name).cast("bigint") if name in MONEY_COLUMNS else F.col(name) for name in before.columns]
+    # A hash skips nulls, and would miss a value that has moved to the next column.
+    hashed = [*values, *(value.isNull() for value in values)]
+    lines = stack([before.withColumn("_sign", F.lit(-1)), after.withColumn("_sign", F.lit(1))])
+    halves = [F.sum(F.xxhash64(F.lit(half), *hashed).cast(WHOLE) * F.col("_sign")) for half in range(2)]
+    return KeyFilter.of_groups(lines, ["order_id"], (halves[0] != 0) | (halves[1] != 0))
