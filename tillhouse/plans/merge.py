@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.deliveries import MERGED_AT
 from tillhouse.operators.changes import DELETE, INSERT, UPDATE, upserts
-from tillhouse.operators.versions import latest
+from tillhouse.operators.versions import latest, latest_in_place
 from tillhouse.plans.runs import Outcome, RunReport, leave_as_is, run_stage
 from tillhouse.plans.silver import SilverView
 from tillhouse.plans.upkeep import tidy
@@ -42,7 +42,7 @@ def merge_live(lake: Lake, bronze: BronzeSource | None = None, tables: Iterable[
 
 
 def apply_delivery(lake: Lake, name: str, rows: DataFrame) -> dict[str, int]:
-    """Bring some Bronze `rows` of a fact into Silver. Returns the number of inserts and updates.
+    """Bring some stored Bronze `rows` of a fact into Silver. Returns the number of inserts and updates.
 
     A stored row gives way only to a later one, and null matches null. So whatever the order of deliveries, and
     however often one is repeated, the table ends up with the latest row of each merge key.
@@ -51,15 +51,18 @@ def apply_delivery(lake: Lake, name: str, rows: DataFrame) -> dict[str, int]:
     if reason := _why_not_mergeable(spec):
         raise ValueError(f"{name}: {reason}")
     cleaned = SilverView(lake.bronze, lake.specs, lake.silver).clean(name, rows)
-    return upsert(lake.silver.table(name), cleaned, spec)
+    return upsert(lake.silver.table(name), cleaned, spec, in_place=True)
 
 
-def upsert(table: Table, rows: DataFrame, spec: TableSpec, marks: Mapping[str, Any] | None = None) -> dict[str, int]:
+def upsert(
+    table: Table, rows: DataFrame, spec: TableSpec, marks: Mapping[str, Any] | None = None, *, in_place: bool = False
+) -> dict[str, int]:
     """Bring the latest of `rows` for each merge key into `table`, null matching null.
 
-    A missing table is created. Returns the number of changes of each kind.
+    A missing table is created. Returns the number of changes of each kind. With `in_place`, `rows` are read
+    several times instead of being shuffled whole to find the latest.
     """
-    incoming = latest(rows, spec.merge_keys, spec.position)
+    incoming = (latest_in_place if in_place else latest)(rows, spec.merge_keys, spec.position)
     # With its size known, a small delivery is broadcast and the stored table is probed without a shuffle.
     with temporary_copy(incoming) if table.exists() else nullcontext(incoming) as delivery:
         return _store(table, delivery, spec, marks or {}, nulls_match=True)

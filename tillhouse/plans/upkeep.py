@@ -66,7 +66,7 @@ def fold_changes(table: Table) -> None:
     """Rewrite a table with its pending changes worked in, so that reading it is a plain scan again."""
     current = table.snapshot()
     if current.changes:
-        folded = table.write(table.read(current.number, hidden=True))
+        folded = table.write(current.read(table.spark, table.root, in_place=True))
         table.publish(Snapshot(current.number, current.columns, folded.rows, [folded], step=[]), current.marks)
 
 
