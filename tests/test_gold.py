@@ -1,6 +1,7 @@
 import pytest
 
-from tests.support import Crash, assert_same, crash_when, records, rows_of, stated, write_exports
+from tests.bulk import ID_BYTES, bulk_market
+from tests.support import Crash, assert_same, crash_when, records, rows_of, shuffled_bytes, stated, write_exports
 from tillhouse import Exports, Lake, rebuild_gold, rebuild_silver, refresh_gold
 from tillhouse.deliveries import BATCHES, LIVE
 from tillhouse.jobs.gold import (
@@ -10,7 +11,7 @@ from tillhouse.jobs.gold import (
     gold_seller_performance,
 )
 from tillhouse.plans.gold import FACT_SOURCES, PRODUCT_PERFORMANCE, SELLER_PERFORMANCE
-from tillhouse.plans.incremental import LINE_SOURCES, refresh_summary
+from tillhouse.plans.incremental import LINE_SOURCES, OnlyOrders, refresh_summary
 from tillhouse.plans.merge import apply_delivery
 from tillhouse.session import in_parallel
 from tillhouse.sources.lake import OnlyDeliveries
@@ -152,3 +153,14 @@ def test_all_of_gold_follows_deliveries_and_only_a_summary_that_fell_behind_is_r
     for table, (rows, count) in followed.items():
         assert_same(rows, table.read())
         assert count == rows.num_rows
+
+
+def test_picking_the_changed_orders_does_not_shuffle_the_items_of_the_others(spark, tmp_path):
+    market = bulk_market()
+    changed = spark.createDataFrame([(market["orders"][3]["order_id"],), (None,)], "order_id string")
+    items = OnlyOrders(Exports(spark, write_exports(tmp_path, **market)), changed)
+
+    def pick():
+        assert rows_of(items.read("order_items"), "order_item_id") == [(it,) for it in range(20)]
+
+    assert 0 < shuffled_bytes(spark, pick) < ID_BYTES / 20

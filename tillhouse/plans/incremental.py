@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import CHANGE, DELETE, INSERT, as_changes
 from tillhouse.operators.columns import stack
+from tillhouse.operators.ids import pack_ids, unpack_ids
 from tillhouse.operators.joins import with_keys_of
+from tillhouse.operators.key_filter import KeyFilter
 from tillhouse.operators.summaries import Summary
 from tillhouse.operators.versions import latest
 from tillhouse.plans import gold
@@ -24,7 +26,7 @@ from tillhouse.plans.runs import BUILT_FROM, Outcome, RunReport, leave_as_is, ru
 from tillhouse.plans.sales import scored_lines
 from tillhouse.plans.upkeep import tidy
 from tillhouse.session import in_parallel, temporary_copy
-from tillhouse.sources.lake import AtVersions, Lake, NamedTables, TableSource
+from tillhouse.sources.lake import AtVersions, EachTable, Lake, NamedTables, TableSource
 from tillhouse.sources.tables import Marks, Table
 
 LINE_SOURCES = ("orders", "order_items", "order_reviews")
@@ -54,7 +56,7 @@ def refresh_summary(lake: Lake, summary: Summary) -> Outcome:
 
     changed = changed_orders(lake, reflected, now) if reflected else None
     if changed is None:
-        rows = summary.of(scored_lines(AtVersions(lake.silver, now)))
+        rows = unpack_ids(summary.of(scored_lines(EachTable(AtVersions(lake.silver, now), pack_ids))))
         return Outcome(rows=table.replace(rows, marks={BUILT_FROM: now}))
 
     with temporary_copy(changed) as orders, ExitStack() as copies:
@@ -109,7 +111,8 @@ class OnlyOrders:
         return self.silver.has(name)
 
     def read(self, name: str) -> DataFrame:
-        return self.silver.read(name).join(self.orders, "order_id", "left_semi")
+        candidates = KeyFilter.of(self.orders, ["order_id"]).passing(self.silver.read(name))
+        return candidates.join(self.orders, "order_id", "left_semi")
 
 
 def _refresh_fact(lake: Lake) -> Outcome:
