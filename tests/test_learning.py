@@ -9,8 +9,9 @@ from itertools import permutations
 import numpy as np
 import pytest
 
+from tests.bulk import made_up_id
 from tests.market import odd_market
-from tests.support import records, rows_of, stated, write_exports
+from tests.support import records, rows_of, shuffled_bytes, stated, write_exports
 from tillhouse import Lake
 from tillhouse.learning import anomalies, churn, delivery, demand, recommendations, segments, sentiment
 from tillhouse.plans.silver import open_silver
@@ -256,3 +257,17 @@ def test_every_odd_order_gets_a_finite_score(spark, odd_dir):
     order_ids = [key for (key,) in rows_of(stated(odd_dir, "silver_orders"), "order_id") if key is not None]
     assert sorted(row["order_id"] for row in found) == order_ids
     assert all(0 <= row["score"] < math.inf and row["main_reason"] in {None, *anomalies.SIGNS} for row in found)
+
+
+def test_candidates_do_not_carry_the_customer_id_through_their_shuffles(spark):
+    """A customer has one made-up purchase and a hundred candidates. Its id is too long for a shuffle to compress."""
+    ids = ["".join(made_up_id(number, part) for part in range(3000)) + "!" for number in range(3)]
+    purchases = [(it, f"o{number}", "p0") for number, it in enumerate(ids)]
+    purchases += [("other", f"other {number}", f"p{number}") for number in range(101)]
+    lines = spark.createDataFrame(purchases, "customer_id string, order_id string, product_id string")
+
+    def recommend():
+        lists = Counter(row["customer_id"] for row in records(recommendations.recommend(lines, 100)))
+        assert lists == dict.fromkeys(ids, 100)
+
+    assert 0 < shuffled_bytes(spark, recommend) < 20 * sum(map(len, ids))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.learning import TRAINING_END
 from tillhouse.operators.changes import repeat_rows
 from tillhouse.operators.columns import stack
+from tillhouse.operators.ids import pack_ids, unpack_ids
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.ordered import running_totals
 from tillhouse.operators.overlap import overlapping_sets
@@ -15,7 +18,7 @@ from tillhouse.operators.versions import top_rows
 from tillhouse.plans.sales import dated_orders, sales_lines
 from tillhouse.plans.silver import open_silver
 from tillhouse.session import materialize
-from tillhouse.sources.lake import Lake
+from tillhouse.sources.lake import EachTable, Lake
 
 LIST_LENGTH = 10
 
@@ -28,7 +31,7 @@ PRIOR_ORDERS = 20
 
 def product_recommendations(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Ten products new to each customer who bought before the end of training, stored as gold.recommendations."""
-    silver = open_silver(spark, data_dir)
+    silver = EachTable(replace(open_silver(spark, data_dir), in_place=True), pack_ids)
     history = sales_lines(silver, dated_orders(silver).where(F.col("purchase_timestamp") < TRAINING_END))
     return Lake(spark, lake_dir).gold.table("recommendations").store(recommend(history))
 
@@ -39,41 +42,47 @@ def recommend(lines: DataFrame, list_length: int = LIST_LENGTH) -> DataFrame:
     A product scores the confidences of all rules that lead to it from the customer's purchases. Best sellers
     break ties and fill the list, which is short only if the customer has bought nearly everything.
     """
-    lines = materialize(lines.select("customer_id", "order_id", "product_id").dropna().distinct())
+    lines = materialize(pack_ids(lines.select("customer_id", "order_id", "product_id").dropna()).distinct())
     # From here on a product goes by its place among the best sellers, which also keeps the candidates narrow.
     products = materialize(_best_sellers(lines))
     lines = materialize(look_up(lines, products, "product_id", "inner").drop("product_id"))
+    # For the same reason a customer goes by a number.
+    customers = materialize(lines.select("customer_id").distinct().withColumn("buyer", F.monotonically_increasing_id()))
     bought = lines.select("customer_id", "product").distinct()
+    bought = materialize(look_up(bought, customers, "customer_id", "inner").drop("customer_id"))
 
     # Among the first `list_length + n` best sellers, enough are new to a customer with n products.
-    depths = bought.groupBy("customer_id").agg((F.count("*") + list_length).alias("depth"))
+    depths = bought.groupBy("buyer").agg((F.count("*") + list_length).alias("depth"))
     fillers = repeat_rows(depths, F.col("depth"), "product").drop("depth")
     suggested = look_up(bought, _rules(lines, list_length), "product", "inner")
     candidates = stack(
         [
-            suggested.selectExpr("customer_id", "suggestion AS product", "confidence"),
+            suggested.selectExpr("buyer", "suggestion AS product", "confidence"),
             fillers,
             bought.withColumn("owned", F.lit(True)),
         ]
     )
-    scored = candidates.groupBy("customer_id", "product").agg(
+    scored = candidates.groupBy("buyer", "product").agg(
         F.sum("confidence").alias("score"), F.count("owned").alias("owned")
     )
     best_first = [F.desc_nulls_last("score"), "product"]
-    best = top_rows(scored.where("owned = 0"), ["customer_id"], best_first, list_length, "position")
+    best = top_rows(scored.where("owned = 0"), ["buyer"], best_first, list_length, "position")
     # Fillers beyond the end of the catalogue come last, and find no product here.
-    return look_up(best, products, "product", "inner").select("customer_id", "position", "product_id")
+    best = look_up(best, products, "product", "inner")
+    return unpack_ids(look_up(best, customers, "buyer", "inner").select("customer_id", "position", "product_id"))
 
 
 def _best_sellers(lines: DataFrame) -> DataFrame:
-    """Each product_id with its place, from 1, by number of buyers, as `product`."""
+    """Each packed product_id with its place, from 1, by number of buyers and then by its text, as `product`."""
     buyers = lines.groupBy("product_id").agg(F.count_distinct("customer_id").alias("buyers"))
-    ranked = running_totals(buyers, [], [F.desc("buyers"), "product_id"], {"product": F.lit(1)})
-    return ranked.select("product_id", "product")
+    ranked = running_totals(unpack_ids(buyers), [], [F.desc("buyers"), "product_id"], {"product": F.lit(1)})
+    return pack_ids(ranked.select("product_id", "product"))
 
 
 def _rules(lines: DataFrame, list_length: int) -> DataFrame:
-    """The believed rules, from a `product` to a `suggestion`, with their `confidence`. Every shared order counts.
+    """The believed rules, from a `product` to a `suggestion`, with their `confidence` in millionths.
+
+    Every shared order counts.
 
     Twins have the same rules, and a customer owns all of them or none. So only the first is paired, and its
     confidence counts once for each. As suggestions they tie, so only the first `list_length` can reach a list.
@@ -91,7 +100,7 @@ def _rules(lines: DataFrame, list_length: int) -> DataFrame:
     weighted = look_up(believed, firsts.select("product", "twins"), "product", "inner")
     offered = top_rows(twins, ["first"], ["product"], list_length, "place").selectExpr("first", "product AS suggestion")
     rules = look_up(weighted, offered, "first", "inner")
-    return rules.selectExpr("product", "suggestion", "confidence * twins AS confidence")
+    return rules.selectExpr("product", "suggestion", "bigint(confidence * 1000000) * twins AS confidence")
 
 
 def _twins(lines: DataFrame) -> DataFrame:
