@@ -10,9 +10,17 @@ from tillhouse import Lake
 from tillhouse.operators import key_filter
 from tillhouse.operators.ids import pack_ids, unpack_ids
 from tillhouse.operators.versions import latest, latest_in_place
+from tillhouse.plans import gold
 from tillhouse.plans.erasure import erase_inactive_customers
 
 
+def store_lines(lake, seller, order):
+    """Store a fact table whose ids follow from the SQL expressions `seller` and `order` on the line's number."""
+    ids = (f"md5(string({seller})) AS seller_id", f"md5(string({order})) AS order_id")
+    figures = ("id / 100 AS price", "id % 16 / 3 AS review_score", "1 AS on_time_flag", "int(id % 9) AS delivery_days")
+    return lake.gold.table(gold.FACT_TABLE).store(lake.spark.range(LINES, numPartitions=4).selectExpr(*ids, *figures))
+
+
 def test_stored_ids_take_far_less_than_their_length(spark, lake):
     write = lake.silver.table("things").write(spark.range(LINES, numPartitions=1).selectExpr("md5(string(id)) AS id"))
     assert write.bytes < 0.7 * ID_BYTES
@@ -34,6 +42,22 @@ def test_the_latest_rows_are_the_same_with_a_full_filter_or_none(monkeypatch, sp
         assert rows_of(latest_in_place(rows, ["key"])) == rows_of(latest(rows, ["key"]))
 
 
+def test_counting_the_orders_of_sellers_does_not_shuffle_every_order_id(spark, lake):
+    store_lines(lake, seller="id % 50", order="id")
+    assert 0 < shuffled_bytes(spark, lambda: gold.rebuild_summary(lake, "seller_performance")) < ID_BYTES / 2
+    assert rows_of(lake.gold.read("seller_performance"), "total_orders") == [(LINES // 50,)] * 50
+
+
+@pytest.mark.parametrize(("word_bits", "broadcast_bytes"), [(20, "1"), (3, "1"), (20, "-1")])
+def test_the_orders_of_sellers_are_exact_with_a_full_filter_or_none(monkeypatch, lake, word_bits, broadcast_bytes):
+    monkeypatch.setattr(key_filter, "WORD_BITS", word_bits)
+    lines = store_lines(lake, seller="nullif(id % 7, 0)", order="if(id % 7 = 1 OR id < 50, NULL, hash(id) % 3000)")
+    with settings(lake.spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        gold.rebuild_summary(lake, "seller_performance")
+    stored, expected = lake.gold.table("seller_performance").read(hidden=True), gold.SELLER_PERFORMANCE.of(lines)
+    assert stored.dtypes == expected.dtypes and rows_of(stored) == rows_of(expected)
+
+
 def test_erasing_one_customer_does_not_shuffle_the_lines_of_the_others(spark, lake, tmp_path):
     fill_layers(lake, tmp_path / "exports", bulk_market())
     successor = Lake(spark, str(tmp_path / "successor"))

@@ -18,7 +18,7 @@ class Summary:
     """One row per key: exact totals that add up, and the published measures derived from them.
 
     Names of totals start with an underscore, which hides them from readers of a stored table. `_rows`, the
-    number of input rows, is always among them.
+    number of input rows, is always among them; `totals` may say how to count those.
     """
 
     name: str
@@ -55,4 +55,4 @@ class Summary:
         return adjusted.select(*self.keys, *named(totals), change.alias(CHANGE)).withColumns(self.measures())
 
     def _totals_of(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.keys).agg(F.count("*").alias("_rows"), *named(self.totals()))
+        return rows.groupBy(*self.keys).agg(*named({"_rows": F.count("*")} | self.totals()))

@@ -128,9 +128,20 @@ def _seller_totals() -> dict[str, Column]:
     }
 
 
-def _seller_totals_of_stored_lines() -> dict[str, Column]:
-    # The filter makes Spark count orders apart, so that the sums are not shuffled with each pair of seller and order.
-    return _seller_totals() | {"_orders": F.expr("count(DISTINCT order_id) FILTER (WHERE order_id IS NOT NULL)")}
+def _seller_performance_of_stored_lines(lines: DataFrame) -> DataFrame:
+    """A seller has as many orders as lines, less the lines that repeat an order.
+
+    Hashes tell which pairs of seller and order may repeat. Only those are shuffled with their ids, and counted exactly.
+    """
+    pairs = lines.select("seller_id", "order_id").where("order_id IS NOT NULL")
+    repeated = KeyFilter.of_groups(pairs, pairs.columns, F.count("*") > 1).passing(pairs)
+    repeats = repeated.groupBy(*pairs.columns).agg((F.count("*") - 1).alias("_repeats")).drop("order_id")
+
+    def totals() -> dict[str, Column]:
+        orders = F.count("order_id") - F.zeroifnull(F.sum("_repeats"))
+        return _seller_totals() | {"_rows": F.count_if(F.isnull("_repeats")), "_orders": orders}
+
+    return replace(SELLER_PERFORMANCE, totals=totals).of(stack([lines, repeats]))
 
 
 def _seller_measures() -> dict[str, Column]:
@@ -164,9 +175,7 @@ SUMMARIES: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 # The same for lines that are read from storage, and so are no longer partitioned by order.
-_SUMMARIES_OF_STORED_LINES = SUMMARIES | {
-    SELLER_PERFORMANCE.name: replace(SELLER_PERFORMANCE, totals=_seller_totals_of_stored_lines).of
-}
+_SUMMARIES_OF_STORED_LINES = SUMMARIES | {SELLER_PERFORMANCE.name: _seller_performance_of_stored_lines}
 
 
 @dataclass(frozen=True)
@@ -199,14 +208,20 @@ def rebuild_fact(lake: Lake, valid: StillValid | None = None) -> Outcome:
     return Outcome(rows=lake.gold.table(FACT_TABLE).replace(rows, marks={BUILT_FROM: versions}))
 
 
-def rebuild_summary(lake: Lake, name: str, valid: StillValid | None = None) -> Outcome:
-    """Replace one of the `SUMMARIES` from the stored fact table."""
-    fact = lake.gold.table(FACT_TABLE)
+def rebuild_summary(lake: Lake, name: str, valid: StillValid | None = None, *, resume: bool = False) -> Outcome:
+    """Replace one of the `SUMMARIES` from the stored fact table.
+
+    With `resume`, a draft that a stopped run made from this version of the fact table is published instead.
+    """
+    fact, table = lake.gold.table(FACT_TABLE), lake.gold.table(name)
+    recipe = f"{FACT_TABLE} {fact.snapshot().number}"
+    if resume and table.resume(recipe):
+        return Outcome(rows=table.snapshot().rows)
     if valid and name in valid.summaries:
         rows = valid.summaries[name]
     else:
         rows = unpack_ids(_SUMMARIES_OF_STORED_LINES[name](pack_ids(fact.read())))
-    return Outcome(rows=lake.gold.table(name).replace(rows, marks={BUILT_FROM: fact.mark(BUILT_FROM)}))
+    return Outcome(rows=table.replace(rows, marks={BUILT_FROM: fact.mark(BUILT_FROM)}, recipe=recipe))
 
 
 def is_up_to_date(lake: Lake, name: str) -> bool:

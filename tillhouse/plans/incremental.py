@@ -137,7 +137,7 @@ def _follow_fact(lake: Lake, name: str) -> Outcome:
     if reflected == now:
         return leave_as_is(table, "up to date")
     if before is None or reflected != fact.snapshot(before).marks[BUILT_FROM]:
-        return gold.rebuild_summary(lake, name)
+        return gold.rebuild_summary(lake, name, resume=True)
 
     changes = fact.changes_between(before, fact.snapshot().number)
     added, withdrawn = changes.where(F.col(CHANGE) == INSERT), changes.where(F.col(CHANGE) == DELETE)

@@ -36,6 +36,7 @@ def merge_live(lake: Lake, bronze: BronzeSource | None = None, tables: Iterable[
     Live rows are cleaned like batch rows and reduced to the last one per merge key. Each then replaces every
     stored row of its key, or is inserted; a key containing null matches nothing. A missing Silver table is
     created. Files that an earlier merge has dealt with are not read again; no clock is involved in that.
+    Changes that a stopped merge of the same files has left as a draft are published instead of worked out again.
     """
     silver = SilverView(bronze or lake.bronze, lake.specs, lake.silver)
     return run_stage(lake.spark, "merge", tables or fact_names(lake.specs), lambda name: _merge(lake, silver, name))
@@ -78,6 +79,13 @@ def _merge(lake: Lake, silver: SilverView, name: str) -> Outcome:
     if live is None:
         return leave_as_is(table, "no new live rows", counts)
 
+    # A table that is looked up may change between two runs without a trace in the settings or the parts.
+    recipe = None if spec.lookup else repr((spec, parts))
+    if recipe and table.resume(recipe):
+        counts |= {"live_rows": live.count()} | _counts_between(before, table.snapshot())
+        tidy(table)
+        return Outcome(rows=counts["rows_after"], counts=counts)
+
     seen = Observation()
     cleaned = silver.clean(name, live.observe(seen, F.count("*").alias("live_rows")))
     incoming = latest(cleaned, spec.merge_keys, spec.position).withColumn(MERGED_AT, F.current_timestamp())
@@ -86,23 +94,36 @@ def _merge(lake: Lake, silver: SilverView, name: str) -> Outcome:
     with temporary_copy(incoming.observe(left, F.count("*").alias("rows"))) as delivery:
         if not left.get["rows"]:
             return leave_as_is(table, "no new live rows", counts)
-        done = _store(table, delivery, spec, {MERGED_PARTS: parts}, nulls_match=False)
+        done = _store(table, delivery, spec, {MERGED_PARTS: parts}, nulls_match=False, recipe=recipe)
     after = table.snapshot().rows
     counts |= seen.get | {"rows_updated": done[UPDATE], "rows_inserted": done[INSERT], "rows_after": after}
     return Outcome(rows=after, counts=counts)
 
 
 def _store(
-    table: Table, delivery: DataFrame, spec: TableSpec, marks: Mapping[str, Any], *, nulls_match: bool
+    table: Table,
+    delivery: DataFrame,
+    spec: TableSpec,
+    marks: Mapping[str, Any],
+    *,
+    nulls_match: bool,
+    recipe: str | None = None,
 ) -> dict[str, int]:
     if not table.exists():
-        return {INSERT: table.replace(delivery, marks=marks), UPDATE: 0, DELETE: 0}
+        return {INSERT: table.replace(delivery, marks=marks, recipe=recipe), UPDATE: 0, DELETE: 0}
     changes = upserts(table.read(), delivery, spec, nulls_match=nulls_match)
-    counts = table.apply(changes, spec.merge_keys, marks={**marks, MIRRORED_BY: None})
+    counts = table.apply(changes, spec.merge_keys, marks={**marks, MIRRORED_BY: None}, recipe=recipe)
     tidy(table)
     return counts
 
 
+def _counts_between(before: Snapshot, merged: Snapshot) -> dict[str, int]:
+    """A merge deletes nothing, so each of its changes that added no row updated one."""
+    inserted = merged.rows - before.rows
+    changed = sum(write.rows for write in merged.step) if before.number else inserted
+    return {"rows_updated": changed - inserted, "rows_inserted": inserted, "rows_after": merged.rows}
+
+
 def _why_not_mergeable(spec: TableSpec) -> str | None:
     if not spec.is_fact or spec.aggregation:
         return "only facts that are not aggregated take changes"

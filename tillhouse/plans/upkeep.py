@@ -88,10 +88,12 @@ def tidy(table: Table) -> None:
 def unused_folders(table: Table, keep_versions: int = 1) -> list[str]:
     """The data folders that none of the newest `keep_versions` versions reads, for a retention job to expire.
 
-    A write that is still under way is listed too, so ask while nothing writes to the table.
+    A write that is still under way is listed too, so ask while nothing writes to the table. A draft that a restart
+    could still publish is not.
     """
     newest = table.snapshot().number
     kept = [table.snapshot(number) for number in range(max(1, newest - keep_versions + 1), newest + 1)]
+    kept += table.drafts()
     in_use = {write.id for snapshot in kept for write in (*snapshot.writes, *snapshot.changes)}
     folders = table.files.matching(f"{table.root}/data-*/{{_write=*,batch_id=*/_write=*}}")
     return [folder for folder in folders if folder.rpartition("=")[2] not in in_use]
